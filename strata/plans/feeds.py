@@ -479,7 +479,7 @@ def upsert_site_features(sites: DataFrame, features: DataFrame) -> DataFrame:
         F.col("_last.status").alias("status"),
         F.when(F.col("_first_name").isNotNull(), F.col("_last.hectares")).otherwise(F.col("area_hectares"))
         .alias("area_hectares"),
-        "biome", "key_species", "lat", "lon")
+        "biome", "key_species", "lat", "lon", "landscape_type")
 
 
 # ---------------------------------------------------------------- manifests of raw loads
