@@ -123,11 +123,10 @@ def current_products(product_history: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- fact and dimensions
 
-def fact_orders(order_history: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """Current version of every order with keys, date parts and revenues."""
-    o = current_orders(order_history)
+def fact_rows(current: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Order fact rows from current order versions: keys, date parts, revenues."""
     order_date = F.to_date("order_timestamp")
-    return o.select(
+    return current.select(
         surrogate_key("order_id", "brand").alias("order_sk"),
         F.col("order_id").alias("order_nk"),
         surrogate_key("customer_id", "brand").alias("customer_sk"),
@@ -144,6 +143,11 @@ def fact_orders(order_history: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
         timestamp_ntz_literal(run_ts).alias("dwh_created_at"))
 
 
+def fact_orders(order_history: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Current version of every order with keys, date parts and revenues."""
+    return fact_rows(current_orders(order_history), run_ts)
+
+
 def dim_customers(customer_history: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """One customer per email across brands (email as landed; null emails form
     one group): latest registration, then latest ingest, then lowest hash."""
