@@ -39,11 +39,19 @@ def run_location(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/strata/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def _partitioned(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Before a partitioned write, cluster rows by the partition columns so each
+    task writes few partition folders (not one file per task and value).  The
+    rebalance hint lets adaptive execution split a hot partition value over
+    several tasks and merge small ones, so output files stay evenly sized."""
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None,
               fmt: str = "parquet", dynamic: bool = False) -> None:
     """Replace a curated table.  With ``dynamic`` only the partitions present in
     ``df`` are replaced (the rest of the table stays)."""
-    writer = df.write.format(fmt).mode("overwrite")
+    writer = _partitioned(df, partition_by).write.format(fmt).mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
@@ -63,7 +71,7 @@ def overwrite_unless_empty(df: DataFrame, path: str, partition_by: list[str] | N
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> None:
     """Append to a raw table (one folder per partition value)."""
-    writer = df.write.format(fmt).mode("append")
+    writer = _partitioned(df, partition_by).write.format(fmt).mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -84,7 +92,7 @@ def publish(df: DataFrame, name: str, path: str | None = None, partition_by: lis
     spark = df.sparkSession
     target = path or run_location(spark, name)
     columns = df.columns
-    writer = df.write.format(fmt).mode(mode)
+    writer = _partitioned(df, partition_by).write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
