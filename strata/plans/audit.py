@@ -237,3 +237,110 @@ def budget_status_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, lim
     append(status.withColumn("checked_at", timestamp_ntz_literal(run_ts)), target)
     return (read_back(spark, target).where(F.col("checked_at") == timestamp_ntz_literal(run_ts))
             .drop("checked_at"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results stated in plain SQL (DuckDB dialect) over the landed tables
+# registered as views under their names; the tests compare the jobs with them.
+
+RECEIPT_INVENTORY_SQL = """
+SELECT category, filepath, filename, target_key, sha256, size_bytes
+FROM file_inventory
+WHERE side = 'source' AND category IS DISTINCT FROM 'receipts'
+UNION ALL
+SELECT category, filepath, filename, target_key, sha256, size_bytes
+FROM (SELECT *, row_number() OVER (PARTITION BY filename ORDER BY filepath ASC NULLS LAST) AS rn
+      FROM file_inventory WHERE side = 'source' AND category = 'receipts')
+WHERE rn = 1
+"""
+
+INVENTORY_DIFF_SQL = f"""
+WITH src AS ({RECEIPT_INVENTORY_SQL}),
+     tgt AS (SELECT target_key, sha256 FROM file_inventory WHERE side = 'target')
+SELECT s.filepath, s.filename, s.target_key, s.sha256, s.size_bytes,
+       CASE WHEN EXISTS (SELECT 1 FROM tgt WHERE tgt.target_key = s.target_key)
+            THEN 'hash_mismatch' ELSE 'missing' END AS reason
+FROM src s
+WHERE NOT EXISTS (SELECT 1 FROM tgt WHERE tgt.target_key = s.target_key AND tgt.sha256 = s.sha256)
+"""
+
+TRANSFER_VERIFICATION_SQL = f"""
+WITH src AS ({RECEIPT_INVENTORY_SQL}),
+     tgt AS (SELECT target_key, sha256, size_bytes FROM file_inventory WHERE side = 'target')
+SELECT s.filepath, s.target_key, s.sha256 AS source_sha256, t.sha256 AS target_sha256,
+       s.size_bytes AS source_size, t.size_bytes AS target_size,
+       coalesce(t.sha256 IS NOT NULL AND t.sha256 = s.sha256, false) AS hash_ok,
+       abs(s.size_bytes - t.size_bytes) < 1024 AS size_ok,
+       CASE WHEN t.target_key IS NULL THEN false
+            ELSE coalesce(t.sha256 = s.sha256 OR (t.sha256 IS NULL AND abs(s.size_bytes - t.size_bytes) < 1024),
+                          false) END AS verified
+FROM src s LEFT JOIN tgt t ON s.target_key = t.target_key
+"""
+
+TRANSFER_STATUS_SQL = """
+-- Ties on the latest event resolve to the largest session and size, nulls lowest.
+WITH e AS (SELECT DISTINCT * FROM transfer_events),
+g AS (
+  SELECT invoice_id,
+         list({'timestamp': "timestamp", 'status': status, 'detail': detail}
+              ORDER BY "timestamp" ASC NULLS FIRST, status ASC NULLS FIRST, detail ASC NULLS FIRST) AS history,
+         CAST(count(*) FILTER (WHERE status IN ('FAILED', 'ALERTED')) AS INTEGER) AS attempts,
+         CAST(coalesce(max(max_retry), 3) AS INTEGER) AS max_retry,
+         arg_max_null(status, ("timestamp", status, coalesce(detail, ''), coalesce(session, ''),
+                          coalesce(size_bytes, -1))) AS last_status,
+         arg_max_null(session, ("timestamp", status, coalesce(detail, ''), coalesce(session, ''),
+                           coalesce(size_bytes, -1))) AS session,
+         arg_max_null(size_bytes, ("timestamp", status, coalesce(detail, ''), coalesce(session, ''),
+                              coalesce(size_bytes, -1))) AS size_bytes,
+         max("timestamp") AS last_update,
+         bool_or(status = 'COMPLETED') AS completed
+  FROM e GROUP BY invoice_id)
+SELECT invoice_id, session,
+       CASE WHEN last_status = 'FAILED' AND attempts >= max_retry THEN 'ALERTED' ELSE last_status END
+         AS current_status,
+       attempts, max_retry,
+       CASE WHEN completed THEN 'RCPT-' || invoice_id END AS receipt_id,
+       size_bytes, last_update, history
+FROM g
+"""
+
+BATCH_SUMMARY_SQL = f"""
+WITH status AS ({TRANSFER_STATUS_SQL})
+SELECT session, count(*) AS total_transfers,
+       count(*) FILTER (WHERE current_status IN ('COMPLETED', 'RECEIPTED')) AS completed,
+       count(*) FILTER (WHERE current_status IN ('FAILED', 'ALERTED')) AS failed,
+       count(*) FILTER (WHERE current_status IS NULL
+                        OR current_status NOT IN ('COMPLETED', 'RECEIPTED', 'FAILED', 'ALERTED')) AS in_flight,
+       CAST(coalesce(sum(size_bytes) FILTER (WHERE current_status IN ('COMPLETED', 'RECEIPTED')), 0) AS BIGINT)
+         AS completed_bytes
+FROM status GROUP BY session
+"""
+
+LATEST_BLOCKS_SQL = """
+SELECT ledger, key, TRY_CAST(json_extract_string(json, '$.block_number') AS BIGINT) AS block_number,
+       json_extract_string(json, '$.block_hash') AS block_hash, total_blocks
+FROM (SELECT ledger, key, json,
+             row_number() OVER (PARTITION BY ledger ORDER BY key DESC) AS rn,
+             count(*) OVER (PARTITION BY ledger) AS total_blocks
+      FROM ledger_blocks)
+WHERE rn <= 20
+"""
+
+# Budget status at the default run parameters: as_of 2026-06-30, limit 63.0.
+BUDGET_STATUS_SQL = """
+WITH s AS (
+  SELECT account_id,
+         CAST(coalesce(sum(amount) FILTER (WHERE usage_date >= DATE '2026-06-01'
+                                          AND usage_date < DATE '2026-06-30'), 0) AS DECIMAL(28, 2))
+           AS current_spend
+  FROM cloud_costs GROUP BY account_id)
+SELECT account_id, current_spend, CAST(63.0 AS DOUBLE) AS budget_limit,
+       round(CAST(current_spend AS DOUBLE) / 63.0, 4) AS spend_ratio,
+       round(CAST(current_spend AS DOUBLE) / 30 * 31, 2) AS projected_month_end,
+       30 AS days_elapsed,
+       CASE WHEN CAST(current_spend AS DOUBLE) / 63.0 >= 0.95 THEN 'CRITICAL'
+            WHEN CAST(current_spend AS DOUBLE) / 63.0 >= 0.80 THEN 'ALERT'
+            WHEN CAST(current_spend AS DOUBLE) / 63.0 >= 0.60 THEN 'WARNING'
+            ELSE 'HEALTHY' END AS status
+FROM s
+"""
