@@ -335,3 +335,121 @@ def product_type2_job(spark: SparkSession, folder: str, out: str | None = None)
     return publish(product_type2(_history(spark, folder, "product")), "product_scd2", out,
                    partition_by=["brand"])
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results stated in plain SQL (DuckDB dialect) over the landed tables
+# registered as views under their names; the tests compare the jobs with them.
+
+CONFORMED_ORDERS_SQL = """
+WITH p AS (
+  SELECT brand, source_system, ingest_date, ingest_time,
+         CASE source_system WHEN 'native_commerce' THEN 'A' WHEN 'cloud_commerce' THEN 'B'
+              WHEN 'storefront_saas' THEN 'C' WHEN 'open_source_commerce' THEN 'D'
+              WHEN 'enterprise_commerce' THEN 'E' END AS layout,
+         CASE WHEN json_valid(payload) THEN payload END AS j
+  FROM order_history),
+r AS (
+  SELECT brand, source_system, ingest_date,
+         CAST(replace(split_part(ingest_time, '+', 1), 'T', ' ') AS TIMESTAMP) AS ingest_ts,
+         CASE layout WHEN 'A' THEN j->>'$.order_id' WHEN 'B' THEN j->>'$.order_no' WHEN 'C' THEN j->>'$.id'
+              WHEN 'D' THEN j->>'$.increment_id' WHEN 'E' THEN j->>'$.order_number' END AS order_id,
+         CASE layout WHEN 'B' THEN j->>'$.customer_no' WHEN 'E' THEN j->>'$.profile_id'
+              ELSE j->>'$.customer_id' END AS customer_id,
+         CASE layout WHEN 'A' THEN j->>'$.order_date' WHEN 'B' THEN j->>'$.creation_date'
+              WHEN 'C' THEN j->>'$.created_at' WHEN 'D' THEN j->>'$.created_at'
+              WHEN 'E' THEN j->>'$.submitted_date' END AS order_ts_raw,
+         CASE layout WHEN 'A' THEN j->>'$.order_total' WHEN 'B' THEN j->>'$.order_total'
+              WHEN 'C' THEN j->>'$.total_price' WHEN 'D' THEN j->>'$.grand_total'
+              WHEN 'E' THEN j->>'$.price_total' END AS total_raw,
+         CASE layout WHEN 'A' THEN j->>'$.order_status' WHEN 'B' THEN j->>'$.status'
+              WHEN 'C' THEN j->>'$.financial_status' WHEN 'D' THEN j->>'$.status'
+              WHEN 'E' THEN j->>'$.state' END AS status,
+         CASE layout WHEN 'A' THEN j->>'$.payment_method' WHEN 'B' THEN j->>'$.payment_instrument'
+              WHEN 'C' THEN j->>'$.gateway' WHEN 'D' THEN j->>'$.payment_method'
+              WHEN 'E' THEN j->>'$.payment_type' END AS payment_method,
+         j->>'$.discount_amount' AS discount_raw,
+         j->>'$.shipping_cost' AS shipping_raw,
+         j->>'$.item_count' AS items_raw,
+         CASE layout WHEN 'A' THEN j->>'$.promo_code' WHEN 'B' THEN j->>'$.coupon_code'
+              WHEN 'C' THEN j->>'$.discount_codes' WHEN 'D' THEN j->>'$.coupon_code'
+              WHEN 'E' THEN j->>'$.promotion_code' END AS promo_code,
+         CASE layout WHEN 'A' THEN j->>'$.delivery_method' WHEN 'B' THEN j->>'$.shipment_method_id'
+              WHEN 'C' THEN j->>'$.fulfillment_status' WHEN 'D' THEN j->>'$.shipping_method'
+              WHEN 'E' THEN j->>'$.shipping_method' END AS delivery_method,
+         CASE layout WHEN 'A' THEN j->>'$.warehouse_id' WHEN 'B' THEN j->>'$.site_id'
+              WHEN 'C' THEN j->>'$.source_name' WHEN 'D' THEN j->>'$.store_id'
+              WHEN 'E' THEN j->>'$.site_code' END AS fulfilment_centre
+  FROM p),
+h AS (
+  SELECT *, md5(coalesce(order_id, '') || '|' || coalesce(customer_id, '') || '|' || coalesce(order_ts_raw, '')
+                || '|' || coalesce(total_raw, '') || '|' || coalesce(status, '') || '|'
+                || coalesce(payment_method, '') || '|' || coalesce(discount_raw, '') || '|'
+                || coalesce(shipping_raw, '') || '|' || coalesce(items_raw, '') || '|' || coalesce(promo_code, '')
+                || '|' || coalesce(delivery_method, '') || '|' || coalesce(fulfilment_centre, '')) AS record_hash
+  FROM r)
+SELECT order_id, customer_id, TRY_CAST(order_ts_raw AS TIMESTAMP) AS order_timestamp,
+       TRY_CAST(trim(total_raw) AS DECIMAL(18, 2)) AS total_amount, status, payment_method,
+       TRY_CAST(trim(discount_raw) AS DECIMAL(18, 2)) AS discount_amount,
+       TRY_CAST(trim(shipping_raw) AS DECIMAL(18, 2)) AS shipping_cost,
+       TRY_CAST(items_raw AS INTEGER) AS item_count, promo_code, delivery_method, fulfilment_centre,
+       brand, source_system, ingest_date, ingest_ts, record_hash,
+       CAST(row_number() OVER w AS INTEGER) AS row_version,
+       CAST(count(*) OVER (PARTITION BY brand, order_id) AS INTEGER) AS version_count,
+       row_number() OVER w = 1 AS is_latest
+FROM h
+WINDOW w AS (PARTITION BY brand, order_id
+             ORDER BY ingest_date DESC NULLS FIRST, ingest_ts DESC NULLS FIRST, record_hash ASC)
+"""
+
+# Order fact at the default run time 2026-06-30 06:00:00.
+FACT_ORDERS_SQL = f"""
+SELECT md5(order_id || '|' || brand) AS order_sk, order_id AS order_nk,
+       md5(customer_id || '|' || brand) AS customer_sk, order_timestamp,
+       CAST(order_timestamp AS DATE) AS order_date,
+       CAST(year(order_timestamp) AS INTEGER) AS order_year, CAST(month(order_timestamp) AS INTEGER) AS order_month,
+       CAST(dayofweek(order_timestamp) AS INTEGER) AS order_day_of_week,
+       total_amount, discount_amount, shipping_cost,
+       CAST(total_amount + shipping_cost AS DECIMAL(18, 2)) AS gross_revenue,
+       CAST(total_amount - coalesce(discount_amount, 0) AS DECIMAL(18, 2)) AS net_revenue,
+       status, payment_method, promo_code, delivery_method, fulfilment_centre, item_count,
+       brand, source_system, ingest_date, TIMESTAMP '2026-06-30 06:00:00' AS dwh_created_at
+FROM ({CONFORMED_ORDERS_SQL}) WHERE is_latest
+"""
+
+BRAND_TIER_SQL = """CASE brand WHEN 'Velmora' THEN 'Value' WHEN 'Velmora Man' THEN 'Value'
+     WHEN 'Quillette' THEN 'Value' WHEN 'Marrowby' THEN 'Mid' WHEN 'Ashcombe' THEN 'Premium'
+     WHEN 'Tidewell' THEN 'Premium' WHEN 'Brackenhurst' THEN 'Mid' END"""
+
+# Mean order total rounded half-up to cents on exact values (DuckDB's avg of
+# a decimal is a double): integer cents, then rounded integer division.
+AVG_TOTAL_HALF_UP_SQL = """CAST(sign(sum(total_amount))
+            * ((2 * abs(CAST(sum(total_amount) * 100 AS HUGEINT)) + count(total_amount))
+               // (2 * count(total_amount))) / 100.0 AS DECIMAL(18, 2))"""
+
+DAILY_SALES_SQL = f"""
+SELECT order_date, brand, {BRAND_TIER_SQL} AS brand_tier,
+       CAST(year(order_date) AS INTEGER) AS order_year, CAST(month(order_date) AS INTEGER) AS order_month,
+       CAST(dayofweek(order_date) AS INTEGER) AS order_day_of_week,
+       count(*) AS order_count, sum(total_amount) AS daily_revenue, sum(net_revenue) AS daily_net_revenue,
+       {AVG_TOTAL_HALF_UP_SQL} AS avg_order_value,
+       CAST(sum(item_count) AS BIGINT) AS items_sold, count(DISTINCT customer_sk) AS unique_customers
+FROM ({FACT_ORDERS_SQL})
+GROUP BY order_date, brand
+"""
+
+REVENUE_BY_BRAND_SQL = f"""
+SELECT ingest_date, brand, {BRAND_TIER_SQL} AS brand_tier,
+       count(DISTINCT order_nk) AS total_orders, count(DISTINCT customer_sk) AS unique_customers,
+       sum(total_amount) AS gross_revenue, sum(net_revenue) AS net_revenue,
+       sum(discount_amount) AS total_discounts,
+       {AVG_TOTAL_HALF_UP_SQL} AS avg_order_value,
+       CAST(sign(sum(discount_amount)) * sign(sum(gross_revenue))
+            * ((2 * abs(CAST(sum(discount_amount) * 100 AS HUGEINT)) * 1000
+                + abs(CAST(sum(gross_revenue) * 100 AS HUGEINT)))
+               // (2 * abs(nullif(CAST(sum(gross_revenue) * 100 AS HUGEINT), 0)))) / 10.0 AS DECIMAL(10, 1))
+         AS discount_rate_pct,
+       CAST(sum(item_count) AS BIGINT) AS total_items_sold
+FROM ({FACT_ORDERS_SQL})
+GROUP BY ingest_date, brand
+"""
