@@ -204,3 +204,40 @@ def run_checks_job(spark: SparkSession, folder: str, checks=DEFAULT_CHECKS, out:
     written = read_back(spark, target)
     return written.where(F.col("checked_at") == timestamp_ntz_literal(run_ts)).select(
         "check_name", "kind", "severity", "failures", "status")
+
+
+# ---------------------------------------------------------------- reference SQL
+# The default check instances stated in plain SQL (DuckDB dialect) over the
+# landed tables registered as views; the tests compare the checks with them.
+
+DUPLICATE_ORDER_VERSIONS_SQL = f"""
+SELECT brand, order_id, ingest_date, ingest_ts, count(*) AS row_count
+FROM ({C.CONFORMED_ORDERS_SQL})
+GROUP BY brand, order_id, ingest_date, ingest_ts
+HAVING count(*) > 1
+"""
+
+UNKNOWN_DEVICE_CATEGORIES_SQL = """
+SELECT device_category AS bad_value, count(*) AS row_count
+FROM web_sessions
+WHERE device_category IS NOT NULL AND device_category NOT IN ('mobile', 'desktop', 'tablet')
+GROUP BY device_category
+"""
+
+ORDER_DATE_GAPS_SQL = f"""
+WITH f AS (SELECT brand, order_date FROM ({C.FACT_ORDERS_SQL}) WHERE order_date IS NOT NULL),
+spans AS (SELECT brand, min(order_date) AS lo, max(order_date) AS hi FROM f GROUP BY brand),
+days AS (SELECT brand, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM spans)
+SELECT days.brand, days.d AS missing_date
+FROM days
+WHERE days.d > (SELECT lo FROM spans WHERE spans.brand = days.brand)
+  AND days.d < (SELECT hi FROM spans WHERE spans.brand = days.brand)
+  AND NOT EXISTS (SELECT 1 FROM f WHERE f.brand = days.brand AND f.order_date = days.d)
+"""
+
+SESSION_DATE_COVERAGE_SQL = """
+SELECT brand, min(date_nk) AS first_date, max(date_nk) AS last_date, count(DISTINCT date_nk) AS distinct_dates,
+       CAST(max(date_nk) - min(date_nk) + 1 AS INTEGER) AS span_days,
+       max(date_nk) - min(date_nk) + 1 >= 365 AS meets_minimum
+FROM web_sessions GROUP BY brand
+"""
