@@ -654,3 +654,159 @@ def marketing_feed_quarantine_job(spark, folder, out: str | None = None):
     rows = read_table(spark, folder, "marketing_feed")
     publish(quarantined_records(rows), "marketing_feed_quarantine", out)
     return quarantine_summary(rows)
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results stated in plain SQL (DuckDB dialect) over the landed tables
+# registered as views under their names; the tests compare the jobs with them.
+
+VALID_FEED_SQL = """
+SELECT feed, brand, date_nk, ingest_date, payload FROM marketing_feed
+WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
+"""
+
+# Campaign dimension at the default run time 2026-06-30 06:00:00.
+DIM_CAMPAIGNS_SQL = f"""
+WITH c AS (
+  SELECT CASE feed WHEN 'tiktok' THEN array_to_string(string_split(payload->>'$.ad_id', '-')[1:3], '-')
+                   ELSE payload->>'$.campaign_id' END AS campaign_nk,
+         CASE feed WHEN 'meta' THEN 'Meta Ads' WHEN 'google' THEN 'Google Ads' ELSE 'TikTok Ads' END AS platform,
+         brand, payload->>'$.campaign_name' AS campaign_name,
+         CASE feed WHEN 'google' THEN payload->>'$.channel_type' ELSE payload->>'$.objective' END AS objective
+  FROM ({VALID_FEED_SQL}) WHERE feed IN ('meta', 'google', 'tiktok')),
+b AS (
+  SELECT *, row_number() OVER (PARTITION BY campaign_nk, platform, brand
+                               ORDER BY campaign_name ASC NULLS LAST, objective ASC NULLS LAST) AS rn
+  FROM c)
+SELECT md5(campaign_nk || '|' || platform || '|' || brand) AS campaign_sk, campaign_nk, campaign_name, objective,
+       platform,
+       CASE WHEN contains(campaign_name, 'Branded') THEN 'Brand'
+            WHEN contains(campaign_name, 'Generic') THEN 'Generic'
+            WHEN contains(campaign_name, 'NonBranded') THEN 'Generic'
+            WHEN contains(campaign_name, 'Shopping') THEN 'Shopping'
+            WHEN contains(campaign_name, 'PMax') THEN 'Performance Max'
+            WHEN contains(campaign_name, 'DPA') THEN 'Dynamic Product Ads'
+            WHEN contains(campaign_name, 'Retargeting') THEN 'Retargeting'
+            WHEN contains(campaign_name, 'Lookalike') THEN 'Prospecting'
+            WHEN contains(campaign_name, 'Prospecting') THEN 'Prospecting'
+            WHEN contains(campaign_name, 'Awareness') THEN 'Awareness'
+            WHEN contains(campaign_name, 'Video') THEN 'Video'
+            WHEN contains(campaign_name, 'DemandGen') THEN 'Demand Gen'
+            WHEN contains(campaign_name, 'Engagement') THEN 'Engagement'
+            WHEN contains(campaign_name, 'SparkAds') THEN 'Spark Ads'
+            WHEN contains(campaign_name, 'BlackFriday') THEN 'Promotional'
+            WHEN contains(campaign_name, 'Sale') THEN 'Promotional'
+            WHEN contains(campaign_name, 'Payday') THEN 'Promotional'
+            ELSE 'Other' END AS campaign_type,
+       brand, TIMESTAMP '2026-06-30 06:00:00' AS dwh_created_at
+FROM b WHERE rn = 1
+"""
+
+# Email fact at the default run time 2026-06-30 06:00:00.
+EMAIL_FACT_SQL = f"""
+WITH e AS (
+  SELECT *, payload->>'$.campaign_id' AS campaign_id,
+         row_number() OVER (PARTITION BY payload->>'$.campaign_id', date_nk, brand
+                            ORDER BY ingest_date DESC, payload ASC) AS rn
+  FROM ({VALID_FEED_SQL}) WHERE feed = 'email')
+SELECT md5(campaign_id || '|' || strftime(date_nk, '%Y-%m-%d') || '|' || brand) AS email_sk,
+       campaign_id, payload->>'$.campaign_name' AS campaign_name, payload->>'$.campaign_type' AS campaign_type,
+       payload->>'$.subject_line' AS subject_line,
+       TRY_CAST(payload->>'$.send_timestamp' AS TIMESTAMP) AS send_timestamp,
+       date_nk, CAST(year(date_nk) AS INTEGER) AS year, CAST(month(date_nk) AS INTEGER) AS month, brand,
+       CASE brand WHEN 'Velmora' THEN 'Value' WHEN 'Velmora Man' THEN 'Value' WHEN 'Quillette' THEN 'Value'
+            WHEN 'Marrowby' THEN 'Mid' WHEN 'Ashcombe' THEN 'Premium' WHEN 'Tidewell' THEN 'Premium'
+            WHEN 'Brackenhurst' THEN 'Mid' END AS brand_tier,
+       TRY_CAST(payload->>'$.list_size' AS BIGINT) AS list_size,
+       TRY_CAST(payload->>'$.delivered' AS BIGINT) AS delivered,
+       TRY_CAST(payload->>'$.opened' AS BIGINT) AS opened,
+       TRY_CAST(payload->>'$.unique_opens' AS BIGINT) AS unique_opens,
+       TRY_CAST(payload->>'$.clicked' AS BIGINT) AS clicked,
+       TRY_CAST(payload->>'$.unique_clicks' AS BIGINT) AS unique_clicks,
+       TRY_CAST(payload->>'$.unsubscribed' AS BIGINT) AS unsubscribed,
+       TRY_CAST(payload->>'$.bounced' AS BIGINT) AS bounced,
+       TRY_CAST(payload->>'$.spam_complaints' AS BIGINT) AS spam_complaints,
+       TRY_CAST(payload->>'$.converted' AS BIGINT) AS converted,
+       TRY_CAST(payload->>'$.revenue' AS DECIMAL(18, 2)) AS revenue,
+       CAST((2 * TRY_CAST(payload->>'$.delivered' AS HUGEINT) * 10000
+             + nullif(TRY_CAST(payload->>'$.list_size' AS HUGEINT), 0))
+            // (2 * nullif(TRY_CAST(payload->>'$.list_size' AS HUGEINT), 0)) / 100.0 AS DECIMAL(10, 2))
+         AS delivery_rate,
+       TRY_CAST(payload->>'$.open_rate' AS DOUBLE) AS open_rate,
+       TRY_CAST(payload->>'$.click_rate' AS DOUBLE) AS click_rate,
+       TRY_CAST(payload->>'$.click_to_open_rate' AS DOUBLE) AS click_to_open_rate,
+       TRY_CAST(payload->>'$.conversion_rate' AS DOUBLE) AS conversion_rate,
+       TRY_CAST(payload->>'$.revenue_per_email' AS DOUBLE) AS revenue_per_email,
+       ingest_date, TIMESTAMP '2026-06-30 06:00:00' AS dwh_created_at
+FROM e WHERE rn = 1
+"""
+
+
+def _half_up_sql(num: str, den: str, places: int, precision: int = 18) -> str:
+    """SQL for round(num / den, places), half away from zero, on exact integers;
+    null when den is null or zero."""
+    scale = 10 ** places
+    return (f"CAST(sign({num}) * sign({den}) * ((2 * abs({num}) * {scale} + abs({den}))"
+            f" // (2 * abs(nullif({den}, 0)))) / {scale}.0 AS DECIMAL({precision}, {places}))")
+
+
+def _latest_sql(feed: str, keys: str) -> str:
+    return f"""(SELECT * FROM (
+      SELECT *, row_number() OVER (PARTITION BY {keys}, date_nk, brand ORDER BY ingest_date DESC, payload ASC) AS rn
+      FROM (SELECT *, payload->>'$.campaign_id' AS campaign_id, payload->>'$.ad_id' AS ad_id,
+                   payload->>'$.publisher_platform' AS publisher_platform, payload->>'$.device' AS device,
+                   payload->>'$.post_id' AS post_id
+            FROM ({VALID_FEED_SQL}) WHERE feed = '{feed}')) WHERE rn = 1)"""
+
+
+_SPEND_UNITS = "CAST(sum(spend) OVER w{n} * 10000 AS HUGEINT)"
+
+MARKETING_SPEND_DAILY_SQL = f"""
+WITH ch AS (
+  SELECT date_nk, brand, 'Meta Ads' AS channel, 'Paid Social' AS channel_type,
+         CAST(sum(TRY_CAST(payload->>'$.spend' AS DECIMAL(18, 4))) AS DECIMAL(28, 4)) AS spend,
+         sum(TRY_CAST(payload->>'$.impressions' AS BIGINT)) AS impressions,
+         sum(TRY_CAST(payload->>'$.clicks' AS BIGINT)) AS clicks,
+         sum(TRY_CAST(payload->>'$.reach' AS BIGINT)) AS reach
+  FROM {_latest_sql('meta', 'campaign_id, publisher_platform')} GROUP BY date_nk, brand
+  UNION ALL
+  SELECT date_nk, brand, 'Google Ads', 'Paid Search',
+         CAST(sum(TRY_CAST(payload->>'$.spend' AS DECIMAL(18, 2))) AS DECIMAL(28, 4)),
+         sum(TRY_CAST(payload->>'$.impressions' AS BIGINT)), sum(TRY_CAST(payload->>'$.clicks' AS BIGINT)), 0
+  FROM {_latest_sql('google', 'ad_id, device')} GROUP BY date_nk, brand
+  UNION ALL
+  SELECT date_nk, brand, 'TikTok Ads', 'Paid Social',
+         CAST(sum(TRY_CAST(payload->>'$.spend' AS DECIMAL(18, 4))) AS DECIMAL(28, 4)),
+         sum(TRY_CAST(payload->>'$.impressions' AS BIGINT)), sum(TRY_CAST(payload->>'$.clicks' AS BIGINT)),
+         sum(TRY_CAST(payload->>'$.reach' AS BIGINT))
+  FROM {_latest_sql('tiktok', 'ad_id')} GROUP BY date_nk, brand
+  UNION ALL
+  SELECT date_nk, brand, 'Email', 'Email', CAST(0 AS DECIMAL(28, 4)), 0,
+         sum(TRY_CAST(payload->>'$.clicked' AS BIGINT)), sum(TRY_CAST(payload->>'$.delivered' AS BIGINT))
+  FROM {_latest_sql('email', 'campaign_id')} GROUP BY date_nk, brand
+  UNION ALL
+  SELECT date_nk, brand, 'Influencer', 'Influencer',
+         CAST(sum(TRY_CAST(payload->>'$.cost' AS DECIMAL(18, 2))) AS DECIMAL(28, 4)),
+         sum(TRY_CAST(payload->>'$.impressions' AS BIGINT)), sum(TRY_CAST(payload->>'$.link_clicks' AS BIGINT)),
+         sum(TRY_CAST(payload->>'$.reach' AS BIGINT))
+  FROM (SELECT * FROM (
+          SELECT *, row_number() OVER (PARTITION BY payload->>'$.post_id', brand
+                                       ORDER BY ingest_date DESC, payload ASC) AS rn
+          FROM ({VALID_FEED_SQL}) WHERE feed = 'influencer') WHERE rn = 1)
+  GROUP BY date_nk, brand)
+SELECT date_nk, CAST(year(date_nk) AS INTEGER) AS year, CAST(month(date_nk) AS INTEGER) AS month,
+       CAST(dayofweek(date_nk) AS INTEGER) AS day_of_week, brand,
+       CASE brand WHEN 'Velmora' THEN 'Value' WHEN 'Velmora Man' THEN 'Value' WHEN 'Quillette' THEN 'Value'
+            WHEN 'Marrowby' THEN 'Mid' WHEN 'Ashcombe' THEN 'Premium' WHEN 'Tidewell' THEN 'Premium'
+            WHEN 'Brackenhurst' THEN 'Mid' END AS brand_tier,
+       channel, channel_type, spend, CAST(impressions AS BIGINT) AS impressions, CAST(clicks AS BIGINT) AS clicks,
+       CAST(reach AS BIGINT) AS reach,
+       {_half_up_sql("CAST(spend * 10000 AS HUGEINT) * 1000", "CAST(impressions AS HUGEINT) * 10000", 2)} AS cpm,
+       {_half_up_sql("CAST(spend * 10000 AS HUGEINT)", "CAST(clicks AS HUGEINT) * 10000", 2)} AS cpc,
+       {_half_up_sql("CAST(clicks AS HUGEINT) * 100", "CAST(impressions AS HUGEINT)", 4)} AS ctr,
+       {_half_up_sql(_SPEND_UNITS.format(n=7), "count(spend) OVER w7 * 10000", 2)} AS spend_7d_avg,
+       {_half_up_sql(_SPEND_UNITS.format(n=28), "count(spend) OVER w28 * 10000", 2)} AS spend_28d_avg
+FROM ch
+WINDOW w7 AS (PARTITION BY brand, channel ORDER BY date_nk ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+       w28 AS (PARTITION BY brand, channel ORDER BY date_nk ROWS BETWEEN 27 PRECEDING AND CURRENT ROW)
+"""
