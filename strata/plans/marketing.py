@@ -87,16 +87,15 @@ def campaign_type(name: Column) -> Column:
 def dim_campaigns(feed_rows: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """One row per (campaign, platform, brand): lowest name, then lowest objective."""
     rows = valid_records(feed_rows.where(F.col("feed").isin("meta", "google", "tiktok")))
-    p = F.col("payload")
-    ad_id = F.get_json_object(p, "$.ad_id")
-    tiktok_nk = F.array_join(F.slice(F.split(ad_id, "-"), 1, 3), "-")
-    nk = (F.when(F.col("feed") == "tiktok", tiktok_nk).otherwise(F.get_json_object(p, "$.campaign_id")))
-    objective = F.when(F.col("feed") == "google", F.get_json_object(p, "$.channel_type")).otherwise(
-        F.get_json_object(p, "$.objective"))
+    # One parse per row for all five fields.
+    fields = ["campaign_id", "ad_id", "campaign_name", "objective", "channel_type"]
+    rows = rows.select("feed", "brand", F.json_tuple("payload", *fields).alias(*fields))
+    tiktok_nk = F.array_join(F.slice(F.split(F.col("ad_id"), "-"), 1, 3), "-")
+    nk = F.when(F.col("feed") == "tiktok", tiktok_nk).otherwise(F.col("campaign_id"))
+    objective = F.when(F.col("feed") == "google", F.col("channel_type")).otherwise(F.col("objective"))
     platform = (F.when(F.col("feed") == "meta", "Meta Ads").when(F.col("feed") == "google", "Google Ads")
                  .otherwise("TikTok Ads"))
-    campaigns = rows.select(nk.alias("campaign_nk"), platform.alias("platform"), "brand",
-                            F.get_json_object(p, "$.campaign_name").alias("campaign_name"),
+    campaigns = rows.select(nk.alias("campaign_nk"), platform.alias("platform"), "brand", "campaign_name",
                             objective.alias("objective"))
     best = (campaigns.groupBy("campaign_nk", "platform", "brand")
                      .agg(F.min(F.struct(F.col("campaign_name").isNull().alias("_nn"), "campaign_name",
