@@ -65,12 +65,14 @@ def nearest_candidate(queries: DataFrame, query_key: str, q_lat: str, q_lon: str
     from strata.sources.sinks import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(queries.sparkSession)
+    # Both sides are cut to (key, lat, lon) and checkpointed once, so the
+    # levels below reuse them instead of recomputing the plans behind them.
     q = queries.select(F.col(query_key).alias("_q"), F.col(q_lat).cast("double").alias("_qlat"),
                        F.col(q_lon).cast("double").alias("_qlon")).where(
-        F.col("_qlat").isNotNull() & F.col("_qlon").isNotNull())
+        F.col("_qlat").isNotNull() & F.col("_qlon").isNotNull()).checkpoint(eager=True)
     c = candidates.select(F.col(cand_key).alias("_c"), F.col(c_lat).cast("double").alias("_clat"),
                           F.col(c_lon).cast("double").alias("_clon")).where(
-        F.col("_clat").isNotNull() & F.col("_clon").isNotNull() & F.col("_c").isNotNull())
+        F.col("_clat").isNotNull() & F.col("_clon").isNotNull() & F.col("_c").isNotNull()).checkpoint(eager=True)
     pending = q
     found = []
     for size in levels:
