@@ -14,7 +14,8 @@ from strata.operators import quality as Q
 from strata.plans import commerce as C
 from strata.settings import DEFAULT_RUN_TS
 from strata.functions.dates import timestamp_ntz_literal
-from strata.sources.sinks import append, run_location, read_back
+from strata.operators.versioning import latest_per_key
+from strata.sources.sinks import append, ensure_checkpoint_dir, read_back, run_location
 from strata.sources.tables import read_table
 
 DEVICE_CATEGORIES = ["mobile", "desktop", "tablet"]
@@ -50,7 +51,14 @@ DEFAULT_CHECKS = [
 
 
 class CheckedTables:
-    """Lazily built tables that checks can name."""
+    """Lazily built tables that checks can name.
+
+    The order tables, read by several checks, are built once and checkpointed
+    to the shared checkpoint folder, so each check reads them instead of
+    re-parsing the landed history; the order fact builds on the checkpointed
+    conformed orders."""
+
+    SHARED = ("conform_order_history", "fact_orders")
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -69,11 +77,18 @@ class CheckedTables:
             "conform_order_history": lambda: C.canonical_orders(self._raw("order_history")),
             "conform_customer_history": lambda: C.canonical_customers(self._raw("customer_history")),
             "conform_product_history": lambda: C.canonical_products(self._raw("product_history")),
-            "fact_orders": lambda: C.fact_orders(self._raw("order_history")),
+            "fact_orders": lambda: C.fact_rows(latest_per_key(self["conform_order_history"], ["brand", "order_id"],
+                                                              C.newest_first())),
             "dim_customers": lambda: C.dim_customers(self._raw("customer_history")),
             "dim_products": lambda: C.dim_products(self._raw("product_history")),
         }
-        return builders[name]() if name in builders else self._raw(name)
+        if name not in builders:
+            return self._raw(name)
+        built = builders[name]()
+        if name in self.SHARED:
+            ensure_checkpoint_dir(self.spark)
+            built = built.checkpoint(eager=True)
+        return built
 
 
 def failures(check: Check, tables: CheckedTables) -> DataFrame:
