@@ -18,8 +18,8 @@ from strata.operators.versioning import latest_per_key
 from strata.plans import commerce as C
 from strata.settings import DEFAULT_RUN_TS
 from strata.sources.sinks import run_location
-from strata.sources.tables import path_exists, table_path
-from strata.streaming.sources import stream_landed_table
+from strata.sources.tables import path_exists
+from strata.streaming.sources import ORDER_HISTORY_SCHEMA, stream_landed_table
 
 KEY = ["brand", "order_id"]
 
@@ -88,9 +88,7 @@ def run_order_refresh(spark: SparkSession, folder: str, out: str, max_files_per_
     from strata.sources.sinks import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
-    path = table_path(folder, "order_history")
-    schema = spark.read.parquet(path).schema if path_exists(spark, path) else None
-    stream = stream_landed_table(spark, folder, "order_history", schema, max_files_per_trigger)
+    stream = stream_landed_table(spark, folder, "order_history", ORDER_HISTORY_SCHEMA, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(lambda df, bid: refresh_batch(df, bid, out, run_ts))
              .option("checkpointLocation", f"{out}/_checkpoint")
              .trigger(availableNow=True).start())

@@ -7,6 +7,18 @@ from pyspark.sql import types as T
 
 from strata.sources.tables import path_exists, table_path
 
+# Declared schemas of the landed tables the streams read.  A stream is started
+# with its schema rather than inferring one from whatever files exist yet.
+ORDER_HISTORY_SCHEMA = T.StructType([
+    T.StructField("brand", T.StringType()), T.StructField("source_system", T.StringType()),
+    T.StructField("ingest_date", T.DateType()), T.StructField("ingest_time", T.StringType()),
+    T.StructField("payload", T.StringType())])
+
+FEED_PAYLOADS_SCHEMA = T.StructType([
+    T.StructField("payload_id", T.LongType()), T.StructField("source", T.StringType()),
+    T.StructField("ingest_date", T.DateType()), T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("request", T.StringType()), T.StructField("body", T.StringType())])
+
 
 def stream_landed_table(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                         max_files_per_trigger: int | None = None) -> DataFrame:

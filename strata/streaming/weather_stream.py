@@ -14,17 +14,7 @@ from pyspark.sql import types as T
 from strata.plans import feeds as FD
 from strata.sources.envelope import from_envelope, to_envelope
 from strata.sources.sinks import run_location
-from strata.sources.tables import path_exists, table_path
-from strata.streaming.sources import stream_landed_table
-
-
-def _payload_schema(spark: SparkSession, folder: str) -> T.StructType:
-    path = table_path(folder, "feed_payloads")
-    if path_exists(spark, path):
-        return spark.read.parquet(path).schema
-    return T.StructType([T.StructField("payload_id", T.LongType()), T.StructField("source", T.StringType()),
-                         T.StructField("ingest_date", T.DateType()), T.StructField("fetched_at", T.TimestampNTZType()),
-                         T.StructField("request", T.StringType()), T.StructField("body", T.StringType())])
+from strata.streaming.sources import FEED_PAYLOADS_SCHEMA, stream_landed_table
 
 
 def run_weather_landing(spark: SparkSession, folder: str, out: str, max_files_per_trigger: int | None = None,
@@ -32,7 +22,7 @@ def run_weather_landing(spark: SparkSession, folder: str, out: str, max_files_pe
     """Process every newly landed response file, then stop.  ``out`` holds
     the envelope (``out/data``, partitioned by ingest_date) and the query
     checkpoint (``out/_checkpoint``); rerun with the same ``out`` to resume."""
-    stream = stream_landed_table(spark, folder, "feed_payloads", schema or _payload_schema(spark, folder),
+    stream = stream_landed_table(spark, folder, "feed_payloads", schema or FEED_PAYLOADS_SCHEMA,
                                  max_files_per_trigger)
     envelope = to_envelope(FD.weather_grid(stream))
     query = (envelope.writeStream.format("parquet").partitionBy("ingest_date")
@@ -48,7 +38,7 @@ def landed_weather_records(spark: SparkSession, out: str, record_schema: T.Struc
 
 
 def weather_record_schema(spark: SparkSession) -> T.StructType:
-    empty = spark.createDataFrame([], _payload_schema(spark, "/nonexistent"))
+    empty = spark.createDataFrame([], FEED_PAYLOADS_SCHEMA)
     fields = FD.weather_grid(empty).schema.fields
     return T.StructType([f for f in fields if f.name != "ingest_date"])
 
@@ -58,5 +48,5 @@ def incremental_weather_ingest_job(spark: SparkSession, folder: str, out: str |
     target = out or run_location(spark, "rdl_weather_stream")
     run_weather_landing(spark, folder, target)
     schema = weather_record_schema(spark)
-    columns = [f.name for f in FD.weather_grid(spark.createDataFrame([], _payload_schema(spark, folder))).schema]
+    columns = [f.name for f in FD.weather_grid(spark.createDataFrame([], FEED_PAYLOADS_SCHEMA)).schema]
     return landed_weather_records(spark, target, schema).select(*columns)
