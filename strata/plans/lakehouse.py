@@ -552,3 +552,76 @@ def dim_date_query(spark, folder):
     end = f"{max(span.hi.year, 2027)}-12-31" if span.hi else "2027-12-31"
     return dim_date(spark, start, end)
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results stated in plain SQL (DuckDB dialect) over the landed tables
+# registered as views under their names; the tests compare the jobs with them.
+
+WEATHER_GRID_SQL = """
+WITH p AS (
+  SELECT payload_id, ingest_date, fetched_at, body FROM feed_payloads
+  WHERE source = 'weather' AND json_valid(body)),
+h AS (
+  SELECT *, unnest(range(CAST(coalesce(json_array_length(body, '$.hourly.time'), 0) AS BIGINT))) AS pos FROM p)
+SELECT payload_id, body->>'$.point_id' AS point_id, body->>'$.label' AS label,
+       TRY_CAST(body->>'$.latitude' AS DOUBLE) AS latitude, TRY_CAST(body->>'$.longitude' AS DOUBLE) AS longitude,
+       TRY_CAST(body->>'$.elevation' AS DOUBLE) AS elevation,
+       json_extract_string(body, '$.hourly.time[' || pos || ']') AS timestamp,
+       CAST(pos AS INTEGER) AS position, ingest_date, body->>'$.timezone' AS timezone,
+       TRY_CAST(json_extract_string(body, '$.hourly.temperature_2m[' || pos || ']') AS DOUBLE) AS temperature_2m,
+       TRY_CAST(json_extract_string(body, '$.hourly.relative_humidity_2m[' || pos || ']') AS DOUBLE)
+         AS relative_humidity_2m,
+       TRY_CAST(json_extract_string(body, '$.hourly.dew_point_2m[' || pos || ']') AS DOUBLE) AS dew_point_2m,
+       TRY_CAST(json_extract_string(body, '$.hourly.apparent_temperature[' || pos || ']') AS DOUBLE)
+         AS apparent_temperature,
+       TRY_CAST(json_extract_string(body, '$.hourly.precipitation[' || pos || ']') AS DOUBLE) AS precipitation,
+       TRY_CAST(json_extract_string(body, '$.hourly.rain[' || pos || ']') AS DOUBLE) AS rain,
+       TRY_CAST(json_extract_string(body, '$.hourly.snowfall[' || pos || ']') AS DOUBLE) AS snowfall,
+       TRY_CAST(json_extract_string(body, '$.hourly.cloud_cover[' || pos || ']') AS DOUBLE) AS cloud_cover,
+       TRY_CAST(json_extract_string(body, '$.hourly.visibility[' || pos || ']') AS DOUBLE) AS visibility,
+       TRY_CAST(json_extract_string(body, '$.hourly.wind_speed_10m[' || pos || ']') AS DOUBLE) AS wind_speed_10m,
+       TRY_CAST(json_extract_string(body, '$.hourly.wind_direction_10m[' || pos || ']') AS DOUBLE)
+         AS wind_direction_10m,
+       TRY_CAST(json_extract_string(body, '$.hourly.wind_gusts_10m[' || pos || ']') AS DOUBLE) AS wind_gusts_10m,
+       TRY_CAST(json_extract_string(body, '$.hourly.surface_pressure[' || pos || ']') AS DOUBLE) AS surface_pressure,
+       TRY_CAST(json_extract_string(body, '$.hourly.uv_index[' || pos || ']') AS DOUBLE) AS uv_index,
+       TRY_CAST(json_extract_string(body, '$.hourly.weather_code[' || pos || ']') AS DOUBLE) AS weather_code
+FROM h
+"""
+
+WEATHER_FACT_DEDUP_SQL = f"""
+WITH g AS ({WEATHER_GRID_SQL.replace("SELECT payload_id, body->>", "SELECT payload_id, fetched_at, body->>", 1)}),
+f AS (
+  SELECT point_id AS station_point_id, TRY_CAST(timestamp AS TIMESTAMP) AS observation_timestamp,
+         TRY_CAST(replace(substr(timestamp, 1, 10), '-', '') AS INTEGER) AS observation_date_key,
+         temperature_2m AS temperature_2m_c, apparent_temperature AS apparent_temperature_c,
+         relative_humidity_2m AS relative_humidity_pct, precipitation AS precipitation_mm, rain AS rain_mm,
+         snowfall AS snowfall_cm, cloud_cover AS cloud_cover_pct, visibility AS visibility_m,
+         wind_speed_10m AS wind_speed_10m_ms, wind_direction_10m AS wind_direction_10m_deg,
+         wind_gusts_10m AS wind_gusts_10m_ms, surface_pressure AS surface_pressure_hpa, uv_index, weather_code,
+         row_number() OVER (PARTITION BY point_id, TRY_CAST(timestamp AS TIMESTAMP)
+                            ORDER BY ingest_date DESC, fetched_at DESC, payload_id DESC) AS rn
+  FROM g)
+SELECT * EXCLUDE (rn) FROM f WHERE rn = 1 AND observation_date_key IS NOT NULL
+"""
+
+STATION_DAILY_ROLLUP_SQL = f"""
+WITH d AS ({WEATHER_FACT_DEDUP_SQL}),
+codes AS (
+  SELECT station_point_id, observation_date_key, weather_code,
+         row_number() OVER (PARTITION BY station_point_id, observation_date_key
+                            ORDER BY count(*) DESC, weather_code ASC) AS rn
+  FROM d WHERE weather_code IS NOT NULL GROUP BY station_point_id, observation_date_key, weather_code)
+SELECT d.station_point_id, d.observation_date_key, count(*) AS hour_count,
+       avg(temperature_2m_c) AS temperature_2m_c, avg(apparent_temperature_c) AS apparent_temperature_c,
+       avg(relative_humidity_pct) AS relative_humidity_pct, sum(precipitation_mm) AS precipitation_mm,
+       sum(rain_mm) AS rain_mm, sum(snowfall_cm) AS snowfall_cm, avg(cloud_cover_pct) AS cloud_cover_pct,
+       avg(visibility_m) AS visibility_m, avg(wind_speed_10m_ms) AS wind_speed_10m_ms,
+       avg(wind_direction_10m_deg) AS wind_direction_10m_deg, max(wind_gusts_10m_ms) AS wind_gusts_10m_ms,
+       avg(surface_pressure_hpa) AS surface_pressure_hpa, max(uv_index) AS uv_index,
+       any_value(codes.weather_code) AS weather_code
+FROM d LEFT JOIN codes ON codes.station_point_id IS NOT DISTINCT FROM d.station_point_id
+                      AND codes.observation_date_key = d.observation_date_key AND codes.rn = 1
+GROUP BY d.station_point_id, d.observation_date_key
+"""
