@@ -560,38 +560,50 @@ def dim_date_query(spark, folder):
 
 WEATHER_GRID_SQL = """
 WITH p AS (
-  SELECT payload_id, ingest_date, fetched_at, body FROM feed_payloads
+  SELECT payload_id, ingest_date, fetched_at, body->>'$.point_id' AS point_id, body->>'$.label' AS label,
+         TRY_CAST(body->>'$.latitude' AS DOUBLE) AS latitude, TRY_CAST(body->>'$.longitude' AS DOUBLE) AS longitude,
+         TRY_CAST(body->>'$.elevation' AS DOUBLE) AS elevation, body->>'$.timezone' AS timezone,
+         TRY_CAST(json_extract(body, '$.hourly.time') AS VARCHAR[]) AS times,
+         TRY_CAST(json_extract(body, '$.hourly.temperature_2m') AS DOUBLE[]) AS a_temperature_2m,
+         TRY_CAST(json_extract(body, '$.hourly.relative_humidity_2m') AS DOUBLE[]) AS a_relative_humidity_2m,
+         TRY_CAST(json_extract(body, '$.hourly.dew_point_2m') AS DOUBLE[]) AS a_dew_point_2m,
+         TRY_CAST(json_extract(body, '$.hourly.apparent_temperature') AS DOUBLE[]) AS a_apparent_temperature,
+         TRY_CAST(json_extract(body, '$.hourly.precipitation') AS DOUBLE[]) AS a_precipitation,
+         TRY_CAST(json_extract(body, '$.hourly.rain') AS DOUBLE[]) AS a_rain,
+         TRY_CAST(json_extract(body, '$.hourly.snowfall') AS DOUBLE[]) AS a_snowfall,
+         TRY_CAST(json_extract(body, '$.hourly.cloud_cover') AS DOUBLE[]) AS a_cloud_cover,
+         TRY_CAST(json_extract(body, '$.hourly.visibility') AS DOUBLE[]) AS a_visibility,
+         TRY_CAST(json_extract(body, '$.hourly.wind_speed_10m') AS DOUBLE[]) AS a_wind_speed_10m,
+         TRY_CAST(json_extract(body, '$.hourly.wind_direction_10m') AS DOUBLE[]) AS a_wind_direction_10m,
+         TRY_CAST(json_extract(body, '$.hourly.wind_gusts_10m') AS DOUBLE[]) AS a_wind_gusts_10m,
+         TRY_CAST(json_extract(body, '$.hourly.surface_pressure') AS DOUBLE[]) AS a_surface_pressure,
+         TRY_CAST(json_extract(body, '$.hourly.uv_index') AS DOUBLE[]) AS a_uv_index,
+         TRY_CAST(json_extract(body, '$.hourly.weather_code') AS DOUBLE[]) AS a_weather_code
+  FROM feed_payloads
   WHERE source = 'weather' AND json_valid(body)),
-h AS (
-  SELECT *, unnest(range(CAST(coalesce(json_array_length(body, '$.hourly.time'), 0) AS BIGINT))) AS pos FROM p)
-SELECT payload_id, body->>'$.point_id' AS point_id, body->>'$.label' AS label,
-       TRY_CAST(body->>'$.latitude' AS DOUBLE) AS latitude, TRY_CAST(body->>'$.longitude' AS DOUBLE) AS longitude,
-       TRY_CAST(body->>'$.elevation' AS DOUBLE) AS elevation,
-       json_extract_string(body, '$.hourly.time[' || pos || ']') AS timestamp,
-       CAST(pos AS INTEGER) AS position, ingest_date, body->>'$.timezone' AS timezone,
-       TRY_CAST(json_extract_string(body, '$.hourly.temperature_2m[' || pos || ']') AS DOUBLE) AS temperature_2m,
-       TRY_CAST(json_extract_string(body, '$.hourly.relative_humidity_2m[' || pos || ']') AS DOUBLE)
-         AS relative_humidity_2m,
-       TRY_CAST(json_extract_string(body, '$.hourly.dew_point_2m[' || pos || ']') AS DOUBLE) AS dew_point_2m,
-       TRY_CAST(json_extract_string(body, '$.hourly.apparent_temperature[' || pos || ']') AS DOUBLE)
-         AS apparent_temperature,
-       TRY_CAST(json_extract_string(body, '$.hourly.precipitation[' || pos || ']') AS DOUBLE) AS precipitation,
-       TRY_CAST(json_extract_string(body, '$.hourly.rain[' || pos || ']') AS DOUBLE) AS rain,
-       TRY_CAST(json_extract_string(body, '$.hourly.snowfall[' || pos || ']') AS DOUBLE) AS snowfall,
-       TRY_CAST(json_extract_string(body, '$.hourly.cloud_cover[' || pos || ']') AS DOUBLE) AS cloud_cover,
-       TRY_CAST(json_extract_string(body, '$.hourly.visibility[' || pos || ']') AS DOUBLE) AS visibility,
-       TRY_CAST(json_extract_string(body, '$.hourly.wind_speed_10m[' || pos || ']') AS DOUBLE) AS wind_speed_10m,
-       TRY_CAST(json_extract_string(body, '$.hourly.wind_direction_10m[' || pos || ']') AS DOUBLE)
-         AS wind_direction_10m,
-       TRY_CAST(json_extract_string(body, '$.hourly.wind_gusts_10m[' || pos || ']') AS DOUBLE) AS wind_gusts_10m,
-       TRY_CAST(json_extract_string(body, '$.hourly.surface_pressure[' || pos || ']') AS DOUBLE) AS surface_pressure,
-       TRY_CAST(json_extract_string(body, '$.hourly.uv_index[' || pos || ']') AS DOUBLE) AS uv_index,
-       TRY_CAST(json_extract_string(body, '$.hourly.weather_code[' || pos || ']') AS DOUBLE) AS weather_code
+h AS (SELECT *, unnest(range(CAST(coalesce(len(times), 0) AS BIGINT))) AS pos FROM p)
+SELECT payload_id, point_id, label, latitude, longitude, elevation, times[pos + 1] AS timestamp,
+       CAST(pos AS INTEGER) AS position, ingest_date, timezone,
+       a_temperature_2m[pos + 1] AS temperature_2m,
+       a_relative_humidity_2m[pos + 1] AS relative_humidity_2m,
+       a_dew_point_2m[pos + 1] AS dew_point_2m,
+       a_apparent_temperature[pos + 1] AS apparent_temperature,
+       a_precipitation[pos + 1] AS precipitation,
+       a_rain[pos + 1] AS rain,
+       a_snowfall[pos + 1] AS snowfall,
+       a_cloud_cover[pos + 1] AS cloud_cover,
+       a_visibility[pos + 1] AS visibility,
+       a_wind_speed_10m[pos + 1] AS wind_speed_10m,
+       a_wind_direction_10m[pos + 1] AS wind_direction_10m,
+       a_wind_gusts_10m[pos + 1] AS wind_gusts_10m,
+       a_surface_pressure[pos + 1] AS surface_pressure,
+       a_uv_index[pos + 1] AS uv_index,
+       a_weather_code[pos + 1] AS weather_code
 FROM h
 """
 
 WEATHER_FACT_DEDUP_SQL = f"""
-WITH g AS ({WEATHER_GRID_SQL.replace("SELECT payload_id, body->>", "SELECT payload_id, fetched_at, body->>", 1)}),
+WITH g AS ({WEATHER_GRID_SQL.replace("SELECT payload_id, point_id,", "SELECT payload_id, fetched_at, point_id,", 1)}),
 f AS (
   SELECT point_id AS station_point_id, TRY_CAST(timestamp AS TIMESTAMP) AS observation_timestamp,
          TRY_CAST(replace(substr(timestamp, 1, 10), '-', '') AS INTEGER) AS observation_date_key,
