@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import glob
 import os
+from collections import Counter
 
 import duckdb
 
@@ -49,9 +50,10 @@ def assert_same(df, sf_dir: str, sql: str, places: int = 6, check_names: bool =
     got = df.collect()
     if check_names:
         assert df.columns == names, (df.columns, names)
-    left = sorted((tuple(norm(x, places) for x in r) for r in got), key=repr)
-    right = sorted((tuple(norm(x, places) for x in r) for r in expected), key=repr)
-    assert len(left) == len(right), f"row counts differ: spark {len(left)} sql {len(right)}"
-    missing = [r for r in right if r not in set(left)]
-    extra = [r for r in left if r not in set(right)]
+    left = Counter(tuple(norm(x, places) for x in r) for r in got)
+    right = Counter(tuple(norm(x, places) for x in r) for r in expected)
+    assert sum(left.values()) == sum(right.values()), \
+        f"row counts differ: spark {sum(left.values())} sql {sum(right.values())}"
+    missing = list((right - left).elements())
+    extra = list((left - right).elements())
     assert not missing and not extra, f"only in SQL: {missing[:5]}\nonly in Spark: {extra[:5]}"

@@ -7,6 +7,7 @@ from tests.oracle import assert_same
 
 CASES = [
     (feeds.weather_grid_query, lakehouse.WEATHER_GRID_SQL),
+    (feeds.weather_grid_ingest_job, lakehouse.WEATHER_GRID_SQL),
     (lakehouse.weather_fact_dedup_job, lakehouse.WEATHER_FACT_DEDUP_SQL),
     (lakehouse.station_daily_rollup_query, lakehouse.STATION_DAILY_ROLLUP_SQL),
 ]
