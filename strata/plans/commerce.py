@@ -150,10 +150,12 @@ def fact_orders(order_history: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
 
 def dim_customers(customer_history: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """One customer per email across brands (email as landed; null emails form
-    one group): latest registration, then latest ingest, then lowest hash."""
+    one group): latest registration, then latest ingest, then lowest hash;
+    rows equal on all three (one payload landed for two brands) go to the
+    lowest brand, then the lowest customer id, so reruns pick the same row."""
     current = current_customers(customer_history)
     order = [F.col("registration_date").desc_nulls_first(), F.col("ingest_date").desc_nulls_first(),
-             F.col("record_hash").asc()]
+             F.col("record_hash").asc(), F.col("brand").asc_nulls_last(), F.col("customer_id").asc_nulls_last()]
     winners = latest_per_key(current, ["email"], order)
     return winners.select(
         surrogate_key("customer_id", "brand").alias("customer_sk"),
@@ -453,3 +455,73 @@ SELECT ingest_date, brand, {BRAND_TIER_SQL} AS brand_tier,
 FROM ({FACT_ORDERS_SQL})
 GROUP BY ingest_date, brand
 """
+
+CONFORMED_CUSTOMERS_SQL = """
+WITH p AS (
+  SELECT brand, source_system, ingest_date, ingest_time,
+         CASE source_system WHEN 'native_commerce' THEN 'A' WHEN 'cloud_commerce' THEN 'B'
+              WHEN 'storefront_saas' THEN 'C' WHEN 'open_source_commerce' THEN 'D'
+              WHEN 'enterprise_commerce' THEN 'E' END AS layout,
+         CASE WHEN json_valid(payload) THEN payload END AS j
+  FROM customer_history),
+r AS (
+  SELECT brand, source_system, ingest_date, layout,
+         CAST(replace(split_part(ingest_time, '+', 1), 'T', ' ') AS TIMESTAMP) AS ingest_ts,
+         CASE layout WHEN 'A' THEN j->>'$.customer_id' WHEN 'B' THEN j->>'$.customer_no' WHEN 'C' THEN j->>'$.id'
+              WHEN 'D' THEN j->>'$.entity_id' WHEN 'E' THEN j->>'$.profile_id' END AS customer_id,
+         CASE layout WHEN 'E' THEN j->>'$.email_address' ELSE j->>'$.email' END AS email,
+         CASE layout WHEN 'D' THEN j->>'$.firstname' ELSE j->>'$.first_name' END AS first_name,
+         CASE layout WHEN 'D' THEN j->>'$.lastname' ELSE j->>'$.last_name' END AS last_name,
+         CASE layout WHEN 'A' THEN j->>'$.phone' WHEN 'B' THEN j->>'$.phone_home' WHEN 'C' THEN j->>'$.phone'
+              WHEN 'D' THEN j->>'$.telephone' WHEN 'E' THEN j->>'$.phone_number' END AS phone,
+         j->>'$.city' AS city,
+         CASE layout WHEN 'B' THEN j->>'$.country_code' WHEN 'D' THEN j->>'$.country_id'
+              ELSE j->>'$.country' END AS country,
+         CASE layout WHEN 'A' THEN j->>'$.segment' WHEN 'B' THEN j->>'$.customer_group' WHEN 'C' THEN j->>'$.tags'
+              WHEN 'D' THEN j->>'$.group_id' WHEN 'E' THEN j->>'$.customer_segment' END AS customer_segment,
+         CASE layout WHEN 'A' THEN j->>'$.signup_date' WHEN 'B' THEN j->>'$.creation_date'
+              WHEN 'C' THEN j->>'$.created_at' WHEN 'D' THEN j->>'$.created_at'
+              WHEN 'E' THEN j->>'$.registration_date' END AS registration_raw,
+         CASE layout WHEN 'C' THEN NULL ELSE j->>'$.gender' END AS gender,
+         CASE layout WHEN 'A' THEN j->>'$.is_subscribed' WHEN 'B' THEN j->>'$.email_opt_in'
+              WHEN 'C' THEN j->>'$.accepts_marketing' WHEN 'D' THEN j->>'$.is_subscribed'
+              WHEN 'E' THEN j->>'$.receive_email' END AS opt_in_raw
+  FROM p),
+h AS (
+  SELECT *, md5(coalesce(customer_id, '') || '|' || coalesce(email, '') || '|' || coalesce(first_name, '') || '|'
+                || coalesce(last_name, '') || '|' || coalesce(phone, '') || '|' || coalesce(city, '') || '|'
+                || coalesce(country, '') || '|' || coalesce(customer_segment, '') || '|'
+                || coalesce(registration_raw, '') || '|' || coalesce(gender, '') || '|'
+                || coalesce(opt_in_raw, '')) AS record_hash
+  FROM r)
+SELECT customer_id, email, first_name, last_name, phone, city, country, customer_segment,
+       TRY_CAST(substr(registration_raw, 1, 10) AS DATE) AS registration_date, gender,
+       coalesce(CASE layout WHEN 'C' THEN opt_in_raw IN ('true', 'True', '1', 'yes')
+                            ELSE opt_in_raw IN ('true', '1', 'Y') END, false) AS is_marketing_opted_in,
+       brand, source_system, ingest_date, ingest_ts, record_hash,
+       CAST(row_number() OVER w AS INTEGER) AS row_version,
+       CAST(count(*) OVER (PARTITION BY brand, customer_id) AS INTEGER) AS version_count,
+       row_number() OVER w = 1 AS is_latest
+FROM h
+WINDOW w AS (PARTITION BY brand, customer_id
+             ORDER BY ingest_date DESC NULLS FIRST, ingest_ts DESC NULLS FIRST, record_hash ASC)
+"""
+
+# Customer dimension at the default run time 2026-06-30 06:00:00.
+DIM_CUSTOMERS_SQL = f"""
+SELECT md5(customer_id || '|' || brand) AS customer_sk, customer_id AS customer_nk, email, first_name, last_name,
+       phone, city, country, customer_segment, registration_date, gender, is_marketing_opted_in, brand,
+       source_system, ingest_date, TIMESTAMP '2026-06-30 06:00:00' AS dwh_created_at
+FROM (SELECT *, row_number() OVER (PARTITION BY email ORDER BY registration_date DESC NULLS FIRST,
+                                   ingest_date DESC NULLS FIRST, record_hash ASC, brand ASC NULLS LAST,
+                                   customer_id ASC NULLS LAST) AS rn
+      FROM ({CONFORMED_CUSTOMERS_SQL}) WHERE is_latest)
+WHERE rn = 1
+"""
+
+ORPHAN_ORDER_CUSTOMERS_SQL = f"""
+SELECT f.order_sk, f.order_nk, f.brand, f.customer_sk
+FROM ({FACT_ORDERS_SQL}) f
+WHERE f.customer_sk IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM ({DIM_CUSTOMERS_SQL}) d WHERE d.customer_sk = f.customer_sk)
+"""

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from strata.plans import commerce
+from strata.plans import checks, commerce
 from tests.oracle import assert_same
 
 CASES = [
@@ -10,6 +10,9 @@ CASES = [
     (commerce.fact_orders_job, commerce.FACT_ORDERS_SQL),
     (commerce.daily_sales_job, commerce.DAILY_SALES_SQL),
     (commerce.revenue_by_brand_query, commerce.REVENUE_BY_BRAND_SQL),
+    (commerce.conform_customer_history_job, commerce.CONFORMED_CUSTOMERS_SQL),
+    (commerce.dim_customers_job, commerce.DIM_CUSTOMERS_SQL),
+    (checks.orphan_order_customers, commerce.ORPHAN_ORDER_CUSTOMERS_SQL),
 ]
 
 
