@@ -525,3 +525,119 @@ FROM ({FACT_ORDERS_SQL}) f
 WHERE f.customer_sk IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM ({DIM_CUSTOMERS_SQL}) d WHERE d.customer_sk = f.customer_sk)
 """
+
+
+def _half_up_sql(num: str, den: str, places: int, precision: int = 18) -> str:
+    """SQL for round(num / den, places), half away from zero, on exact integers;
+    null when den is null or zero."""
+    scale = 10 ** places
+    return (f"CAST(sign({num}) * sign({den}) * ((2 * abs({num}) * {scale} + abs({den}))"
+            f" // (2 * abs(nullif({den}, 0)))) / {scale}.0 AS DECIMAL({precision}, {places}))")
+
+
+def _avg_half_up_sql(col: str, col_scale: int, places: int, precision: int = 18) -> str:
+    units = f"CAST(sum({col}) * {10 ** col_scale} AS HUGEINT)"
+    return _half_up_sql(units, f"count({col}) * {10 ** col_scale}", places, precision)
+
+
+CONFORMED_PRODUCTS_SQL = """
+WITH p AS (
+  SELECT brand, source_system, ingest_date, ingest_time,
+         CASE source_system WHEN 'native_commerce' THEN 'A' WHEN 'cloud_commerce' THEN 'B'
+              WHEN 'storefront_saas' THEN 'C' WHEN 'open_source_commerce' THEN 'D'
+              WHEN 'enterprise_commerce' THEN 'E' END AS layout,
+         CASE WHEN json_valid(payload) THEN payload END AS j
+  FROM product_history),
+r AS (
+  SELECT brand, source_system, ingest_date,
+         CAST(replace(split_part(ingest_time, '+', 1), 'T', ' ') AS TIMESTAMP) AS ingest_ts,
+         CASE layout WHEN 'A' THEN j->>'$.sku' WHEN 'B' THEN j->>'$.product_id' WHEN 'C' THEN j->>'$.variant_id'
+              WHEN 'D' THEN j->>'$.entity_id' WHEN 'E' THEN j->>'$.item_id' END AS product_id,
+         CASE layout WHEN 'A' THEN j->>'$.product_name' WHEN 'B' THEN j->>'$.display_name' WHEN 'C' THEN j->>'$.title'
+              WHEN 'D' THEN j->>'$.name' WHEN 'E' THEN j->>'$.display_name' END AS product_name,
+         CASE layout WHEN 'A' THEN j->>'$.colour' WHEN 'B' THEN j->>'$.c_color' WHEN 'C' THEN j->>'$.option1'
+              WHEN 'D' THEN j->>'$.color_attribute' WHEN 'E' THEN j->>'$.colour_code' END AS colour,
+         CASE layout WHEN 'A' THEN j->>'$.department' WHEN 'B' THEN j->>'$.primary_category_id'
+              WHEN 'C' THEN j->>'$.product_type' WHEN 'D' THEN j->>'$.category_name'
+              WHEN 'E' THEN j->>'$.category_code' END AS category,
+         CASE layout WHEN 'A' THEN j->>'$.product_type' WHEN 'B' THEN j->>'$.classification_category'
+              WHEN 'C' THEN j->>'$.tags' WHEN 'D' THEN j->>'$.subcategory_name'
+              WHEN 'E' THEN j->>'$.sub_category_code' END AS subcategory,
+         CASE layout WHEN 'A' THEN j->>'$.selling_price' WHEN 'B' THEN j->>'$.price_book_price'
+              WHEN 'C' THEN j->>'$.price' WHEN 'D' THEN j->>'$.price' WHEN 'E' THEN j->>'$.list_price' END AS price_raw,
+         CASE layout WHEN 'A' THEN j->>'$.cost_price' WHEN 'B' THEN j->>'$.c_cost' WHEN 'C' THEN j->>'$.cost'
+              WHEN 'D' THEN j->>'$.cost' WHEN 'E' THEN j->>'$.unit_cost' END AS cost_raw,
+         j->>'$.rrp' AS rrp_raw,
+         CASE layout WHEN 'A' THEN j->>'$.material' WHEN 'B' THEN j->>'$.c_fabric_composition'
+              WHEN 'C' THEN j->>'$.vendor' WHEN 'D' THEN j->>'$.manufacturer'
+              WHEN 'E' THEN j->>'$.fabric_type' END AS material,
+         CASE layout WHEN 'A' THEN j->>'$.season_code' WHEN 'B' THEN j->>'$.c_season' WHEN 'C' THEN j->>'$.created_at'
+              WHEN 'D' THEN j->>'$.season' WHEN 'E' THEN j->>'$.season_year' END AS season,
+         j->>'$.is_active' AS active_raw, j->>'$.stock_status' AS stock_status,
+         j->>'$.created_at' AS created_at, j->>'$.updated_at' AS updated_at
+  FROM p),
+h AS (
+  SELECT *, md5(coalesce(product_id, '') || '|' || coalesce(product_name, '') || '|' || coalesce(colour, '') || '|'
+                || coalesce(category, '') || '|' || coalesce(subcategory, '') || '|' || coalesce(price_raw, '')
+                || '|' || coalesce(cost_raw, '') || '|' || coalesce(rrp_raw, '') || '|' || coalesce(material, '')
+                || '|' || coalesce(season, '') || '|' || coalesce(active_raw, '') || '|'
+                || coalesce(stock_status, '') || '|' || coalesce(created_at, '') || '|'
+                || coalesce(updated_at, '')) AS record_hash
+  FROM r)
+SELECT product_id, product_name, colour, category, subcategory,
+       TRY_CAST(trim(price_raw) AS DECIMAL(18, 2)) AS current_price,
+       TRY_CAST(trim(cost_raw) AS DECIMAL(18, 2)) AS cost_price,
+       TRY_CAST(trim(rrp_raw) AS DECIMAL(18, 2)) AS rrp, material, season,
+       CASE WHEN lower(active_raw) IN ('true', '1') THEN true WHEN lower(active_raw) IN ('false', '0') THEN false
+            END AS is_active,
+       stock_status, created_at, updated_at, brand, source_system, ingest_date, ingest_ts, record_hash,
+       CAST(row_number() OVER w AS INTEGER) AS row_version,
+       CAST(count(*) OVER (PARTITION BY brand, product_id) AS INTEGER) AS version_count,
+       row_number() OVER w = 1 AS is_latest
+FROM h
+WINDOW w AS (PARTITION BY brand, product_id
+             ORDER BY ingest_date DESC NULLS FIRST, ingest_ts DESC NULLS FIRST, record_hash ASC)
+"""
+
+# Product dimension at the default run time 2026-06-30 06:00:00.
+DIM_PRODUCTS_SQL = f"""
+WITH c AS (SELECT *, CAST(current_price * 100 AS HUGEINT) AS price_c, CAST(cost_price * 100 AS HUGEINT) AS cost_c,
+                  CAST(rrp * 100 AS HUGEINT) AS rrp_c
+           FROM ({CONFORMED_PRODUCTS_SQL}) WHERE is_latest)
+SELECT md5(product_id || '|' || brand) AS product_sk, product_id AS product_nk, product_name, colour, category,
+       subcategory, current_price, cost_price, rrp,
+       CASE WHEN rrp > 0 THEN {_half_up_sql("(rrp_c - price_c) * 100", "rrp_c", 1, 10)}
+            ELSE CAST(0 AS DECIMAL(10, 1)) END AS discount_pct,
+       CAST(current_price - cost_price AS DECIMAL(18, 2)) AS margin,
+       CASE WHEN current_price > 0 THEN {_half_up_sql("(price_c - cost_c) * 100", "price_c", 1, 10)}
+            ELSE CAST(0 AS DECIMAL(10, 1)) END AS margin_pct,
+       material, season, is_active, stock_status, brand, source_system, ingest_date,
+       TIMESTAMP '2026-06-30 06:00:00' AS dwh_created_at
+FROM c
+"""
+
+PRODUCT_PERFORMANCE_SQL = f"""
+SELECT brand, {BRAND_TIER_SQL} AS brand_tier, category, subcategory, stock_status,
+       count(DISTINCT product_nk) AS sku_count,
+       {_avg_half_up_sql("current_price", 2, 2)} AS avg_selling_price,
+       {_avg_half_up_sql("rrp", 2, 2)} AS avg_rrp,
+       {_avg_half_up_sql("margin_pct", 1, 1, 10)} AS avg_margin_pct,
+       {_avg_half_up_sql("discount_pct", 1, 1, 10)} AS avg_discount_pct,
+       count(*) FILTER (WHERE is_active) AS active_skus,
+       count(*) FILTER (WHERE NOT is_active) AS inactive_skus, ingest_date
+FROM ({DIM_PRODUCTS_SQL})
+GROUP BY brand, category, subcategory, stock_status, ingest_date
+"""
+
+NEGATIVE_MARGINS_SQL = f"""
+SELECT product_sk, brand, margin FROM ({DIM_PRODUCTS_SQL}) WHERE margin < 0
+"""
+
+CUSTOMER_SEGMENTS_SQL = f"""
+SELECT brand, {BRAND_TIER_SQL} AS brand_tier, customer_segment, gender, country, count(*) AS customer_count,
+       count(*) FILTER (WHERE is_marketing_opted_in) AS opted_in_count,
+       {_half_up_sql("count(*) FILTER (WHERE is_marketing_opted_in) * 100", "count(*)", 1, 10)} AS opt_in_rate_pct,
+       min(registration_date) AS earliest_registration, max(registration_date) AS latest_registration, ingest_date
+FROM ({DIM_CUSTOMERS_SQL})
+GROUP BY brand, customer_segment, gender, country, ingest_date
+"""

@@ -13,6 +13,11 @@ CASES = [
     (commerce.conform_customer_history_job, commerce.CONFORMED_CUSTOMERS_SQL),
     (commerce.dim_customers_job, commerce.DIM_CUSTOMERS_SQL),
     (checks.orphan_order_customers, commerce.ORPHAN_ORDER_CUSTOMERS_SQL),
+    (commerce.customer_segments_query, commerce.CUSTOMER_SEGMENTS_SQL),
+    (commerce.conform_product_history_job, commerce.CONFORMED_PRODUCTS_SQL),
+    (commerce.dim_products_query, commerce.DIM_PRODUCTS_SQL),
+    (commerce.product_performance_query, commerce.PRODUCT_PERFORMANCE_SQL),
+    (checks.negative_margins, commerce.NEGATIVE_MARGINS_SQL),
 ]
 
 
