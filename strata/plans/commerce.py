@@ -641,3 +641,49 @@ SELECT brand, {BRAND_TIER_SQL} AS brand_tier, customer_segment, gender, country,
 FROM ({DIM_CUSTOMERS_SQL})
 GROUP BY brand, customer_segment, gender, country, ingest_date
 """
+
+CUSTOMER_SCD2_SQL = f"""
+WITH o AS (
+  SELECT *, lag(record_hash) OVER (PARTITION BY brand, customer_id
+                                   ORDER BY ingest_date, ingest_ts, record_hash) AS prev_hash
+  FROM ({CONFORMED_CUSTOMERS_SQL})),
+k AS (SELECT * FROM o WHERE prev_hash IS NULL OR prev_hash <> record_hash)
+SELECT brand, customer_id, email, first_name, last_name, phone, city, country, customer_segment, registration_date,
+       gender, is_marketing_opted_in, record_hash, ingest_ts AS valid_from,
+       coalesce(lead(ingest_ts) OVER w, TIMESTAMP '9999-12-31 00:00:00') AS valid_to,
+       lead(ingest_ts) OVER w IS NULL AS is_current
+FROM k
+WINDOW w AS (PARTITION BY brand, customer_id ORDER BY ingest_date, ingest_ts, record_hash)
+"""
+
+PRODUCT_SCD2_SQL = f"""
+WITH o AS (
+  SELECT *, lag(record_hash) OVER (PARTITION BY brand, product_id
+                                   ORDER BY ingest_date, ingest_ts, record_hash) AS prev_hash
+  FROM ({CONFORMED_PRODUCTS_SQL})),
+k AS (SELECT * FROM o WHERE prev_hash IS NULL OR prev_hash <> record_hash)
+SELECT brand, product_id, product_name, category, subcategory, current_price, cost_price, rrp, is_active,
+       stock_status, record_hash, ingest_ts AS valid_from,
+       coalesce(lead(ingest_ts) OVER w, TIMESTAMP '9999-12-31 00:00:00') AS valid_to,
+       lead(ingest_ts) OVER w IS NULL AS is_current
+FROM k
+WINDOW w AS (PARTITION BY brand, product_id ORDER BY ingest_date, ingest_ts, record_hash)
+"""
+
+VERSION_DISTRIBUTION_SQL = f"""
+SELECT version_count, count(*) AS key_count
+FROM (SELECT CAST(count(*) AS INTEGER) AS version_count FROM ({CONFORMED_ORDERS_SQL}) GROUP BY brand, order_id)
+GROUP BY version_count ORDER BY version_count DESC LIMIT 10
+"""
+
+HISTORY_FRESHNESS_SQL = f"""
+SELECT 'orders' AS entity, brand, max(ingest_date) AS latest_ingest_date, count(*) AS total_rows,
+       count(*) FILTER (WHERE is_latest) AS current_rows
+FROM ({CONFORMED_ORDERS_SQL}) GROUP BY brand
+UNION ALL
+SELECT 'customers', brand, max(ingest_date), count(*), count(*) FILTER (WHERE is_latest)
+FROM ({CONFORMED_CUSTOMERS_SQL}) GROUP BY brand
+UNION ALL
+SELECT 'products', brand, max(ingest_date), count(*), count(*) FILTER (WHERE is_latest)
+FROM ({CONFORMED_PRODUCTS_SQL}) GROUP BY brand
+"""

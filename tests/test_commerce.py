@@ -18,6 +18,10 @@ CASES = [
     (commerce.dim_products_query, commerce.DIM_PRODUCTS_SQL),
     (commerce.product_performance_query, commerce.PRODUCT_PERFORMANCE_SQL),
     (checks.negative_margins, commerce.NEGATIVE_MARGINS_SQL),
+    (commerce.customer_type2_job, commerce.CUSTOMER_SCD2_SQL),
+    (commerce.product_type2_job, commerce.PRODUCT_SCD2_SQL),
+    (checks.version_distribution, commerce.VERSION_DISTRIBUTION_SQL),
+    (checks.history_freshness, commerce.HISTORY_FRESHNESS_SQL),
 ]
 
 
