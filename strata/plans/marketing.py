@@ -809,3 +809,86 @@ FROM ch
 WINDOW w7 AS (PARTITION BY brand, channel ORDER BY date_nk ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
        w28 AS (PARTITION BY brand, channel ORDER BY date_nk ROWS BETWEEN 27 PRECEDING AND CURRENT ROW)
 """
+
+_BRAND_TIER_SQL = """CASE brand WHEN 'Velmora' THEN 'Value' WHEN 'Velmora Man' THEN 'Value'
+            WHEN 'Quillette' THEN 'Value' WHEN 'Marrowby' THEN 'Mid' WHEN 'Ashcombe' THEN 'Premium'
+            WHEN 'Tidewell' THEN 'Premium' WHEN 'Brackenhurst' THEN 'Mid' END"""
+
+
+def _json_cols_sql(fields: list[str], sql_type: str) -> str:
+    return ", ".join(f"TRY_CAST(payload->>'$.{f}' AS {sql_type}) AS {f}" for f in fields)
+
+
+def _json_text_sql(fields: list[str]) -> str:
+    return ", ".join(f"payload->>'$.{f}' AS {f}" for f in fields)
+
+
+# TikTok fact at the default run time 2026-06-30 06:00:00.
+TIKTOK_FACT_SQL = f"""
+SELECT md5(ad_id || '|' || strftime(date_nk, '%Y-%m-%d') || '|' || brand) AS tiktok_ad_sk, ad_id,
+       {_json_text_sql(["advertiser_id", "campaign_name", "objective"])},
+       date_nk, CAST(year(date_nk) AS INTEGER) AS year, CAST(month(date_nk) AS INTEGER) AS month, brand,
+       {_BRAND_TIER_SQL} AS brand_tier,
+       {_json_cols_sql(["spend", "frequency", "ctr", "cpc", "cpm", "conversion_rate", "cost_per_conversion"],
+                       "DECIMAL(18, 4)")},
+       {_json_cols_sql(["impressions", "clicks", "reach", "conversion", "purchase", "video_play_actions",
+                        "video_watched_2s", "video_watched_6s", "video_views_p25", "video_views_p50",
+                        "video_views_p75", "video_views_p100"], "BIGINT")},
+       ingest_date, TIMESTAMP '2026-06-30 06:00:00' AS dwh_created_at
+FROM {_latest_sql('tiktok', 'ad_id')}
+"""
+
+# Influencer fact at the default run time 2026-06-30 06:00:00.
+INFLUENCER_FACT_SQL = f"""
+WITH i AS (
+  SELECT post_id, {_json_text_sql(["creator_handle", "creator_name", "creator_tier", "platform", "content_type",
+                                   "post_url", "category_promoted", "promo_code"])},
+         date_nk, brand,
+         {_json_cols_sql(["creator_followers", "reach", "impressions", "likes", "comments", "shares", "saves",
+                          "total_engagement", "link_clicks", "conversions"], "BIGINT")},
+         {_json_cols_sql(["cost", "revenue_attributed", "emv"], "DECIMAL(18, 2)")},
+         TRY_CAST(payload->>'$.engagement_rate' AS DOUBLE) AS engagement_rate, ingest_date
+  FROM (SELECT * FROM (
+          SELECT *, payload->>'$.post_id' AS post_id,
+                 row_number() OVER (PARTITION BY payload->>'$.post_id', brand
+                                    ORDER BY ingest_date DESC, payload ASC) AS rn
+          FROM ({VALID_FEED_SQL}) WHERE feed = 'influencer') WHERE rn = 1))
+SELECT md5(post_id || '|' || brand) AS influencer_post_sk, post_id, creator_handle, creator_name, creator_tier,
+       platform, content_type, post_url, category_promoted, promo_code, date_nk,
+       CAST(year(date_nk) AS INTEGER) AS year, CAST(month(date_nk) AS INTEGER) AS month, brand,
+       {_BRAND_TIER_SQL} AS brand_tier, creator_followers, reach, impressions, likes, comments, shares, saves,
+       total_engagement, link_clicks, conversions, cost, revenue_attributed, emv, engagement_rate,
+       {_half_up_sql("CAST(cost * 100 AS HUGEINT)", "CAST(total_engagement AS HUGEINT) * 100", 4)}
+         AS cost_per_engagement,
+       {_half_up_sql("CAST(cost * 100 AS HUGEINT)", "CAST(link_clicks AS HUGEINT) * 100", 2)} AS cost_per_click,
+       {_half_up_sql("CAST(cost * 100 AS HUGEINT)", "CAST(conversions AS HUGEINT) * 100", 2)} AS cost_per_conversion,
+       {_half_up_sql("CAST(revenue_attributed * 100 AS HUGEINT)", "CAST(cost * 100 AS HUGEINT)", 2)} AS roi,
+       {_half_up_sql("CAST(emv * 100 AS HUGEINT)", "CAST(cost * 100 AS HUGEINT)", 2)} AS emv_ratio,
+       ingest_date, TIMESTAMP '2026-06-30 06:00:00' AS dwh_created_at
+FROM i
+"""
+
+# Web session fact at the default run time 2026-06-30 06:00:00.
+WEB_SESSIONS_FACT_SQL = f"""
+WITH s AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY session_id, brand
+                                              ORDER BY ingest_date DESC, session_timestamp DESC,
+                                                       user_pseudo_id ASC) AS rn
+                 FROM web_sessions) WHERE rn = 1),
+m AS (
+  SELECT * FROM (VALUES
+    ('google', 'cpc', 'Paid Search', 'Google Ads'), ('google', 'organic', 'Organic Search', 'Google Organic'),
+    ('google', 'shopping', 'Paid Shopping', 'Google Shopping'), ('bing', 'cpc', 'Paid Search', 'Microsoft Ads'),
+    ('facebook', 'cpc', 'Paid Social', 'Meta Ads'), ('instagram', 'cpc', 'Paid Social', 'Meta Ads'),
+    ('tiktok', 'cpc', 'Paid Social', 'TikTok Ads'), ('email', 'email', 'Email', 'Email / CRM'),
+    ('(direct)', '(none)', 'Direct', 'Direct'), ('affiliate', 'referral', 'Affiliates', 'Affiliate Partners'),
+    ('pinterest', 'referral', 'Organic Social', 'Pinterest'), ('youtube', 'video', 'Video', 'YouTube'),
+    ('influencer', 'referral', 'Influencer', 'Influencer')) AS t(src, med, l1, l2))
+SELECT md5(session_id || '|' || brand) AS session_sk, session_id, user_pseudo_id, brand, date_nk, session_timestamp,
+       CAST(dayofweek(date_nk) AS INTEGER) AS session_day_of_week, source, medium, channel_group,
+       coalesce(m.l1, channel_group) AS traffic_source_l1, coalesce(m.l2, source) AS traffic_source_l2,
+       utm_campaign, device_category, country, landing_page, page_views, session_duration_seconds, transactions,
+       add_to_carts, checkouts, is_bounced, is_engaged_session, is_new_user, revenue, ingest_date,
+       TIMESTAMP '2026-06-30 06:00:00' AS dwh_created_at
+FROM s LEFT JOIN m ON s.source = m.src AND s.medium = m.med
+"""

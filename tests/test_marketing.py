@@ -9,6 +9,9 @@ CASES = [
     (marketing.dim_campaigns_query, marketing.DIM_CAMPAIGNS_SQL),
     (marketing.fact_email_query, marketing.EMAIL_FACT_SQL),
     (marketing.marketing_spend_daily_job, marketing.MARKETING_SPEND_DAILY_SQL),
+    (marketing.fact_tiktok_query, marketing.TIKTOK_FACT_SQL),
+    (marketing.fact_influencer_query, marketing.INFLUENCER_FACT_SQL),
+    (marketing.fact_web_sessions_query, marketing.WEB_SESSIONS_FACT_SQL),
 ]
 
 
