@@ -892,3 +892,34 @@ SELECT md5(session_id || '|' || brand) AS session_sk, session_id, user_pseudo_id
        TIMESTAMP '2026-06-30 06:00:00' AS dwh_created_at
 FROM s LEFT JOIN m ON s.source = m.src AND s.medium = m.med
 """
+
+EMAIL_PERFORMANCE_SQL = f"""
+SELECT date_nk, year, month, brand, brand_tier, campaign_type, campaign_name, subject_line, list_size, delivered,
+       opened, unique_opens, clicked, unique_clicks, unsubscribed, bounced, spam_complaints, converted, revenue,
+       delivery_rate, open_rate, click_rate, click_to_open_rate, conversion_rate, revenue_per_email,
+       CAST({_half_up_sql("CAST(unsubscribed AS HUGEINT) * 100", "CAST(delivered AS HUGEINT)", 4)} AS DOUBLE)
+         AS unsubscribe_rate,
+       CAST({_half_up_sql("CAST(bounced AS HUGEINT) * 100", "CAST(list_size AS HUGEINT)", 4)} AS DOUBLE) AS bounce_rate,
+       CAST({_half_up_sql("CAST(spam_complaints AS HUGEINT) * 100", "CAST(delivered AS HUGEINT)", 4)} AS DOUBLE)
+         AS spam_rate,
+       CAST({_half_up_sql("CAST(revenue * 100 AS HUGEINT)", "CAST(converted AS HUGEINT) * 100", 2)} AS DOUBLE)
+         AS avg_order_value,
+       CAST({_half_up_sql("CAST(revenue * 100 AS HUGEINT)", "CAST(clicked AS HUGEINT) * 100", 2)} AS DOUBLE)
+         AS revenue_per_click,
+       campaign_id
+FROM ({EMAIL_FACT_SQL})
+"""
+
+INFLUENCER_ROI_SQL = f"""
+SELECT post_id, date_nk, year, month, brand, brand_tier, creator_handle, creator_name, creator_tier,
+       creator_followers, platform, content_type, category_promoted, promo_code, cost, reach, impressions, likes,
+       comments, shares, saves, total_engagement, engagement_rate, link_clicks, conversions, revenue_attributed,
+       cost_per_engagement, cost_per_click, cost_per_conversion, roi, emv, emv_ratio,
+       CAST({_half_up_sql("CAST(total_engagement AS HUGEINT) * 100", "CAST(creator_followers AS HUGEINT)", 2)}
+            AS DOUBLE) AS follower_engagement_rate,
+       CAST({_half_up_sql("CAST(revenue_attributed * 100 AS HUGEINT) * 1000", "CAST(reach AS HUGEINT) * 100", 2)}
+            AS DOUBLE) AS revenue_per_1k_reach,
+       CAST({_half_up_sql("CAST(link_clicks AS HUGEINT) * 100", "CAST(impressions AS HUGEINT)", 2)} AS DOUBLE)
+         AS link_click_rate
+FROM ({INFLUENCER_FACT_SQL})
+"""

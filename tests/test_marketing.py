@@ -12,6 +12,8 @@ CASES = [
     (marketing.fact_tiktok_query, marketing.TIKTOK_FACT_SQL),
     (marketing.fact_influencer_query, marketing.INFLUENCER_FACT_SQL),
     (marketing.fact_web_sessions_query, marketing.WEB_SESSIONS_FACT_SQL),
+    (marketing.email_performance_query, marketing.EMAIL_PERFORMANCE_SQL),
+    (marketing.influencer_roi_query, marketing.INFLUENCER_ROI_SQL),
 ]
 
 
