@@ -104,29 +104,44 @@ def containment_matches(names: DataFrame, name_key: str, index: DataFrame, index
 
     A qualifying shorter string is a substring of the longer of length
     m > threshold * L, so each longer string is cut into just its substrings
-    of such lengths (about (1 - threshold)^2 L^2 / 2 of them) and equi-joined
-    with the other side's whole strings.  Exact, and no all-pairs comparison."""
-    def pieces(df: DataFrame, col: str, alias: str) -> DataFrame:
+    of such lengths (about (1 - threshold)^2 L^2 / 2 of them), further kept to
+    the lengths that occur on the other side, and equi-joined with the other
+    side's whole strings.  Exact, and no all-pairs comparison."""
+    def lengths(df: DataFrame, col: str) -> list[int]:
+        # Distinct string lengths: at most the longest name's length, however
+        # many rows there are, so collecting them is bounded.
+        return sorted(r[0] for r in df.select(F.length(col)).distinct().collect() if r[0])
+
+    def pieces(df: DataFrame, col: str, alias: str, other_lengths: list[int]) -> DataFrame:
+        # Only substrings as long as some name on the other side can match it,
+        # so only those lengths are cut.
         text = F.col(col)
         n = F.length(text)
         lo = F.floor(F.lit(threshold) * n).cast("int") + 1
+        allowed = F.array(*[F.lit(v) for v in other_lengths]) if other_lengths else F.array().cast("array<int>")
+        sizes = F.filter(F.sequence(lo, n), lambda m: F.array_contains(allowed, m))
         spans = F.flatten(F.transform(
-            F.sequence(lo, n), lambda m: F.transform(F.sequence(F.lit(1), n - m + 1),
-                                                     lambda p: F.struct(p.alias("p"), m.alias("m")))))
-        exploded = (df.where(n > 0).select(text.alias(alias)).withColumn("span", F.explode(spans))
-                      if col == alias else
-                      df.where(n > 0).select(text.alias(alias), F.explode(spans).alias("span")))
-        return exploded.select(alias, F.substring(F.col(alias), F.col("span.p"), F.col("span.m")).alias("piece"),
-                               F.length(F.col(alias)).alias("_longer_len")).distinct()
-
-    a = names.select(F.col(name_key).alias("_name")).distinct()
-    b = index.select(F.col(index_name).alias("_index")).distinct()
+            sizes, lambda m: F.transform(F.sequence(F.lit(1), n - m + 1),
+                                         lambda p: F.struct(p.alias("p"), m.alias("m")))))
+        exploded = df.where(n > 0).select(text.alias("_text"), F.explode(spans).alias("span"))
+        return exploded.select(F.col("_text").alias(alias),
+                               F.substring(F.col("_text"), F.col("span.p"), F.col("span.m")).alias("piece"),
+                               F.length(F.col("_text")).alias("_longer_len")).distinct()
+
+    from strata.sources.sinks import ensure_checkpoint_dir
+
+    # Each side's distinct names feed three plans (lengths, pieces, join):
+    # checkpoint them once rather than recompute what builds them.
+    ensure_checkpoint_dir(names.sparkSession)
+    a = names.select(F.col(name_key).alias("_name")).distinct().checkpoint(eager=True)
+    b = index.select(F.col(index_name).alias("_index")).distinct().checkpoint(eager=True)
+    a_lengths, b_lengths = lengths(a, "_name"), lengths(b, "_index")
     # index name inside the name: pieces of names against whole index names
-    name_pieces = pieces(a, "_name", "_name")
+    name_pieces = pieces(a, "_name", "_name", b_lengths)
     left = name_pieces.join(b, name_pieces.piece == b._index).select(
         "_name", "_index", (F.length("_index") / F.col("_longer_len")).alias("score"))
     # name inside the index name: pieces of index names against whole names
-    index_pieces = pieces(b, "_index", "_index")
+    index_pieces = pieces(b, "_index", "_index", a_lengths)
     right = index_pieces.join(a, index_pieces.piece == a._name).select(
         "_name", "_index", (F.length("_name") / F.col("_longer_len")).alias("score"))
     both = left.unionByName(right)
