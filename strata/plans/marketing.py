@@ -923,3 +923,67 @@ SELECT post_id, date_nk, year, month, brand, brand_tier, creator_handle, creator
          AS link_click_rate
 FROM ({INFLUENCER_FACT_SQL})
 """
+
+_PAID_SIDES_SQL = f"""
+WITH sp AS (
+  SELECT date_nk, brand, channel, channel_type AS s_type, brand_tier, spend, impressions, clicks
+  FROM ({MARKETING_SPEND_DAILY_SQL}) WHERE channel_type IN ('Paid Social', 'Paid Search')),
+se AS (
+  SELECT date_nk, brand, traffic_source_l2 AS channel, traffic_source_l1 AS w_type,
+         CAST(sum(revenue) AS DECIMAL(28, 2)) AS w_revenue, CAST(sum(transactions) AS BIGINT) AS w_orders,
+         count(DISTINCT session_id) AS w_sessions,
+         count(DISTINCT CASE WHEN transactions > 0 THEN session_id END) AS w_converting,
+         count(*) AS w_rows, count(*) FILTER (WHERE is_engaged_session) AS w_engaged,
+         CAST(sum(add_to_carts) AS BIGINT) AS w_carts, CAST(sum(checkouts) AS BIGINT) AS w_checkouts
+  FROM ({WEB_SESSIONS_FACT_SQL})
+  WHERE traffic_source_l1 IN ('Paid Search', 'Paid Social', 'Paid Shopping')
+  GROUP BY date_nk, brand, traffic_source_l2, traffic_source_l1)
+SELECT coalesce(sp.date_nk, se.date_nk) AS date_nk, coalesce(sp.brand, se.brand) AS brand,
+       coalesce(sp.channel, se.channel) AS channel, coalesce(sp.s_type, se.w_type) AS channel_type, sp.brand_tier,
+       sp.spend, sp.impressions, sp.clicks, se.*
+FROM sp FULL OUTER JOIN se ON sp.date_nk = se.date_nk AND sp.brand = se.brand AND sp.channel = se.channel
+"""
+
+MARKETING_ROAS_SQL = f"""
+WITH j AS ({_PAID_SIDES_SQL})
+SELECT date_nk, CAST(year(date_nk) AS INTEGER) AS year, CAST(month(date_nk) AS INTEGER) AS month, brand,
+       coalesce(brand_tier, '') AS brand_tier, channel, channel_type,
+       coalesce(spend, CAST(0 AS DECIMAL(28, 4))) AS spend, coalesce(clicks, 0) AS ad_clicks,
+       coalesce(w_sessions, 0) AS sessions, coalesce(w_revenue, CAST(0 AS DECIMAL(28, 2))) AS revenue_attributed,
+       coalesce(w_orders, 0) AS orders, coalesce(w_converting, 0) AS converting_sessions,
+       {_half_up_sql("CAST(coalesce(w_revenue, 0) * 100 AS HUGEINT) * 100", "CAST(spend * 10000 AS HUGEINT)", 2)}
+         AS roas,
+       {_half_up_sql("CAST(coalesce(spend, 0) * 10000 AS HUGEINT)", "CAST(w_orders AS HUGEINT) * 10000", 2)}
+         AS cost_per_acquisition,
+       {_half_up_sql("CAST(coalesce(spend, 0) * 10000 AS HUGEINT)", "CAST(clicks AS HUGEINT) * 10000", 2)}
+         AS cost_per_click,
+       {_half_up_sql("CAST(coalesce(w_revenue, 0) * 100 AS HUGEINT)", "CAST(w_orders AS HUGEINT) * 100", 2)}
+         AS avg_order_value,
+       CAST({_half_up_sql("CAST(coalesce(w_converting, 0) AS HUGEINT) * 100", "CAST(w_sessions AS HUGEINT)", 2)}
+            AS DOUBLE) AS session_conversion_rate
+FROM j
+"""
+
+FUNNEL_METRICS_SQL = f"""
+WITH j AS ({_PAID_SIDES_SQL})
+SELECT date_nk, CAST(year(date_nk) AS INTEGER) AS year, CAST(month(date_nk) AS INTEGER) AS month, brand, channel,
+       channel_type, CAST(coalesce(impressions, 0) AS BIGINT) AS f1_impressions,
+       CAST(coalesce(clicks, 0) AS BIGINT) AS f2_ad_clicks, coalesce(w_rows, 0) AS f3_sessions,
+       coalesce(w_engaged, 0) AS f4_engaged_sessions, coalesce(w_carts, 0) AS f5_add_to_carts,
+       coalesce(w_checkouts, 0) AS f6_checkouts, coalesce(w_orders, 0) AS f7_purchases,
+       coalesce(w_revenue, CAST(0 AS DECIMAL(28, 2))) AS f8_revenue,
+       coalesce(spend, CAST(0 AS DECIMAL(28, 4))) AS spend,
+       CAST({_half_up_sql("CAST(coalesce(clicks, 0) AS HUGEINT) * 100", "CAST(impressions AS HUGEINT)", 2)} AS DOUBLE)
+         AS click_through_rate,
+       CAST({_half_up_sql("CAST(coalesce(w_rows, 0) AS HUGEINT) * 100", "CAST(clicks AS HUGEINT)", 2)} AS DOUBLE)
+         AS click_to_session_rate,
+       CAST({_half_up_sql("CAST(coalesce(w_carts, 0) AS HUGEINT) * 100", "CAST(w_rows AS HUGEINT)", 2)} AS DOUBLE)
+         AS session_to_cart_rate,
+       CAST({_half_up_sql("CAST(coalesce(w_checkouts, 0) AS HUGEINT) * 100", "CAST(w_carts AS HUGEINT)", 2)}
+            AS DOUBLE) AS cart_to_checkout_rate,
+       CAST({_half_up_sql("CAST(coalesce(w_orders, 0) AS HUGEINT) * 100", "CAST(w_checkouts AS HUGEINT)", 2)}
+            AS DOUBLE) AS checkout_to_purchase_rate,
+       CAST({_half_up_sql("CAST(coalesce(w_orders, 0) AS HUGEINT) * 100", "CAST(impressions AS HUGEINT)", 4)}
+            AS DOUBLE) AS overall_conversion_rate
+FROM j
+"""

@@ -14,6 +14,8 @@ CASES = [
     (marketing.fact_web_sessions_query, marketing.WEB_SESSIONS_FACT_SQL),
     (marketing.email_performance_query, marketing.EMAIL_PERFORMANCE_SQL),
     (marketing.influencer_roi_query, marketing.INFLUENCER_ROI_SQL),
+    (marketing.marketing_roas_query, marketing.MARKETING_ROAS_SQL),
+    (marketing.funnel_metrics_query, marketing.FUNNEL_METRICS_SQL),
 ]
 
 
