@@ -987,3 +987,111 @@ SELECT date_nk, CAST(year(date_nk) AS INTEGER) AS year, CAST(month(date_nk) AS I
             AS DOUBLE) AS overall_conversion_rate
 FROM j
 """
+
+# Meta fact at the default run time 2026-06-30 06:00:00.
+META_FACT_SQL = f"""
+WITH d AS (SELECT campaign_nk, brand AS d_brand, campaign_sk, campaign_type
+           FROM ({DIM_CAMPAIGNS_SQL}) WHERE platform = 'Meta Ads')
+SELECT md5(campaign_id || '|' || strftime(date_nk, '%Y-%m-%d') || '|' || publisher_platform || '|' || brand)
+         AS meta_insight_sk,
+       d.campaign_sk, campaign_id, payload->>'$.campaign_name' AS campaign_name, d.campaign_type,
+       {_json_text_sql(["objective", "account_id"])}, publisher_platform, date_nk,
+       CAST(year(date_nk) AS INTEGER) AS year, CAST(month(date_nk) AS INTEGER) AS month, brand,
+       {_BRAND_TIER_SQL} AS brand_tier,
+       {_json_cols_sql(["spend", "frequency", "cpc", "cpm", "ctr", "outbound_clicks_ctr"], "DECIMAL(18, 4)")},
+       {_json_cols_sql(["impressions", "clicks", "reach", "outbound_clicks", "video_p25_watched",
+                        "video_p50_watched", "video_p75_watched", "video_p100_watched"], "BIGINT")},
+       ingest_date, TIMESTAMP '2026-06-30 06:00:00' AS dwh_created_at
+FROM {_latest_sql('meta', 'campaign_id, publisher_platform')} m
+LEFT JOIN d ON m.campaign_id = d.campaign_nk AND m.brand = d.d_brand
+"""
+
+# Google fact at the default run time 2026-06-30 06:00:00.
+GOOGLE_FACT_SQL = f"""
+WITH d AS (SELECT campaign_nk, brand AS d_brand, campaign_sk
+           FROM ({DIM_CAMPAIGNS_SQL}) WHERE platform = 'Google Ads'),
+g AS (SELECT *, payload->>'$.campaign_name' AS cname, payload->>'$.channel_type' AS ctype
+      FROM {_latest_sql('google', 'ad_id, device')})
+SELECT md5(ad_id || '|' || strftime(date_nk, '%Y-%m-%d') || '|' || device || '|' || brand) AS google_ad_sk,
+       d.campaign_sk, {_json_text_sql(["customer_id", "customer_name"])}, campaign_id,
+       cname AS google_ads_campaign_name, payload->>'$.campaign_status' AS campaign_status, ctype AS channel_type,
+       CASE WHEN ctype = 'PERFORMANCE_MAX' THEN 'Performance Max'
+            WHEN ctype = 'DEMAND_GEN' THEN 'Demand Gen'
+            WHEN ctype = 'VIDEO' THEN 'Video / YouTube'
+            WHEN ctype = 'SHOPPING' AND contains(cname, 'Smart') THEN 'Smart Shopping'
+            WHEN ctype = 'SHOPPING' THEN 'Shopping'
+            WHEN contains(cname, 'Branded') THEN 'Branded Search'
+            WHEN contains(cname, 'Generic') OR contains(cname, 'NonBranded') THEN 'Generic Search'
+            WHEN contains(cname, 'Competitor') THEN 'Competitor Search'
+            ELSE 'Other Search' END AS channel_group,
+       payload->>'$.ad_group_id' AS ad_group_id, ad_id, device, payload->>'$.ad_network_type' AS ad_network_type,
+       date_nk, CAST(year(date_nk) AS INTEGER) AS year, CAST(month(date_nk) AS INTEGER) AS month, brand,
+       {_BRAND_TIER_SQL} AS brand_tier,
+       {_json_cols_sql(["cost_micros", "impressions", "clicks", "interactions"], "BIGINT")},
+       {_json_cols_sql(["spend", "conversions", "conversions_value", "all_conversions", "all_conversions_value"],
+                       "DECIMAL(18, 2)")},
+       ingest_date, TIMESTAMP '2026-06-30 06:00:00' AS dwh_created_at
+FROM g LEFT JOIN d ON g.campaign_id = d.campaign_nk AND g.brand = d.d_brand
+"""
+
+_CHANNEL_ROWS_SQL = f"""
+  SELECT date_nk, brand, 'Meta Ads' AS channel, 'Paid Social' AS channel_type,
+         CAST(sum(TRY_CAST(payload->>'$.spend' AS DECIMAL(18, 4))) AS DECIMAL(28, 4)) AS spend,
+         sum(TRY_CAST(payload->>'$.impressions' AS BIGINT)) AS impressions,
+         sum(TRY_CAST(payload->>'$.clicks' AS BIGINT)) AS clicks,
+         sum(TRY_CAST(payload->>'$.reach' AS BIGINT)) AS reach, 0 AS conversions,
+         CAST(0 AS DECIMAL(28, 2)) AS revenue, 0 AS sessions
+  FROM {_latest_sql('meta', 'campaign_id, publisher_platform')} GROUP BY date_nk, brand
+  UNION ALL
+  SELECT date_nk, brand, 'Google Ads', 'Paid Search',
+         CAST(sum(TRY_CAST(payload->>'$.spend' AS DECIMAL(18, 2))) AS DECIMAL(28, 4)),
+         sum(TRY_CAST(payload->>'$.impressions' AS BIGINT)), sum(TRY_CAST(payload->>'$.clicks' AS BIGINT)), 0,
+         CAST({_half_up_sql("CAST(sum(TRY_CAST(payload->>'$.conversions' AS DECIMAL(18, 2))) * 100 AS HUGEINT)",
+                            "100", 0)} AS BIGINT),
+         CAST(sum(TRY_CAST(payload->>'$.conversions_value' AS DECIMAL(18, 2))) AS DECIMAL(28, 2)), 0
+  FROM {_latest_sql('google', 'ad_id, device')} GROUP BY date_nk, brand
+  UNION ALL
+  SELECT date_nk, brand, 'TikTok Ads', 'Paid Social',
+         CAST(sum(TRY_CAST(payload->>'$.spend' AS DECIMAL(18, 4))) AS DECIMAL(28, 4)),
+         sum(TRY_CAST(payload->>'$.impressions' AS BIGINT)), sum(TRY_CAST(payload->>'$.clicks' AS BIGINT)),
+         sum(TRY_CAST(payload->>'$.reach' AS BIGINT)), sum(TRY_CAST(payload->>'$.conversion' AS BIGINT)),
+         CAST(0 AS DECIMAL(28, 2)), 0
+  FROM {_latest_sql('tiktok', 'ad_id')} GROUP BY date_nk, brand
+  UNION ALL
+  SELECT date_nk, brand, 'Email', 'Owned', CAST(0 AS DECIMAL(28, 4)),
+         sum(TRY_CAST(payload->>'$.delivered' AS BIGINT)), sum(TRY_CAST(payload->>'$.clicked' AS BIGINT)),
+         sum(TRY_CAST(payload->>'$.delivered' AS BIGINT)), sum(TRY_CAST(payload->>'$.converted' AS BIGINT)),
+         CAST(sum(TRY_CAST(payload->>'$.revenue' AS DECIMAL(18, 2))) AS DECIMAL(28, 2)), 0
+  FROM {_latest_sql('email', 'campaign_id')} GROUP BY date_nk, brand
+  UNION ALL
+  SELECT date_nk, brand, 'Influencer', 'Earned',
+         CAST(sum(TRY_CAST(payload->>'$.cost' AS DECIMAL(18, 2))) AS DECIMAL(28, 4)),
+         sum(TRY_CAST(payload->>'$.impressions' AS BIGINT)), sum(TRY_CAST(payload->>'$.link_clicks' AS BIGINT)),
+         sum(TRY_CAST(payload->>'$.reach' AS BIGINT)), sum(TRY_CAST(payload->>'$.conversions' AS BIGINT)),
+         CAST(sum(TRY_CAST(payload->>'$.revenue_attributed' AS DECIMAL(18, 2))) AS DECIMAL(28, 2)), 0
+  FROM (SELECT * FROM (
+          SELECT *, row_number() OVER (PARTITION BY payload->>'$.post_id', brand
+                                       ORDER BY ingest_date DESC, payload ASC) AS rn
+          FROM ({VALID_FEED_SQL}) WHERE feed = 'influencer') WHERE rn = 1)
+  GROUP BY date_nk, brand
+  UNION ALL
+  SELECT date_nk, brand, 'Website (GA4)', 'All Traffic', CAST(0 AS DECIMAL(28, 4)), 0, 0, 0,
+         sum(transactions), CAST(sum(revenue) AS DECIMAL(28, 2)), count(*)
+  FROM ({WEB_SESSIONS_FACT_SQL}) GROUP BY date_nk, brand
+"""
+
+CHANNEL_PERFORMANCE_SQL = f"""
+WITH ch AS ({_CHANNEL_ROWS_SQL})
+SELECT date_nk, CAST(year(date_nk) AS INTEGER) AS year, CAST(month(date_nk) AS INTEGER) AS month, brand,
+       {_BRAND_TIER_SQL} AS brand_tier, channel, channel_type, spend,
+       CAST(impressions AS BIGINT) AS impressions, CAST(clicks AS BIGINT) AS clicks, CAST(reach AS BIGINT) AS reach,
+       CAST(conversions AS BIGINT) AS conversions, revenue, CAST(sessions AS BIGINT) AS sessions,
+       {_half_up_sql("CAST(spend * 10000 AS HUGEINT) * 1000", "CAST(impressions AS HUGEINT) * 10000", 2)} AS cpm,
+       {_half_up_sql("CAST(spend * 10000 AS HUGEINT)", "CAST(clicks AS HUGEINT) * 10000", 2)} AS cpc,
+       {_half_up_sql("CAST(clicks AS HUGEINT) * 100", "CAST(impressions AS HUGEINT)", 4)} AS ctr,
+       {_half_up_sql("CAST(conversions AS HUGEINT) * 100", "CAST(clicks AS HUGEINT)", 2)} AS conversion_rate,
+       {_half_up_sql("CAST(spend * 10000 AS HUGEINT)", "CAST(conversions AS HUGEINT) * 10000", 2)}
+         AS cost_per_conversion,
+       {_half_up_sql("CAST(revenue * 100 AS HUGEINT) * 100", "CAST(spend * 10000 AS HUGEINT)", 2)} AS roas
+FROM ch
+"""

@@ -16,6 +16,9 @@ CASES = [
     (marketing.influencer_roi_query, marketing.INFLUENCER_ROI_SQL),
     (marketing.marketing_roas_query, marketing.MARKETING_ROAS_SQL),
     (marketing.funnel_metrics_query, marketing.FUNNEL_METRICS_SQL),
+    (marketing.fact_meta_query, marketing.META_FACT_SQL),
+    (marketing.fact_google_query, marketing.GOOGLE_FACT_SQL),
+    (marketing.channel_performance_query, marketing.CHANNEL_PERFORMANCE_SQL),
 ]
 
 
