@@ -1095,3 +1095,37 @@ SELECT date_nk, CAST(year(date_nk) AS INTEGER) AS year, CAST(month(date_nk) AS I
        {_half_up_sql("CAST(revenue * 100 AS HUGEINT) * 100", "CAST(spend * 10000 AS HUGEINT)", 2)} AS roas
 FROM ch
 """
+
+CAMPAIGN_PERFORMANCE_SQL = f"""
+WITH u AS (
+  SELECT date_nk, brand, campaign_name, campaign_type, 'Meta Ads' AS channel, objective, spend, impressions,
+         clicks, reach, CAST(0 AS DECIMAL(28, 2)) AS conv, CAST(0 AS DECIMAL(28, 2)) AS value
+  FROM ({META_FACT_SQL})
+  UNION ALL
+  SELECT date_nk, brand, google_ads_campaign_name, channel_group, 'Google Ads', channel_type, spend, impressions,
+         clicks, 0, conversions, conversions_value
+  FROM ({GOOGLE_FACT_SQL})
+  UNION ALL
+  SELECT date_nk, brand, campaign_name, 'TikTok', 'TikTok Ads', objective, spend, impressions, clicks, reach,
+         conversion, 0
+  FROM ({TIKTOK_FACT_SQL})),
+g AS (
+  SELECT date_nk, brand, campaign_name, campaign_type, channel, objective,
+         CAST(sum(spend) AS DECIMAL(28, 4)) AS spend, CAST(sum(impressions) AS BIGINT) AS impressions,
+         CAST(sum(clicks) AS BIGINT) AS clicks, CAST(sum(reach) AS BIGINT) AS reach,
+         CAST({_half_up_sql("CAST(sum(conv) * 100 AS HUGEINT)", "100", 0)} AS BIGINT) AS conversions,
+         CAST(sum(value) AS DECIMAL(28, 2)) AS conversions_value
+  FROM u GROUP BY date_nk, brand, campaign_name, campaign_type, channel, objective)
+SELECT date_nk, CAST(year(date_nk) AS INTEGER) AS year, CAST(month(date_nk) AS INTEGER) AS month, brand,
+       {_BRAND_TIER_SQL} AS brand_tier, campaign_name, campaign_type, channel, objective, spend, impressions,
+       clicks, reach, conversions, conversions_value,
+       {_half_up_sql("CAST(spend * 10000 AS HUGEINT) * 1000", "CAST(impressions AS HUGEINT) * 10000", 2)} AS cpm,
+       {_half_up_sql("CAST(spend * 10000 AS HUGEINT)", "CAST(clicks AS HUGEINT) * 10000", 2)} AS cpc,
+       {_half_up_sql("CAST(clicks AS HUGEINT) * 100", "CAST(impressions AS HUGEINT)", 4)} AS ctr,
+       {_half_up_sql("CAST(conversions AS HUGEINT) * 100", "CAST(clicks AS HUGEINT)", 2)} AS conversion_rate,
+       {_half_up_sql("CAST(spend * 10000 AS HUGEINT)", "CAST(conversions AS HUGEINT) * 10000", 2)}
+         AS cost_per_conversion,
+       {_half_up_sql("CAST(conversions_value * 100 AS HUGEINT) * 100", "CAST(spend * 10000 AS HUGEINT)", 2)}
+         AS roas
+FROM g
+"""

@@ -19,6 +19,7 @@ CASES = [
     (marketing.fact_meta_query, marketing.META_FACT_SQL),
     (marketing.fact_google_query, marketing.GOOGLE_FACT_SQL),
     (marketing.channel_performance_query, marketing.CHANNEL_PERFORMANCE_SQL),
+    (marketing.campaign_performance_query, marketing.CAMPAIGN_PERFORMANCE_SQL),
 ]
 
 
