@@ -1129,3 +1129,72 @@ SELECT date_nk, CAST(year(date_nk) AS INTEGER) AS year, CAST(month(date_nk) AS I
          AS roas
 FROM g
 """
+
+MARKETING_SUMMARY_SQL = f"""
+WITH sp AS (
+  SELECT date_trunc('month', date_nk) AS month_start, brand,
+         CAST(sum(spend) AS DECIMAL(28, 4)) AS total_spend, CAST(sum(impressions) AS BIGINT) AS total_impressions,
+         CAST(sum(clicks) AS BIGINT) AS total_clicks,
+         CAST(sum(CASE WHEN channel = 'Meta Ads' THEN spend ELSE 0 END) AS DECIMAL(28, 4)) AS meta_spend,
+         CAST(sum(CASE WHEN channel = 'Google Ads' THEN spend ELSE 0 END) AS DECIMAL(28, 4)) AS google_spend,
+         CAST(sum(CASE WHEN channel = 'TikTok Ads' THEN spend ELSE 0 END) AS DECIMAL(28, 4)) AS tiktok_spend,
+         CAST(sum(CASE WHEN channel = 'Email' THEN spend ELSE 0 END) AS DECIMAL(28, 4)) AS email_spend,
+         CAST(sum(CASE WHEN channel = 'Influencer' THEN spend ELSE 0 END) AS DECIMAL(28, 4)) AS influencer_spend
+  FROM ({MARKETING_SPEND_DAILY_SQL}) GROUP BY 1, 2),
+we AS (
+  SELECT date_trunc('month', date_nk) AS month_start, brand, CAST(sum(revenue) AS DECIMAL(28, 2)) AS w_revenue,
+         CAST(sum(transactions) AS BIGINT) AS w_orders, count(DISTINCT session_id) AS w_sessions,
+         count(DISTINCT user_pseudo_id) AS w_visitors,
+         count(DISTINCT CASE WHEN transactions > 0 THEN session_id END) AS w_converting
+  FROM ({WEB_SESSIONS_FACT_SQL}) GROUP BY 1, 2),
+em AS (
+  SELECT date_trunc('month', date_nk) AS month_start, brand, CAST(sum(revenue) AS DECIMAL(28, 2)) AS e_revenue,
+         CAST(sum(delivered) AS BIGINT) AS e_delivered
+  FROM ({EMAIL_FACT_SQL}) GROUP BY 1, 2),
+b AS (
+  SELECT CAST(sp.month_start AS DATE) AS month_start, sp.brand, sp.total_spend, sp.total_impressions,
+         sp.total_clicks, coalesce(we.w_revenue, 0) AS total_revenue, coalesce(we.w_orders, 0) AS total_orders,
+         coalesce(we.w_sessions, 0) AS total_sessions, coalesce(we.w_visitors, 0) AS unique_visitors,
+         coalesce(em.e_revenue, 0) AS email_revenue, coalesce(em.e_delivered, 0) AS emails_delivered,
+         sp.meta_spend, sp.google_spend, sp.tiktok_spend, sp.email_spend, sp.influencer_spend,
+         coalesce(we.w_converting, 0) AS converting,
+         {_half_up_sql("CAST(coalesce(we.w_revenue, 0) * 100 AS HUGEINT) * 100",
+                       "CAST(sp.total_spend * 10000 AS HUGEINT)", 2)} AS roas_dec
+  FROM sp LEFT JOIN we ON sp.month_start = we.month_start AND sp.brand = we.brand
+          LEFT JOIN em ON sp.month_start = em.month_start AND sp.brand = em.brand)
+SELECT month_start, CAST(year(month_start) AS INTEGER) AS year, CAST(month(month_start) AS INTEGER) AS month,
+       brand, {_BRAND_TIER_SQL} AS brand_tier, total_spend, total_impressions, total_clicks,
+       CAST(total_revenue AS DECIMAL(28, 2)) AS total_revenue, CAST(total_orders AS BIGINT) AS total_orders,
+       CAST(total_sessions AS BIGINT) AS total_sessions, CAST(unique_visitors AS BIGINT) AS unique_visitors,
+       CAST(email_revenue AS DECIMAL(28, 2)) AS email_revenue, CAST(emails_delivered AS BIGINT) AS emails_delivered,
+       meta_spend, google_spend, tiktok_spend, email_spend, influencer_spend,
+       CAST({_half_up_sql("CAST(meta_spend * 10000 AS HUGEINT) * 100", "CAST(total_spend * 10000 AS HUGEINT)", 1)}
+            AS DOUBLE) AS meta_mix_pct,
+       CAST({_half_up_sql("CAST(google_spend * 10000 AS HUGEINT) * 100", "CAST(total_spend * 10000 AS HUGEINT)", 1)}
+            AS DOUBLE) AS google_mix_pct,
+       CAST({_half_up_sql("CAST(tiktok_spend * 10000 AS HUGEINT) * 100", "CAST(total_spend * 10000 AS HUGEINT)", 1)}
+            AS DOUBLE) AS tiktok_mix_pct,
+       CAST({_half_up_sql("CAST(influencer_spend * 10000 AS HUGEINT) * 100",
+                          "CAST(total_spend * 10000 AS HUGEINT)", 1)} AS DOUBLE) AS influencer_mix_pct,
+       CAST(roas_dec AS DOUBLE) AS blended_roas,
+       CAST({_half_up_sql("CAST(total_spend * 10000 AS HUGEINT)", "CAST(total_orders AS HUGEINT) * 10000", 2)}
+            AS DOUBLE) AS customer_acquisition_cost,
+       CAST({_half_up_sql("CAST(total_revenue * 100 AS HUGEINT)", "CAST(total_orders AS HUGEINT) * 100", 2)}
+            AS DOUBLE) AS avg_order_value,
+       CAST({_half_up_sql("CAST(total_clicks AS HUGEINT) * 100", "CAST(total_impressions AS HUGEINT)", 2)}
+            AS DOUBLE) AS blended_ctr,
+       CAST({_half_up_sql("CAST(total_spend * 10000 AS HUGEINT)", "CAST(total_clicks AS HUGEINT) * 10000", 2)}
+            AS DOUBLE) AS blended_cpc,
+       CAST({_half_up_sql("CAST(converting AS HUGEINT) * 100", "CAST(total_sessions AS HUGEINT)", 2)}
+            AS DOUBLE) AS site_conversion_rate,
+       CAST({_half_up_sql("(CAST(total_spend * 10000 AS HUGEINT) - CAST(lag(total_spend) OVER w * 10000 AS HUGEINT))"
+                          " * 100", "CAST(lag(total_spend) OVER w * 10000 AS HUGEINT)", 1)} AS DOUBLE)
+         AS spend_mom_growth_pct,
+       CAST({_half_up_sql("(CAST(total_revenue * 100 AS HUGEINT) - CAST(lag(total_revenue) OVER w * 100 AS HUGEINT))"
+                          " * 100", "CAST(lag(total_revenue) OVER w * 100 AS HUGEINT)", 1)} AS DOUBLE)
+         AS revenue_mom_growth_pct,
+       CAST({_half_up_sql("(CAST(roas_dec * 100 AS HUGEINT) - CAST(lag(roas_dec) OVER w * 100 AS HUGEINT)) * 100",
+                          "CAST(lag(roas_dec) OVER w * 100 AS HUGEINT)", 1)} AS DOUBLE) AS roas_mom_growth_pct
+FROM b
+WINDOW w AS (PARTITION BY brand ORDER BY month_start)
+"""

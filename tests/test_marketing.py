@@ -20,6 +20,7 @@ CASES = [
     (marketing.fact_google_query, marketing.GOOGLE_FACT_SQL),
     (marketing.channel_performance_query, marketing.CHANNEL_PERFORMANCE_SQL),
     (marketing.campaign_performance_query, marketing.CAMPAIGN_PERFORMANCE_SQL),
+    (marketing.marketing_summary_query, marketing.MARKETING_SUMMARY_SQL),
 ]
 
 
