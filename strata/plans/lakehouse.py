@@ -637,3 +637,72 @@ FROM d LEFT JOIN codes ON codes.station_point_id IS NOT DISTINCT FROM d.station_
                       AND codes.observation_date_key = d.observation_date_key AND codes.rn = 1
 GROUP BY d.station_point_id, d.observation_date_key
 """
+
+
+def _hourly_grid_sql(source: str, variables: list[str], with_timezone: bool) -> str:
+    arrays = ",\n".join(f"         TRY_CAST(json_extract(body, '$.hourly.{v}') AS DOUBLE[]) AS a_{v}" for v in variables)
+    picks = ", ".join(f"a_{v}[pos + 1] AS {v}" for v in variables)
+    tz = ", timezone" if with_timezone else ""
+    return f"""
+WITH p AS (
+  SELECT payload_id, ingest_date, fetched_at, body->>'$.point_id' AS point_id, body->>'$.label' AS label,
+         TRY_CAST(body->>'$.latitude' AS DOUBLE) AS latitude, TRY_CAST(body->>'$.longitude' AS DOUBLE) AS longitude,
+         TRY_CAST(body->>'$.elevation' AS DOUBLE) AS elevation, body->>'$.timezone' AS timezone,
+         TRY_CAST(json_extract(body, '$.hourly.time') AS VARCHAR[]) AS times,
+{arrays}
+  FROM feed_payloads
+  WHERE source = '{source}' AND json_valid(body)),
+h AS (SELECT *, unnest(range(CAST(coalesce(len(times), 0) AS BIGINT))) AS pos FROM p)
+SELECT payload_id, point_id, label, latitude, longitude, elevation, times[pos + 1] AS timestamp,
+       CAST(pos AS INTEGER) AS position, ingest_date{tz}, {picks}
+FROM h
+"""
+
+
+WIND_GRID_SQL = f"""
+SELECT *, CASE WHEN wind_speed_80m > 0 THEN round(0.5 * 1.225 * pow(wind_speed_80m, 3), 2) END
+         AS wind_power_density_80m
+FROM ({_hourly_grid_sql("wind", ["wind_speed_10m", "wind_speed_80m", "wind_speed_120m", "wind_direction_10m",
+                                 "wind_direction_80m", "wind_direction_120m", "wind_gusts_10m", "temperature_2m",
+                                 "surface_pressure"], False)})
+"""
+
+FACT_WIND_SQL = f"""
+SELECT point_id, TRY_CAST(timestamp AS TIMESTAMP) AS measurement_timestamp,
+       TRY_CAST(replace(substr(timestamp, 1, 10), '-', '') AS INTEGER) AS measurement_date_key,
+       wind_speed_10m AS wind_speed_10m_ms, wind_speed_80m AS wind_speed_80m_ms,
+       wind_speed_120m AS wind_speed_120m_ms, wind_direction_10m AS wind_direction_10m_deg,
+       wind_direction_80m AS wind_direction_80m_deg, wind_direction_120m AS wind_direction_120m_deg,
+       wind_gusts_10m AS wind_gusts_10m_ms, wind_power_density_80m AS wind_power_density_80m_wm2
+FROM ({WIND_GRID_SQL})
+WHERE TRY_CAST(replace(substr(timestamp, 1, 10), '-', '') AS INTEGER) IS NOT NULL
+"""
+
+FACT_WEATHER_OBSERVATION_SQL = f"""
+SELECT point_id AS station_point_id, TRY_CAST(timestamp AS TIMESTAMP) AS observation_timestamp,
+       TRY_CAST(replace(substr(timestamp, 1, 10), '-', '') AS INTEGER) AS observation_date_key,
+       temperature_2m AS temperature_2m_c, apparent_temperature AS apparent_temperature_c,
+       relative_humidity_2m AS relative_humidity_pct, precipitation AS precipitation_mm, rain AS rain_mm,
+       snowfall AS snowfall_cm, cloud_cover AS cloud_cover_pct, visibility AS visibility_m,
+       wind_speed_10m AS wind_speed_10m_ms, wind_direction_10m AS wind_direction_10m_deg,
+       wind_gusts_10m AS wind_gusts_10m_ms, surface_pressure AS surface_pressure_hpa, uv_index, weather_code
+FROM ({WEATHER_GRID_SQL})
+WHERE TRY_CAST(replace(substr(timestamp, 1, 10), '-', '') AS INTEGER) IS NOT NULL
+"""
+
+ENVELOPE_FIELD_AVERAGE_SQL = f"""
+SELECT label, avg(temperature_2m) AS avg_value FROM ({WEATHER_GRID_SQL}) GROUP BY label
+"""
+
+DIM_WEATHER_STATION_SQL = f"""
+SELECT row_number() OVER (ORDER BY point_id) AS station_sk, point_id, label, latitude, longitude,
+       elevation AS elevation_m,
+       CASE WHEN contains(lower(label), 'airport') OR contains(lower(label), 'aerodrome') THEN 'aviation'
+            WHEN contains(lower(label), 'coastal') OR contains(lower(label), 'bay') THEN 'coastal'
+            WHEN contains(lower(label), 'hill') OR contains(lower(label), 'orme') THEN 'elevated'
+            ELSE 'urban' END AS station_type,
+       CAST(NULL AS VARCHAR) AS nearest_postcode
+FROM (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY ingest_date, payload_id, position) AS rn
+      FROM ({WEATHER_GRID_SQL}))
+WHERE rn = 1
+"""

@@ -10,6 +10,11 @@ CASES = [
     (feeds.weather_grid_ingest_job, lakehouse.WEATHER_GRID_SQL),
     (lakehouse.weather_fact_dedup_job, lakehouse.WEATHER_FACT_DEDUP_SQL),
     (lakehouse.station_daily_rollup_query, lakehouse.STATION_DAILY_ROLLUP_SQL),
+    (feeds.wind_grid_ingest_job, lakehouse.WIND_GRID_SQL),
+    (lakehouse.fact_wind_measurement_query, lakehouse.FACT_WIND_SQL),
+    (lakehouse.fact_weather_observation_job, lakehouse.FACT_WEATHER_OBSERVATION_SQL),
+    (lakehouse.envelope_field_average_query, lakehouse.ENVELOPE_FIELD_AVERAGE_SQL),
+    (lakehouse.dim_weather_station_query, lakehouse.DIM_WEATHER_STATION_SQL),
 ]
 
 
