@@ -256,3 +256,18 @@ SELECT brand, min(date_nk) AS first_date, max(date_nk) AS last_date, count(DISTI
        max(date_nk) - min(date_nk) + 1 >= 365 AS meets_minimum
 FROM web_sessions GROUP BY brand
 """
+
+NULL_KEYS_SQL = f"""
+SELECT 'conform_order_history' AS table_name, unnest(['order_id', 'customer_id', 'order_timestamp']) AS column_name,
+       unnest([count(*) FILTER (WHERE order_id IS NULL), count(*) FILTER (WHERE customer_id IS NULL),
+               count(*) FILTER (WHERE order_timestamp IS NULL)]) AS null_count, count(*) AS total_rows
+FROM ({C.CONFORMED_ORDERS_SQL})
+UNION ALL
+SELECT 'conform_customer_history', unnest(['customer_id', 'email']),
+       unnest([count(*) FILTER (WHERE customer_id IS NULL), count(*) FILTER (WHERE email IS NULL)]), count(*)
+FROM ({C.CONFORMED_CUSTOMERS_SQL})
+UNION ALL
+SELECT 'conform_product_history', unnest(['product_id', 'current_price']),
+       unnest([count(*) FILTER (WHERE product_id IS NULL), count(*) FILTER (WHERE current_price IS NULL)]), count(*)
+FROM ({C.CONFORMED_PRODUCTS_SQL})
+"""

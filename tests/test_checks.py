@@ -10,6 +10,7 @@ CASES = [
     (checks.unknown_device_categories, checks.UNKNOWN_DEVICE_CATEGORIES_SQL),
     (checks.order_date_gaps, checks.ORDER_DATE_GAPS_SQL),
     (checks.session_date_coverage, checks.SESSION_DATE_COVERAGE_SQL),
+    (checks.null_keys, checks.NULL_KEYS_SQL),
 ]
 
 
