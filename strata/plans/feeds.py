@@ -702,3 +702,44 @@ def wind_grid_query(spark, folder):
 def postcode_records_query(spark, folder):
     return postcode_records(_payloads(spark, folder)).select(*POSTCODE_COLUMNS)
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results stated in plain SQL (DuckDB dialect) over the landed tables
+# registered as views under their names; the tests compare the jobs with them.
+
+FLIGHT_STATES_SQL = """
+WITH p AS (
+  SELECT payload_id, ingest_date, TRY_CAST(body->>'$.time' AS BIGINT) AS snapshot_time,
+         TRY_CAST(json_extract(body, '$.states') AS JSON[]) AS states
+  FROM feed_payloads WHERE source = 'flight_states' AND json_valid(body)),
+s AS (SELECT payload_id, ingest_date, snapshot_time, unnest(states) AS e FROM p),
+t AS (
+  SELECT payload_id, snapshot_time, e->>'$[0]' AS icao24, trim(e->>'$[1]') AS callsign,
+         e->>'$[2]' AS origin_country, TRY_CAST(e->>'$[5]' AS DOUBLE) AS longitude,
+         TRY_CAST(e->>'$[6]' AS DOUBLE) AS latitude, TRY_CAST(e->>'$[7]' AS DOUBLE) AS baro_altitude,
+         TRY_CAST(e->>'$[8]' AS BOOLEAN) AS on_ground, TRY_CAST(e->>'$[9]' AS DOUBLE) AS velocity,
+         TRY_CAST(e->>'$[10]' AS DOUBLE) AS true_track, TRY_CAST(e->>'$[11]' AS DOUBLE) AS vertical_rate,
+         TRY_CAST(e->>'$[13]' AS DOUBLE) AS geo_altitude, ingest_date
+  FROM s)
+SELECT * FROM t WHERE latitude BETWEEN 52.5 AND 54.5 AND longitude BETWEEN -3.5 AND -1.5
+"""
+
+BIRD_SIGHTINGS_SQL = """
+WITH p AS (
+  SELECT payload_id, ingest_date, request, TRY_CAST(body AS JSON[]) AS items
+  FROM feed_payloads WHERE source = 'sightings' AND json_valid(body) AND json_type(body) = 'ARRAY'),
+s AS (SELECT payload_id, ingest_date, request, unnest(items) AS o FROM p),
+r AS (SELECT *, nullif(regexp_extract(request, 'obs/([^/?]+)', 1), '') AS region_code FROM s)
+SELECT payload_id, o->>'$.speciesCode' AS species_code, o->>'$.comName' AS common_name,
+       o->>'$.sciName' AS scientific_name, o->>'$.locName' AS location_name, o->>'$.obsDt' AS observation_date,
+       TRY_CAST(o->>'$.lat' AS DOUBLE) AS latitude, TRY_CAST(o->>'$.lng' AS DOUBLE) AS longitude,
+       TRY_CAST(o->>'$.howMany' AS INTEGER) AS how_many,
+       coalesce(TRY_CAST(o->>'$.obsReviewed' AS BOOLEAN), false) AS is_reviewed,
+       coalesce(TRY_CAST(o->>'$.obsValid' AS BOOLEAN), false) AS is_valid, region_code,
+       CASE region_code WHEN 'GB-ENG-LAN' THEN 'Lancashire' WHEN 'GB-ENG-CMA' THEN 'Cumbria'
+            WHEN 'GB-ENG-GTM' THEN 'Greater Manchester' WHEN 'GB-ENG-MSY' THEN 'Merseyside'
+            WHEN 'GB-ENG-CHE' THEN 'Cheshire' END AS county,
+       ingest_date
+FROM r
+"""
