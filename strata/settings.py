@@ -24,13 +24,22 @@ RECOMMENDED_CONF = {
 }
 
 
+# Single-machine sizing: one machine's data is small, so adaptive execution
+# aims at smaller shuffle partitions than the cluster default (64 MB) and the
+# cores stay busy, e.g. when a partitioned write fans out over many folders.
+LOCAL_CONF = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4MB",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
+}
+
+
 def local_session(app_name: str = "strata", cores: int | str = "*", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
     """A local session with the recommended settings (tests, benchmarks, examples)."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
-    for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
+    for key, value in {**RECOMMENDED_CONF, **LOCAL_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
