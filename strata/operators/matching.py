@@ -84,8 +84,10 @@ def nearest_candidate(queries: DataFrame, query_key: str, q_lat: str, q_lon: str
         dist = haversine_km("_qlat", "_qlon", "_clat", "_clon")
         best = (pairs.select("_q", "_qlat", F.struct(dist.alias("d"), F.col("_c").alias("k")).alias("m"))
                      .groupBy("_q", "_qlat").agg(F.min("m").alias("m")))
+        # The level's accepted matches feed both the result and the next
+        # pending set: materialise them once.
         accepted = best.where(F.col("m.d") < _covered_radius_km(F.col("_qlat"), size)).select(
-            "_q", F.col("m.k").alias("nearest_key"), F.col("m.d").alias("distance_km"))
+            "_q", F.col("m.k").alias("nearest_key"), F.col("m.d").alias("distance_km")).checkpoint(eager=True)
         found.append(accepted)
         pending = pending.join(accepted.select("_q"), "_q", "left_anti").checkpoint(eager=True)
         if pending.isEmpty():
