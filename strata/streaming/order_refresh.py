@@ -1,8 +1,9 @@
 """Incremental refresh of the order fact from newly landed order versions.
 
 Each micro-batch of new history rows is first stored (idempotently, one
-partition per batch id) in a conformed-version store.  Every (brand,
-order_id) the batch touches is recomputed from all of its stored versions;
+partition per key bucket and batch id) in a conformed-version store.  Every
+(brand, order_id) the batch touches is recomputed from all of its stored
+versions, read from just the key buckets the batch touched;
 the order_date partitions those orders enter or leave are rewritten and no
 other partition is touched.  A late version therefore moves or changes its
 order's row, and replaying a batch after a failure rewrites the same result.
@@ -23,6 +24,14 @@ from strata.streaming.sources import ORDER_HISTORY_SCHEMA, stream_landed_table
 
 KEY = ["brand", "order_id"]
 
+# Buckets of (brand, order_id) in the version store; a batch reads only the
+# buckets holding keys it touched.
+KEY_BUCKETS = 256
+
+
+def _key_bucket():
+    return F.pmod(F.xxhash64(*KEY), F.lit(KEY_BUCKETS)).cast("int")
+
 
 def _table_name(out: str) -> str:
     return "order_fact_" + hashlib.sha1(out.encode()).hexdigest()[:12]
@@ -44,15 +53,20 @@ def _ensure_fact_table(spark: SparkSession, out: str, example: DataFrame) -> str
 def refresh_batch(batch: DataFrame, batch_id: int, out: str, run_ts=DEFAULT_RUN_TS) -> None:
     """Apply one micro-batch of landed order history rows to the fact."""
     spark = batch.sparkSession
-    versions = C.canonical_orders(batch).withColumn("batch_id", F.lit(batch_id))
+    versions = (C.canonical_orders(batch).withColumn("key_bucket", _key_bucket())
+                .withColumn("batch_id", F.lit(batch_id)))
     store = f"{out}/versions"
     (versions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(store))
-    touched = versions.select(*KEY).distinct().checkpoint(eager=True)
+     .partitionBy("key_bucket", "batch_id").parquet(store))
+    touched = versions.select(*KEY, "key_bucket").distinct().checkpoint(eager=True)
     if touched.isEmpty():
         return
-    all_versions = spark.read.parquet(store).drop("batch_id")
-    mine = all_versions.join(touched, [all_versions[k].eqNullSafe(touched[k]) for k in KEY], "left_semi")
+    # Read only the store's buckets this batch touched (partition pruning),
+    # not the whole version history.  At most KEY_BUCKETS values come back.
+    buckets = [r.key_bucket for r in touched.select("key_bucket").distinct().collect()]
+    all_versions = spark.read.parquet(store).where(F.col("key_bucket").isin(buckets)).drop("batch_id")
+    mine = all_versions.join(touched, [all_versions[k].eqNullSafe(touched[k]) for k in KEY]
+                             + [all_versions.key_bucket == touched.key_bucket], "left_semi").drop("key_bucket")
     current = latest_per_key(mine, KEY, C.newest_first())
     fresh = C.fact_rows(current, run_ts)
     table = _ensure_fact_table(spark, out, fresh.select(*[c for c in fresh.columns if c != "order_date"],
