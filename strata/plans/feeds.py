@@ -743,3 +743,27 @@ SELECT payload_id, o->>'$.speciesCode' AS species_code, o->>'$.comName' AS commo
        ingest_date
 FROM r
 """
+
+BIRD_OBSERVATIONS_SQL = """
+WITH p AS (
+  SELECT payload_id, ingest_date, TRY_CAST(json_extract(body, '$.results') AS JSON[]) AS results
+  FROM feed_payloads WHERE source = 'observations' AND json_valid(body) AND json_type(body) = 'OBJECT'),
+r AS (SELECT payload_id, ingest_date, unnest(results) AS r FROM p),
+o AS (
+  SELECT payload_id, ingest_date, r,
+         coalesce(TRY_CAST(json_extract(r, '$.photos') AS JSON[]), []) AS photos
+  FROM r)
+SELECT payload_id, TRY_CAST(r->>'$.id' AS BIGINT) AS inat_id, r->>'$.observed_on' AS observed_on,
+       r->>'$.place_guess' AS place_guess, r->>'$.quality_grade' AS quality_grade,
+       TRY_CAST(r->>'$.taxon.id' AS BIGINT) AS taxon_id, r->>'$.taxon.name' AS species_scientific,
+       r->>'$.taxon.preferred_common_name' AS species_common,
+       TRY_CAST(r->>'$.geojson.coordinates[1]' AS DOUBLE) AS latitude,
+       TRY_CAST(r->>'$.geojson.coordinates[0]' AS DOUBLE) AS longitude,
+       CAST(len(photos) AS INTEGER) AS photos_count,
+       [{'url': replace(x->>'$.url', 'square', 'medium'), 'license': x->>'$.license_code',
+         'attribution': x->>'$.attribution'}
+        FOR x IN photos IF starts_with(x->>'$.license_code', 'cc')] AS cc_photos,
+       CAST(len([x FOR x IN photos IF starts_with(x->>'$.license_code', 'cc')]) AS INTEGER) AS cc_photos_count,
+       ingest_date
+FROM o
+"""
