@@ -767,3 +767,28 @@ SELECT payload_id, TRY_CAST(r->>'$.id' AS BIGINT) AS inat_id, r->>'$.observed_on
        ingest_date
 FROM o
 """
+
+BIRD_PHOTOS_SQL = """
+WITH p AS (
+  SELECT payload_id, ingest_date, body, unnest(json_keys(body, '$.query.pages')) AS page_id
+  FROM feed_payloads WHERE source = 'photos' AND json_valid(body) AND json_type(body) = 'OBJECT'),
+g AS (
+  SELECT payload_id, ingest_date, page_id, json_extract(body, '$.query.pages."' || page_id || '"') AS page FROM p),
+f AS (
+  SELECT *, json_extract(page, '$.imageinfo[0]') AS first_image,
+         coalesce(json_array_length(page, '$.imageinfo'), 0) AS n_images
+  FROM g)
+SELECT payload_id, page_id,
+       regexp_replace(regexp_replace(page->>'$.title', '^File:', ''), '\\.jpg$', '') AS species_name,
+       page->>'$.title' AS title, first_image->>'$.url' AS url_original, first_image->>'$.thumburl' AS url_thumbnail,
+       TRY_CAST(first_image->>'$.width' AS INTEGER) AS width, TRY_CAST(first_image->>'$.height' AS INTEGER) AS height,
+       first_image->>'$.mime' AS mime_type, first_image->>'$.extmetadata.LicenseShortName.value' AS license,
+       coalesce(first_image->>'$.extmetadata.Artist.value', 'unknown') AS artist,
+       substr(coalesce(first_image->>'$.extmetadata.ImageDescription.value', ''), 1, 500) AS description,
+       ingest_date
+FROM f
+WHERE n_images > 0
+  AND (contains(lower(coalesce(first_image->>'$.extmetadata.LicenseShortName.value', 'unknown')), 'cc')
+       OR contains(lower(coalesce(first_image->>'$.extmetadata.LicenseShortName.value', 'unknown')),
+                   'public domain'))
+"""

@@ -706,3 +706,18 @@ FROM (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY ingest_date, p
       FROM ({WEATHER_GRID_SQL}))
 WHERE rn = 1
 """
+
+DIM_SPECIES_SQL = f"""
+WITH s AS (
+  SELECT species_code, common_name, scientific_name,
+         row_number() OVER (PARTITION BY species_code
+                            ORDER BY ingest_date DESC, payload_id DESC, common_name ASC) AS rn
+  FROM ({FD.BIRD_SIGHTINGS_SQL})),
+latest AS (SELECT * FROM s WHERE rn = 1),
+ph AS (SELECT lower(species_name) AS k, min(url_original) AS photo_url FROM ({FD.BIRD_PHOTOS_SQL}) GROUP BY 1)
+SELECT row_number() OVER (ORDER BY species_code) AS species_sk, species_code, common_name, scientific_name,
+       ph.photo_url IS NOT NULL AS is_signature_species, ph.photo_url,
+       CAST(NULL AS VARCHAR) AS family, CAST(NULL AS VARCHAR) AS order_name, CAST(NULL AS VARCHAR) AS habitat,
+       CAST(NULL AS VARCHAR) AS conservation_status
+FROM latest LEFT JOIN ph ON ph.k = lower(latest.common_name)
+"""

@@ -15,6 +15,7 @@ CASES = [
     (lakehouse.fact_weather_observation_job, lakehouse.FACT_WEATHER_OBSERVATION_SQL),
     (lakehouse.envelope_field_average_query, lakehouse.ENVELOPE_FIELD_AVERAGE_SQL),
     (lakehouse.dim_weather_station_query, lakehouse.DIM_WEATHER_STATION_SQL),
+    (lakehouse.dim_species_query, lakehouse.DIM_SPECIES_SQL),
 ]
 
 
