@@ -792,3 +792,15 @@ WHERE n_images > 0
        OR contains(lower(coalesce(first_image->>'$.extmetadata.LicenseShortName.value', 'unknown')),
                    'public domain'))
 """
+
+PROTECTED_SITES_SQL = """
+SELECT replace(replace(lower(body->>'$.name'), ' ', '_'), '&', 'and') AS habitat_id, body->>'$.name' AS name,
+       upper(body->>'$.designation') AS designation, body->>'$.biome' AS biome,
+       body->>'$.landscape_type' AS landscape_type, upper(body->>'$.habitat_category') AS habitat_category,
+       body->>'$.managing_org' AS managing_org, body->>'$.key_species' AS key_species,
+       TRY_CAST(body->>'$.area_hectares' AS DOUBLE) AS area_hectares, TRY_CAST(body->>'$.lat' AS DOUBLE) AS lat,
+       TRY_CAST(body->>'$.lon' AS DOUBLE) AS lon, TRY_CAST(body->>'$.public_access' AS BOOLEAN) AS public_access,
+       coalesce(TRY_CAST(body->>'$.lat' AS DOUBLE) BETWEEN 53 AND 55.8
+                AND TRY_CAST(body->>'$.lon' AS DOUBLE) BETWEEN -3.6 AND -1.8, false) AS in_nw_box
+FROM feed_payloads WHERE source = 'sites' AND json_valid(body) AND json_type(body) = 'OBJECT'
+"""

@@ -721,3 +721,24 @@ SELECT row_number() OVER (ORDER BY species_code) AS species_sk, species_code, co
        CAST(NULL AS VARCHAR) AS conservation_status
 FROM latest LEFT JOIN ph ON ph.k = lower(latest.common_name)
 """
+
+SPECIES_HABITAT_MAP_SQL = f"""
+WITH s AS (
+  SELECT species_code, common_name,
+         row_number() OVER (PARTITION BY species_code ORDER BY ingest_date, payload_id, common_name) AS rn
+  FROM ({FD.BIRD_SIGHTINGS_SQL})),
+first AS (SELECT species_code, common_name FROM s WHERE rn = 1),
+parts AS (
+  SELECT DISTINCT habitat_id, name AS habitat_name, lower(trim(part)) AS part
+  FROM (SELECT habitat_id, name, unnest(string_split(coalesce(key_species, ''), ',')) AS part
+        FROM ({FD.PROTECTED_SITES_SQL}))
+  WHERE lower(trim(part)) <> ''),
+m AS (
+  SELECT DISTINCT ON (species_code, habitat_id) species_code, common_name, habitat_id, habitat_name
+  FROM first JOIN parts ON lower(first.common_name) = parts.part
+  ORDER BY species_code, habitat_id, habitat_name)
+SELECT species_code, common_name, habitat_id, habitat_name, 'primary' AS affinity, 'all_year' AS season FROM m
+UNION ALL
+SELECT species_code, common_name, 'general_nw', 'General NW England', 'secondary', 'all_year'
+FROM first WHERE species_code NOT IN (SELECT species_code FROM m)
+"""

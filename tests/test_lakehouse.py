@@ -16,6 +16,7 @@ CASES = [
     (lakehouse.envelope_field_average_query, lakehouse.ENVELOPE_FIELD_AVERAGE_SQL),
     (lakehouse.dim_weather_station_query, lakehouse.DIM_WEATHER_STATION_SQL),
     (lakehouse.dim_species_query, lakehouse.DIM_SPECIES_SQL),
+    (lakehouse.species_habitat_map_query, lakehouse.SPECIES_HABITAT_MAP_SQL),
 ]
 
 
