@@ -1,4 +1,10 @@
-"""JSON validity tests for landed text columns."""
+"""JSON validity tests for landed text columns.
+
+Objects and arrays are checked with Spark's streaming JSON functions
+(``json_object_keys`` / ``json_array_length``), which accept any well-formed
+object, repeated keys included, and give null for malformed or truncated
+text.  Text after the closing bracket is also refused.
+"""
 
 from __future__ import annotations
 
@@ -11,16 +17,19 @@ def _col(c) -> Column:
 
 def is_json_document(c) -> Column:
     """True when the text parses as JSON (any value); false for null or malformed text."""
-    return F.coalesce(F.try_parse_json(_col(c)).isNotNull(), F.lit(False))
+    text = _col(c)
+    head = F.substring(F.ltrim(text), 1, 1)
+    scalar = ~head.isin("{", "[") & F.coalesce(F.try_parse_json(text).isNotNull(), F.lit(False))
+    return is_json_object(text) | is_json_array(text) | F.coalesce(scalar, F.lit(False))
 
 
 def is_json_object(c) -> Column:
-    """True when the text parses as a JSON object."""
+    """True when the text is one well-formed JSON object."""
     text = _col(c)
-    return is_json_document(text) & F.ltrim(text).startswith("{")
+    return F.coalesce(F.json_object_keys(text).isNotNull() & F.rtrim(text).endswith("}"), F.lit(False))
 
 
 def is_json_array(c) -> Column:
-    """True when the text parses as a JSON array."""
+    """True when the text is one well-formed JSON array."""
     text = _col(c)
-    return is_json_document(text) & F.ltrim(text).startswith("[")
+    return F.coalesce(F.json_array_length(text).isNotNull() & F.rtrim(text).endswith("]"), F.lit(False))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types a
 from pyspark.sql.functions import pandas_udf
 
 from strata.functions.dates import date_literal, timestamp_ntz_literal
+from strata.functions.jsonx import is_json_object
 from strata.functions.ratios import ratio
 from strata.operators.versioning import dense_key, latest_per_key
 from strata.settings import DEFAULT_AS_OF, DEFAULT_RUN_TS
@@ -147,8 +148,7 @@ def verify_hash_chain(blocks: DataFrame) -> DataFrame:
         F.get_json_object("json", "$.previous_hash").alias("previous_hash"),
         F.get_json_object("json", "$.block_hash").alias("block_hash"),
         F.sha2(canonical_block_json_udf()("json"), 256).alias("computed_hash"),
-        F.coalesce(F.try_parse_json("json").isNotNull() & F.ltrim("json").startswith("{"), F.lit(False))
-        .alias("_is_object"))
+        is_json_object("json").alias("_is_object"))
     numbered = dense_key(parsed, ["ledger", "key"], "ordinal")
     prev = numbered.select(F.col("ledger").alias("_p_ledger"), (F.col("ordinal") + 1).alias("_p_next"),
                            F.col("block_hash").alias("_p_hash"))

@@ -1198,3 +1198,11 @@ SELECT month_start, CAST(year(month_start) AS INTEGER) AS year, CAST(month(month
 FROM b
 WINDOW w AS (PARTITION BY brand ORDER BY month_start)
 """
+
+QUARANTINE_SUMMARY_SQL = """
+SELECT feed, ingest_date, count(*) AS total_rows,
+       count(*) FILTER (WHERE coalesce(json_valid(payload) AND json_type(payload) = 'OBJECT', false)) AS valid_rows,
+       count(*) FILTER (WHERE NOT coalesce(json_valid(payload) AND json_type(payload) = 'OBJECT', false))
+         AS quarantined_rows
+FROM marketing_feed GROUP BY feed, ingest_date
+"""

@@ -21,6 +21,7 @@ CASES = [
     (marketing.channel_performance_query, marketing.CHANNEL_PERFORMANCE_SQL),
     (marketing.campaign_performance_query, marketing.CAMPAIGN_PERFORMANCE_SQL),
     (marketing.marketing_summary_query, marketing.MARKETING_SUMMARY_SQL),
+    (marketing.marketing_feed_quarantine_job, marketing.QUARANTINE_SUMMARY_SQL),
 ]
 
 
