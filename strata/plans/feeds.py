@@ -804,3 +804,41 @@ SELECT replace(replace(lower(body->>'$.name'), ' ', '_'), '&', 'and') AS habitat
                 AND TRY_CAST(body->>'$.lon' AS DOUBLE) BETWEEN -3.6 AND -1.8, false) AS in_nw_box
 FROM feed_payloads WHERE source = 'sites' AND json_valid(body) AND json_type(body) = 'OBJECT'
 """
+
+POSTCODE_RECORDS_SQL = """
+WITH pc AS (
+  SELECT * FROM feed_payloads
+  WHERE source = 'postcodes' AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.result') IS NOT NULL AND json_type(body, '$.result') <> 'NULL'),
+oc AS (
+  SELECT * FROM feed_payloads
+  WHERE source = 'outcodes' AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.result') IS NOT NULL AND json_type(body, '$.result') <> 'NULL')
+SELECT payload_id, 'postcode' AS record_type, body->>'$.result.postcode' AS postcode,
+       body->>'$.result.outcode' AS outcode, body->>'$.result.incode' AS incode, CAST(NULL AS VARCHAR) AS prefix,
+       body->>'$.result.country' AS country, body->>'$.result.region' AS region,
+       body->>'$.result.admin_district' AS admin_district, body->>'$.result.admin_county' AS admin_county,
+       body->>'$.result.admin_ward' AS admin_ward, body->>'$.result.parish' AS parish,
+       body->>'$.result.parliamentary_constituency' AS parliamentary_constituency, body->>'$.result.lsoa' AS lsoa,
+       body->>'$.result.msoa' AS msoa, body->>'$.result.ccg' AS ccg, body->>'$.result.nuts' AS nuts,
+       body->>'$.result.pfa' AS pfa, TRY_CAST(body->>'$.result.latitude' AS DOUBLE) AS latitude,
+       TRY_CAST(body->>'$.result.longitude' AS DOUBLE) AS longitude,
+       TRY_CAST(body->>'$.result.quality' AS INTEGER) AS quality,
+       TRY_CAST(body->>'$.result.eastings' AS INTEGER) AS eastings,
+       TRY_CAST(body->>'$.result.northings' AS INTEGER) AS northings,
+       CAST(NULL AS VARCHAR[]) AS admin_district_list, CAST(NULL AS VARCHAR[]) AS admin_county_list,
+       CAST(NULL AS VARCHAR[]) AS admin_ward_list, CAST(NULL AS VARCHAR[]) AS parish_list,
+       CAST(NULL AS VARCHAR[]) AS constituency_list, CAST(NULL AS VARCHAR[]) AS country_list, ingest_date
+FROM pc
+UNION ALL
+SELECT payload_id, 'outcode', NULL, body->>'$.outcode', NULL, body->>'$.prefix', NULL, NULL, NULL, NULL, NULL,
+       NULL, NULL, NULL, NULL, NULL, NULL, NULL, TRY_CAST(body->>'$.result.latitude' AS DOUBLE),
+       TRY_CAST(body->>'$.result.longitude' AS DOUBLE), NULL, NULL, NULL,
+       TRY_CAST(json_extract(body, '$.result.admin_district') AS VARCHAR[]),
+       TRY_CAST(json_extract(body, '$.result.admin_county') AS VARCHAR[]),
+       TRY_CAST(json_extract(body, '$.result.admin_ward') AS VARCHAR[]),
+       TRY_CAST(json_extract(body, '$.result.parish') AS VARCHAR[]),
+       TRY_CAST(json_extract(body, '$.result.parliamentary_constituency') AS VARCHAR[]),
+       TRY_CAST(json_extract(body, '$.result.country') AS VARCHAR[]), ingest_date
+FROM oc
+"""

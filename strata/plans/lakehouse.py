@@ -742,3 +742,21 @@ UNION ALL
 SELECT species_code, common_name, 'general_nw', 'General NW England', 'secondary', 'all_year'
 FROM first WHERE species_code NOT IN (SELECT species_code FROM m)
 """
+
+# Location dimension at the default as-of date 2026-06-30.
+DIM_LOCATION_SQL = f"""
+WITH r AS (
+  SELECT pr.*, fp.fetched_at FROM ({FD.POSTCODE_RECORDS_SQL}) pr JOIN feed_payloads fp USING (payload_id)
+  WHERE record_type = 'postcode' AND length(trim(coalesce(postcode, ''))) > 0),
+f AS (SELECT *, row_number() OVER (PARTITION BY postcode ORDER BY ingest_date, fetched_at, payload_id) AS rn FROM r)
+SELECT row_number() OVER (ORDER BY postcode) AS location_sk, postcode, outcode, incode, latitude, longitude,
+       eastings, northings, country AS country_name, region AS region_name, admin_county, admin_district,
+       admin_ward, parish, parliamentary_constituency, lsoa, msoa, ccg, nuts, pfa, DATE '2026-06-30' AS valid_from,
+       DATE '9999-12-31' AS valid_to, true AS is_current
+FROM f WHERE rn = 1
+"""
+
+POSTCODE_LOCATION_MAP_SQL = f"""
+SELECT postcode, location_sk, outcode, latitude, longitude FROM ({DIM_LOCATION_SQL})
+WHERE length(trim(coalesce(postcode, ''))) > 0
+"""

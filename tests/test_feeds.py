@@ -11,6 +11,7 @@ CASES = [
     (feeds.bird_observations_job, feeds.BIRD_OBSERVATIONS_SQL),
     (feeds.bird_photos_query, feeds.BIRD_PHOTOS_SQL),
     (feeds.protected_sites_query, feeds.PROTECTED_SITES_SQL),
+    (feeds.postcodes_ingest_job, feeds.POSTCODE_RECORDS_SQL),
 ]
 
 

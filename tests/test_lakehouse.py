@@ -17,6 +17,8 @@ CASES = [
     (lakehouse.dim_weather_station_query, lakehouse.DIM_WEATHER_STATION_SQL),
     (lakehouse.dim_species_query, lakehouse.DIM_SPECIES_SQL),
     (lakehouse.species_habitat_map_query, lakehouse.SPECIES_HABITAT_MAP_SQL),
+    (lakehouse.dim_location_job, lakehouse.DIM_LOCATION_SQL),
+    (lakehouse.postcode_location_map_query, lakehouse.POSTCODE_LOCATION_MAP_SQL),
 ]
 
 
