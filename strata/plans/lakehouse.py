@@ -760,3 +760,66 @@ POSTCODE_LOCATION_MAP_SQL = f"""
 SELECT postcode, location_sk, outcode, latitude, longitude FROM ({DIM_LOCATION_SQL})
 WHERE length(trim(coalesce(postcode, ''))) > 0
 """
+
+_HAVERSINE_SQL = """2 * 6371.0 * atan2(sqrt(least({a}, 1.0)), sqrt(1 - least({a}, 1.0)))""".format(
+    a="(pow(sin(radians(l.latitude - s.latitude) / 2), 2) + cos(radians(s.latitude)) * cos(radians(l.latitude))"
+      " * pow(sin(radians(l.longitude - s.longitude) / 2), 2))")
+
+# Brute force over all (station, location) pairs: a statement of the result,
+# not how the job computes it.
+STATION_NEAREST_POSTCODE_SQL = f"""
+WITH s AS (SELECT point_id, label, latitude, longitude FROM ({DIM_WEATHER_STATION_SQL})
+           WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+l AS (SELECT postcode, latitude, longitude FROM ({DIM_LOCATION_SQL})
+      WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND postcode IS NOT NULL),
+b AS (SELECT s.point_id, min(({_HAVERSINE_SQL}, l.postcode)) AS best FROM s CROSS JOIN l GROUP BY s.point_id)
+SELECT s.point_id, s.label, coalesce(b.best[2], '') AS nearest_postcode, round(b.best[1], 2) AS distance_km
+FROM s LEFT JOIN b USING (point_id)
+"""
+
+GEOGRAPHY_HIERARCHY_SQL = f"""
+WITH d AS (SELECT country_name AS c1, region_name AS c2, admin_county AS c3, admin_district AS c4,
+                  admin_ward AS c5, postcode AS c6 FROM ({DIM_LOCATION_SQL})),
+n AS (
+  SELECT 1 AS level, c1 AS name, concat_ws('|', c1) AS path, NULL AS parent_level, NULL AS parent_path
+  FROM d WHERE c1 IS NOT NULL
+  UNION ALL
+  SELECT 2, c2, concat_ws('|', c1, c2), CASE WHEN c1 IS NOT NULL THEN 1 END, concat_ws('|', c1)
+  FROM d WHERE c2 IS NOT NULL
+  UNION ALL
+  SELECT 3, c3, concat_ws('|', c1, c2, c3), CASE WHEN c2 IS NOT NULL THEN 2 WHEN c1 IS NOT NULL THEN 1 END,
+         concat_ws('|', c1, c2)
+  FROM d WHERE c3 IS NOT NULL
+  UNION ALL
+  SELECT 4, c4, concat_ws('|', c1, c2, c3, c4),
+         CASE WHEN c3 IS NOT NULL THEN 3 WHEN c2 IS NOT NULL THEN 2 WHEN c1 IS NOT NULL THEN 1 END,
+         concat_ws('|', c1, c2, c3)
+  FROM d WHERE c4 IS NOT NULL
+  UNION ALL
+  SELECT 5, c5, concat_ws('|', c1, c2, c3, c4, c5),
+         CASE WHEN c4 IS NOT NULL THEN 4 WHEN c3 IS NOT NULL THEN 3 WHEN c2 IS NOT NULL THEN 2
+              WHEN c1 IS NOT NULL THEN 1 END,
+         concat_ws('|', c1, c2, c3, c4)
+  FROM d WHERE c5 IS NOT NULL
+  UNION ALL
+  SELECT 6, c6, concat_ws('|', c1, c2, c3, c4, c5, c6),
+         CASE WHEN c5 IS NOT NULL THEN 5 WHEN c4 IS NOT NULL THEN 4 WHEN c3 IS NOT NULL THEN 3
+              WHEN c2 IS NOT NULL THEN 2 WHEN c1 IS NOT NULL THEN 1 END,
+         concat_ws('|', c1, c2, c3, c4, c5)
+  FROM d WHERE c6 IS NOT NULL)
+SELECT DISTINCT md5(CAST(level AS VARCHAR) || '|' || path) AS node_id, CAST(level AS INTEGER) AS level, name,
+       CASE WHEN parent_level IS NOT NULL THEN md5(CAST(parent_level AS VARCHAR) || '|' || parent_path) END
+         AS parent_id,
+       path
+FROM n
+"""
+
+WEATHER_WITH_STATION_KEYS_SQL = f"""
+SELECT f.station_point_id, st.station_sk, f.observation_timestamp,
+       CASE WHEN f.observation_date_key BETWEEN 20250101 AND 20271231 THEN f.observation_date_key END AS date_key,
+       f.temperature_2m_c, f.apparent_temperature_c, f.relative_humidity_pct, f.precipitation_mm, f.rain_mm,
+       f.snowfall_cm, f.cloud_cover_pct, f.visibility_m, f.wind_speed_10m_ms, f.wind_direction_10m_deg,
+       f.wind_gusts_10m_ms, f.surface_pressure_hpa, f.uv_index, f.weather_code
+FROM ({WEATHER_FACT_DEDUP_SQL}) f
+LEFT JOIN ({DIM_WEATHER_STATION_SQL}) st ON st.point_id = f.station_point_id
+"""

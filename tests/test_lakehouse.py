@@ -19,6 +19,9 @@ CASES = [
     (lakehouse.species_habitat_map_query, lakehouse.SPECIES_HABITAT_MAP_SQL),
     (lakehouse.dim_location_job, lakehouse.DIM_LOCATION_SQL),
     (lakehouse.postcode_location_map_query, lakehouse.POSTCODE_LOCATION_MAP_SQL),
+    (lakehouse.station_nearest_postcode_query, lakehouse.STATION_NEAREST_POSTCODE_SQL),
+    (lakehouse.geography_hierarchy_query, lakehouse.GEOGRAPHY_HIERARCHY_SQL),
+    (lakehouse.weather_with_station_keys_query, lakehouse.WEATHER_WITH_STATION_KEYS_SQL),
 ]
 
 
