@@ -823,3 +823,13 @@ SELECT f.station_point_id, st.station_sk, f.observation_timestamp,
 FROM ({WEATHER_FACT_DEDUP_SQL}) f
 LEFT JOIN ({DIM_WEATHER_STATION_SQL}) st ON st.point_id = f.station_point_id
 """
+
+LATEST_STATION_OBSERVATIONS_SQL = f"""
+SELECT f.observation_timestamp, f.station_point_id, f.temperature_2m_c, f.precipitation_mm, f.wind_speed_10m_ms,
+       b.nearest_postcode, b.distance_km
+FROM ({FACT_WEATHER_OBSERVATION_SQL}) f JOIN ({STATION_NEAREST_POSTCODE_SQL}) b ON f.station_point_id = b.point_id
+ORDER BY f.observation_timestamp DESC NULLS LAST, f.station_point_id ASC NULLS FIRST,
+         f.temperature_2m_c ASC NULLS FIRST, f.precipitation_mm ASC NULLS FIRST, f.wind_speed_10m_ms ASC NULLS FIRST,
+         b.nearest_postcode ASC NULLS FIRST, b.distance_km ASC NULLS FIRST
+LIMIT 20
+"""

@@ -22,6 +22,7 @@ CASES = [
     (lakehouse.station_nearest_postcode_query, lakehouse.STATION_NEAREST_POSTCODE_SQL),
     (lakehouse.geography_hierarchy_query, lakehouse.GEOGRAPHY_HIERARCHY_SQL),
     (lakehouse.weather_with_station_keys_query, lakehouse.WEATHER_WITH_STATION_KEYS_SQL),
+    (lakehouse.latest_station_observations_query, lakehouse.LATEST_STATION_OBSERVATIONS_SQL),
 ]
 
 
