@@ -833,3 +833,12 @@ ORDER BY f.observation_timestamp DESC NULLS LAST, f.station_point_id ASC NULLS F
          b.nearest_postcode ASC NULLS FIRST, b.distance_km ASC NULLS FIRST
 LIMIT 20
 """
+
+FACT_FLIGHT_MOVEMENT_SQL = f"""
+SELECT icao24, make_timestamp(snapshot_time * 1000000) AS snapshot_timestamp,
+       CAST(strftime(make_timestamp(snapshot_time * 1000000), '%Y%m%d') AS INTEGER) AS snapshot_date_key,
+       CAST(NULL AS VARCHAR) AS nearest_airport_icao, coalesce(baro_altitude, geo_altitude) AS altitude_m,
+       velocity AS velocity_ms, vertical_rate AS vertical_rate_ms, true_track AS heading_deg,
+       coalesce(on_ground, false) AS on_ground, latitude, longitude, trim(callsign) AS callsign, origin_country
+FROM ({FD.FLIGHT_STATES_SQL})
+"""
