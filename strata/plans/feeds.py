@@ -842,3 +842,42 @@ SELECT payload_id, 'outcode', NULL, body->>'$.outcode', NULL, body->>'$.prefix',
        TRY_CAST(json_extract(body, '$.result.country') AS VARCHAR[]), ingest_date
 FROM oc
 """
+
+
+def _csv_fields_sql(line: str) -> str:
+    """SQL splitting one CSV line into its fields (double-quoted fields may hold
+    commas and doubled quotes); an empty unquoted field is null."""
+    return (f"""list_transform(regexp_extract_all({line}, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1), """
+            """lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') """
+            """ELSE nullif(x, '') END)""")
+
+
+def _csv_table_sql(file_pattern: str) -> str:
+    """Data lines of the files matching ``file_pattern`` with their file's
+    trimmed header names (``hdr``) and their fields (``v``)."""
+    return f"""
+SELECT l.file_name, l.line_no, h.hdr, {_csv_fields_sql("l.line")} AS v
+FROM csv_lines l
+JOIN (SELECT file_name, list_transform({_csv_fields_sql("line")}, lambda x: trim(x)) AS hdr
+      FROM csv_lines WHERE line_no = 1 AND file_name LIKE '{file_pattern}') h USING (file_name)
+WHERE l.line_no > 1 AND l.file_name LIKE '{file_pattern}'"""
+
+
+AIRPORTS_SQL = f"""
+WITH t AS ({_csv_table_sql("airports/airports.csv")}),
+r AS (
+  SELECT {", ".join(f"v[list_position(hdr, '{f}')] AS {f}" for f in AIRPORT_FIELDS)}
+  FROM t),
+g AS (
+  SELECT *, TRY_CAST(latitude_deg AS DOUBLE) AS lat, TRY_CAST(longitude_deg AS DOUBLE) AS lon
+  FROM r WHERE iso_country = 'GB')
+SELECT id, ident, type, name,
+       CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN lat END AS latitude_deg,
+       CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN lon END AS longitude_deg,
+       elevation_ft, continent, iso_country, iso_region, municipality, scheduled_service, gps_code, iata_code,
+       local_code, home_link, keywords,
+       coalesce(lat IS NOT NULL AND lon IS NOT NULL AND lat BETWEEN 52.5 AND 55 AND lon BETWEEN -4 AND -1.5, false)
+         AS in_nw_england,
+       coalesce(ident IN ('EGCC', 'EGGP', 'EGNR', 'EGCB', 'EGNH', 'EGNC', 'EGNM', 'EGTC'), false) AS is_key_nw
+FROM g
+"""

@@ -12,6 +12,7 @@ CASES = [
     (feeds.bird_photos_query, feeds.BIRD_PHOTOS_SQL),
     (feeds.protected_sites_query, feeds.PROTECTED_SITES_SQL),
     (feeds.postcodes_ingest_job, feeds.POSTCODE_RECORDS_SQL),
+    (feeds.airports_ingest_job, feeds.AIRPORTS_SQL),
 ]
 
 
