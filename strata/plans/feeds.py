@@ -881,3 +881,31 @@ SELECT id, ident, type, name,
        coalesce(ident IN ('EGCC', 'EGGP', 'EGNR', 'EGCB', 'EGNH', 'EGNC', 'EGNM', 'EGTC'), false) AS is_key_nw
 FROM g
 """
+
+# North-west companies at the default as-of date 2026-06-30.
+NW_COMPANIES_SQL = f"""
+WITH t AS ({_csv_table_sql("companies/register-%.csv")}),
+r AS (
+  SELECT file_name, line_no,
+         {", ".join(f"trim(v[list_position(hdr, '{src}')]) AS {dst}" for dst, src in COMPANY_COLUMNS.items())}
+  FROM t),
+k AS (
+  SELECT *, try_strptime(incorporation_raw, '%d/%m/%Y')::DATE AS inc,
+         CASE WHEN coalesce(mort_charges_raw, '') = '' THEN 0 ELSE TRY_CAST(mort_charges_raw AS INTEGER) END
+           AS charges,
+         list_filter([sic_1, sic_2, sic_3, sic_4], lambda x: x IS NOT NULL AND x <> '') AS sic
+  FROM r
+  WHERE coalesce(length(company_number), 0) > 0
+    AND coalesce(regexp_matches(upper(trim(postcode)),
+                                '^(M|BL|OL|SK|WN|WA|L|CH|BB|PR|FY|LA|CA|CW)[0-9]'), false))
+SELECT company_number, company_name, company_status, company_category, inc AS incorporation_date, postcode,
+       post_town, county, sic AS sic_codes, sic[1] AS sic_primary, account_category, charges AS num_mort_charges,
+       charges > 0 AS has_charges, CAST(floor((DATE '2026-06-30' - inc) / 365) AS INTEGER) AS company_age_years, uri
+FROM k
+"""
+
+TOP_SECTORS_SQL = f"""
+SELECT sic_primary, count(*) AS company_count, avg(company_age_years) AS avg_age
+FROM ({NW_COMPANIES_SQL}) GROUP BY sic_primary
+ORDER BY company_count DESC, sic_primary ASC NULLS LAST LIMIT 20
+"""

@@ -13,6 +13,7 @@ CASES = [
     (feeds.protected_sites_query, feeds.PROTECTED_SITES_SQL),
     (feeds.postcodes_ingest_job, feeds.POSTCODE_RECORDS_SQL),
     (feeds.airports_ingest_job, feeds.AIRPORTS_SQL),
+    (feeds.nw_companies_query, feeds.NW_COMPANIES_SQL),
 ]
 
 

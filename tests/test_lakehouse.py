@@ -24,6 +24,7 @@ CASES = [
     (lakehouse.weather_with_station_keys_query, lakehouse.WEATHER_WITH_STATION_KEYS_SQL),
     (lakehouse.latest_station_observations_query, lakehouse.LATEST_STATION_OBSERVATIONS_SQL),
     (lakehouse.fact_flight_movement_query, lakehouse.FACT_FLIGHT_MOVEMENT_SQL),
+    (lakehouse.top_sectors_query, feeds.TOP_SECTORS_SQL),
 ]
 
 
