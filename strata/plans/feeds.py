@@ -882,8 +882,8 @@ SELECT id, ident, type, name,
 FROM g
 """
 
-# North-west companies at the default as-of date 2026-06-30.
-NW_COMPANIES_SQL = f"""
+# North-west companies (with their file and line) at the default as-of date 2026-06-30.
+NW_COMPANY_LINES_SQL = f"""
 WITH t AS ({_csv_table_sql("companies/register-%.csv")}),
 r AS (
   SELECT file_name, line_no,
@@ -898,12 +898,15 @@ k AS (
   WHERE coalesce(length(company_number), 0) > 0
     AND coalesce(regexp_matches(upper(trim(postcode)),
                                 '^(M|BL|OL|SK|WN|WA|L|CH|BB|PR|FY|LA|CA|CW)[0-9]'), false))
-SELECT company_number, company_name, company_status, company_category, inc AS incorporation_date, postcode,
-       post_town, county, sic AS sic_codes, sic[1] AS sic_primary, account_category, charges AS num_mort_charges,
-       charges > 0 AS has_charges, CAST(floor((DATE '2026-06-30' - inc) / 365) AS INTEGER) AS company_age_years, uri
+SELECT file_name, line_no, company_number, company_name, company_status, company_category,
+       inc AS incorporation_date, postcode, post_town, county, sic AS sic_codes, sic[1] AS sic_primary,
+       account_category, charges AS num_mort_charges, charges > 0 AS has_charges,
+       CAST(floor((DATE '2026-06-30' - inc) / 365) AS INTEGER) AS company_age_years, uri
 FROM k
 """
 
+NW_COMPANIES_SQL = f"""SELECT * EXCLUDE (file_name, line_no) FROM ({NW_COMPANY_LINES_SQL})"""
+
 TOP_SECTORS_SQL = f"""
 SELECT sic_primary, count(*) AS company_count, avg(company_age_years) AS avg_age
 FROM ({NW_COMPANIES_SQL}) GROUP BY sic_primary

@@ -842,3 +842,18 @@ SELECT icao24, make_timestamp(snapshot_time * 1000000) AS snapshot_timestamp,
        coalesce(on_ground, false) AS on_ground, latitude, longitude, trim(callsign) AS callsign, origin_country
 FROM ({FD.FLIGHT_STATES_SQL})
 """
+
+FACT_COMPANY_FILING_SQL = f"""
+SELECT company_number, company_name, CAST(strftime(incorporation_date, '%Y%m%d') AS INTEGER) AS filing_date_key,
+       postcode AS registered_postcode, company_status, company_category, sic_primary, account_category,
+       1 AS filing_count, 'REGISTRATION' AS filing_type, CAST(NULL AS VARCHAR) AS filing_category
+FROM ({FD.NW_COMPANIES_SQL})
+"""
+
+COMPANY_POSTCODE_MAP_SQL = f"""
+SELECT company_number, company_name, postcode AS registered_postcode, array_to_string(sic_codes, ',') AS sic_codes,
+       sic_primary, company_age_years, company_status
+FROM (SELECT *, row_number() OVER (PARTITION BY company_number ORDER BY file_name, line_no) AS rn
+      FROM ({FD.NW_COMPANY_LINES_SQL}))
+WHERE rn = 1
+"""

@@ -25,6 +25,8 @@ CASES = [
     (lakehouse.latest_station_observations_query, lakehouse.LATEST_STATION_OBSERVATIONS_SQL),
     (lakehouse.fact_flight_movement_query, lakehouse.FACT_FLIGHT_MOVEMENT_SQL),
     (lakehouse.top_sectors_query, feeds.TOP_SECTORS_SQL),
+    (lakehouse.fact_company_filing_query, lakehouse.FACT_COMPANY_FILING_SQL),
+    (lakehouse.company_postcode_map_query, lakehouse.COMPANY_POSTCODE_MAP_SQL),
 ]
 
 
