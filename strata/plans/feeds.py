@@ -863,15 +863,15 @@ JOIN (SELECT file_name, list_transform({_csv_fields_sql("line")}, lambda x: trim
 WHERE l.line_no > 1 AND l.file_name LIKE '{file_pattern}'"""
 
 
-AIRPORTS_SQL = f"""
+AIRPORT_LINES_SQL = f"""
 WITH t AS ({_csv_table_sql("airports/airports.csv")}),
 r AS (
-  SELECT {", ".join(f"v[list_position(hdr, '{f}')] AS {f}" for f in AIRPORT_FIELDS)}
+  SELECT line_no, {", ".join(f"v[list_position(hdr, '{f}')] AS {f}" for f in AIRPORT_FIELDS)}
   FROM t),
 g AS (
   SELECT *, TRY_CAST(latitude_deg AS DOUBLE) AS lat, TRY_CAST(longitude_deg AS DOUBLE) AS lon
   FROM r WHERE iso_country = 'GB')
-SELECT id, ident, type, name,
+SELECT line_no, id, ident, type, name,
        CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN lat END AS latitude_deg,
        CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN lon END AS longitude_deg,
        elevation_ft, continent, iso_country, iso_region, municipality, scheduled_service, gps_code, iata_code,
@@ -882,6 +882,13 @@ SELECT id, ident, type, name,
 FROM g
 """
 
+AIRPORTS_SQL = f"""SELECT * EXCLUDE (line_no) FROM ({AIRPORT_LINES_SQL})"""
+
+RUNWAY_LINES_SQL = f"""
+SELECT line_no, {", ".join(f"v[list_position(hdr, '{f}')] AS {f}" for f in RUNWAY_FIELDS)}
+FROM ({_csv_table_sql("airports/runways.csv")})
+"""
+
 # North-west companies (with their file and line) at the default as-of date 2026-06-30.
 NW_COMPANY_LINES_SQL = f"""
 WITH t AS ({_csv_table_sql("companies/register-%.csv")}),

@@ -857,3 +857,37 @@ FROM (SELECT *, row_number() OVER (PARTITION BY company_number ORDER BY file_nam
       FROM ({FD.NW_COMPANY_LINES_SQL}))
 WHERE rn = 1
 """
+
+DIM_AIRPORT_SQL = f"""
+WITH a AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY ident ORDER BY line_no DESC) AS rn
+                          FROM ({FD.AIRPORT_LINES_SQL})) WHERE rn = 1),
+rw AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY line_no) AS rn
+                      FROM ({FD.RUNWAY_LINES_SQL})) WHERE rn = 1),
+per AS (
+  SELECT airport_ident AS ident, CAST(count(*) AS INTEGER) AS num_runways,
+         max((coalesce(TRY_CAST(trim(length_ft) AS INTEGER), -1), -coalesce(TRY_CAST(id AS BIGINT), 0), surface))
+           AS longest
+  FROM rw GROUP BY airport_ident),
+j AS (SELECT a.*, per.num_runways, per.longest FROM a LEFT JOIN per USING (ident))
+SELECT row_number() OVER (ORDER BY ident) AS airport_sk, ident AS icao_code, iata_code, name AS airport_name,
+       type AS airport_type, latitude_deg, longitude_deg,
+       CASE WHEN coalesce(trim(elevation_ft), '') = '' THEN 0 ELSE TRY_CAST(trim(elevation_ft) AS INTEGER) END
+         AS elevation_ft,
+       municipality, coalesce(scheduled_service, '') = 'yes' AS scheduled_service, iso_country, iso_region,
+       in_nw_england, is_key_nw, coalesce(num_runways, 0) AS num_runways,
+       CASE WHEN longest[1] > 0 THEN longest[1] END AS longest_runway_ft,
+       coalesce(CASE WHEN longest[1] > 0 THEN longest[3] END, '') AS runway_surface,
+       CAST(NULL AS VARCHAR) AS nearest_postcode
+FROM j
+"""
+
+AIRPORT_NEAREST_POSTCODE_SQL = f"""
+WITH s AS (SELECT icao_code, airport_name, latitude_deg AS latitude, longitude_deg AS longitude
+           FROM ({DIM_AIRPORT_SQL}) WHERE latitude_deg IS NOT NULL AND longitude_deg IS NOT NULL),
+l AS (SELECT postcode, latitude, longitude FROM ({DIM_LOCATION_SQL})
+      WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND postcode IS NOT NULL),
+b AS (SELECT s.icao_code, min(({_HAVERSINE_SQL}, l.postcode)) AS best FROM s CROSS JOIN l GROUP BY s.icao_code)
+SELECT s.icao_code, s.airport_name, coalesce(b.best[2], '') AS nearest_postcode, s.latitude AS latitude_deg,
+       s.longitude AS longitude_deg, round(b.best[1], 2) AS distance_km
+FROM s LEFT JOIN b USING (icao_code)
+"""

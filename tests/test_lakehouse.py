@@ -27,6 +27,8 @@ CASES = [
     (lakehouse.top_sectors_query, feeds.TOP_SECTORS_SQL),
     (lakehouse.fact_company_filing_query, lakehouse.FACT_COMPANY_FILING_SQL),
     (lakehouse.company_postcode_map_query, lakehouse.COMPANY_POSTCODE_MAP_SQL),
+    (lakehouse.dim_airport_query, lakehouse.DIM_AIRPORT_SQL),
+    (lakehouse.airport_nearest_postcode_query, lakehouse.AIRPORT_NEAREST_POSTCODE_SQL),
 ]
 
 
