@@ -919,3 +919,23 @@ SELECT sic_primary, count(*) AS company_count, avg(company_age_years) AS avg_age
 FROM ({NW_COMPANIES_SQL}) GROUP BY sic_primary
 ORDER BY company_count DESC, sic_primary ASC NULLS LAST LIMIT 20
 """
+
+
+def _first_field_sql(names: list[str]) -> str:
+    return "coalesce(" + ", ".join(f"v[list_position(hdr, '{n}')]" for n in names) + ")"
+
+
+# Business jets at the default as-of date 2026-06-30.
+BUSINESS_JETS_SQL = f"""
+WITH r AS (
+  SELECT {", ".join(f"trim({_first_field_sql(names)}) AS {c}" for c, names in AIRCRAFT_HEADERS.items())}
+  FROM ({_csv_table_sql("aircraft/register-%.csv")})),
+k AS (
+  SELECT *, TRY_CAST(year_raw AS INTEGER) AS year_of_manufacture,
+         upper(coalesce(manufacturer, '') || ' ' || coalesce(aircraft_type, '')) AS txt
+  FROM r)
+SELECT registration, aircraft_type, manufacturer, year_of_manufacture, registered_owner, status, base,
+       2026 - year_of_manufacture AS age_years, coalesce(2026 - year_of_manufacture >= 15, false) AS is_old_jet
+FROM k
+WHERE {" OR ".join(f"contains(txt, '{kw}')" for kw in JET_KEYWORDS)}
+"""

@@ -891,3 +891,23 @@ SELECT s.icao_code, s.airport_name, coalesce(b.best[2], '') AS nearest_postcode,
        s.longitude AS longitude_deg, round(b.best[1], 2) AS distance_km
 FROM s LEFT JOIN b USING (icao_code)
 """
+
+# Brute force over all (owner, company name) pairs: a statement of the result,
+# not how the job computes it.
+OWNER_COMPANY_MATCH_SQL = f"""
+WITH o AS (SELECT DISTINCT trim(registered_owner) AS registered_owner FROM ({FD.BUSINESS_JETS_SQL})
+           WHERE length(coalesce(trim(registered_owner), '')) > 0),
+i AS (SELECT upper(trim(company_name)) AS name, max(company_number) AS company_number
+      FROM ({FD.NW_COMPANIES_SQL}) WHERE length(coalesce(upper(trim(company_name)), '')) > 0 GROUP BY 1),
+p AS (
+  SELECT o.registered_owner, i.name, i.company_number,
+         least(length(upper(o.registered_owner)), length(i.name))
+           / greatest(length(upper(o.registered_owner)), length(i.name)) AS score
+  FROM o CROSS JOIN i
+  WHERE contains(upper(o.registered_owner), i.name) OR contains(i.name, upper(o.registered_owner))),
+b AS (SELECT *, row_number() OVER (PARTITION BY registered_owner ORDER BY score DESC, name) AS rn
+      FROM p WHERE score > 0.6)
+SELECT registered_owner, company_number, name AS company_name, round(score, 3) AS match_confidence,
+       CASE WHEN round(score, 3) = 1.0 THEN 'exact' ELSE 'fuzzy' END AS match_method
+FROM b WHERE rn = 1
+"""

@@ -14,6 +14,7 @@ CASES = [
     (feeds.postcodes_ingest_job, feeds.POSTCODE_RECORDS_SQL),
     (feeds.airports_ingest_job, feeds.AIRPORTS_SQL),
     (feeds.nw_companies_query, feeds.NW_COMPANIES_SQL),
+    (feeds.business_jets_query, feeds.BUSINESS_JETS_SQL),
 ]
 
 

@@ -29,6 +29,7 @@ CASES = [
     (lakehouse.company_postcode_map_query, lakehouse.COMPANY_POSTCODE_MAP_SQL),
     (lakehouse.dim_airport_query, lakehouse.DIM_AIRPORT_SQL),
     (lakehouse.airport_nearest_postcode_query, lakehouse.AIRPORT_NEAREST_POSTCODE_SQL),
+    (lakehouse.owner_company_match_query, lakehouse.OWNER_COMPANY_MATCH_SQL),
 ]
 
 
