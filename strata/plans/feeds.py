@@ -939,3 +939,27 @@ SELECT registration, aircraft_type, manufacturer, year_of_manufacture, registere
 FROM k
 WHERE {" OR ".join(f"contains(txt, '{kw}')" for kw in JET_KEYWORDS)}
 """
+
+AIRPORT_RECORDS_SQL = f"""
+SELECT 'runway' AS record_type, id, airport_ref, airport_ident, NULL AS ident, NULL AS name, length_ft, width_ft,
+       surface, lighted, closed, le_ident, he_ident, NULL AS type, NULL AS description, NULL AS frequency_mhz,
+       CAST(NULL AS DOUBLE) AS latitude_deg, CAST(NULL AS DOUBLE) AS longitude_deg, NULL AS iso_country,
+       CAST(NULL AS BOOLEAN) AS in_nw_england, CAST(NULL AS BOOLEAN) AS is_key_nw
+FROM ({RUNWAY_LINES_SQL})
+UNION ALL
+SELECT 'frequency', {", ".join(f"v[list_position(hdr, '{f}')]" for f in ["id", "airport_ref", "airport_ident"])},
+       NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       {", ".join(f"v[list_position(hdr, '{f}')]" for f in ["type", "description", "frequency_mhz"])},
+       NULL, NULL, NULL, NULL, NULL
+FROM ({_csv_table_sql("airports/airport-frequencies.csv")})
+UNION ALL
+SELECT 'airport', id, NULL, NULL, ident, name, NULL, NULL, NULL, NULL, NULL, NULL, NULL, type, NULL, NULL,
+       latitude_deg, longitude_deg, iso_country, in_nw_england, is_key_nw
+FROM ({AIRPORTS_SQL})
+"""
+
+PRIVATE_JET_LOAD_SQL = f"""
+SELECT 'aircraft_register' AS table_name, count(*) AS rows_written FROM ({BUSINESS_JETS_SQL})
+UNION ALL
+SELECT 'flight_states', count(*) FROM ({FLIGHT_STATES_SQL})
+"""

@@ -15,6 +15,8 @@ CASES = [
     (feeds.airports_ingest_job, feeds.AIRPORTS_SQL),
     (feeds.nw_companies_query, feeds.NW_COMPANIES_SQL),
     (feeds.business_jets_query, feeds.BUSINESS_JETS_SQL),
+    (feeds.runways_frequencies_query, feeds.AIRPORT_RECORDS_SQL),
+    (feeds.private_jet_ingest_job, feeds.PRIVATE_JET_LOAD_SQL),
 ]
 
 
