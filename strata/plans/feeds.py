@@ -963,3 +963,31 @@ SELECT 'aircraft_register' AS table_name, count(*) AS rows_written FROM ({BUSINE
 UNION ALL
 SELECT 'flight_states', count(*) FROM ({FLIGHT_STATES_SQL})
 """
+
+SITE_FEATURES_UPSERT_SQL = f"""
+WITH p AS (
+  SELECT payload_id, ingest_date, TRY_CAST(json_extract(body, '$.features') AS JSON[]) AS feats
+  FROM feed_payloads WHERE source = 'site_features' AND json_valid(body) AND json_type(body) = 'OBJECT'),
+f AS (
+  SELECT payload_id, ingest_date, pos, feats[pos + 1]->>'$.attributes.SSSI_NAME' AS feature_name,
+         feats[pos + 1]->>'$.attributes.STATUS' AS status,
+         TRY_CAST(feats[pos + 1]->>'$.attributes.HECTARES' AS DOUBLE) AS hectares
+  FROM (SELECT *, unnest(range(len(feats))) AS pos FROM p)),
+k AS (SELECT * FROM f WHERE length(trim(coalesce(feature_name, ''))) > 0),
+per AS (
+  SELECT lower(feature_name) AS lname, arg_min(feature_name, (ingest_date, payload_id, pos)) AS first_name,
+         arg_max_null(status, (ingest_date, payload_id, pos)) AS last_status,
+         arg_max_null(hectares, (ingest_date, payload_id, pos)) AS last_hectares
+  FROM k GROUP BY 1),
+s AS (SELECT *, lower(name) AS lname FROM ({PROTECTED_SITES_SQL}))
+SELECT CASE WHEN s.habitat_id IS NOT NULL OR s.name IS NOT NULL THEN s.habitat_id
+            ELSE replace(lower(per.first_name), ' ', '_') END AS habitat_id,
+       CASE WHEN s.habitat_id IS NOT NULL OR s.name IS NOT NULL THEN s.name ELSE per.first_name END AS name,
+       CASE WHEN s.habitat_id IS NOT NULL OR s.name IS NOT NULL THEN s.designation ELSE 'SSSI' END AS designation,
+       CASE WHEN s.habitat_id IS NOT NULL OR s.name IS NOT NULL THEN s.habitat_category ELSE 'MIXED' END
+         AS habitat_category,
+       per.last_status AS status,
+       CASE WHEN per.first_name IS NOT NULL THEN per.last_hectares ELSE s.area_hectares END AS area_hectares,
+       s.biome, s.key_species, s.lat, s.lon
+FROM s FULL OUTER JOIN per ON s.lname = per.lname
+"""
