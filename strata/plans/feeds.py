@@ -964,7 +964,7 @@ UNION ALL
 SELECT 'flight_states', count(*) FROM ({FLIGHT_STATES_SQL})
 """
 
-SITE_FEATURES_UPSERT_SQL = f"""
+SITE_FEATURES_MERGED_SQL = f"""
 WITH p AS (
   SELECT payload_id, ingest_date, TRY_CAST(json_extract(body, '$.features') AS JSON[]) AS feats
   FROM feed_payloads WHERE source = 'site_features' AND json_valid(body) AND json_type(body) = 'OBJECT'),
@@ -988,6 +988,8 @@ SELECT CASE WHEN s.habitat_id IS NOT NULL OR s.name IS NOT NULL THEN s.habitat_i
          AS habitat_category,
        per.last_status AS status,
        CASE WHEN per.first_name IS NOT NULL THEN per.last_hectares ELSE s.area_hectares END AS area_hectares,
-       s.biome, s.key_species, s.lat, s.lon
+       s.biome, s.key_species, s.lat, s.lon, s.landscape_type
 FROM s FULL OUTER JOIN per ON s.lname = per.lname
 """
+
+SITE_FEATURES_UPSERT_SQL = f"""SELECT * EXCLUDE (landscape_type) FROM ({SITE_FEATURES_MERGED_SQL})"""

@@ -911,3 +911,16 @@ SELECT registered_owner, company_number, name AS company_name, round(score, 3) A
        CASE WHEN round(score, 3) = 1.0 THEN 'exact' ELSE 'fuzzy' END AS match_method
 FROM b WHERE rn = 1
 """
+
+DIM_HABITAT_SQL = f"""
+WITH s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY habitat_id ORDER BY name) AS rn
+                          FROM ({FD.SITE_FEATURES_MERGED_SQL})) WHERE rn = 1),
+l AS (SELECT postcode, latitude, longitude FROM ({DIM_LOCATION_SQL})
+      WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND postcode IS NOT NULL),
+q AS (SELECT habitat_id, lat AS latitude, lon AS longitude FROM s WHERE lat IS NOT NULL AND lon IS NOT NULL),
+b AS (SELECT s.habitat_id, min(({_HAVERSINE_SQL}, l.postcode)) AS best FROM q s CROSS JOIN l GROUP BY s.habitat_id)
+SELECT row_number() OVER (ORDER BY s.habitat_id) AS habitat_sk, s.habitat_id, s.name AS habitat_name, s.biome,
+       s.landscape_type, s.habitat_category, s.designation, s.status, s.area_hectares, s.lat, s.lon,
+       coalesce(b.best[2], '') AS nearest_postcode, round(b.best[1], 2) AS distance_km
+FROM s LEFT JOIN b USING (habitat_id)
+"""

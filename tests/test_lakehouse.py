@@ -30,6 +30,7 @@ CASES = [
     (lakehouse.dim_airport_query, lakehouse.DIM_AIRPORT_SQL),
     (lakehouse.airport_nearest_postcode_query, lakehouse.AIRPORT_NEAREST_POSTCODE_SQL),
     (lakehouse.owner_company_match_query, lakehouse.OWNER_COMPANY_MATCH_SQL),
+    (lakehouse.dim_habitat_query, lakehouse.DIM_HABITAT_SQL),
 ]
 
 
