@@ -924,3 +924,20 @@ SELECT row_number() OVER (ORDER BY s.habitat_id) AS habitat_sk, s.habitat_id, s.
        coalesce(b.best[2], '') AS nearest_postcode, round(b.best[1], 2) AS distance_km
 FROM s LEFT JOIN b USING (habitat_id)
 """
+
+DIM_COMPANY_HISTORY_SQL = f"""
+WITH c AS ({FD.NW_COMPANY_LINES_SQL}),
+last AS (SELECT company_number, max((file_name, line_no)) AS lk FROM c GROUP BY company_number),
+d AS (
+  SELECT {", ".join("c." + x for x in FD.COMPANY_OUTPUT)},
+         bool_or(c.file_name = last.lk[1] AND c.line_no = last.lk[2]) AS is_current
+  FROM c JOIN last USING (company_number)
+  GROUP BY {", ".join("c." + x for x in FD.COMPANY_OUTPUT)})
+SELECT md5(company_number || '|' || company_name || '|' || array_to_string(sic_codes, ',') || '|' || postcode)
+         AS company_sk,
+       company_number, company_name, company_status, company_category, incorporation_date, postcode,
+       array_to_string(sic_codes, ',') AS sic_codes, sic_primary, account_category, has_charges, is_current,
+       CAST(NULL AS VARCHAR) AS company_origin, CAST(NULL AS VARCHAR) AS insolvency_status,
+       CAST(NULL AS BOOLEAN) AS accounts_overdue
+FROM d
+"""

@@ -31,6 +31,7 @@ CASES = [
     (lakehouse.airport_nearest_postcode_query, lakehouse.AIRPORT_NEAREST_POSTCODE_SQL),
     (lakehouse.owner_company_match_query, lakehouse.OWNER_COMPANY_MATCH_SQL),
     (lakehouse.dim_habitat_query, lakehouse.DIM_HABITAT_SQL),
+    (lakehouse.dim_company_history_query, lakehouse.DIM_COMPANY_HISTORY_SQL),
 ]
 
 
