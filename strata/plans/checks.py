@@ -271,3 +271,33 @@ SELECT 'conform_product_history', unnest(['product_id', 'current_price']),
        unnest([count(*) FILTER (WHERE product_id IS NULL), count(*) FILTER (WHERE current_price IS NULL)]), count(*)
 FROM ({C.CONFORMED_PRODUCTS_SQL})
 """
+
+# The default check run: one row per enabled check with its failure count.
+RUN_CHECKS_SQL = f"""
+WITH counts AS (
+  SELECT 1 AS ord, 'order_versions_unique' AS check_name, 'unique' AS kind, 'error' AS severity,
+         (SELECT count(*) FROM ({DUPLICATE_ORDER_VERSIONS_SQL})) AS failures
+  UNION ALL
+  SELECT 2, 'order_id_not_null', 'not_null', 'error',
+         (SELECT count(*) FROM ({C.CONFORMED_ORDERS_SQL}) WHERE order_id IS NULL)
+  UNION ALL
+  SELECT 3, 'customer_email_not_null', 'not_null', 'warning',
+         (SELECT count(*) FROM ({C.CONFORMED_CUSTOMERS_SQL}) WHERE email IS NULL)
+  UNION ALL
+  SELECT 4, 'device_category_accepted', 'accepted_values', 'warning',
+         (SELECT coalesce(sum(row_count), 0) FROM ({UNKNOWN_DEVICE_CATEGORIES_SQL}))
+  UNION ALL
+  SELECT 5, 'product_margin_non_negative', 'accepted_range', 'warning',
+         (SELECT count(*) FROM ({C.NEGATIVE_MARGINS_SQL}))
+  UNION ALL
+  SELECT 6, 'order_customer_exists', 'relationships', 'warning',
+         (SELECT count(*) FROM ({C.ORPHAN_ORDER_CUSTOMERS_SQL}))
+  UNION ALL
+  SELECT 7, 'order_dates_continuous', 'date_gaps', 'warning', (SELECT count(*) FROM ({ORDER_DATE_GAPS_SQL}))
+  UNION ALL
+  SELECT 8, 'fact_order_sk_unique', 'unique', 'error',
+         (SELECT count(*) FROM (SELECT order_sk FROM ({C.FACT_ORDERS_SQL}) GROUP BY order_sk HAVING count(*) > 1)))
+SELECT check_name, kind, severity, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'error' THEN 'fail' ELSE 'warn' END AS status
+FROM counts
+"""

@@ -310,3 +310,12 @@ def warehouse_build_job(spark: SparkSession, folder: str, out: str | None = None
     """Rebuild the warehouse into a fresh run folder (pass
     ``out=current_warehouse_root(spark)`` to publish it as the current one)."""
     return warehouse_build(spark, folder, out or run_location(spark, "warehouse"), run_ts)
+
+
+# ---------------------------------------------------------------- reference SQL
+# The inventory of a session where no warehouse has been published yet: the
+# landed tables' counts and zero for every curated and mart table.
+TABLE_INVENTORY_SQL = "\nUNION ALL\n".join(
+    [f"SELECT 'raw' AS layer, '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in RAW_TABLES]
+    + [f"SELECT 'curated', '{t}', 0" for t in CURATED_TABLES]
+    + [f"SELECT 'mart', '{t}', 0" for t in MART_TABLES])

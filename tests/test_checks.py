@@ -11,6 +11,7 @@ CASES = [
     (checks.order_date_gaps, checks.ORDER_DATE_GAPS_SQL),
     (checks.session_date_coverage, checks.SESSION_DATE_COVERAGE_SQL),
     (checks.null_keys, checks.NULL_KEYS_SQL),
+    (checks.run_checks_job, checks.RUN_CHECKS_SQL),
 ]
 
 
