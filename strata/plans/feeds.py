@@ -993,3 +993,41 @@ FROM s FULL OUTER JOIN per ON s.lname = per.lname
 """
 
 SITE_FEATURES_UPSERT_SQL = f"""SELECT * EXCLUDE (landscape_type) FROM ({SITE_FEATURES_MERGED_SQL})"""
+
+def _weather_records_sql() -> str:
+    return """SELECT ingest_date, unnest(range(CAST(coalesce(json_array_length(body, '$.hourly.time'), 0) AS BIGINT)))
+FROM feed_payloads WHERE source = 'weather' AND json_valid(body)"""
+
+
+def _wind_records_sql() -> str:
+    return _weather_records_sql().replace("source = 'weather'", "source = 'wind'")
+
+
+# Load manifests at the default run time 2026-06-30 06:00:00.
+LOAD_MANIFEST_SQL = f"""
+WITH rec AS (
+  SELECT 'weather' AS source, ingest_date, 'weather' AS record_type FROM ({_weather_records_sql()})
+  UNION ALL SELECT 'wind', ingest_date, 'wind' FROM ({_wind_records_sql()})
+  UNION ALL SELECT CASE record_type WHEN 'postcode' THEN 'postcodes' ELSE 'outcodes' END, ingest_date, record_type
+            FROM ({POSTCODE_RECORDS_SQL})
+  UNION ALL SELECT 'flight_states', ingest_date, 'flight_states' FROM ({FLIGHT_STATES_SQL})
+  UNION ALL SELECT 'sightings', ingest_date, 'sightings' FROM ({BIRD_SIGHTINGS_SQL})
+  UNION ALL SELECT 'observations', ingest_date, 'observations' FROM ({BIRD_OBSERVATIONS_SQL})
+  UNION ALL SELECT 'photos', ingest_date, 'photos' FROM ({BIRD_PHOTOS_SQL})
+  UNION ALL SELECT 'sites', ingest_date, 'sites' FROM feed_payloads
+            WHERE source = 'sites' AND json_valid(body) AND json_type(body) = 'OBJECT'
+  UNION ALL SELECT 'site_features', ingest_date, 'site_features'
+            FROM (SELECT ingest_date, unnest(TRY_CAST(json_extract(body, '$.features') AS JSON[])) AS f
+                  FROM feed_payloads WHERE source = 'site_features' AND json_valid(body)
+                                       AND json_type(body) = 'OBJECT')
+            WHERE length(trim(coalesce(f->>'$.attributes.SSSI_NAME', ''))) > 0),
+per AS (SELECT source, ingest_date, record_type, count(*) AS n FROM rec GROUP BY ALL),
+tot AS (SELECT source, ingest_date, sum(n) AS total, map_from_entries(list((record_type, n))) AS breakdown
+        FROM per GROUP BY ALL),
+loads AS (SELECT DISTINCT source, ingest_date FROM feed_payloads)
+SELECT upper(l.source) || '-20260630T060000Z' AS manifest_id, l.source, l.ingest_date,
+       CAST(coalesce(t.total, 0) AS BIGINT) AS total_records,
+       CASE WHEN coalesce(t.total, 0) > 0 THEN 'OK' ELSE 'EMPTY' END AS status, 'RDL' AS layer,
+       coalesce(t.breakdown, MAP {{}}::MAP(VARCHAR, BIGINT)) AS record_breakdown
+FROM loads l LEFT JOIN tot t ON t.source = l.source AND t.ingest_date = l.ingest_date
+"""

@@ -25,7 +25,8 @@ def duck(sf_dir: str, sql: str):
 
 def norm(v, places: int = 6):
     """A comparable, hashable form of a value: numbers as rounded floats,
-    times as ISO text, structs and lists as tuples."""
+    times as ISO text, lists as tuples, structs and maps as tuples of
+    (name, value) pairs sorted by name."""
     if v is None:
         return None
     if isinstance(v, bool):
@@ -35,9 +36,9 @@ def norm(v, places: int = 6):
     if isinstance(v, (dt.datetime, dt.date)):
         return v.isoformat(sep=" ") if isinstance(v, dt.datetime) else v.isoformat()
     if isinstance(v, dict):
-        return tuple(norm(x, places) for x in v.values())
+        return tuple(sorted(((k, norm(x, places)) for k, x in v.items()), key=repr))
     if hasattr(v, "asDict"):
-        return tuple(norm(x, places) for x in v)
+        return tuple(sorted(((k, norm(x, places)) for k, x in v.asDict().items()), key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, places) for x in v)
     return v

@@ -18,6 +18,7 @@ CASES = [
     (feeds.runways_frequencies_query, feeds.AIRPORT_RECORDS_SQL),
     (feeds.private_jet_ingest_job, feeds.PRIVATE_JET_LOAD_SQL),
     (feeds.site_features_upsert_job, feeds.SITE_FEATURES_UPSERT_SQL),
+    (feeds.load_manifest_job, feeds.LOAD_MANIFEST_SQL),
 ]
 
 
