@@ -1206,3 +1206,25 @@ SELECT feed, ingest_date, count(*) AS total_rows,
          AS quarantined_rows
 FROM marketing_feed GROUP BY feed, ingest_date
 """
+
+CHANNEL_GROUPING_RULES_SQL = f"""
+WITH g AS ({GOOGLE_FACT_SQL}),
+r AS (
+  SELECT *, CASE
+    WHEN channel_type = 'SEARCH' AND google_ads_campaign_name LIKE '%Branded%' THEN 1
+    WHEN channel_type = 'SEARCH' AND google_ads_campaign_name LIKE '%Generic%' THEN 2
+    WHEN channel_type = 'SEARCH' AND google_ads_campaign_name LIKE '%NonBranded%' THEN 3
+    WHEN channel_type = 'SEARCH' AND google_ads_campaign_name LIKE '%Competitor%' THEN 4
+    WHEN channel_type = 'SHOPPING' AND google_ads_campaign_name LIKE '%Standard%' THEN 5
+    WHEN channel_type = 'SHOPPING' AND google_ads_campaign_name LIKE '%Smart%' THEN 6
+    WHEN channel_type = 'PERFORMANCE_MAX' AND google_ads_campaign_name LIKE '%PMax%' THEN 7
+    WHEN channel_type = 'DEMAND_GEN' AND google_ads_campaign_name LIKE '%DemandGen%' THEN 8
+    WHEN channel_type = 'VIDEO' AND google_ads_campaign_name LIKE '%Video%' THEN 9
+    WHEN channel_type = 'VIDEO' AND google_ads_campaign_name LIKE '%YT%' THEN 10 END AS rule_priority
+  FROM g)
+SELECT google_ad_sk, ad_id, date_nk, device, brand, channel_type, google_ads_campaign_name,
+       ['Branded Search', 'Generic Search', 'Generic Search', 'Competitor Search', 'Shopping', 'Smart Shopping',
+        'Performance Max', 'Demand Gen', 'Video / YouTube', 'Video / YouTube'][rule_priority] AS rule_channel_group,
+       rule_priority, channel_group AS fact_channel_group
+FROM r
+"""

@@ -22,6 +22,7 @@ CASES = [
     (marketing.campaign_performance_query, marketing.CAMPAIGN_PERFORMANCE_SQL),
     (marketing.marketing_summary_query, marketing.MARKETING_SUMMARY_SQL),
     (marketing.marketing_feed_quarantine_job, marketing.QUARANTINE_SUMMARY_SQL),
+    (marketing.channel_grouping_rules_query, marketing.CHANNEL_GROUPING_RULES_SQL),
 ]
 
 
