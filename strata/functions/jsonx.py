@@ -1,35 +1,44 @@
 """JSON validity tests for landed text columns.
 
-Objects and arrays are checked with Spark's streaming JSON functions
-(``json_object_keys`` / ``json_array_length``), which accept any well-formed
-object, repeated keys included, and give null for malformed or truncated
-text.  Text after the closing bracket is also refused.
+A text counts as one document when it still parses after being wrapped, once
+in an array and once in an object: that accepts repeated keys and any outer
+white space, and refuses malformed text, a second document and stray text
+behind the first.  Spark's streaming JSON functions do the parsing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
+JSON_BLANKS = " \t\r\n"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _opens_with(text: Column, bracket: str) -> Column:
+    return F.substring(F.ltrim(text, F.lit(JSON_BLANKS)), 1, 1) == bracket
+
+
+def _is_one_value(text: Column) -> Column:
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    named = F.size(F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}")))) == 1
+    return alone & named
+
+
 def is_json_document(c) -> Column:
     """True when the text parses as JSON (any value); false for null or malformed text."""
-    text = _col(c)
-    head = F.substring(F.ltrim(text), 1, 1)
-    scalar = ~head.isin("{", "[") & F.coalesce(F.try_parse_json(text).isNotNull(), F.lit(False))
-    return is_json_object(text) | is_json_array(text) | F.coalesce(scalar, F.lit(False))
+    return F.coalesce(_is_one_value(_col(c)), F.lit(False))
 
 
 def is_json_object(c) -> Column:
     """True when the text is one well-formed JSON object."""
     text = _col(c)
-    return F.coalesce(F.json_object_keys(text).isNotNull() & F.rtrim(text).endswith("}"), F.lit(False))
+    return F.coalesce(_opens_with(text, "{") & _is_one_value(text), F.lit(False))
 
 
 def is_json_array(c) -> Column:
     """True when the text is one well-formed JSON array."""
     text = _col(c)
-    return F.coalesce(F.json_array_length(text).isNotNull() & F.rtrim(text).endswith("]"), F.lit(False))
+    return F.coalesce(_opens_with(text, "[") & _is_one_value(text), F.lit(False))

@@ -12,7 +12,7 @@ from strata.functions.jsonx import is_json_object
 from strata.functions.ratios import ratio
 from strata.operators.versioning import dense_key, latest_per_key
 from strata.settings import DEFAULT_AS_OF, DEFAULT_RUN_TS
-from strata.sources.sinks import append, read_back, run_location
+from strata.sources.sinks import append_run, run_location
 from strata.sources.tables import read_table
 
 INVENTORY_COLUMNS = ["category", "filepath", "filename", "target_key", "sha256", "size_bytes"]
@@ -234,9 +234,7 @@ def budget_status_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF, lim
     """Compute the budget status and append this run's status records."""
     status = budget_status(read_table(spark, folder, "cloud_costs"), as_of, limit)
     target = out or run_location(spark, "budget_status")
-    append(status.withColumn("checked_at", timestamp_ntz_literal(run_ts)), target)
-    return (read_back(spark, target).where(F.col("checked_at") == timestamp_ntz_literal(run_ts))
-            .drop("checked_at"))
+    return append_run(status.withColumn("checked_at", timestamp_ntz_literal(run_ts)), target).drop("checked_at")
 
 
 # ---------------------------------------------------------------- reference SQL

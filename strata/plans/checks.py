@@ -15,7 +15,7 @@ from strata.plans import commerce as C
 from strata.settings import DEFAULT_RUN_TS
 from strata.functions.dates import timestamp_ntz_literal
 from strata.operators.versioning import latest_per_key
-from strata.sources.sinks import append, ensure_checkpoint_dir, read_back, run_location
+from strata.sources.sinks import append_run, ensure_checkpoint_dir, run_location
 from strata.sources.tables import read_table
 
 DEVICE_CATEGORIES = ["mobile", "desktop", "tablet"]
@@ -215,9 +215,8 @@ def run_checks_job(spark: SparkSession, folder: str, checks=DEFAULT_CHECKS, out:
     """Run the declared checks and append the results to the check-results table."""
     results = run_checks(CheckedTables(spark, folder), checks)
     target = out or run_location(spark, "check_results")
-    append(results.withColumn("checked_at", timestamp_ntz_literal(run_ts)), target)
-    written = read_back(spark, target)
-    return written.where(F.col("checked_at") == timestamp_ntz_literal(run_ts)).select(
+    written = append_run(results.withColumn("checked_at", timestamp_ntz_literal(run_ts)), target)
+    return written.select(
         "check_name", "kind", "severity", "failures", "status")
 
 

@@ -19,7 +19,7 @@ from strata.functions.jsonx import is_json_array, is_json_object
 from strata.settings import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from strata.sources.csv_lines import csv_records, field
 from strata.sources.envelope import run_manifest, to_envelope
-from strata.sources.sinks import append, publish, read_back, run_location
+from strata.sources.sinks import append, append_run, publish, read_back, run_location
 from strata.sources.tables import read_table
 
 S, D, L, I, B = T.StringType(), T.DoubleType(), T.LongType(), T.IntegerType(), T.BooleanType()
@@ -540,18 +540,19 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_envelope(records: DataFrame, source: str, out: str | None = None, run_ts=DEFAULT_RUN_TS,
-                  kind_col: Column | None = None, extra: dict | None = None) -> tuple[str, DataFrame]:
+                  kind_col: Column | None = None, extra: dict | None = None) -> tuple[DataFrame, DataFrame]:
     """Append records as JSON text to the source's envelope (partitioned by
     ingest_date; nothing is written for an empty load) and append the load
-    manifest beside it.  Returns the envelope location and the manifest."""
+    manifest beside it.  Returns this load's envelope rows and the manifest."""
     spark = records.sparkSession
     root = out or run_location(spark, f"rdl_{source}")
     manifest = run_manifest(records, source, run_ts, kind_col, extra)
+    tagged = records.withColumn("record_type", kind_col) if kind_col is not None else records
+    landed = to_envelope(tagged)
     if not records.isEmpty():
-        tagged = records.withColumn("record_type", kind_col) if kind_col is not None else records
-        append(to_envelope(tagged), f"{root}/data", partition_by=["ingest_date"])
+        landed = append_run(landed, f"{root}/data", partition_by=["ingest_date"])
     append(manifest, f"{root}/_manifests", fmt="json")
-    return root, manifest
+    return landed, manifest
 
 
 def weather_grid_ingest_job(spark: SparkSession, folder: str, out: str | None = None,
@@ -561,10 +562,9 @@ def weather_grid_ingest_job(spark: SparkSession, folder: str, out: str | None =
     from strata.sources.envelope import from_envelope
 
     records = weather_grid(_payloads(spark, folder))
-    root, _ = land_envelope(records, "weather", out, run_ts)
+    landed, _ = land_envelope(records, "weather", out, run_ts)
     schema = T.StructType([f for f in records.schema.fields if f.name != "ingest_date"])
-    back = from_envelope(read_back(spark, f"{root}/data"), schema)
-    return back.select(*records.columns)
+    return from_envelope(landed, schema).select(*records.columns)
 
 
 def wind_grid_ingest_job(spark: SparkSession, folder: str, out: str | None = None,
@@ -572,9 +572,9 @@ def wind_grid_ingest_job(spark: SparkSession, folder: str, out: str | None = Non
     from strata.sources.envelope import from_envelope
 
     records = wind_grid(_payloads(spark, folder))
-    root, _ = land_envelope(records, "wind", out, run_ts)
+    landed, _ = land_envelope(records, "wind", out, run_ts)
     schema = T.StructType([f for f in records.schema.fields if f.name != "ingest_date"])
-    return from_envelope(read_back(spark, f"{root}/data"), schema).select(*records.columns)
+    return from_envelope(landed, schema).select(*records.columns)
 
 
 def postcodes_ingest_job(spark: SparkSession, folder: str, out: str | None = None,
@@ -631,8 +631,14 @@ def bird_observations_job(spark: SparkSession, folder: str, out: str | None = No
     return back.withColumn("cc_photos", F.from_json("cc_photos", photo_type)).select(*obs.columns)
 
 
-def bird_photos_query(spark, folder):
-    return bird_photos(_payloads(spark, folder))
+def bird_photos_job(spark: SparkSession, folder: str, out: str | None = None, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Append the openly licensed photos to their bronze table with a manifest
+    that counts photos and the species they cover; return this load's photos."""
+    target = out or run_location(spark, "bronze_photos")
+    photos = append_run(bird_photos(_payloads(spark, folder)), f"{target}/photos")
+    manifest = run_manifest(photos, "photos", run_ts, extra={"species_covered": F.countDistinct("species_name")})
+    append(manifest, f"{target}/_manifests", fmt="json")
+    return photos
 
 
 def protected_sites_query(spark, folder):

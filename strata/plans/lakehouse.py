@@ -18,7 +18,7 @@ from strata.operators.versioning import dense_key, latest_per_key
 from strata.plans import feeds as FD
 from strata.settings import DEFAULT_AS_OF
 from strata.sources.sinks import overwrite_unless_empty, publish, read_back, run_location
-from strata.sources.tables import read_table
+from strata.sources.tables import path_exists, read_table
 
 OPEN_END_DATE = "9999-12-31"
 
@@ -303,11 +303,11 @@ def _hourly_records(records: DataFrame) -> DataFrame:
     nested = F.coalesce(F.size("hourly_data"), F.lit(0)) > 0
     flat = records.where(~nested).drop("hourly_data")
     inner = records.where(nested).select("*", F.explode("hourly_data").alias("_h"))
-    fields = [f for f in flat.columns]
     sub = inner.schema["_h"].dataType.fieldNames()
     inner = inner.select(*[F.coalesce(F.col(f"_h.{f}"), F.col(f)).alias(f) if f in sub else F.col(f)
-                           for f in fields])
-    return flat.unionByName(inner)
+                           for f in flat.columns],
+                         *[F.col(f"_h.{f}").alias(f) for f in sub if f not in flat.columns])
+    return flat.unionByName(inner, allowMissingColumns=True)
 
 
 def _time_text(records: DataFrame) -> Column:
@@ -503,7 +503,8 @@ def dim_location_job(spark, folder, out: str | None = None, as_of=DEFAULT_AS_OF)
     """Overwrite the location dimension; an empty build keeps the old table."""
     target = out or run_location(spark, "dim_location")
     dim = dim_location(_payloads(spark, folder), as_of)
-    overwrite_unless_empty(dim, target)
+    if not overwrite_unless_empty(dim, target) and not path_exists(spark, target):
+        return dim.select(*LOCATION_COLUMNS)
     return read_back(spark, target).select(*LOCATION_COLUMNS)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import types as T
 
 from strata.functions.dates import parse_local_timestamp, timestamp_ntz_literal, weekday_sunday0
 from strata.functions.jsonx import is_json_object
@@ -67,9 +68,13 @@ def feed_records(feed_rows: DataFrame, feed: str) -> DataFrame:
     """Valid records of one feed, payload parsed into its declared schema,
     restatements resolved to one row per fact key."""
     rows = valid_records(feed_rows.where(F.col("feed") == feed))
-    parsed = rows.select("brand", "date_nk", "ingest_date", "payload",
-                         F.from_json("payload", FEED_SCHEMAS[feed]).alias("_r")).select(
-        "brand", "date_nk", "ingest_date", "payload", "_r.*")
+    # Counts may be written as 12.0 or 1e3, so they are read as decimals first.
+    fields = FEED_SCHEMAS[feed].fields
+    written = T.StructType([T.StructField(f.name, T.DecimalType(38, 6) if f.dataType == T.LongType() else f.dataType)
+                            for f in fields])
+    parsed = rows.select("brand", "date_nk", "ingest_date", "payload", F.from_json("payload", written).alias("_r")).select(
+        "brand", "date_nk", "ingest_date", "payload",
+        *[F.col(f"_r.{f.name}").try_cast(f.dataType).alias(f.name) for f in fields])
     latest = latest_per_key(parsed, FACT_KEYS[feed], [F.col("ingest_date").desc(), F.col("payload").asc()])
     return latest.drop("payload")
 
@@ -270,16 +275,18 @@ def _zero_money() -> Column:
 
 def _channel_rows(df: DataFrame, channel: str, channel_type: str, spend, impressions, clicks, reach,
                   conversions=None, revenue=None, sessions=None) -> DataFrame:
-    """One feed aggregated to (date_nk, brand) under the common channel measures."""
+    """One feed aggregated to (date_nk, brand) under the common channel measures; missing ones are 0."""
     def m(c):
         return F.col(c) if isinstance(c, str) else c
     return df.groupBy("date_nk", "brand").agg(
-        F.sum(m(spend)).cast("decimal(28,4)").alias("spend"),
-        F.sum(m(impressions)).cast("bigint").alias("impressions"),
-        F.sum(m(clicks)).cast("bigint").alias("clicks"),
-        F.sum(m(reach)).cast("bigint").alias("reach"),
-        (conversions if conversions is not None else F.sum(_zero_count())).cast("bigint").alias("conversions"),
-        F.sum(m(revenue) if revenue is not None else F.lit(0)).cast("decimal(28,2)").alias("revenue"),
+        F.coalesce(F.sum(m(spend)), F.lit(0)).cast("decimal(28,4)").alias("spend"),
+        F.coalesce(F.sum(m(impressions)), F.lit(0)).cast("bigint").alias("impressions"),
+        F.coalesce(F.sum(m(clicks)), F.lit(0)).cast("bigint").alias("clicks"),
+        F.coalesce(F.sum(m(reach)), F.lit(0)).cast("bigint").alias("reach"),
+        F.coalesce(conversions if conversions is not None else F.sum(_zero_count()), F.lit(0)).cast("bigint")
+        .alias("conversions"),
+        F.coalesce(F.sum(m(revenue) if revenue is not None else F.lit(0)), F.lit(0)).cast("decimal(28,2)")
+        .alias("revenue"),
         (sessions if sessions is not None else F.sum(_zero_count())).cast("bigint").alias("sessions"),
     ).select("date_nk", "brand", F.lit(channel).alias("channel"), F.lit(channel_type).alias("channel_type"),
              "spend", "impressions", "clicks", "reach", "conversions", "revenue", "sessions")
@@ -761,7 +768,7 @@ def _latest_sql(feed: str, keys: str) -> str:
 _SPEND_UNITS = "CAST(sum(spend) OVER w{n} * 10000 AS HUGEINT)"
 
 MARKETING_SPEND_DAILY_SQL = f"""
-WITH ch AS (
+WITH summed AS (
   SELECT date_nk, brand, 'Meta Ads' AS channel, 'Paid Social' AS channel_type,
          CAST(sum(TRY_CAST(payload->>'$.spend' AS DECIMAL(18, 4))) AS DECIMAL(28, 4)) AS spend,
          sum(TRY_CAST(payload->>'$.impressions' AS BIGINT)) AS impressions,
@@ -792,7 +799,9 @@ WITH ch AS (
           SELECT *, row_number() OVER (PARTITION BY payload->>'$.post_id', brand
                                        ORDER BY ingest_date DESC, payload ASC) AS rn
           FROM ({VALID_FEED_SQL}) WHERE feed = 'influencer') WHERE rn = 1)
-  GROUP BY date_nk, brand)
+  GROUP BY date_nk, brand),
+ch AS (SELECT * REPLACE (coalesce(spend, 0) AS spend, coalesce(impressions, 0) AS impressions,
+                         coalesce(clicks, 0) AS clicks, coalesce(reach, 0) AS reach) FROM summed)
 SELECT date_nk, CAST(year(date_nk) AS INTEGER) AS year, CAST(month(date_nk) AS INTEGER) AS month,
        CAST(dayofweek(date_nk) AS INTEGER) AS day_of_week, brand,
        CASE brand WHEN 'Velmora' THEN 'Value' WHEN 'Velmora Man' THEN 'Value' WHEN 'Quillette' THEN 'Value'
@@ -1081,7 +1090,10 @@ _CHANNEL_ROWS_SQL = f"""
 """
 
 CHANNEL_PERFORMANCE_SQL = f"""
-WITH ch AS ({_CHANNEL_ROWS_SQL})
+WITH ch AS (SELECT * REPLACE (coalesce(spend, 0) AS spend, coalesce(impressions, 0) AS impressions,
+                              coalesce(clicks, 0) AS clicks, coalesce(reach, 0) AS reach,
+                              coalesce(conversions, 0) AS conversions, coalesce(revenue, 0) AS revenue)
+            FROM ({_CHANNEL_ROWS_SQL}))
 SELECT date_nk, CAST(year(date_nk) AS INTEGER) AS year, CAST(month(date_nk) AS INTEGER) AS month, brand,
        {_BRAND_TIER_SQL} AS brand_tier, channel, channel_type, spend,
        CAST(impressions AS BIGINT) AS impressions, CAST(clicks AS BIGINT) AS clicks, CAST(reach AS BIGINT) AS reach,

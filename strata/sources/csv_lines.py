@@ -1,7 +1,7 @@
 """Parsing landed CSV files held one physical line per row.
 
-Each file's first line is its header.  Every line is split with Spark's CSV
-parser (double quotes, doubled quotes inside); data lines are matched to
+Each file's first line is its header.  Every line is split at the commas
+outside double quotes; data lines are matched to
 their file's header names, so files of one feed may order or name their
 columns differently.  Fields are addressed by (trimmed) header name.
 """
@@ -10,34 +10,30 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-MAX_FIELDS = 64
-CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0000", "emptyValue": ""}
-# Files per feed are few next to their lines; beyond this many headers the
-# header table is joined with a shuffle instead of broadcast.
-BROADCAST_HEADER_LIMIT = 100_000
+# One field and the comma behind it; commas inside double quotes belong to the field.
+FIELD = r"""((?:"(?:[^"]++|"")*+"|[^,"]++|")*+),"""
 
 
-def _split(line: Column, max_fields: int) -> Column:
-    """The line's fields as an array of text (all ``max_fields`` slots)."""
-    schema = ", ".join(f"f{i} string" for i in range(max_fields))
-    parsed = F.from_csv(line, schema, CSV_OPTIONS)
-    return F.array(*[parsed.getField(f"f{i}") for i in range(max_fields)])
+def split_fields(line: Column) -> Column:
+    """All fields of a line, however many: outer quotes removed, doubled quotes
+    single, an empty field null unless it is quoted."""
+    def value(raw: Column) -> Column:
+        quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) > 1)
+        inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+        return F.when(quoted, inner).when(raw != "", raw)
 
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(FIELD), F.lit(1)), value)
 
-def csv_records(lines: DataFrame, file_glob: str, max_fields: int = MAX_FIELDS) -> DataFrame:
+
+def csv_records(lines: DataFrame, file_glob: str) -> DataFrame:
     """Data lines of the files matching ``file_glob`` (SQL LIKE pattern) as
     (file_name, line_no, names, values): names are the file's trimmed header
-    names, values the line's fields aligned with them."""
+    names (null for a blank one, which keeps its place), values the line's
+    fields aligned with them."""
     selected = lines.where(F.col("file_name").like(file_glob))
-    headers = (selected.where(F.col("line_no") == 1)
-                       .select("file_name", F.transform(F.filter(_split(F.col("line"), max_fields),
-                                                                 lambda x: x.isNotNull()),
-                                                        lambda x: F.trim(x)).alias("names")))
-    data = selected.where(F.col("line_no") > 1).select("file_name", "line_no",
-                                                       _split(F.col("line"), max_fields).alias("values"))
-    header_count = headers.count()
-    if header_count <= BROADCAST_HEADER_LIMIT:
-        headers = F.broadcast(headers)
+    headers = selected.where(F.col("line_no") == 1).select(
+        "file_name", F.transform(split_fields(F.col("line")), lambda name: F.trim(name)).alias("names"))
+    data = selected.where(F.col("line_no") > 1).select("file_name", "line_no", split_fields(F.col("line")).alias("values"))
     return data.join(headers, "file_name")
 
 

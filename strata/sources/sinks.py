@@ -1,25 +1,31 @@
 """Writing tables: curated overwrites, raw appends, manifests and read-back.
 
 Output goes to a shared folder that the cluster names: ``spark.checkpoint.dir``
-(also used to cut lineage), else the SQL warehouse directory.  Each run of a
+(also used to cut lineage).  A session on one machine may leave it unset and
+use the SQL warehouse directory; on a cluster that folder could be local to
+each machine, so the setting is required there.  Each run of a
 job writes under a fresh run folder unless the caller passes an explicit
 location, so concurrent or repeated runs never clobber each other.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder for job output: spark.checkpoint.dir, else the SQL warehouse."""
+    """The shared folder for job output: spark.checkpoint.dir, or on a single machine the SQL warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         checkpoint = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = checkpoint.get() if checkpoint.isDefined() else None
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all machines share: "
+                               "jobs write their tables and checkpoints there.")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
@@ -77,6 +83,17 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt:
     writer.save(path)
 
 
+def append_run(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Append one run's rows to a table under a run id of their own, and return
+    just these rows as written; rows of earlier runs stay in the table."""
+    run = uuid.uuid4().hex
+    tagged = df.withColumn("run_id", F.lit(run))
+    append(tagged, path, partition_by)
+    # The given schema also fits folders that hold no file yet.
+    back = df.sparkSession.read.schema(tagged.schema).parquet(path)
+    return back.where(F.col("run_id") == run).select(*df.columns)
+
+
 def read_back(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
     reader = spark.read.format(fmt)
     if schema is not None:

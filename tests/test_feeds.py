@@ -9,7 +9,7 @@ CASES = [
     (feeds.flight_states_ingest_job, feeds.FLIGHT_STATES_SQL),
     (feeds.bird_sightings_query, feeds.BIRD_SIGHTINGS_SQL),
     (feeds.bird_observations_job, feeds.BIRD_OBSERVATIONS_SQL),
-    (feeds.bird_photos_query, feeds.BIRD_PHOTOS_SQL),
+    (feeds.bird_photos_job, feeds.BIRD_PHOTOS_SQL),
     (feeds.protected_sites_query, feeds.PROTECTED_SITES_SQL),
     (feeds.postcodes_ingest_job, feeds.POSTCODE_RECORDS_SQL),
     (feeds.airports_ingest_job, feeds.AIRPORTS_SQL),
