@@ -1,101 +1,90 @@
 """Exact nearest-neighbour and name-containment matching as equi-joins.
 
 Neither operator compares every query with every candidate.  Nearest
-neighbour searches grid cells that grow level by level and accepts a result
-only when no candidate outside the searched cells could be closer.
-Containment matching turns "one name contains the other with a length ratio
-above a threshold" into an equi-join on substrings of qualifying lengths.
+neighbour descends from large to small cells and keeps only those that can
+hold the closest candidate.  Containment matching turns "one name contains
+the other with a length ratio above a threshold" into an equi-join on
+substrings of qualifying lengths.
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
+from itertools import product
+from operator import add
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from strata.functions.geo import EARTH_RADIUS_KM, haversine_km
+from strata.functions.geo import haversine_km
 
-# Cell sizes in degrees, fine to coarse; each divides 360 so longitude cells
-# wrap cleanly at the date line.  The last level's 3 x 3 block covers the sphere.
-GRID_LEVELS = (0.02, 0.1, 0.5, 2.5, 10.0, 45.0, 180.0)
+# Points lie on a unit sphere inside a cube of side 2.  A cell of n bits has
+# the side 2 / 2^n, so the finest ones measure some 1.6 km.
+AXES = ("x", "y", "z")
+FIRST_BITS = 1
+CELL_BITS = (3, 5, 7, 9, 11, 13)
+# The sphere touches fewer than 100,000 cells of 7 bits, however many candidates there are.
+BROADCAST_BITS = 7
+ROUNDING = 1e-9  # of the sphere's radius: 6 mm on Earth
 
 
-def _neighbour_cells(lat: Column, lon: Column, size: float) -> Column:
-    """The 3 x 3 block of (lat cell, lon cell) around a point, longitude wrapped."""
-    n_lon = int(round(360.0 / size))
-    cy = F.floor((lat + 90.0) / size)
-    cx = F.floor((lon + 180.0) / size)
-    cells = [F.struct((cy + dy).alias("cy"), F.pmod(cx + dx, F.lit(n_lon)).alias("cx"))
-             for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
-    return F.array_distinct(F.array(*cells))
+def on_sphere(df: DataFrame, key: str, lat: str, lon: str, prefix: str) -> DataFrame:
+    """Rows with a place: the key, latitude, longitude and place on the unit sphere."""
+    places = df.select(F.col(key).alias(prefix), F.col(lat).cast("double").alias(f"{prefix}lat"),
+                       F.col(lon).cast("double").alias(f"{prefix}lon"))
+    phi, lam = F.radians(f"{prefix}lat"), F.radians(f"{prefix}lon")
+    return places.select("*", (F.cos(phi) * F.cos(lam)).alias("x"), (F.cos(phi) * F.sin(lam)).alias("y"),
+                         F.sin(phi).alias("z")).where((F.abs("x") <= 1) & (F.abs("z") <= 1))
 
 
-def _cell(lat: Column, lon: Column, size: float) -> tuple[Column, Column]:
-    n_lon = int(round(360.0 / size))
-    return F.floor((lat + 90.0) / size).alias("cy"), F.pmod(F.floor((lon + 180.0) / size), F.lit(n_lon)).alias("cx")
+def _cell_number(parts) -> int | Column:
+    x, y, z = parts
+    return x * (1 << 40) + y * (1 << 20) + z
 
 
-def _covered_radius_km(lat: Column, size: float) -> Column:
-    """A distance below which no point outside the query's 3 x 3 block can lie.
+def _cell(bits: int) -> Column:
+    return _cell_number([F.floor((F.col(axis) + 1) * float(1 << (bits - 1))) for axis in AXES])
 
-    Outside points differ by at least ``size`` degrees in latitude (at least
-    R * size in distance) or in longitude within the latitude band, where the
-    distance is at least 2R asin(cos(band edge) sin(size / 2))."""
-    if size >= 180.0:
-        return F.lit(float("inf"))
-    s = math.radians(size)
-    edge = F.least(F.abs(lat) + F.lit(size), F.lit(90.0))
-    lon_bound = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.cos(F.radians(edge)) * F.lit(math.sin(s / 2)))
-    return F.least(F.lit(EARTH_RADIUS_KM * s), lon_bound)
+
+def _distance(along: list[Column]) -> Column:
+    return F.sqrt(reduce(add, [d * d for d in along]))
+
+
+def close_pairs(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Pairs of a query and a candidate among which each query's closest one is.
+
+    Level by level, a query meets the occupied cells inside those it kept.  The
+    candidates of a cell fill a box; a cell stays when the near side of its box
+    is no farther than the far side of some other cell's."""
+    every_cell = [_cell_number(parts) for parts in product(range((1 << FIRST_BITS) + 1), repeat=len(AXES))]
+    kept = queries.select("*", F.explode(F.array(*[F.lit(n).cast("long") for n in every_cell])).alias("cell"))
+    for outer, bits in zip((FIRST_BITS, *CELL_BITS), CELL_BITS):
+        boxes = candidates.groupBy(_cell(outer).alias("cell"), _cell(bits).alias("inner")).agg(
+            *[F.min(axis).alias(f"{axis}_low") for axis in AXES], *[F.max(axis).alias(f"{axis}_high") for axis in AXES])
+        met = kept.join(F.broadcast(boxes) if bits <= BROADCAST_BITS else boxes, "cell")
+        sides = [(F.col(axis) - F.col(f"{axis}_low"), F.col(f"{axis}_high") - F.col(axis)) for axis in AXES]
+        near = _distance([F.greatest(-low, -high, F.lit(0.0)) for low, high in sides])
+        far = _distance([F.greatest(low, high) for low, high in sides])
+        bounds = met.select(*queries.columns, F.col("inner").alias("cell"), near.alias("near"),
+                            F.min(far).over(Window.partitionBy("_q")).alias("reach"))
+        kept = bounds.where(F.col("near") <= F.col("reach") + ROUNDING).drop("near", "reach")
+    return kept.drop(*AXES).join(candidates.select("*", _cell(CELL_BITS[-1]).alias("cell")).drop(*AXES), "cell")
 
 
 def nearest_candidate(queries: DataFrame, query_key: str, q_lat: str, q_lon: str,
-                      candidates: DataFrame, cand_key: str, c_lat: str, c_lon: str,
-                      levels=GRID_LEVELS) -> DataFrame:
+                      candidates: DataFrame, cand_key: str, c_lat: str, c_lon: str) -> DataFrame:
     """For each query (unique ``query_key``) with both coordinates, the
     candidate at the smallest haversine distance (ties: lowest ``cand_key``):
     columns (query_key, nearest_key, distance_km unrounded).  Queries without
-    any usable candidate are absent.
-
-    Level by level, unresolved queries probe their 3 x 3 cell block; the best
-    candidate found is accepted when it is closer than the radius the block
-    is guaranteed to cover, otherwise the query moves on to coarser cells.
-    The pending set is checkpointed between levels to keep plans flat, and
-    the search stops as soon as every query is resolved."""
+    any usable candidate are absent."""
     from strata.sources.sinks import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(queries.sparkSession)
-    # Both sides are cut to (key, lat, lon) and checkpointed once, so the
-    # levels below reuse them instead of recomputing the plans behind them.
-    q = queries.select(F.col(query_key).alias("_q"), F.col(q_lat).cast("double").alias("_qlat"),
-                       F.col(q_lon).cast("double").alias("_qlon")).where(
-        F.col("_qlat").isNotNull() & F.col("_qlon").isNotNull()).checkpoint(eager=True)
-    c = candidates.select(F.col(cand_key).alias("_c"), F.col(c_lat).cast("double").alias("_clat"),
-                          F.col(c_lon).cast("double").alias("_clon")).where(
-        F.col("_clat").isNotNull() & F.col("_clon").isNotNull() & F.col("_c").isNotNull()).checkpoint(eager=True)
-    pending = q
-    found = []
-    for size in levels:
-        probes = pending.select("*", F.explode(_neighbour_cells(F.col("_qlat"), F.col("_qlon"), size)).alias("cell"))
-        probes = probes.select("_q", "_qlat", "_qlon", F.col("cell.cy").alias("cy"), F.col("cell.cx").alias("cx"))
-        cy, cx = _cell(F.col("_clat"), F.col("_clon"), size)
-        cells = c.select("_c", "_clat", "_clon", cy, cx)
-        pairs = probes.join(cells, ["cy", "cx"])
-        dist = haversine_km("_qlat", "_qlon", "_clat", "_clon")
-        best = (pairs.select("_q", "_qlat", F.struct(dist.alias("d"), F.col("_c").alias("k")).alias("m"))
-                     .groupBy("_q", "_qlat").agg(F.min("m").alias("m")))
-        # The level's accepted matches feed both the result and the next
-        # pending set: materialise them once.
-        accepted = best.where(F.col("m.d") < _covered_radius_km(F.col("_qlat"), size)).select(
-            "_q", F.col("m.k").alias("nearest_key"), F.col("m.d").alias("distance_km")).checkpoint(eager=True)
-        found.append(accepted)
-        pending = pending.join(accepted.select("_q"), "_q", "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-    result = found[0]
-    for part in found[1:]:
-        result = result.unionByName(part)
-    return result.withColumnRenamed("_q", query_key)
+    # Every level reads the candidates: checkpoint them rather than recompute what builds them.
+    places = on_sphere(candidates, cand_key, c_lat, c_lon, "_c").where(F.col("_c").isNotNull()).checkpoint()
+    pairs = close_pairs(on_sphere(queries, query_key, q_lat, q_lon, "_q"), places)
+    closest = F.min(F.struct(haversine_km("_qlat", "_qlon", "_clat", "_clon").alias("d"), F.col("_c").alias("k")))
+    return pairs.groupBy("_q").agg(closest.alias("m")).select(
+        F.col("_q").alias(query_key), F.col("m.k").alias("nearest_key"), F.col("m.d").alias("distance_km"))
 
 
 def containment_matches(names: DataFrame, name_key: str, index: DataFrame, index_name: str,

@@ -3,7 +3,7 @@
 import math
 import random
 
-from strata.operators.matching import containment_matches, nearest_candidate
+from strata.operators.matching import close_pairs, containment_matches, nearest_candidate, on_sphere
 
 
 def _haversine(lat1, lon1, lat2, lon2):
@@ -61,6 +61,15 @@ def test_nearest_with_one_far_candidate(spark):
     assert got == {"a": "x", "b": "x"}
 
 
+def test_far_queries_meet_few_candidates(spark):
+    rng = random.Random(3)
+    towns = [(f"c{i:04d}", rng.uniform(50, 58), rng.uniform(-6, 1)) for i in range(2000)]
+    far = [(f"q{i:04d}", rng.uniform(-50, 40), rng.uniform(-180, 180)) for i in range(200)]
+    pairs = close_pairs(on_sphere(spark.createDataFrame(far, "k string, lat double, lon double"), "k", "lat", "lon", "_q"),
+                        on_sphere(spark.createDataFrame(towns, "k string, lat double, lon double"), "k", "lat", "lon", "_c"))
+    assert 200 <= pairs.count() < 200 * 2000 / 100
+
+
 def test_containment_matches_brute_force(spark):
     # Made-up owner and company names for the test.
     names = ["ACME AVIATION", "ACME AVIATION LTD", "BLUE SKY", "BLUE SKY JETS LIMITED", "JET", "NORTHERN AIR",
