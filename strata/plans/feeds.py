@@ -229,6 +229,11 @@ def runways(lines: DataFrame) -> DataFrame:
     return csv_records(lines, "airports/runways.csv").select("line_no", *[field(f).alias(f) for f in RUNWAY_FIELDS])
 
 
+def frequencies(lines: DataFrame) -> DataFrame:
+    return csv_records(lines, "airports/airport-frequencies.csv").select(
+        "line_no", *[field(f).alias(f) for f in FREQUENCY_FIELDS])
+
+
 # ---------------------------------------------------------------- company register CSV
 
 COMPANY_COLUMNS = {

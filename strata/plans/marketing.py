@@ -9,6 +9,7 @@ its grain first and then union the unlike feeds with missing measures as 0.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
@@ -234,10 +235,14 @@ def fact_web_sessions(sessions: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
 # ---------------------------------------------------------------- marts
 
 class MarketingFacts:
-    """The five feed facts and the session fact over one set of landed tables."""
+    """The five feed facts and the session fact over one set of landed tables.
+
+    Facts that a build has already written go into ``written`` by method name
+    and are then read instead of derived again."""
 
     def __init__(self, feed_rows: DataFrame, sessions: DataFrame | None = None, run_ts=DEFAULT_RUN_TS):
         self.feed_rows, self.sessions, self.run_ts = feed_rows, sessions, run_ts
+        self.written: dict[str, DataFrame] = {}
         self._dim = None
 
     @property
@@ -246,23 +251,30 @@ class MarketingFacts:
             self._dim = dim_campaigns(self.feed_rows, self.run_ts)
         return self._dim
 
+    def _fact(self, name: str, build: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
+        return self.written[name] if name in self.written else build(*inputs, self.run_ts)
+
     def meta(self):
-        return fact_meta_campaign_insights(self.feed_rows, self.dim, self.run_ts)
+        return self._fact("meta", fact_meta_campaign_insights, self.feed_rows, self.dim)
 
     def google(self):
-        return fact_google_ads_performance(self.feed_rows, self.dim, self.run_ts)
+        return self._fact("google", fact_google_ads_performance, self.feed_rows, self.dim)
 
     def tiktok(self):
-        return fact_tiktok_ad_insights(self.feed_rows, self.run_ts)
+        return self._fact("tiktok", fact_tiktok_ad_insights, self.feed_rows)
 
     def email(self):
-        return fact_email_engagement(self.feed_rows, self.run_ts)
+        return self._fact("email", fact_email_engagement, self.feed_rows)
 
     def influencer(self):
-        return fact_influencer_performance(self.feed_rows, self.run_ts)
+        return self._fact("influencer", fact_influencer_performance, self.feed_rows)
 
     def web(self):
-        return fact_web_sessions(self.sessions, self.run_ts)
+        return self._fact("web", fact_web_sessions, self.sessions)
+
+    def measures(self, feed: str) -> DataFrame:
+        """A feed's dates, brands and measures, without looking up its campaigns."""
+        return self.written[feed] if feed in self.written else feed_records(self.feed_rows, feed)
 
 
 def _zero_count() -> Column:
@@ -299,14 +311,14 @@ def channel_daily(facts: MarketingFacts, owned_types: bool, with_website: bool)
     influencer (else Email/Influencer, and email impressions 0)."""
     email_type, infl_type = ("Owned", "Earned") if owned_types else ("Email", "Influencer")
     parts = [
-        _channel_rows(facts.meta(), "Meta Ads", "Paid Social", "spend", "impressions", "clicks", "reach"),
-        _channel_rows(facts.google(), "Google Ads", "Paid Search", "spend", "impressions", "clicks", _zero_count(),
+        _channel_rows(facts.measures("meta"), "Meta Ads", "Paid Social", "spend", "impressions", "clicks", "reach"),
+        _channel_rows(facts.measures("google"), "Google Ads", "Paid Search", "spend", "impressions", "clicks", _zero_count(),
                       conversions=F.round(F.sum("conversions")), revenue="conversions_value"),
-        _channel_rows(facts.tiktok(), "TikTok Ads", "Paid Social", "spend", "impressions", "clicks", "reach",
+        _channel_rows(facts.measures("tiktok"), "TikTok Ads", "Paid Social", "spend", "impressions", "clicks", "reach",
                       conversions=F.sum("conversion")),
-        _channel_rows(facts.email(), "Email", email_type, _zero_money(), "delivered" if owned_types else _zero_count(),
+        _channel_rows(facts.measures("email"), "Email", email_type, _zero_money(), "delivered" if owned_types else _zero_count(),
                       "clicked", "delivered", conversions=F.sum("converted"), revenue="revenue"),
-        _channel_rows(facts.influencer(), "Influencer", infl_type, "cost", "impressions", "link_clicks", "reach",
+        _channel_rows(facts.measures("influencer"), "Influencer", infl_type, "cost", "impressions", "link_clicks", "reach",
                       conversions=F.sum("conversions"), revenue="revenue_attributed"),
     ]
     if with_website:
@@ -398,8 +410,8 @@ def _paid_sides(facts: MarketingFacts, spend_daily: DataFrame):
                            F.col("traffic_source_l1").alias("_w_type")).agg(
         F.sum("revenue").cast("decimal(28,2)").alias("_revenue"),
         F.sum("transactions").cast("bigint").alias("_orders"),
-        F.countDistinct("session_id").alias("_sessions"),
-        F.countDistinct(F.when(F.col("transactions") > 0, F.col("session_id"))).alias("_converting"),
+        F.count("session_id").alias("_sessions"),
+        F.count(F.when(F.col("transactions") > 0, F.col("session_id"))).alias("_converting"),
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col("is_engaged_session")).alias("_engaged"),
         F.sum("add_to_carts").cast("bigint").alias("_carts"),
@@ -470,10 +482,10 @@ def marketing_summary(facts: MarketingFacts, spend_daily: DataFrame | None = Non
     web = facts.web().groupBy(F.trunc("date_nk", "month").alias("month_start"), "brand").agg(
         F.sum("revenue").cast("decimal(28,2)").alias("_revenue"),
         F.sum("transactions").cast("bigint").alias("_orders"),
-        F.countDistinct("session_id").alias("_sessions"),
+        F.count("session_id").alias("_sessions"),
         F.countDistinct("user_pseudo_id").alias("_visitors"),
-        F.countDistinct(F.when(F.col("transactions") > 0, F.col("session_id"))).alias("_converting"))
-    email = facts.email().groupBy(F.trunc("date_nk", "month").alias("month_start"), "brand").agg(
+        F.count(F.when(F.col("transactions") > 0, F.col("session_id"))).alias("_converting"))
+    email = facts.measures("email").groupBy(F.trunc("date_nk", "month").alias("month_start"), "brand").agg(
         F.sum("revenue").cast("decimal(28,2)").alias("_email_revenue"),
         F.sum("delivered").cast("bigint").alias("_delivered"))
     j = spend.join(web, ["month_start", "brand"], "left").join(email, ["month_start", "brand"], "left")

@@ -33,9 +33,14 @@ from strata.sources.tables import path_exists, read_table, table_path
 RAW_TABLES = ["order_history", "customer_history", "product_history", "web_sessions", "marketing_feed",
               "feed_payloads", "csv_lines", "transfer_events", "file_inventory", "ledger_blocks", "cloud_costs"]
 
+# The marketing facts a warehouse run writes, by the source they come from.
+MARKETING_FACTS = {"meta": "fact_meta_campaign_insights", "google": "fact_google_ads_performance",
+                   "tiktok": "fact_tiktok_ad_insights", "email": "fact_email_engagement",
+                   "influencer": "fact_influencer_performance", "web": "fact_web_sessions"}
+
 # Curated and mart tables a warehouse run writes, by layer.
 CURATED_TABLES = ["order_history_conformed", "customer_history_conformed", "product_history_conformed",
-                  "fact_orders", "dim_customers", "dim_products", "dim_campaigns", "fact_web_sessions"]
+                  "fact_orders", "dim_customers", "dim_products", "dim_campaigns", *MARKETING_FACTS.values()]
 MART_TABLES = ["daily_sales", "revenue_by_brand", "customer_segments", "product_performance",
                "marketing_spend_daily", "channel_performance", "campaign_performance", "marketing_roas",
                "funnel_metrics", "marketing_summary", "email_performance", "influencer_roi"]
@@ -204,7 +209,8 @@ def warehouse_build(spark: SparkSession, folder: str, root: str, run_ts=DEFAULT_
     products = m.write(C.dim_products(raw["product_history"], run_ts), "curated", "dim_products", root)
     facts = M.MarketingFacts(raw["marketing_feed"], raw["web_sessions"], run_ts)
     facts._dim = m.write(facts.dim, "curated", "dim_campaigns", root)
-    m.write(facts.web(), "curated", "fact_web_sessions", root)
+    for source, table in MARKETING_FACTS.items():
+        facts.written[source] = m.write(getattr(facts, source)(), "curated", table, root)
     # Mart layer, from the written curated tables.
     m.write(C.daily_sales(fact), "mart", "daily_sales", root)
     m.write(C.revenue_by_brand(fact), "mart", "revenue_by_brand", root)
@@ -240,13 +246,14 @@ def lakehouse_nightly_build(spark: SparkSession, folder: str, root: str, run_ts=
     m.write(FD.postcode_records(payloads), "raw", "postcodes", root)
     m.write(FD.airports(lines), "raw", "airports", root)
     m.write(FD.runways(lines), "raw", "runways", root)
+    m.write(FD.frequencies(lines), "raw", "frequencies", root)
     companies = m.write(FD.nw_companies(lines), "raw", "companies", root)
     m.write(FD.business_jets(lines), "raw", "private_jets", root)
     states = m.write(FD.flight_states(payloads), "raw", "flight_states", root)
     m.write(FD.bird_sightings(payloads), "raw", "bird_sightings", root)
     m.write(FD.bird_observations(payloads), "raw", "bird_observations", root)
     m.write(FD.bird_photos(payloads), "raw", "bird_photos", root)
-    m.write(FD.protected_sites(payloads), "raw", "protected_sites", root)
+    sites = m.write(FD.protected_sites(payloads), "raw", "protected_sites", root)
     m.write(FD.load_manifests(payloads, run_ts), "raw", "load_manifest", root)
     # Dimensions.
     m.write(L.dim_date(spark), "curated", "dim_date", root)
@@ -256,6 +263,8 @@ def lakehouse_nightly_build(spark: SparkSession, folder: str, root: str, run_ts=
     m.write(L.dim_species(payloads), "curated", "dim_species", root)
     m.write(L.dim_habitat(payloads), "curated", "dim_habitat", root)
     m.write(L.dim_company_history(lines, run_ts.date()), "curated", "dim_company_history", root)
+    m.write(FD.upsert_site_features(sites, FD.site_features(payloads)).select(*FD.SITE_UPSERT_COLUMNS),
+            "curated", "curated_sites", root)
     # Facts from the landed records.
     m.write(L.fact_weather_observation(weather), "curated", "fact_weather_observation", root)
     m.write(L.fact_wind_measurement(wind), "curated", "fact_wind_measurement", root)
@@ -268,6 +277,7 @@ def lakehouse_nightly_build(spark: SparkSession, folder: str, root: str, run_ts=
     m.write(L.station_nearest_postcode(payloads), "curated", "station_nearest_postcode", root)
     m.write(L.species_habitat_map(payloads), "curated", "species_habitat_map", root)
     m.write(L.company_postcode_map(lines), "curated", "company_postcode_map", root)
+    m.write(L.owner_company_match(lines), "curated", "owner_company_match", root)
     return m.frame(spark)
 
 

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from strata.plans import orchestration
+from strata.plans import feeds, lakehouse, marketing, orchestration
 from tests.oracle import assert_same
 
 
@@ -38,3 +38,25 @@ def test_export_writes_filtered_tables(spark, sf0001, scratch):
         spark, [orchestration.ExportSpec("raw", "web_sessions", "is_engaged_session")], scratch).first()
     assert report["row_count"] == spark.table("web_sessions").where("is_engaged_session").count()
     assert spark.read.parquet(report["location"]).count() == report["row_count"]
+
+
+def test_warehouse_marts_equal_those_built_alone(spark, sf0001, scratch):
+    built = {r["table_name"]: r for r in orchestration.warehouse_build(spark, sf0001, scratch).collect()}
+    assert set(orchestration.MARKETING_FACTS.values()) <= set(built)
+    for name, alone in [("fact_google_ads_performance", marketing.fact_google_query),
+                        ("channel_performance", marketing.channel_performance_query),
+                        ("marketing_summary", marketing.marketing_summary_query)]:
+        table, expected = spark.read.parquet(built[name]["location"]), alone(spark, sf0001)
+        assert table.count() == built[name]["row_count"] > 0
+        assert table.exceptAll(expected).isEmpty() and expected.exceptAll(table).isEmpty()
+
+
+def test_lakehouse_tables_equal_those_built_alone(spark, sf0001, scratch):
+    built = {r["table_name"]: r["location"] for r in
+             orchestration.lakehouse_nightly_build(spark, sf0001, scratch).collect()}
+    for name, alone in [("owner_company_match", lakehouse.owner_company_match_query),
+                        ("curated_sites", feeds.site_features_upsert_job)]:
+        table, expected = spark.read.parquet(built[name]), alone(spark, sf0001)
+        assert table.exceptAll(expected).isEmpty() and expected.exceptAll(table).isEmpty()
+    frequencies = feeds.runways_frequencies_query(spark, sf0001).where("record_type = 'frequency'")
+    assert spark.read.parquet(built["frequencies"]).count() == frequencies.count()
