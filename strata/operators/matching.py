@@ -27,6 +27,16 @@ BROADCAST_BITS = 7
 ROUNDING = 1e-9  # of the sphere's radius: 6 mm on Earth
 
 
+SMALL_ROWS = 500_000
+
+
+def small_side(dim: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
+    """``dim`` for a join with a fact: marked for broadcasting if it has at most
+    ``max_rows`` rows, so that a fact with few keys need not be shuffled by them.
+    A larger one stays as it is, and Spark shuffles and splits skewed keys."""
+    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
+
+
 def on_sphere(df: DataFrame, key: str, lat: str, lon: str, prefix: str) -> DataFrame:
     """Rows with a place: the key, latitude, longitude and place on the unit sphere."""
     places = df.select(F.col(key).alias(prefix), F.col(lat).cast("double").alias(f"{prefix}lat"),

@@ -166,6 +166,18 @@ def verify_hash_chain(blocks: DataFrame) -> DataFrame:
                              valid_blocks.cast("bigint").alias("valid_blocks"))
 
 
+def verify_uploaded_chains(uploads: DataFrame) -> DataFrame:
+    """Chains of ledgers whose blocks may have been uploaded again.
+
+    The latest upload of a key is its block.  rewritten_blocks counts the keys
+    that ever came with another text, also where the chain is valid again."""
+    newest = [F.col("uploaded_at").desc(), F.col("upload_id").desc()]
+    chains = verify_hash_chain(latest_per_key(uploads, ["ledger", "key"], newest))
+    texts = uploads.groupBy("ledger", "key").agg(F.min("json").alias("least"), F.max("json").alias("most"))
+    rewritten = texts.groupBy("ledger").agg(F.count_if(F.col("least") != F.col("most")).alias("rewritten_blocks"))
+    return chains.join(rewritten, "ledger")
+
+
 def latest_blocks(blocks: DataFrame, k: int = 20) -> DataFrame:
     """The k blocks with the highest key per ledger, with the ledger's block total."""
     b = blocks.select("ledger", "key", "json").dropDuplicates(["ledger", "key"])
@@ -221,6 +233,11 @@ def batch_summary_query(spark: SparkSession, folder: str) -> DataFrame:
     return batch_summary(transfer_status(read_table(spark, folder, "transfer_events")))
 
 
+def uploaded_chains_query(spark: SparkSession, folder: str) -> DataFrame:
+    return verify_uploaded_chains(read_table(spark, folder, "ledger_uploads")).select(
+        "ledger", "status", "total_blocks", "valid_blocks", "rewritten_blocks")
+
+
 def hash_chain_query(spark: SparkSession, folder: str) -> DataFrame:
     return verify_hash_chain(read_table(spark, folder, "ledger_blocks"))
 

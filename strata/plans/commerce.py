@@ -123,6 +123,11 @@ def current_products(product_history: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- fact and dimensions
 
+def net_revenue():
+    """An order's total without its discount."""
+    return (F.col("total_amount") - F.coalesce("discount_amount", F.lit(0))).cast("decimal(18,2)")
+
+
 def fact_rows(current: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Order fact rows from current order versions: keys, date parts, revenues."""
     order_date = F.to_date("order_timestamp")
@@ -137,7 +142,7 @@ def fact_rows(current: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
         weekday_sunday0(order_date).alias("order_day_of_week"),
         "total_amount", "discount_amount", "shipping_cost",
         (F.col("total_amount") + F.col("shipping_cost")).cast("decimal(18,2)").alias("gross_revenue"),
-        (F.col("total_amount") - F.coalesce("discount_amount", F.lit(0))).cast("decimal(18,2)").alias("net_revenue"),
+        net_revenue().alias("net_revenue"),
         "status", "payment_method", "promo_code", "delivery_method", "fulfilment_centre", "item_count",
         "brand", "source_system", "ingest_date",
         timestamp_ntz_literal(run_ts).alias("dwh_created_at"))

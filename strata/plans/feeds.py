@@ -309,13 +309,15 @@ def _year_of(value) -> int:
 
 # ---------------------------------------------------------------- flight states
 
-def flight_states(payloads: DataFrame, box=FLIGHT_BOX) -> DataFrame:
-    """One row per aircraft state inside the box (inclusive), slots read by position."""
+def flight_states(payloads: DataFrame, box=FLIGHT_BOX, extra_cols: tuple[str, ...] = ()) -> DataFrame:
+    """One row per aircraft state inside the box (inclusive), slots read by position.
+
+    ``extra_cols`` are further payload columns, or position: the state's place in its payload."""
     schema = T.StructType([T.StructField("time", L), T.StructField("states", T.ArrayType(T.ArrayType(S)))])
-    rows = source_rows(payloads, "flight_states").select("payload_id", "ingest_date",
+    rows = source_rows(payloads, "flight_states").select("payload_id", "ingest_date", "fetched_at",
                                                          F.from_json("body", schema).alias("b"))
-    states = rows.select("payload_id", "ingest_date", F.col("b.time").alias("snapshot_time"),
-                         F.explode("b.states").alias("s"))
+    states = rows.select("payload_id", "ingest_date", "fetched_at", F.col("b.time").alias("snapshot_time"),
+                         F.posexplode("b.states").alias("position", "s"))
 
     def num(i):
         return F.get(F.col("s"), i).try_cast("double")
@@ -324,7 +326,8 @@ def flight_states(payloads: DataFrame, box=FLIGHT_BOX) -> DataFrame:
         F.trim(F.get(F.col("s"), 1)).alias("callsign"), F.get(F.col("s"), 2).alias("origin_country"),
         num(5).alias("longitude"), num(6).alias("latitude"), num(7).alias("baro_altitude"),
         F.get(F.col("s"), 8).try_cast("boolean").alias("on_ground"), num(9).alias("velocity"),
-        num(10).alias("true_track"), num(11).alias("vertical_rate"), num(13).alias("geo_altitude"), "ingest_date")
+        num(10).alias("true_track"), num(11).alias("vertical_rate"), num(13).alias("geo_altitude"), "ingest_date",
+        *extra_cols)
     return out.where(_in_box(F.col("latitude"), F.col("longitude"), box))
 
 

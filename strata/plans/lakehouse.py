@@ -8,12 +8,14 @@ entities by nearest location, exact name or name containment.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, functions as F
 
 from strata.functions.dates import date_literal, epoch_to_timestamp_ntz, parse_local_timestamp
 from strata.functions.keys import date_key, surrogate_key
 from strata.operators.hierarchy import flatten_hierarchy
-from strata.operators.matching import containment_matches, nearest_candidate
+from strata.operators.matching import containment_matches, nearest_candidate, small_side
 from strata.operators.versioning import dense_key, latest_per_key
 from strata.plans import feeds as FD
 from strata.settings import DEFAULT_AS_OF
@@ -57,11 +59,12 @@ BANK_HOLIDAYS = ["2026-01-01", "2026-04-03", "2026-04-06", "2026-05-04", "2026-0
 
 # ---------------------------------------------------------------- calendar
 
-def dim_date(spark: SparkSession, start: str = "2025-01-01", end: str = "2027-12-31") -> DataFrame:
-    """Calendar days with ISO weekday and week, names, quarter, weekend, bank
-    holiday, meteorological season and April fiscal year."""
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date")))
-                                 .alias("full_date"))
+def dim_date(payloads: DataFrame) -> DataFrame:
+    """Every day of the years in which feeds landed, with ISO weekday and week,
+    names, quarter, weekend, bank holiday, meteorological season and April fiscal year."""
+    span = payloads.agg(F.make_date(F.year(F.min("ingest_date")), F.lit(1), F.lit(1)).alias("start"),
+                        F.make_date(F.year(F.max("ingest_date")), F.lit(12), F.lit(31)).alias("end"))
+    days = span.select(F.explode(F.sequence("start", "end")).alias("full_date"))
     d = F.col("full_date")
     month = F.month(d)
     iso_dow = ((F.dayofweek(d) + 5) % 7 + 1).cast("int")
@@ -226,10 +229,15 @@ def station_nearest_postcode(payloads: DataFrame) -> DataFrame:
     return st.join(near, "point_id").select("point_id", "label", "nearest_postcode", "distance_km")
 
 
+def curated_sites(payloads: DataFrame) -> DataFrame:
+    """One row per habitat id of the protected sites and landscape features."""
+    sites = FD.upsert_site_features(FD.protected_sites(payloads), FD.site_features(payloads))
+    return latest_per_key(sites, ["habitat_id"], [F.col("name").asc()])
+
+
 def dim_habitat(payloads: DataFrame) -> DataFrame:
     """One row per curated site with its levels, dense key and nearest postcode."""
-    sites = FD.upsert_site_features(FD.protected_sites(payloads), FD.site_features(payloads))
-    sites = latest_per_key(sites, ["habitat_id"], [F.col("name").asc()])
+    sites = curated_sites(payloads)
     near = nearest_postcodes(sites, "habitat_id", "lat", "lon", dim_location(payloads))
     j = sites.join(near, "habitat_id", "left")
     rows = j.select("habitat_id", F.col("name").alias("habitat_name"), "biome", "landscape_type",
@@ -332,16 +340,18 @@ def fact_weather_observation(records: DataFrame, keep_load_columns: bool = False
     return out.where(F.col("observation_date_key").isNotNull())
 
 
-def fact_wind_measurement(records: DataFrame) -> DataFrame:
+def fact_wind_measurement(records: DataFrame, load_columns: Sequence[str] = ()) -> DataFrame:
+    """Hourly wind at three heights (repeats kept), with ``load_columns`` of the records."""
     r = _hourly_records(records)
     t = _time_text(r)
     out = r.select("point_id", parse_local_timestamp(t).alias("measurement_timestamp"),
                    _date_key_of_text(t).alias("measurement_date_key"),
-                   *[F.col(src).cast("double").alias(dst) for src, dst in WIND_MEASURES])
+                   *[F.col(src).cast("double").alias(dst) for src, dst in WIND_MEASURES], *load_columns)
     return out.where(F.col("measurement_date_key").isNotNull())
 
 
-def fact_flight_movement(states: DataFrame) -> DataFrame:
+def fact_flight_movement(states: DataFrame, load_columns: Sequence[str] = ()) -> DataFrame:
+    """Aircraft positions (repeats kept), with ``load_columns`` of the states."""
     ts = epoch_to_timestamp_ntz(F.col("snapshot_time"))
     return states.select(
         "icao24", ts.alias("snapshot_timestamp"), date_key(ts).alias("snapshot_date_key"),
@@ -349,15 +359,16 @@ def fact_flight_movement(states: DataFrame) -> DataFrame:
         F.coalesce("baro_altitude", "geo_altitude").alias("altitude_m"), F.col("velocity").alias("velocity_ms"),
         F.col("vertical_rate").alias("vertical_rate_ms"), F.col("true_track").alias("heading_deg"),
         F.coalesce("on_ground", F.lit(False)).alias("on_ground"), "latitude", "longitude",
-        F.trim("callsign").alias("callsign"), "origin_country")
+        F.trim("callsign").alias("callsign"), "origin_country", *load_columns)
 
 
-def fact_company_filing(companies: DataFrame) -> DataFrame:
+def fact_company_filing(companies: DataFrame, load_columns: Sequence[str] = ()) -> DataFrame:
+    """One registration filing per register row, with ``load_columns`` of the rows."""
     return companies.select(
         "company_number", "company_name", date_key("incorporation_date").alias("filing_date_key"),
         F.col("postcode").alias("registered_postcode"), "company_status", "company_category", "sic_primary",
         "account_category", F.lit(1).alias("filing_count"), F.lit("REGISTRATION").alias("filing_type"),
-        F.lit(None).cast("string").alias("filing_category"))
+        F.lit(None).cast("string").alias("filing_category"), *load_columns)
 
 
 WEATHER_FACT_COLUMNS = ["station_point_id", "observation_timestamp", "observation_date_key"] + \
@@ -374,15 +385,20 @@ def weather_fact_dedup(payloads: DataFrame) -> DataFrame:
     return latest.select(*WEATHER_FACT_COLUMNS)
 
 
+def with_date_key(fact: DataFrame, key_col: str, payloads: DataFrame) -> DataFrame:
+    """Adds date_key: ``key_col`` where the calendar has that day, else null."""
+    # One row per day of a few years: a bounded broadcast.
+    dates = F.broadcast(dim_date(payloads).select("date_key"))
+    return fact.join(dates, F.col(key_col) == F.col("date_key"), "left")
+
+
 def weather_with_station_keys(payloads: DataFrame) -> DataFrame:
     """The deduplicated weather fact with station and calendar keys (null when unmatched)."""
     fact = weather_fact_dedup(payloads)
-    stations = dim_weather_station(payloads).select(F.col("point_id").alias("station_point_id"), "station_sk")
-    # The calendar is a fixed three-year range: a bounded broadcast.
-    dates = F.broadcast(dim_date(payloads.sparkSession).select(F.col("date_key").alias("_dk")))
-    j = fact.join(stations, "station_point_id", "left").join(dates, F.col("observation_date_key") == F.col("_dk"),
-                                                             "left")
-    return j.select("station_point_id", "station_sk", "observation_timestamp", F.col("_dk").alias("date_key"),
+    stations = small_side(dim_weather_station(payloads).select(F.col("point_id").alias("station_point_id"),
+                                                               "station_sk"))
+    j = with_date_key(fact.join(stations, "station_point_id", "left"), "observation_date_key", payloads)
+    return j.select("station_point_id", "station_sk", "observation_timestamp", "date_key",
                     *[dst for _, dst in WEATHER_MEASURES])
 
 
@@ -413,8 +429,8 @@ def envelope_field_average(envelope: DataFrame, group_field: str = "label",
 def latest_station_observations(payloads: DataFrame, k: int = 20) -> DataFrame:
     """The k newest weather observations with their station's nearest postcode."""
     fact = fact_weather_observation(FD.weather_grid(payloads))
-    bridge = station_nearest_postcode(payloads).select(F.col("point_id").alias("station_point_id"),
-                                                       "nearest_postcode", "distance_km")
+    bridge = small_side(station_nearest_postcode(payloads).select(F.col("point_id").alias("station_point_id"),
+                                                                  "nearest_postcode", "distance_km"))
     j = fact.join(bridge, "station_point_id").select(
         "observation_timestamp", "station_point_id", "temperature_2m_c", "precipitation_mm", "wind_speed_10m_ms",
         "nearest_postcode", "distance_km")
@@ -545,14 +561,9 @@ def top_sectors_query(spark, folder, k: int = 20):
     return top_sectors(FD.nw_companies(_lines(spark, folder)), k)
 
 
-def dim_date_query(spark, folder):
-    """The calendar dimension, spanning the years the feeds land in."""
-    payloads = _payloads(spark, folder)
-    span = payloads.agg(F.min("ingest_date").alias("lo"), F.max("ingest_date").alias("hi")).first()
-    start = f"{min(span.lo.year, 2025)}-01-01" if span.lo else "2025-01-01"
-    end = f"{max(span.hi.year, 2027)}-12-31" if span.hi else "2027-12-31"
-    return dim_date(spark, start, end)
-
+def dim_date_job(spark, folder, out: str | None = None):
+    """Overwrite the calendar dimension, which spans the years the feeds landed in."""
+    return publish(dim_date(_payloads(spark, folder)), "dim_date", out)
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -817,7 +828,9 @@ FROM n
 
 WEATHER_WITH_STATION_KEYS_SQL = f"""
 SELECT f.station_point_id, st.station_sk, f.observation_timestamp,
-       CASE WHEN f.observation_date_key BETWEEN 20250101 AND 20271231 THEN f.observation_date_key END AS date_key,
+       CASE WHEN f.observation_date_key // 10000 BETWEEN (SELECT min(year(ingest_date)) FROM feed_payloads)
+                                                  AND (SELECT max(year(ingest_date)) FROM feed_payloads)
+            THEN f.observation_date_key END AS date_key,
        f.temperature_2m_c, f.apparent_temperature_c, f.relative_humidity_pct, f.precipitation_mm, f.rain_mm,
        f.snowfall_cm, f.cloud_cover_pct, f.visibility_m, f.wind_speed_10m_ms, f.wind_direction_10m_deg,
        f.wind_gusts_10m_ms, f.surface_pressure_hpa, f.uv_index, f.weather_code

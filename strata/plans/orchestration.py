@@ -256,7 +256,7 @@ def lakehouse_nightly_build(spark: SparkSession, folder: str, root: str, run_ts=
     sites = m.write(FD.protected_sites(payloads), "raw", "protected_sites", root)
     m.write(FD.load_manifests(payloads, run_ts), "raw", "load_manifest", root)
     # Dimensions.
-    m.write(L.dim_date(spark), "curated", "dim_date", root)
+    m.write(L.dim_date(payloads), "curated", "dim_date", root)
     m.write(L.dim_weather_station(payloads), "curated", "dim_weather_station", root)
     m.write(L.dim_airport(lines), "curated", "dim_airport", root)
     locations = m.write(L.dim_location(payloads, run_ts.date()), "curated", "dim_location", root)

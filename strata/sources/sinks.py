@@ -113,9 +113,5 @@ def publish(df: DataFrame, name: str, path: str | None = None, partition_by: lis
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
-    back = spark.read.format(fmt).load(target)
-    if partition_by:
-        # Partition values come back typed by inference; restore the written types.
-        types = dict(df.dtypes)
-        back = back.select(*[back[c].cast(types[c]).alias(c) if c in partition_by else back[c] for c in columns])
-    return back.select(*columns)
+    # The schema keeps the types of partition values, and fits folders without any file.
+    return spark.read.schema(df.schema).format(fmt).load(target).select(*columns)
