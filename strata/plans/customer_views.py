@@ -118,3 +118,56 @@ def segment_sales_at_order_time_query(spark: SparkSession, folder: str) -> DataF
 
 def channel_attribution_query(spark: SparkSession, folder: str) -> DataFrame:
     return channel_attribution(M.fact_web_sessions(read_table(spark, folder, "web_sessions")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results in DuckDB's dialect over the landed tables; the tests compare both.
+
+_CUSTOMERS_SQL = f"""
+SELECT brand, md5(customer_id || '|' || brand) AS customer_sk,
+       coalesce(nullif(lower(trim(email, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), ''),
+                md5(customer_id || '|' || brand)) AS person_key
+FROM ({C.CONFORMED_CUSTOMERS_SQL}) WHERE is_latest AND customer_id IS NOT NULL AND customer_id <> 'GUEST'
+"""
+
+CUSTOMER_360_SQL = f"""
+WITH c AS ({_CUSTOMERS_SQL}),
+o AS (SELECT c.person_key, f.brand, f.order_date, coalesce(f.net_revenue, 0) AS net
+      FROM ({C.FACT_ORDERS_SQL}) f JOIN c ON c.customer_sk = f.customer_sk),
+best AS (SELECT person_key, brand FROM o GROUP BY person_key, brand
+         QUALIFY row_number() OVER (PARTITION BY person_key ORDER BY sum(net) DESC, brand) = 1),
+t AS (SELECT person_key, count(*) AS n, sum(net) AS net, min(order_date) AS lo, max(order_date) AS hi FROM o GROUP BY 1)
+SELECT c.person_key, count(*) AS customer_count, count(DISTINCT c.brand) AS brand_count,
+       coalesce(any_value(t.n), 0) AS order_count, coalesce(any_value(t.net), 0) AS total_net_revenue,
+       any_value(t.lo) AS first_order_date, any_value(t.hi) AS last_order_date, any_value(best.brand) AS top_brand
+FROM c LEFT JOIN t USING (person_key) LEFT JOIN best USING (person_key) GROUP BY c.person_key
+"""
+
+SEGMENT_SALES_SQL = f"""
+WITH s AS (SELECT *, md5(customer_id || '|' || brand) AS customer_sk FROM ({C.CUSTOMER_SCD2_SQL})
+           WHERE customer_id <> 'GUEST'),
+o AS (SELECT f.order_sk, f.order_nk, f.brand, f.order_date, f.customer_sk, f.net_revenue, s.customer_segment
+      FROM ({C.FACT_ORDERS_SQL}) f
+      LEFT JOIN s ON s.customer_sk = f.customer_sk AND s.valid_from <= f.order_timestamp
+                 AND f.order_timestamp < s.valid_to
+      QUALIFY row_number() OVER (PARTITION BY f.brand, f.order_nk ORDER BY s.valid_from DESC NULLS LAST) = 1)
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, brand, customer_segment,
+       count(*) AS order_count, count(DISTINCT customer_sk) AS customer_count, sum(net_revenue) AS net_revenue
+FROM o GROUP BY ALL
+"""
+
+CHANNEL_ATTRIBUTION_SQL = f"""
+WITH s AS (SELECT brand, user_pseudo_id, session_id, session_timestamp AS at, traffic_source_l1 AS channel,
+                  transactions > 0 AS won, coalesce(revenue, 0) AS revenue FROM ({M.WEB_SESSIONS_FACT_SQL})),
+p AS (SELECT c.brand, c.session_id AS conversion, t.channel, c.revenue, t.session_id = c.session_id AS is_last,
+             row_number() OVER (PARTITION BY c.brand, c.session_id ORDER BY t.at, t.session_id) = 1 AS is_first,
+             count(*) OVER (PARTITION BY c.brand, c.session_id) AS n
+      FROM s c JOIN s t ON c.won AND t.brand = c.brand AND t.user_pseudo_id = c.user_pseudo_id
+                       AND t.at BETWEEN c.at - INTERVAL 30 DAY AND c.at)
+SELECT brand, channel, count(*) FILTER (is_first) AS first_touch_conversions,
+       coalesce(sum(revenue) FILTER (is_first), 0) AS first_touch_revenue,
+       count(*) FILTER (is_last) AS last_touch_conversions,
+       coalesce(sum(revenue) FILTER (is_last), 0) AS last_touch_revenue,
+       sum(1.0::DOUBLE / n) AS linear_conversions, sum(revenue::DOUBLE / n) AS linear_revenue
+FROM p GROUP BY brand, channel
+"""

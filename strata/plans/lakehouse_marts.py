@@ -190,3 +190,37 @@ def species_unified_job(spark: SparkSession, folder: str, out: str | None = None
 
 def airport_habitat_hierarchy_query(spark: SparkSession, folder: str) -> DataFrame:
     return airport_habitat_hierarchy(*_inputs(spark, folder))
+
+
+# ---------------------------------------------------------------- reference SQL
+# The same results in DuckDB's dialect over the landed tables; the tests compare both.
+
+_CALENDAR_YEARS = "(SELECT min(year(ingest_date)) FROM feed_payloads) AND (SELECT max(year(ingest_date)) FROM feed_payloads)"
+
+WIND_DAILY_ROLLUP_SQL = f"""
+WITH g AS (SELECT w.*, p.fetched_at, TRY_CAST(timestamp AS TIMESTAMP) AS measured,
+                  TRY_CAST(replace(substr(timestamp, 1, 10), '-', '') AS INTEGER) AS day
+           FROM ({L.WIND_GRID_SQL}) w JOIN feed_payloads p USING (payload_id)),
+f AS (SELECT * FROM g WHERE day IS NOT NULL QUALIFY row_number() OVER (
+        PARTITION BY point_id, measured ORDER BY ingest_date DESC, fetched_at DESC, payload_id DESC, position DESC) = 1)
+SELECT f.point_id, day AS measurement_date_key, any_value(s.station_sk) AS station_sk,
+       CASE WHEN day // 10000 BETWEEN {_CALENDAR_YEARS} THEN day END AS date_key, count(*) AS hour_count,
+       avg(wind_speed_10m) AS wind_speed_10m_ms, avg(wind_speed_80m) AS wind_speed_80m_ms,
+       avg(wind_speed_120m) AS wind_speed_120m_ms, avg(wind_direction_10m) AS wind_direction_10m_deg,
+       avg(wind_direction_80m) AS wind_direction_80m_deg, avg(wind_direction_120m) AS wind_direction_120m_deg,
+       max(wind_gusts_10m) AS wind_gusts_10m_ms, avg(wind_power_density_80m) AS wind_power_density_80m_wm2
+FROM f LEFT JOIN ({L.DIM_WEATHER_STATION_SQL}) s ON s.point_id = f.point_id GROUP BY f.point_id, day
+"""
+
+COMPANY_FILING_WITH_KEYS_SQL = f"""
+WITH f AS (SELECT *, CAST(strftime(incorporation_date, '%Y%m%d') AS INTEGER) AS day
+           FROM ({FD.NW_COMPANY_LINES_SQL})
+           QUALIFY row_number() OVER (PARTITION BY company_number, day ORDER BY file_name DESC, line_no DESC) = 1)
+SELECT f.company_number, day AS filing_date_key, c.company_sk,
+       CASE WHEN day // 10000 BETWEEN {_CALENDAR_YEARS} THEN day END AS date_key,
+       (SELECT min(location_sk) FROM ({L.DIM_LOCATION_SQL}) l WHERE upper(trim(l.postcode)) = upper(trim(f.postcode)))
+         AS location_sk,
+       f.company_name, f.postcode AS registered_postcode, f.company_status, f.sic_primary,
+       'REGISTRATION' AS filing_type, 1 AS filing_count
+FROM f LEFT JOIN ({L.DIM_COMPANY_HISTORY_SQL}) c ON c.company_number = f.company_number AND c.is_current
+"""
