@@ -2,11 +2,14 @@
 
 Texts with the same n-grams form one set; only different sets are compared.
 
-*Meeting.*  The range of n-gram hashes is cut into zones, a few more than two
-similar sets can differ in.  Similar sets therefore agree on whole zones, and
-sets that agree on a zone meet under the smallest of them, their host.  Large
-sets show 40 of their zones; at the threshold itself a pair then misses all
-common ones in fewer than one of a million cases, and closer pairs hardly ever.
+*Meeting.*  Small sets show their smallest n-gram hashes, so many that two
+similar sets have one of them in common for certain.  For larger sets the range
+of hashes is cut into zones, a few more than two similar sets can differ in, so
+similar sets agree on whole zones.  Sets that show the same hash or zone meet
+under the smallest of them, their host.  Zones can agree by being empty, which
+no set shows, and very large sets show 40 of their zones; at the threshold
+itself a pair then misses all common ones in fewer than one of a million cases,
+and closer pairs hardly ever.
 
 *Comparing.*  In each group the sets are first held against the host.  Those
 unlike it are joined with the group by a signature tree: nodes know the range
@@ -30,6 +33,7 @@ from strata.llm.components import components
 from strata.sources.sinks import ensure_checkpoint_dir, run_location
 from strata.sources.tables import read_table
 
+SMALL_SET = 40  # the most n-grams of sets that meet by single hashes
 ZONES_SHOWN = 40
 SIZE_STEP = 1.5
 BITMAP_BITS = 1024
@@ -63,8 +67,15 @@ class Shingler:
 
 
 def zone_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of the zones that a set shows; sets that share a key agree on that zone."""
+    """Keys under which a set meets others: single hashes of small sets, zones of larger ones.
+
+    Sets little larger than ``SMALL_SET`` show both, as they can be similar to either kind."""
     size, keys = len(shingles), []
+    if percent * size <= 100 * SMALL_SET:
+        # Similar sets share at least percent of each one's hashes, so the smallest shared one is among these.
+        keys.append(_mix(shingles[: size - ceil(percent * size / 100) + 1]))
+    if size <= SMALL_SET:
+        return keys[0].view(np.int64)
     own = floor(log(size, SIZE_STEP) + 1e-9)
     for step in (own, own + 1):
         if step > own and 100 * size < percent * ceil(SIZE_STEP**step):

@@ -64,6 +64,21 @@ def test_similar_sets_share_zones():
                 assert set(zone_keys(one, 85)) & set(zone_keys(other, 85))
 
 
+def test_all_small_similar_sets_meet():
+    rng = np.random.default_rng(2)
+    for percent in (80, 85):
+        for size in range(4, 45):
+            for other_size in range(size, 100 * size // percent + 1):
+                common = -(-percent * (size + other_size) // (100 + percent))  # the fewest that make them similar
+                if common > size:
+                    continue
+                for _ in range(200 if size <= 20 else 10):
+                    drawn = rng.integers(0, 2**64, size + other_size - common, np.uint64)
+                    one, other = np.sort(drawn[:size]), np.sort(drawn[size - common :])
+                    assert similar(one, other, percent)
+                    assert set(zone_keys(one, percent).tolist()) & set(zone_keys(other, percent).tolist())
+
+
 def test_tree_finds_all_groups():
     rng = random.Random(9)
     shingler = Shingler(4)
