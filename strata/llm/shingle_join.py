@@ -15,7 +15,9 @@ and closer pairs hardly ever.
 unlike it are joined with the group by a signature tree: nodes know the range
 of set sizes below them and the OR of the sets' token bitmaps, and a pair of
 nodes is left out when even the largest possible overlap is too small.  Large
-groups are split over tasks; sets unlike the host then visit all parts.
+groups are split into parts; the sets unlike the host are then split into blocks,
+and each block visits each part by itself, so no comparison holds more than one
+block and one part.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from math import ceil, floor, log
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from strata.llm.batches import Remembered, map_stream
 from strata.llm.components import components
@@ -38,7 +40,7 @@ ZONES_SHOWN = 40
 SIZE_STEP = 1.5
 BITMAP_BITS = 1024
 LEAF_SETS = 8
-PART_BYTES = 24 << 20  # text of one part of a group
+PART_BYTES = 24 << 20  # text of one part of a group, and of one block of visitors
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -197,37 +199,51 @@ def linked_documents(df: DataFrame, id_col: str, text_col: str, words: int = 5,
     company = guests.select("set_key").union(guests.select("host")).distinct().join(owners, "set_key")
     texts = docs.select("row_key", "text").join(company, "row_key").dropDuplicates(["set_key"]).select(
         "set_key", "text").checkpoint()
-    sized = guests.join(texts.select("set_key", F.octet_length("text").alias("bytes")), "set_key")
-    parts = sized.groupBy("host").agg(F.ceil(F.sum("bytes") / PART_BYTES).cast("int").alias("parts"))
-    placed = guests.join(parts, "host").withColumn("part", F.pmod(F.hash("set_key"), F.col("parts")))
-    hosting = parts.select("host", F.col("host").alias("set_key"), "parts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    members = placed.select("host", "set_key", "parts", "part", F.lit(1).alias("rank")).unionByName(
-        hosting.withColumn("rank", F.lit(0)))
+    sizes = texts.select("set_key", F.octet_length("text").alias("bytes"))
+
+    def split(sets: DataFrame, count: str, number: str) -> DataFrame:
+        """The sets of each host dealt out so that some PART_BYTES of text share a number."""
+        counts = sets.join(sizes, "set_key").groupBy("host").agg(F.ceil(F.sum("bytes") / PART_BYTES).cast("int").alias(count))
+        return sets.join(counts, "host").withColumn(number, F.pmod(F.xxhash64("set_key", F.lit(number)), F.col(count)).cast("int"))
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    placed = split(guests, "parts", "part").withColumn("block", F.lit(0))
+    hosting = placed.select("host", "parts").distinct().select(
+        "host", F.col("host").alias("set_key"), "parts", each("parts").alias("part"), F.lit(0).alias("block"))
+    members = placed.withColumn("rank", F.lit(1)).unionByName(hosting.withColumn("rank", F.lit(0)))
 
     def compare(hosted: bool):
         def run(stream: Iterator[tuple]) -> Iterator[tuple]:
             shingler = Shingler(words)
-            for (host, parts, _), rows in groupby(stream, key=lambda row: row[:3]):
-                rows = list(rows)
-                keys, sets = [row[4] for row in rows], [shingler(row[5]) for row in rows]
-                links, unlike = link_group(sets, sum(row[3] == 0 for row in rows), percent, hosted)
+            for (host, parts, _, _), rows in groupby(stream, key=lambda row: row[:4]):
+                keys, sets, first = [], [], 0
+                for *_, rank, key, text in rows:
+                    keys.append(key)
+                    sets.append(shingler(text))
+                    first += rank == 0
+                links, unlike = link_group(sets, first, percent, hosted)
                 yield from ((keys[i], keys[j], None, None) for i, j in links)
                 if hosted and parts > 1:
                     yield from ((keys[i], None, host, parts) for i in unlike)
         return run
 
     def compared(members: DataFrame, hosted: bool) -> DataFrame:
-        rows = members.join(texts, "set_key").select("host", "parts", "part", "rank", "set_key", "text")
-        return map_stream(rows.repartition("host", "part").sortWithinPartitions("host", "parts", "part", "rank", "set_key"),
+        group = ["host", "parts", "part", "block"]
+        rows = members.join(texts, "set_key").select(*group, "rank", "set_key", "text")
+        return map_stream(rows.repartition(*group).sortWithinPartitions(*group, "rank", "set_key"),
                           "a long, b long, host long, parts int", compare(hosted)).checkpoint()
 
     first = compared(members, True)
-    visits = first.where(F.col("host").isNotNull()).select(
-        "host", F.col("a").alias("set_key"), "parts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     links = first.where(F.col("host").isNull())
-    if not visits.isEmpty():
-        split = members.where((F.col("parts") > 1) & (F.col("rank") == 1))
-        links = links.unionByName(compared(split.unionByName(visits.withColumn("rank", F.lit(0))), False))
+    unlike = first.where(F.col("host").isNotNull()).select("host", F.col("a").alias("set_key"), "parts")
+    if not unlike.isEmpty():
+        visitors = split(unlike, "blocks", "block").checkpoint()
+        visits = visitors.select("host", "set_key", "parts", each("parts").alias("part"), "block", F.lit(0).alias("rank"))
+        visited = placed.drop("block").join(visitors.select("host", "blocks").distinct(), "host").select(
+            "host", "set_key", "parts", "part", each("blocks").alias("block"), F.lit(1).alias("rank"))
+        links = links.unionByName(compared(visits.unionByName(visited), False))
 
     roots = components(links.select("a", "b")).withColumnRenamed("node", "set_key")
     grouped = (shown.select("id", "set_key", "size").join(roots, "set_key", "left")

@@ -53,6 +53,20 @@ def test_large_groups_are_split_and_stay_whole(spark, monkeypatch):
     assert result(linked_documents(documents(spark, rows), "doc_id", "text", 4, 85)) == brute_force(rows, 4, 85)
 
 
+def test_no_comparison_holds_a_whole_large_group(spark, monkeypatch):
+    def bounded(sets, *others):
+        assert len(sets) <= 100, f"{len(sets)} sets at once"
+        return link_group(sets, *others)
+
+    monkeypatch.setattr("strata.llm.shingle_join.PART_BYTES", 4000)
+    monkeypatch.setattr("strata.llm.shingle_join.link_group", bounded)
+    rng = random.Random(12)
+    template = words(rng, 20)
+    rows = [(n, f"{template} {words(rng, 20)}") for n in range(300)]
+    rows += [(1000 + n, f"{rows[n][1]} more") for n in range(0, 300, 7)]
+    assert result(linked_documents(documents(spark, rows), "doc_id", "text", 4, 85)) == brute_force(rows, 4, 85)
+
+
 def test_similar_sets_share_zones():
     rng = np.random.default_rng(1)
     for size in (1, 2, 5, 7, 12, 30, 100, 700, 5000):
