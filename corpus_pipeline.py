@@ -51,8 +51,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts that are left, and prove that they decode to themselves."""
-    return byte_bpe.encoded_and_decoded(docs, "doc_id", "text")
+    """The token ids of the texts that are left, with digests that prove that they decode to themselves."""
+    return byte_bpe.token_table(docs, "doc_id", "text")
 
 
 STAGES = [

@@ -96,18 +96,24 @@ def decode(df: DataFrame, id_col: str, ids_col: str, ranks: dict[bytes, int]) ->
     return map_columns(df.select(id_col, ids_col), schema, start)
 
 
-def encoded_and_decoded(df: DataFrame, id_col: str, text_col: str, tokenizer_dir: str | None = None) -> DataFrame:
+def token_table(df: DataFrame, id_col: str, text_col: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode all texts, decode the ids, and digest both.
 
-    Returns ``id_col``, n_tokens, ids_sha256 (of the packed ids) and
-    decoded_sha256 (of the decoded bytes, which equal the text's UTF-8)."""
+    Returns ``id_col``, token_ids as ``encode`` packs them, n_tokens, ids_sha256
+    (of the packed ids) and decoded_sha256 (of the decoded bytes, which equal the
+    text's UTF-8)."""
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
     decoded = decode(encode(df, id_col, text_col, ranks), id_col, "token_ids", ranks)
-    return decoded.select(id_col, (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+    return decoded.select(id_col, "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"),
                           F.sha2("text_bytes", 256).alias("decoded_sha256"))
 
 
+def encoded_and_decoded(df: DataFrame, id_col: str, text_col: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token table without the ids: token counts and digests alone."""
+    return token_table(df, id_col, text_col, tokenizer_dir).drop("token_ids")
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of every document, encoded and decoded again."""
     return encoded_and_decoded(read_table(spark, folder, "documents"), "doc_id", "text")
