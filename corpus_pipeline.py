@@ -45,9 +45,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat ten or more words of a benchmark item."""
-    found = phrase_index.contamination(docs, "doc_id", "text", read_table(spark, sf_dir, "benchmark"), "item_id", "text")
-    return _keep(docs, found.where(~F.col("contaminated")))
+    """Drop documents that repeat ten or more words of a benchmark item, or consist
+    mostly of a shorter item; short items also occur in texts that have nothing to do with them."""
+    found = phrase_index.repeated_passages(docs, "doc_id", "text", read_table(spark, sf_dir, "benchmark"), "item_id", "text")
+    leaked = (F.col("longest") >= phrase_index.PHRASE_WORDS) | (2 * F.col("longest") > F.col("n_words"))
+    return _keep(docs, found.where(~leaked))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

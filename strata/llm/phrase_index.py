@@ -112,12 +112,13 @@ def near_matches(index: DataFrame, anchors: DataFrame, share: float = 0.8) -> Da
         *keys, "phrase_id", "position", "share")
 
 
-def contamination(df: DataFrame, id_col: str, text_col: str, items: DataFrame, item_id: str, item_text: str,
-                  length: int = PHRASE_WORDS) -> DataFrame:
+def repeated_passages(df: DataFrame, id_col: str, text_col: str, items: DataFrame, item_id: str, item_text: str,
+                      length: int = PHRASE_WORDS) -> DataFrame:
     """How far each document repeats passages of the items.
 
     Returns ``id_col``, n_words, n_hit (words inside any phrase that occurs),
-    item_ids (sorted names of the items whose phrases occur) and contaminated.
+    item_ids (sorted names of the items whose phrases occur), contaminated and
+    longest (words of the longest phrase that occurs; short items are short phrases).
     Null and empty texts have no words; repeated rows are each reported; with
     no items, or none with words, nothing is contaminated."""
     ensure_checkpoint_dir(df.sparkSession)
@@ -132,7 +133,8 @@ def contamination(df: DataFrame, id_col: str, text_col: str, items: DataFrame, i
     before = Window.partitionBy(*document).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     new = F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(before), F.lit(0)))
     hits = (matches.groupBy(*document, "start").agg(F.max("end").alias("end")).withColumn("new", new)
-            .groupBy(*document).agg(F.sum(F.greatest("new", F.lit(0))).alias("n_hit")))
+            .groupBy(*document).agg(F.sum(F.greatest("new", F.lit(0))).alias("n_hit"),
+                                    F.max(F.col("end") - F.col("start")).alias("longest")))
     named = (matches.select(*document, "phrase_id").distinct().join(phrases.select("phrase_id", "item"), "phrase_id")
              .groupBy(*document).agg(F.array_sort(F.collect_set("item")).alias("item_ids")))
     # Null ids must meet too, so ids are compared with <=>.
@@ -144,7 +146,14 @@ def contamination(df: DataFrame, id_col: str, text_col: str, items: DataFrame, i
     return whole.select(F.col("d.id").alias(id_col), F.col("position").cast("long").alias("n_words"),
                         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
-                        F.col("n_hit").isNotNull().alias("contaminated"))
+                        F.col("n_hit").isNotNull().alias("contaminated"),
+                        F.coalesce("longest", F.lit(0)).alias("longest"))
+
+
+def contamination(df: DataFrame, id_col: str, text_col: str, items: DataFrame, item_id: str, item_text: str,
+                  length: int = PHRASE_WORDS) -> DataFrame:
+    """The repeated passages of each document, contaminated by a phrase of any length."""
+    return repeated_passages(df, id_col, text_col, items, item_id, item_text, length).drop("longest")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

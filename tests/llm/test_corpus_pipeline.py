@@ -14,3 +14,13 @@ def test_the_last_stage_returns_token_ids(spark, scratch):
     texts = {1: "The cat sat on the mat.", 2: "Größe 12", 3: ""}
     found = corpus_pipeline.STAGES[-1][1](spark, documents(spark, list(texts.items())), scratch).collect()
     assert {r.doc_id: library.decode(np.frombuffer(r.token_ids, "<u4").tolist()) for r in found} == texts
+
+
+def test_short_benchmark_items_drop_only_their_own_copies(spark, scratch):
+    items = [(1, "the"), (2, "What is the capital of France?"), (3, "one two three four five six seven eight nine ten eleven")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = [(1, "the cat and the dog sat on the mat"), (2, "Q: what is the capital of France"), (3, ""),
+             (4, "He asked what is the capital of France and nobody in the room knew the answer"),
+             (5, f"{'a b c d ' * 20} two three four five six seven eight nine ten eleven"), (6, "nothing at all")]
+    kept = corpus_pipeline.without_benchmarks(spark, documents(spark, texts), scratch)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 6]
