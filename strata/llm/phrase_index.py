@@ -4,8 +4,12 @@ Every run of ten words of a benchmark item is a phrase.  A phrase can only
 occur where its rarest word does, so the index stores just the postings of
 those words: document, position and the words around.  A phrase is found by
 taking its rarest word's postings, shifting each by the word's offset in the
-phrase, and comparing the words there.  All steps are joins, aggregates and
-array functions.
+phrase, and comparing the words there.
+
+Passages with some words replaced are found by proximity: most of the phrase's
+words stand close together, in any order.  Any of its words may be the replaced
+one, so as many of the rarest are looked up as may be missing, and one more.
+All steps are joins, aggregates and array functions.
 """
 
 from __future__ import annotations
@@ -20,10 +24,12 @@ from strata.sources.sinks import ensure_checkpoint_dir
 from strata.sources.tables import read_table
 
 PHRASE_WORDS = 10
+NEAR_SHARE = 0.8  # of a phrase's different words, to stand close together
 # Words are runs of digits, ASCII letters and all characters beyond ASCII.
 BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # The most words that are broadcast at a time (some 50 MB); more are looked up in several rounds.
 WORDS_PER_ROUND = 1_000_000
+PHRASES_PER_ROUND = 100_000  # the same for words that bring their phrases along
 
 
 def words_of(text: Column) -> Column:
@@ -50,26 +56,32 @@ def phrases_of(items: DataFrame, id_col: str, text_col: str, length: int = PHRAS
             .select("item", F.xxhash64("phrase").alias("phrase_id"), "phrase").distinct())
 
 
-def _by_rounds(words: DataFrame, look_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _by_rounds(words: DataFrame, look_up: Callable[[DataFrame], DataFrame], size: int = WORDS_PER_ROUND) -> DataFrame:
     """``look_up`` of the words, broadcast in rounds of bounded size."""
-    rounds = words.count() // WORDS_PER_ROUND + 1
+    rounds = words.count() // size + 1
     parts = [F.broadcast(words.where(F.pmod(F.hash("word"), F.lit(rounds)) == n)) for n in range(rounds)]
     return functools.reduce(DataFrame.unionByName, map(look_up, parts))
 
 
-def anchored(phrases: DataFrame, texts: DataFrame) -> DataFrame:
-    """The phrases that can occur, each with its rarest word and that word's offset.
+def anchored(phrases: DataFrame, texts: DataFrame, share: float = NEAR_SHARE) -> DataFrame:
+    """The rarest words of each phrase that occur, with their rank (0 for the rarest) and offset.
 
+    Any place with at least ``share`` of the phrase's different words has one of
+    them; a share of 1 gives the rarest alone.  Words that the texts lack take a
+    rank but aren't returned, so a phrase that can't occur whole has no rank 0.
     ``texts`` has the training texts as word arrays in ``words``."""
     spread = phrases.select("phrase_id", "phrase").distinct().select(
-        "phrase_id", "phrase", F.posexplode("phrase").alias("offset", "word"))
+        "phrase_id", "phrase", F.posexplode("phrase").alias("offset", "word")).where(
+        F.array_position("phrase", F.col("word")) == F.col("offset") + 1)
     tokens = texts.select(F.explode("words").alias("spelled")).select(folded(F.col("spelled")).alias("word"))
     counts = _by_rounds(spread.select("word").distinct(),
                         lambda words: tokens.join(words, "word").groupBy("word").agg(F.count(F.lit(1)).alias("uses")))
-    return (spread.join(counts, "word", "left").groupBy("phrase_id", "phrase")
-            .agg(F.min(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "offset", "word")).alias("rarest"))
-            .where(F.col("rarest.uses") > 0)
-            .select("phrase_id", "phrase", "rarest.offset", "rarest.word"))
+    by_uses = F.array_sort(F.collect_list(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "offset", "word")))
+    may_lack = F.floor((1 - share) * F.size("by_uses") + 1e-9).cast("int")
+    return (spread.join(counts, "word", "left").groupBy("phrase_id", "phrase").agg(by_uses.alias("by_uses"))
+            .select("phrase_id", "phrase", F.posexplode(F.slice("by_uses", F.lit(1), may_lack + 1)).alias("rank", "rare"))
+            .where(F.col("rare.uses") > 0)
+            .select("phrase_id", "phrase", "rank", "rare.offset", "rare.word"))
 
 
 def build_index(texts: DataFrame, words: DataFrame, reach: int = PHRASE_WORDS - 1) -> DataFrame:
@@ -99,13 +111,15 @@ def exact_matches(index: DataFrame, anchors: DataFrame) -> DataFrame:
     start = F.col("position") - F.col("offset")
     here = F.when(start >= F.col("first"), F.slice("around", F.greatest(start - F.col("first") + 1, F.lit(1)),
                                                    F.size("phrase")))
-    return index.join(anchors, "word").where(here == F.col("phrase")).select(
+    return index.join(anchors.where("rank = 0"), "word").where(here == F.col("phrase")).select(
         *keys, "phrase_id", start.alias("start"), (start + F.size("phrase")).alias("end"))
 
 
-def near_matches(index: DataFrame, anchors: DataFrame, share: float = 0.8) -> DataFrame:
-    """Where at least ``share`` of a phrase's different words stand close to its
-    rarest word, in any order: the index's keys, phrase_id, position and found share."""
+def near_matches(index: DataFrame, anchors: DataFrame, share: float = NEAR_SHARE) -> DataFrame:
+    """Where at least ``share`` of a phrase's different words stand close to one of its
+    rarest words, in any order: the index's keys, phrase_id, position and found share.
+
+    ``anchors`` are those for the same share or a lower one."""
     keys = [c for c in index.columns if c not in ("word", "position", "first", "around")]
     found = F.size(F.array_intersect("around", "phrase")) / F.size(F.array_distinct("phrase"))
     return index.join(anchors, "word").withColumn("share", found).where(F.col("share") >= share).select(
@@ -113,20 +127,23 @@ def near_matches(index: DataFrame, anchors: DataFrame, share: float = 0.8) -> Da
 
 
 def repeated_passages(df: DataFrame, id_col: str, text_col: str, items: DataFrame, item_id: str, item_text: str,
-                      length: int = PHRASE_WORDS) -> DataFrame:
+                      length: int = PHRASE_WORDS, near_share: float | None = None) -> DataFrame:
     """How far each document repeats passages of the items.
 
     Returns ``id_col``, n_words, n_hit (words inside any phrase that occurs),
     item_ids (sorted names of the items whose phrases occur), contaminated and
     longest (words of the longest phrase that occurs; short items are short phrases).
+    With ``near_share`` also near_item_ids (sorted names of the items of which a
+    phrase has that share of its different words close together, whole ones
+    included) and near_share (the largest share found, else null).
     Null and empty texts have no words; repeated rows are each reported; with
     no items, or none with words, nothing is contaminated."""
     ensure_checkpoint_dir(df.sparkSession)
     texts = df.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                       words_of(F.col(text_col)).alias("words"))
     phrases = phrases_of(items, item_id, item_text, length).checkpoint()
-    anchors = anchored(phrases, texts).checkpoint()
-    index = build_index(texts, anchors, length - 1).checkpoint()
+    anchors = anchored(phrases, texts, near_share or 1.0).checkpoint()
+    index = build_index(texts, anchors.where("rank = 0"), length - 1).checkpoint()
 
     matches = exact_matches(index.where(F.col("word") != ""), anchors).distinct().checkpoint()
     document = ["id", "text_hash"]
@@ -143,11 +160,23 @@ def repeated_passages(df: DataFrame, id_col: str, text_col: str, items: DataFram
     lengths = index.where(F.col("word") == "").alias("d")
     whole = lengths.join(found, (F.col("d.text_hash") == F.col("f.text_hash"))
                          & F.col("d.id").eqNullSafe(F.col("f.id")), "left")
-    return whole.select(F.col("d.id").alias(id_col), F.col("position").cast("long").alias("n_words"),
-                        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-                        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
-                        F.col("n_hit").isNotNull().alias("contaminated"),
-                        F.coalesce("longest", F.lit(0)).alias("longest"))
+    none = F.array().cast("array<string>")
+    columns = [F.col("d.id").alias(id_col), F.col("position").cast("long").alias("n_words"),
+               F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+               F.coalesce("item_ids", none).alias("item_ids"),
+               F.col("n_hit").isNotNull().alias("contaminated"),
+               F.coalesce("longest", F.lit(0)).alias("longest")]
+    if near_share is not None:
+        # Less rare words have many postings, so these are compared at once and never written.
+        near = (_by_rounds(anchors, lambda some: near_matches(
+                    build_index(texts, some, length - 1).where(F.col("word") != ""), some, near_share), PHRASES_PER_ROUND)
+                .groupBy(*document, "phrase_id").agg(F.max("share").alias("share"))
+                .join(phrases.select("phrase_id", "item"), "phrase_id").groupBy(*document)
+                .agg(F.array_sort(F.collect_set("item")).alias("near_item_ids"), F.max("share").alias("near_share"))).alias("m")
+        whole = whole.join(near, (F.col("d.text_hash") == F.col("m.text_hash"))
+                           & F.col("d.id").eqNullSafe(F.col("m.id")), "left")
+        columns += [F.coalesce("near_item_ids", none).alias("near_item_ids"), F.col("near_share")]
+    return whole.select(*columns)
 
 
 def contamination(df: DataFrame, id_col: str, text_col: str, items: DataFrame, item_id: str, item_text: str,
@@ -157,8 +186,10 @@ def contamination(df: DataFrame, id_col: str, text_col: str, items: DataFrame, i
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Which documents repeat ten or more words of a benchmark item, and how many of their words do."""
-    found = contamination(read_table(spark, folder, "documents"), "doc_id", "text",
-                          read_table(spark, folder, "benchmark"), "item_id", "text")
+    """Which documents repeat ten or more words of a benchmark item, how many of their
+    words do, and which items' passages they repeat with some words replaced or moved."""
+    found = repeated_passages(read_table(spark, folder, "documents"), "doc_id", "text",
+                              read_table(spark, folder, "benchmark"), "item_id", "text", near_share=NEAR_SHARE)
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
-                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated",
+                        "near_item_ids", "near_share")

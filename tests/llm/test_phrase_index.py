@@ -3,7 +3,9 @@ import re
 
 from pyspark.sql import functions as F
 
-from strata.llm.phrase_index import anchored, build_index, contamination, near_matches, phrases_of, words_of
+from strata.llm.phrase_index import (
+    anchored, benchmark_contamination, build_index, contamination, near_matches, phrases_of, words_of,
+)
 from tests.llm.texts import documents, odd_texts, result, words
 
 
@@ -54,6 +56,22 @@ def test_words_close_to_the_rarest_match_in_any_order(spark):
     assert {(r.doc_id, r.share) for r in found.collect()} == {(1, 1.0)}
 
 
+def test_passages_with_any_replaced_word_are_reported(spark, scratch):
+    passage = "one two three four five six seven eight nine ten".split()
+    changed = [(n, " ".join([*"abcdefg", *passage[:n], f"new{n % 2}", *passage[n + 1 :], *"hijk"])) for n in range(10)]
+    rows = [*changed, (20, " ".join(passage)), (21, " ".join(passage[:7])), (22, None)]
+    items = [(5, " ".join(passage)), (6, "one absent three four five six seven eight nine missing")]
+    for kept, near in ((rows, {5, 6}), (changed[:1], {5})):  # in the second table, the word "one" is nowhere
+        folder = f"{scratch}/{len(kept)}"
+        documents(spark, kept).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+        found = {r.doc_id: r for r in benchmark_contamination(spark, folder).collect()}
+        assert {i for r in found.values() for i in map(int, r.near_item_ids)} == near
+        assert all("5" in found[i].near_item_ids and found[i].near_share >= 0.8 for i, _ in kept if i < 21)
+        assert all(found[i].near_item_ids == [] for i, _ in kept if i > 20)
+        assert {i for i, r in found.items() if r.contaminated} == {i for i, _ in kept if i == 20}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     some = contamination(documents(spark), "doc_id", "text", none, "item_id", "text")
