@@ -22,7 +22,7 @@ from strata.sources.sinks import ensure_checkpoint_dir
 from strata.sources.tables import read_table
 
 BUCKETS = 1 << 16
-SAMPLE_ROWS = 4000  # the most labelled texts that the trigram model learns from
+SAMPLE_ROWS = 4000  # about the most different texts of each language that the trigram model learns from
 TEXT_WEIGHT = 0.05  # neighbouring trigrams say much the same, so each counts less
 MARKUP_TRUST, ADDRESS_TRUST = 0.9, 0.7
 SMOOTHING = 20.0
@@ -54,10 +54,16 @@ class TextModel:
 
 
 def learn(labelled: DataFrame, text_col: str, language_col: str, sample_rows: int = SAMPLE_ROWS) -> TextModel:
-    """A text model from at most ``sample_rows`` labelled texts, chosen by their hash."""
-    sample = (labelled.where(F.col(text_col).isNotNull() & F.col(language_col).isNotNull())
-              .select(F.col(text_col).alias("text"), F.col(language_col).alias("language"))
-              .orderBy(F.xxhash64("text"), "language").limit(sample_rows))
+    """A text model from about ``sample_rows`` different texts of each language, or all if it has fewer.
+
+    Texts are chosen by their hash: of a language with n different texts, those
+    in the lowest ``sample_rows`` / n of the hash range."""
+    texts = (labelled.where(F.col(text_col).isNotNull() & F.col(language_col).isNotNull())
+             .select(F.col(text_col).alias("text"), F.col(language_col).alias("language"), F.xxhash64(text_col).alias("key")))
+    share = F.least(sample_rows / F.approx_count_distinct("key"), F.lit(1.0))
+    limits = texts.groupBy("language").agg(((2 * share - 1) * 2.0**63).alias("limit"))
+    sample = (texts.join(F.broadcast(limits), "language").where(F.col("key") <= F.col("limit"))
+              .dropDuplicates(["language", "key"]).select("text", "language").repartition("language"))
 
     def count(stream: Iterator[tuple]) -> Iterator[tuple]:
         counts: dict[str, np.ndarray] = {}

@@ -28,6 +28,15 @@ def test_evidence_beyond_the_text(spark):
     assert [found[i] for i in range(1, 9)] == ["de", "de", "en", "en", "de", "und", "und", "und"]
 
 
+def test_rare_languages_are_learnt_from_large_tables(spark):
+    rows = [(f"the cat and the dog {n}", "en") for n in range(3000)] + [("the dog and the cat", "en")] * 500
+    rows += [("η γάτα και ο σκύλος είναι στο σπίτι", "el")]
+    model = learn(spark.createDataFrame(rows, "text string, lang string"), "text", "lang", 20)
+    assert model.languages == ["el", "en", "und"]
+    found = identify(documents(spark, [(1, "ο σκύλος και η γάτα"), (2, "the cat")]), "doc_id", "text", model).collect()
+    assert {r.doc_id: r.language for r in found} == {1: "el", 2: "en"}
+
+
 def test_odd_rows_and_empty_table(spark):
     model = learn(spark.createDataFrame([("ka lo mi", "xx")], "text string, lang string"), "text", "lang")
     found = identify(documents(spark), "doc_id", "text", model).collect()
