@@ -21,9 +21,9 @@ from strata.functions.keys import surrogate_key
 from strata.functions.ratios import ratio
 from strata.operators.versioning import latest_per_key
 from strata.plans.brands import brand_tier
-from strata.plans.marketing_feeds import (CAMPAIGN_TYPE_RULES, CHANNEL_GROUPING_RULES, FEED_SCHEMAS,
-                                          GOOGLE_CHANNEL_GROUPS, GOOGLE_DEFAULT_GROUP, MARKETING_CHANNELS,
-                                          UTM_SOURCES)
+from strata.plans.marketing_feeds import (CAMPAIGN_TYPE_RULES, CHANNEL_GROUPING_RULES, FEED_CHANNELS,
+                                          FEED_SCHEMAS, GOOGLE_CHANNEL_GROUPS, GOOGLE_DEFAULT_GROUP,
+                                          MARKETING_CHANNELS, UTM_SOURCES)
 from strata.settings import DEFAULT_RUN_TS
 from strata.sources.sinks import publish
 from strata.sources.tables import read_table
@@ -272,60 +272,90 @@ class MarketingFacts:
     def web(self):
         return self._fact("web", fact_web_sessions, self.sessions)
 
-    def measures(self, feed: str) -> DataFrame:
-        """A feed's dates, brands and measures, without looking up its campaigns."""
-        return self.written[feed] if feed in self.written else feed_records(self.feed_rows, feed)
-
 
 def _zero_count() -> Column:
     return F.lit(0).cast("bigint")
 
 
-def _zero_money() -> Column:
-    return F.lit(0).cast("decimal(18,4)")
+MEASURES = {"spend": "decimal(18,4)", "impressions": "bigint", "clicks": "bigint", "reach": "bigint",
+            "conversions": "decimal(20,2)", "revenue": "decimal(18,2)"}
+
+
+def _read_as(text: Column, data_type: T.DataType) -> Column:
+    """A JSON number's text as a warehouse type; counts may be written as 12.0 or 1e3."""
+    return (text.try_cast("decimal(38,6)") if data_type == T.LongType() else text).try_cast(data_type)
+
+
+def feed_measures(feed_rows: DataFrame) -> DataFrame:
+    """Feed, date, brand and the common measures of all feeds' current records.
+
+    All feeds are read in one scan, and restatements of all are resolved in one
+    shuffle, by a key that each feed fills with its own fields."""
+    fields = sorted({field for feed, channel in FEED_CHANNELS.items() for field in (*channel.measures.values(), *FACT_KEYS[feed])}
+                    - {"brand", "date_nk"})
+    parsed = valid_records(feed_rows.where(F.col("feed").isin(*FEED_CHANNELS))).select(
+        "feed", "brand", "date_nk", "ingest_date", "payload",
+        F.from_json("payload", T.StructType([T.StructField(field, T.StringType()) for field in fields])).alias("_r"))
+
+    def by_feed(of_feed: Callable[[str], Column | None]) -> Column:
+        """Each feed's own expression; null for feeds without one."""
+        cases = [F.when(F.col("feed") == feed, value) for feed in FEED_CHANNELS if (value := of_feed(feed)) is not None]
+        return F.coalesce(*cases)
+
+    def measure(name: str) -> Callable[[str], Column | None]:
+        def of_feed(feed: str) -> Column | None:
+            field = FEED_CHANNELS[feed].measures.get(name)
+            return None if field is None else _read_as(F.col(f"_r.{field}"), FEED_SCHEMAS[feed][field].dataType)
+        return of_feed
 
+    key = by_feed(lambda feed: F.array(*[
+        F.col(field).cast("string") if field == "date_nk" else F.col(f"_r.{field}")
+        for field in FACT_KEYS[feed] if field != "brand"]))
+    keyed = parsed.select("feed", "brand", "date_nk", "ingest_date", "payload", key.alias("_key"), *[
+        by_feed(measure(name)).cast(data_type).alias(name) for name, data_type in MEASURES.items()])
+    latest = latest_per_key(keyed, ["feed", "brand", "_key"], [F.col("ingest_date").desc(), F.col("payload").asc()])
+    return latest.select("feed", "date_nk", "brand", *MEASURES)
 
-def _channel_rows(df: DataFrame, channel: str, channel_type: str, spend, impressions, clicks, reach,
-                  conversions=None, revenue=None, sessions=None) -> DataFrame:
-    """One feed aggregated to (date_nk, brand) under the common channel measures; missing ones are 0."""
-    def m(c):
-        return F.col(c) if isinstance(c, str) else c
-    return df.groupBy("date_nk", "brand").agg(
-        F.coalesce(F.sum(m(spend)), F.lit(0)).cast("decimal(28,4)").alias("spend"),
-        F.coalesce(F.sum(m(impressions)), F.lit(0)).cast("bigint").alias("impressions"),
-        F.coalesce(F.sum(m(clicks)), F.lit(0)).cast("bigint").alias("clicks"),
-        F.coalesce(F.sum(m(reach)), F.lit(0)).cast("bigint").alias("reach"),
-        F.coalesce(conversions if conversions is not None else F.sum(_zero_count()), F.lit(0)).cast("bigint")
-        .alias("conversions"),
-        F.coalesce(F.sum(m(revenue) if revenue is not None else F.lit(0)), F.lit(0)).cast("decimal(28,2)")
-        .alias("revenue"),
-        (sessions if sessions is not None else F.sum(_zero_count())).cast("bigint").alias("sessions"),
-    ).select("date_nk", "brand", F.lit(channel).alias("channel"), F.lit(channel_type).alias("channel_type"),
-             "spend", "impressions", "clicks", "reach", "conversions", "revenue", "sessions")
+
+def written_measures(written: dict[str, DataFrame]) -> DataFrame:
+    """The same from the facts that a build has already written."""
+    return reduce(DataFrame.unionByName, [
+        written[feed].select(F.lit(feed).alias("feed"), "date_nk", "brand", *[
+            (F.col(channel.measures[name]) if name in channel.measures else F.lit(None)).cast(data_type).alias(name)
+            for name, data_type in MEASURES.items()])
+        for feed, channel in FEED_CHANNELS.items()])
 
 
 def channel_daily(facts: MarketingFacts, owned_types: bool, with_website: bool) -> DataFrame:
-    """Per (date_nk, brand, channel) measures of every feed, unioned.
+    """Per (date_nk, brand, channel) measures of every feed; missing ones are 0.
 
     ``owned_types`` selects the channel types Owned/Earned for email and
     influencer (else Email/Influencer, and email impressions 0)."""
-    email_type, infl_type = ("Owned", "Earned") if owned_types else ("Email", "Influencer")
-    parts = [
-        _channel_rows(facts.measures("meta"), "Meta Ads", "Paid Social", "spend", "impressions", "clicks", "reach"),
-        _channel_rows(facts.measures("google"), "Google Ads", "Paid Search", "spend", "impressions", "clicks", _zero_count(),
-                      conversions=F.round(F.sum("conversions")), revenue="conversions_value"),
-        _channel_rows(facts.measures("tiktok"), "TikTok Ads", "Paid Social", "spend", "impressions", "clicks", "reach",
-                      conversions=F.sum("conversion")),
-        _channel_rows(facts.measures("email"), "Email", email_type, _zero_money(), "delivered" if owned_types else _zero_count(),
-                      "clicked", "delivered", conversions=F.sum("converted"), revenue="revenue"),
-        _channel_rows(facts.measures("influencer"), "Influencer", infl_type, "cost", "impressions", "link_clicks", "reach",
-                      conversions=F.sum("conversions"), revenue="revenue_attributed"),
-    ]
-    if with_website:
-        parts.append(_channel_rows(facts.web(), "Website (GA4)", "All Traffic", _zero_money(), _zero_count(), _zero_count(), _zero_count(),
-                                   conversions=F.sum("transactions"), revenue="revenue",
-                                   sessions=F.count(F.lit(1))))
-    return reduce(DataFrame.unionByName, parts)
+    whole = facts.written.keys() >= FEED_CHANNELS.keys()
+    rows = written_measures(facts.written) if whole else feed_measures(facts.feed_rows)
+    if owned_types:  # what was delivered was seen
+        rows = rows.withColumn("impressions", F.when(F.col("feed") == "email", F.col("reach")).otherwise(F.col("impressions")))
+
+    def named(values: dict[str, str]) -> Column:
+        return F.create_map(*[F.lit(part) for pair in values.items() for part in pair])[F.col("feed")]
+
+    sums = {"spend": "decimal(28,4)", "impressions": "bigint", "clicks": "bigint", "reach": "bigint",
+            "conversions": "bigint", "revenue": "decimal(28,2)"}
+    daily = rows.groupBy("date_nk", "brand", "feed").agg(*[
+        F.coalesce(F.round(F.sum(name)) if name == "conversions" else F.sum(name), F.lit(0)).cast(data_type).alias(name)
+        for name, data_type in sums.items()]).select(
+        "date_nk", "brand", named({feed: channel.name for feed, channel in FEED_CHANNELS.items()}).alias("channel"),
+        named({feed: channel.owned_type if owned_types else channel.type for feed, channel in FEED_CHANNELS.items()})
+        .alias("channel_type"), *sums, _zero_count().alias("sessions"))
+    if not with_website:
+        return daily
+    web = facts.web().groupBy("date_nk", "brand").agg(
+        F.coalesce(F.sum("transactions"), F.lit(0)).cast("bigint").alias("conversions"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"), F.count(F.lit(1)).alias("sessions"))
+    return daily.unionByName(web.select(
+        "date_nk", "brand", F.lit("Website (GA4)").alias("channel"), F.lit("All Traffic").alias("channel_type"),
+        F.lit(0).cast("decimal(28,4)").alias("spend"), *[_zero_count().alias(c) for c in ("impressions", "clicks", "reach")],
+        "conversions", "revenue", "sessions"))
 
 
 def _kpis(spend="spend", impressions="impressions", clicks="clicks") -> list[Column]:
@@ -465,9 +495,9 @@ def funnel_metrics(facts: MarketingFacts, spend_daily: DataFrame | None = None)
         ratio(_dec(f7), _dec("impressions"), 4, 100).alias("overall_conversion_rate"))
 
 
-def marketing_summary(facts: MarketingFacts, spend_daily: DataFrame | None = None) -> DataFrame:
+def marketing_summary(facts: MarketingFacts) -> DataFrame:
     """Monthly spend by channel, channel mix, blended KPIs and month-over-month growth per brand."""
-    daily = spend_daily if spend_daily is not None else marketing_spend_daily(facts)
+    daily = channel_daily(facts, owned_types=False, with_website=False)
     month = F.trunc("date_nk", "month").alias("month_start")
 
     def channel_spend(name):
@@ -478,17 +508,16 @@ def marketing_summary(facts: MarketingFacts, spend_daily: DataFrame | None = Non
         F.sum("clicks").cast("bigint").alias("total_clicks"),
         channel_spend("Meta Ads").alias("meta_spend"), channel_spend("Google Ads").alias("google_spend"),
         channel_spend("TikTok Ads").alias("tiktok_spend"), channel_spend("Email").alias("email_spend"),
-        channel_spend("Influencer").alias("influencer_spend"))
+        channel_spend("Influencer").alias("influencer_spend"),
+        F.sum(F.when(F.col("channel") == "Email", F.col("reach"))).cast("bigint").alias("_delivered"),
+        F.sum(F.when(F.col("channel") == "Email", F.col("revenue"))).cast("decimal(28,2)").alias("_email_revenue"))
     web = facts.web().groupBy(F.trunc("date_nk", "month").alias("month_start"), "brand").agg(
         F.sum("revenue").cast("decimal(28,2)").alias("_revenue"),
         F.sum("transactions").cast("bigint").alias("_orders"),
         F.count("session_id").alias("_sessions"),
         F.countDistinct("user_pseudo_id").alias("_visitors"),
         F.count(F.when(F.col("transactions") > 0, F.col("session_id"))).alias("_converting"))
-    email = facts.measures("email").groupBy(F.trunc("date_nk", "month").alias("month_start"), "brand").agg(
-        F.sum("revenue").cast("decimal(28,2)").alias("_email_revenue"),
-        F.sum("delivered").cast("bigint").alias("_delivered"))
-    j = spend.join(web, ["month_start", "brand"], "left").join(email, ["month_start", "brand"], "left")
+    j = spend.join(web, ["month_start", "brand"], "left")
     revenue = F.coalesce("_revenue", F.lit(0).cast("decimal(28,2)"))
     orders = F.coalesce("_orders", _zero_count())
     sessions = F.coalesce("_sessions", _zero_count())
@@ -590,6 +619,47 @@ def marketing_channel_usage(facts: MarketingFacts) -> DataFrame:
                          F.coalesce("spend", F.lit(0).cast("decimal(28,4)")).alias("spend")))
 
 
+def channel_tree_totals(facts: MarketingFacts) -> DataFrame:
+    """Monthly sessions, orders, revenue and spend per brand for every node of the channel tree.
+
+    Sessions hang on their two traffic levels, spend on its platform's branch;
+    each node holds the total of all below it, and level 0 that of everything.
+    Names that are in no declared hierarchy get nodes too."""
+    money = F.lit(0).cast("decimal(18,4)")
+
+    def third(name: str) -> Column:
+        return F.replace(F.lower(name), F.lit("_"), F.lit(" "))
+
+    spend_rows = [
+        (facts.meta(), "Paid Social", "Meta Ads", third("publisher_platform"), "spend"),
+        (facts.google(), "Paid Search", "Google Ads", third("channel_type"), "spend"),
+        (facts.tiktok(), "Paid Social", "TikTok Ads", F.lit(None).cast("string"), "spend"),
+        (facts.influencer(), "Influencer", "Influencer", third("platform"), "cost"),
+    ]
+    rows = facts.web().select(
+        "date_nk", "brand", F.col("traffic_source_l1").alias("channel_l1"), F.col("traffic_source_l2").alias("channel_l2"),
+        F.lit(None).cast("string").alias("channel_l3"), F.lit(1).cast("bigint").alias("sessions"),
+        F.col("transactions").alias("orders"), F.col("revenue").cast("decimal(18,2)").alias("revenue"), money.alias("spend"))
+    for fact, l1, l2, l3, spend in spend_rows:
+        rows = rows.unionByName(fact.select(
+            "date_nk", "brand", F.lit(l1).alias("channel_l1"), F.lit(l2).alias("channel_l2"), l3.alias("channel_l3"),
+            _zero_count().alias("sessions"), _zero_count().alias("orders"), F.lit(0).cast("decimal(18,2)").alias("revenue"),
+            F.col(spend).cast("decimal(18,4)").alias("spend")))
+    totals = {"sessions": "bigint", "orders": "bigint", "revenue": "decimal(28,2)", "spend": "decimal(28,4)"}
+    names = ["channel_l1", "channel_l2", "channel_l3"]
+
+    def summed() -> list[Column]:
+        return [F.coalesce(F.sum(name), F.lit(0)).cast(data_type).alias(name) for name, data_type in totals.items()]
+
+    # Paths are summed first, so only these few rows multiply by the levels they count for.
+    paths = rows.groupBy(F.trunc("date_nk", "month").alias("month_start"), "brand", *names).agg(*summed())
+    deepest = F.when(F.col("channel_l3").isNull(), 2).otherwise(3)
+    at_level = paths.select("*", F.explode(F.sequence(F.lit(0), deepest)).alias("level"))
+    nodes = [F.when(F.col("level") > n, F.col(name)).alias(name) for n, name in enumerate(names)]
+    return at_level.select("month_start", "brand", "level", *nodes, *totals).groupBy(
+        "month_start", "brand", "level", *names).agg(*summed())
+
+
 # ---------------------------------------------------------------- jobs over landed tables
 
 def _facts(spark: SparkSession, folder: str, run_ts=DEFAULT_RUN_TS) -> MarketingFacts:
@@ -666,6 +736,10 @@ def marketing_channels_query(spark, folder):
     return marketing_channel_usage(_facts(spark, folder))
 
 
+def channel_tree_totals_query(spark, folder):
+    return channel_tree_totals(_facts(spark, folder))
+
+
 def marketing_feed_quarantine_job(spark, folder, out: str | None = None):
     """Write invalid records unchanged to the quarantine table and report
     total, valid and quarantined rows per feed and ingest date."""
@@ -1252,3 +1326,31 @@ SELECT google_ad_sk, ad_id, date_nk, device, brand, channel_type, google_ads_cam
        rule_priority, channel_group AS fact_channel_group
 FROM r
 """
+
+CHANNEL_TREE_TOTALS_SQL = f"""
+WITH r AS (
+  SELECT date_nk, brand, traffic_source_l1 AS l1, traffic_source_l2 AS l2, NULL AS l3, 1 AS sessions,
+         transactions AS orders, revenue, 0 AS spend
+  FROM ({WEB_SESSIONS_FACT_SQL})
+  UNION ALL
+  SELECT date_nk, brand, 'Paid Social', 'Meta Ads', replace(lower(publisher_platform), '_', ' '), 0, 0, 0, spend
+  FROM ({META_FACT_SQL})
+  UNION ALL
+  SELECT date_nk, brand, 'Paid Search', 'Google Ads', replace(lower(channel_type), '_', ' '), 0, 0, 0, spend
+  FROM ({GOOGLE_FACT_SQL})
+  UNION ALL
+  SELECT date_nk, brand, 'Paid Social', 'TikTok Ads', NULL, 0, 0, 0, spend FROM ({TIKTOK_FACT_SQL})
+  UNION ALL
+  SELECT date_nk, brand, 'Influencer', 'Influencer', replace(lower(platform), '_', ' '), 0, 0, 0, cost
+  FROM ({INFLUENCER_FACT_SQL})),
+n AS (
+  SELECT 0 AS level, date_nk, brand, NULL AS l1, NULL AS l2, NULL AS l3, sessions, orders, revenue, spend FROM r
+  UNION ALL SELECT 1, date_nk, brand, l1, NULL, NULL, sessions, orders, revenue, spend FROM r
+  UNION ALL SELECT 2, date_nk, brand, l1, l2, NULL, sessions, orders, revenue, spend FROM r
+  UNION ALL SELECT 3, date_nk, brand, l1, l2, l3, sessions, orders, revenue, spend FROM r WHERE l3 IS NOT NULL)
+SELECT CAST(date_trunc('month', date_nk) AS DATE) AS month_start, brand, level, l1 AS channel_l1, l2 AS channel_l2,
+       l3 AS channel_l3, CAST(sum(sessions) AS BIGINT) AS sessions, CAST(coalesce(sum(orders), 0) AS BIGINT) AS orders,
+       CAST(coalesce(sum(revenue), 0) AS DECIMAL(28,2)) AS revenue,
+       CAST(coalesce(sum(spend), 0) AS DECIMAL(28,4)) AS spend
+FROM n GROUP BY ALL
+"""

@@ -6,6 +6,8 @@ rates as decimals, counts as bigint, ids and names as text.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import types as T
 
 S, L, D = T.StringType(), T.LongType(), T.DoubleType()
@@ -60,6 +62,33 @@ INFLUENCER = _schema([
 
 FEED_SCHEMAS = {"meta": META, "google": GOOGLE, "tiktok": TIKTOK, "email": EMAIL, "influencer": INFLUENCER}
 
+
+
+class FeedChannel(NamedTuple):
+    """The channel a feed reports on, its type in spend and in performance reports,
+    and which of the feed's fields hold the measures common to all channels."""
+    name: str
+    type: str
+    owned_type: str
+    measures: dict[str, str]
+
+
+FEED_CHANNELS = {
+    "meta": FeedChannel("Meta Ads", "Paid Social", "Paid Social", {
+        "spend": "spend", "impressions": "impressions", "clicks": "clicks", "reach": "reach"}),
+    "google": FeedChannel("Google Ads", "Paid Search", "Paid Search", {
+        "spend": "spend", "impressions": "impressions", "clicks": "clicks", "conversions": "conversions",
+        "revenue": "conversions_value"}),
+    "tiktok": FeedChannel("TikTok Ads", "Paid Social", "Paid Social", {
+        "spend": "spend", "impressions": "impressions", "clicks": "clicks", "reach": "reach",
+        "conversions": "conversion"}),
+    "email": FeedChannel("Email", "Email", "Owned", {
+        "clicks": "clicked", "reach": "delivered", "conversions": "converted", "revenue": "revenue"}),
+    "influencer": FeedChannel("Influencer", "Influencer", "Earned", {
+        "spend": "cost", "impressions": "impressions", "clicks": "link_clicks", "reach": "reach",
+        "conversions": "conversions", "revenue": "revenue_attributed"}),
+}
+
 # Campaign type from the campaign name: first case-sensitive substring match, in order.
 CAMPAIGN_TYPE_RULES = [
     ("Branded", "Brand"), ("Generic", "Generic"), ("NonBranded", "Generic"), ("Shopping", "Shopping"),

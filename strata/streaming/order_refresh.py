@@ -1,12 +1,11 @@
 """Incremental refresh of the order fact from newly landed order versions.
 
-Each micro-batch of new history rows is first stored (idempotently, one
-partition per key bucket and batch id) in a conformed-version store.  Every
-(brand, order_id) the batch touches is recomputed from all of its stored
-versions, read from just the key buckets the batch touched;
-the order_date partitions those orders enter or leave are rewritten and no
-other partition is touched.  A late version therefore moves or changes its
-order's row, and replaying a batch after a failure rewrites the same result.
+An index kept beside the fact holds one small row for each order: which version
+the fact shows, and on which order date it lies.  A micro-batch looks up just
+the index buckets of its orders.  Versions older than the shown one change
+nothing; for newer ones only the date partitions that their orders enter or
+leave are rewritten.  The index is replaced after the fact, so replaying a batch
+after a failure finds the old dates again and gives the same result.
 """
 
 from __future__ import annotations
@@ -14,23 +13,21 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
 from strata.operators.versioning import latest_per_key
 from strata.plans import commerce as C
 from strata.settings import DEFAULT_RUN_TS
-from strata.sources.sinks import run_location
+from strata.sources.sinks import ensure_checkpoint_dir, run_location
 from strata.sources.tables import path_exists
+from strata.streaming.keyed_table import KeyedTable
 from strata.streaming.sources import ORDER_HISTORY_SCHEMA, stream_landed_table
 
 KEY = ["brand", "order_id"]
-
-# Buckets of (brand, order_id) in the version store; a batch reads only the
-# buckets holding keys it touched.
-KEY_BUCKETS = 256
-
-
-def _key_bucket():
-    return F.pmod(F.xxhash64(*KEY), F.lit(KEY_BUCKETS)).cast("int")
+INDEX_SCHEMA = T.StructType([
+    T.StructField("brand", T.StringType()), T.StructField("order_id", T.StringType()),
+    T.StructField("ingest_date", T.DateType()), T.StructField("ingest_ts", T.TimestampNTZType()),
+    T.StructField("record_hash", T.StringType()), T.StructField("order_date", T.DateType())])
 
 
 def _table_name(out: str) -> str:
@@ -50,57 +47,69 @@ def _ensure_fact_table(spark: SparkSession, out: str, example: DataFrame) -> str
     return name
 
 
-def refresh_batch(batch: DataFrame, batch_id: int, out: str, run_ts=DEFAULT_RUN_TS) -> None:
-    """Apply one micro-batch of landed order history rows to the fact."""
+def _age(df: DataFrame):
+    """Orders versions from old to new as ``newest_first`` does, but for the hash; an unreadable time is the newest."""
+    return F.struct(*[part for name in ("ingest_date", "ingest_ts") for part in (df[name].isNull(), df[name])])
+
+
+def _newer_versions(versions: DataFrame, index: DataFrame) -> DataFrame:
+    """The latest version of each order that is newer than the indexed one, with the
+    date the fact has for the order (old_date) and whether it has the order at all."""
+    newest = latest_per_key(versions, KEY, C.newest_first())
+    same = [newest[key].eqNullSafe(index[key]) for key in KEY]
+    newer = (_age(newest) > _age(index)) | (
+        _age(newest).eqNullSafe(_age(index)) & (newest["record_hash"] < index["record_hash"]))
+    return newest.join(index.withColumn("known", F.lit(True)), same, "left").where(F.col("known").isNull() | newer).select(
+        *[newest[name] for name in versions.columns], index["order_date"].alias("old_date"),
+        F.coalesce("known", F.lit(False)).alias("known"))
+
+
+def refresh_batch(batch: DataFrame, batch_id: int, out: str, run_ts=DEFAULT_RUN_TS, buckets: int = 256) -> None:
+    """Apply one micro-batch of landed order history rows to the fact.
+
+    ``buckets`` of the order index must stay the same for all batches."""
     spark = batch.sparkSession
-    versions = (C.canonical_orders(batch).withColumn("key_bucket", _key_bucket())
-                .withColumn("batch_id", F.lit(batch_id)))
-    store = f"{out}/versions"
-    (versions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("key_bucket", "batch_id").parquet(store))
-    touched = versions.select(*KEY, "key_bucket").distinct().checkpoint(eager=True)
-    if touched.isEmpty():
+    index = KeyedTable(spark, f"{out}/index", INDEX_SCHEMA, KEY, buckets)
+    versions = latest_per_key(C.canonical_orders(batch), KEY, C.newest_first()).checkpoint()
+    touched = {row.bucket for row in versions.select(index.bucket().alias("bucket")).distinct().collect()}
+    if not touched:
         return
-    # Read only the store's buckets this batch touched (partition pruning),
-    # not the whole version history.  At most KEY_BUCKETS values come back.
-    buckets = [r.key_bucket for r in touched.select("key_bucket").distinct().collect()]
-    all_versions = spark.read.parquet(store).where(F.col("key_bucket").isin(buckets)).drop("batch_id")
-    mine = all_versions.join(touched, [all_versions[k].eqNullSafe(touched[k]) for k in KEY]
-                             + [all_versions.key_bucket == touched.key_bucket], "left_semi").drop("key_bucket")
-    current = latest_per_key(mine, KEY, C.newest_first())
-    fresh = C.fact_rows(current, run_ts)
+    indexed = index.rows(before=batch_id, buckets=touched)
+    changed = _newer_versions(versions, indexed).checkpoint()
+    if changed.isEmpty():
+        return
+    fresh = C.fact_rows(changed.drop("old_date", "known"), run_ts)
     table = _ensure_fact_table(spark, out, fresh.select(*[c for c in fresh.columns if c != "order_date"],
                                                         "order_date"))
-    columns = spark.table(table).columns
     existing = spark.table(table)
-    touched_keys = touched.select(F.col("brand").alias("_b"), F.col("order_id").alias("_o"))
-    old = existing.join(touched_keys, existing.brand.eqNullSafe(touched_keys._b)
-                        & existing.order_nk.eqNullSafe(touched_keys._o), "left_semi")
-    dates = old.select("order_date").union(fresh.select("order_date")).distinct()
+    columns = existing.columns
     # One row per calendar day touched: bounded by the dates, not the rows.
-    affected = [r.order_date for r in dates.collect()]
+    affected = [row.order_date for row in changed.where("known").select(F.col("old_date").alias("order_date")).union(
+        fresh.select("order_date")).distinct().collect()]
     kept = (existing.where(F.col("order_date").isin(*[d for d in affected if d is not None])
                            | (F.col("order_date").isNull() & F.lit(None in affected)))
-            .join(touched_keys, existing.brand.eqNullSafe(touched_keys._b)
-                  & existing.order_nk.eqNullSafe(touched_keys._o), "left_anti"))
-    content = kept.select(*columns).unionByName(fresh.select(*columns)).checkpoint(eager=True)
+            .join(changed, existing["brand"].eqNullSafe(changed["brand"])
+                  & existing["order_nk"].eqNullSafe(changed["order_id"]), "left_anti"))
+    content = kept.select(*columns).unionByName(fresh.select(*columns)).checkpoint()
     content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
     present = {r.order_date for r in content.select("order_date").distinct().collect()}
     data_cols = [c for c in columns if c != "order_date"]
-    empty = ", ".join(f"CAST(NULL AS {spark.table(table).schema[c].dataType.simpleString()}) AS `{c}`"
-                      for c in data_cols)
+    empty = ", ".join(f"CAST(NULL AS {existing.schema[c].dataType.simpleString()}) AS `{c}`" for c in data_cols)
     for day in affected:
-        if day is not None and day not in present:
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (order_date = DATE'{day.isoformat()}') "
+        if day not in present:
+            value = "NULL" if day is None else f"DATE'{day.isoformat()}'"
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (order_date = {value}) "
                       f"SELECT * FROM (SELECT {empty}) WHERE false")
+    entries = changed.withColumn("order_date", F.to_date("order_timestamp")).select(*index.columns)
+    others = indexed.join(entries, index.same_key(indexed, entries), "left_anti")
+    changed_buckets = [row.bucket for row in changed.select(index.bucket().alias("bucket")).distinct().collect()]
+    index.replace(others.where(index.bucket().isin(changed_buckets)).unionByName(entries).checkpoint(), batch_id)
 
 
 def run_order_refresh(spark: SparkSession, folder: str, out: str, max_files_per_trigger: int | None = None,
                       run_ts=DEFAULT_RUN_TS) -> None:
     """Process every newly landed order history file, then stop; rerun with
     the same ``out`` to resume from the checkpoint."""
-    from strata.sources.sinks import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     stream = stream_landed_table(spark, folder, "order_history", ORDER_HISTORY_SCHEMA, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(lambda df, bid: refresh_batch(df, bid, out, run_ts))

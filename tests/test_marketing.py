@@ -23,6 +23,7 @@ CASES = [
     (marketing.marketing_summary_query, marketing.MARKETING_SUMMARY_SQL),
     (marketing.marketing_feed_quarantine_job, marketing.QUARANTINE_SUMMARY_SQL),
     (marketing.channel_grouping_rules_query, marketing.CHANNEL_GROUPING_RULES_SQL),
+    (marketing.channel_tree_totals_query, marketing.CHANNEL_TREE_TOTALS_SQL),
 ]
 
 
@@ -31,3 +32,19 @@ CASES = [
 def test_matches_sql(spark, data_dir, tables, query, sql):
     folder = os.path.join(data_dir, tables)
     assert_same(query(spark, folder), folder, sql)
+
+
+@pytest.mark.parametrize("mart", [marketing.marketing_spend_daily, marketing.channel_performance, marketing.marketing_roas,
+                                  marketing.funnel_metrics, marketing.marketing_summary])
+def test_marts_read_the_feed_table_once(spark, sf0001, mart):
+    plan = mart(marketing._facts(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert sum("Scan parquet" in line and "payload" in line for line in plan.splitlines()) == 1
+
+
+def test_channel_levels_add_up(spark, sf0001):
+    facts = marketing._facts(spark, sf0001)
+    totals = marketing.channel_tree_totals(facts).groupBy("level").sum("sessions", "spend").collect()
+    by_level = {row.level: tuple(row)[1:] for row in totals}
+    spend = facts.meta().select("spend").union(facts.google().select("spend")).union(facts.tiktok().select("spend")).union(
+        facts.influencer().select("cost")).groupBy().sum("spend").first()[0]
+    assert by_level[0] == by_level[1] == by_level[2] == (facts.web().count(), spend)
