@@ -15,16 +15,23 @@ TOUCH_DAYS = 30
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
-def customer_360(customer_history: DataFrame, order_history: DataFrame) -> DataFrame:
-    """One row per person with the totals of their current orders.
+def persons(customer_history: DataFrame) -> DataFrame:
+    """The person (person_key) behind every current customer of every brand.
 
-    Customers of all brands with the same email, in any case, are one person; a
-    customer without email is a person alone.  Orders are summed per customer
-    before they meet the customers, so large buyers are one row by then."""
+    Customers with the same email, in any case, are one person; a customer
+    without email is a person alone."""
     email = F.lower(F.btrim("email", F.lit(WHITE_SPACE)))
-    customers = C.current_customers(customer_history).where(F.col("customer_id").isNotNull()).select(
+    return C.current_customers(customer_history).where(F.col("customer_id").isNotNull()).select(
         "brand", "customer_id",
         F.coalesce(F.when(email != "", email), surrogate_key("customer_id", "brand")).alias("person_key"))
+
+
+def customer_360(customer_history: DataFrame, order_history: DataFrame) -> DataFrame:
+    """One row per person with the totals of their current orders.
+
+    Orders are summed per customer before they meet the customers, so large
+    buyers are one row by then."""
+    customers = persons(customer_history)
     orders = C.current_orders(order_history).where(F.col("customer_id") != GUEST)
     bought = orders.groupBy("brand", "customer_id").agg(
         F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum(C.net_revenue()), F.lit(0)).alias("revenue"),
@@ -41,6 +48,25 @@ def customer_360(customer_history: DataFrame, order_history: DataFrame) -> DataF
         best["brand"].alias("top_brand"))
 
 
+def customer_retention(customer_history: DataFrame, order_history: DataFrame) -> DataFrame:
+    """How many persons of each cohort, the month of their first order at any brand,
+    buy again in each month after it, and for how much."""
+    orders = C.current_orders(order_history).where((F.col("customer_id") != GUEST) & F.col("order_timestamp").isNotNull())
+    monthly = orders.groupBy("brand", "customer_id", F.trunc("order_timestamp", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"), F.coalesce(F.sum(C.net_revenue()), F.lit(0)).alias("revenue"))
+    by_person = monthly.join(persons(customer_history), ["brand", "customer_id"]).groupBy("person_key", "month").agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    cohort = F.min("month").over(Window.partitionBy("person_key"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since_first")
+    active = by_person.withColumn("cohort_month", cohort).groupBy("cohort_month", since).agg(
+        F.count(F.lit(1)).alias("active_persons"), F.sum("orders").alias("order_count"),
+        F.sum("revenue").cast("decimal(28,2)").alias("net_revenue"))
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("active_persons"))).over(Window.partitionBy("cohort_month"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since_first", "cohort_size", "active_persons",
+        (F.col("active_persons") / F.col("cohort_size") * 100).alias("retention_pct"), "order_count", "net_revenue")
+
+
 def segment_sales_at_order_time(order_history: DataFrame, customer_history: DataFrame) -> DataFrame:
     """Monthly orders, customers and net revenue per brand and the segment that
     the customer had when ordering; null for guests and unknown customers."""
@@ -120,6 +146,11 @@ def channel_attribution_query(spark: SparkSession, folder: str) -> DataFrame:
     return channel_attribution(M.fact_web_sessions(read_table(spark, folder, "web_sessions")))
 
 
+def customer_retention_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    tables = (read_table(spark, folder, name) for name in ("customer_history", "order_history"))
+    return publish(customer_retention(*tables), "customer_retention", out)
+
+
 # ---------------------------------------------------------------- reference SQL
 # The same results in DuckDB's dialect over the landed tables; the tests compare both.
 
@@ -171,3 +202,16 @@ SELECT brand, channel, count(*) FILTER (is_first) AS first_touch_conversions,
        sum(1.0::DOUBLE / n) AS linear_conversions, sum(revenue::DOUBLE / n) AS linear_revenue
 FROM p GROUP BY brand, channel
 """
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH c AS ({_CUSTOMERS_SQL}),
+o AS (SELECT c.person_key, CAST(date_trunc('month', f.order_date) AS DATE) AS month, coalesce(f.net_revenue, 0) AS net,
+             min(date_trunc('month', f.order_date)) OVER (PARTITION BY c.person_key) AS cohort
+      FROM ({C.FACT_ORDERS_SQL}) f JOIN c ON c.customer_sk = f.customer_sk WHERE f.order_date IS NOT NULL),
+s AS (SELECT cohort, count(DISTINCT person_key) AS n FROM o GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since_first,
+       any_value(n) AS cohort_size, count(DISTINCT person_key) AS active_persons,
+       count(DISTINCT person_key) / any_value(n) * 100 AS retention_pct, count(*) AS order_count,
+       CAST(sum(net) AS DECIMAL(28,2)) AS net_revenue
+FROM o JOIN s USING (cohort) GROUP BY ALL
+"""

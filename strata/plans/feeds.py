@@ -19,7 +19,7 @@ from strata.functions.jsonx import is_json_array, is_json_object
 from strata.settings import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from strata.sources.csv_lines import csv_records, field
 from strata.sources.envelope import run_manifest, to_envelope
-from strata.sources.sinks import append, append_run, publish, read_back, run_location
+from strata.sources.sinks import append, append_run, publish, run_location
 from strata.sources.tables import read_table
 
 S, D, L, I, B = T.StringType(), T.DoubleType(), T.LongType(), T.IntegerType(), T.BooleanType()
@@ -82,25 +82,31 @@ def _grid_schema(variables: list[str]) -> T.StructType:
                           [T.StructField(v, T.ArrayType(D)) for v in variables])
     return T.StructType([T.StructField("point_id", S), T.StructField("label", S), T.StructField("latitude", D),
                          T.StructField("longitude", D), T.StructField("elevation", D),
-                         T.StructField("timezone", S), T.StructField("hourly", hourly)])
+                         T.StructField("timezone", S), T.StructField("hourly", hourly),
+                         T.StructField("hourly_data", T.ArrayType(T.StructType(
+                             [T.StructField("timestamp", S), T.StructField("time", S)]
+                             + [T.StructField(v, D) for v in variables])))])
 
 
 def hourly_grid(payloads: DataFrame, source: str, variables: list[str], with_timezone: bool = True,
                 extra_cols: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of hourly.time in every valid response of ``source``;
     each variable takes the value at the same index (null when its array is
-    shorter, absent or holds null)."""
+    shorter, absent or holds null).  A response may hold its hours as whole
+    records in hourly_data instead; then each of these is a row."""
     rows = source_rows(payloads, source).select(
         "payload_id", "ingest_date", *extra_cols, F.from_json("body", _grid_schema(variables)).alias("b"))
+    times = F.coalesce("b.hourly.time", F.transform("b.hourly_data", lambda hour: F.coalesce(hour["timestamp"], hour["time"])))
     exploded = rows.select("payload_id", "ingest_date", *extra_cols, "b",
-                           F.posexplode(F.col("b.hourly.time")).alias("position", "timestamp"))
+                           F.posexplode(times).alias("position", "timestamp"))
     head = [F.col("payload_id"), F.col("b.point_id").alias("point_id"), F.col("b.label").alias("label"),
             F.col("b.latitude").alias("latitude"), F.col("b.longitude").alias("longitude"),
             F.col("b.elevation").alias("elevation"), F.col("timestamp"),
             F.col("position").cast("int").alias("position"), F.col("ingest_date")]
     if with_timezone:
         head.append(F.col("b.timezone").alias("timezone"))
-    values = [F.get(F.col(f"b.hourly.{v}"), F.col("position")).alias(v) for v in variables]
+    in_record = F.when(F.col("b.hourly.time").isNull(), F.get("b.hourly_data", F.col("position")))
+    values = [F.coalesce(F.get(F.col(f"b.hourly.{v}"), F.col("position")), in_record[v]).alias(v) for v in variables]
     return exploded.select(*head, *values, *extra_cols)
 
 
@@ -548,17 +554,16 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_envelope(records: DataFrame, source: str, out: str | None = None, run_ts=DEFAULT_RUN_TS,
-                  kind_col: Column | None = None, extra: dict | None = None) -> tuple[DataFrame, DataFrame]:
+                  kind_col: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Append records as JSON text to the source's envelope (partitioned by
-    ingest_date; nothing is written for an empty load) and append the load
-    manifest beside it.  Returns this load's envelope rows and the manifest."""
-    spark = records.sparkSession
-    root = out or run_location(spark, f"rdl_{source}")
-    manifest = run_manifest(records, source, run_ts, kind_col, extra)
+    ingest_date) and append the load manifest beside it.  Returns this load's
+    envelope rows and the manifest, which is counted from these rows, so that
+    the records are worked out once."""
+    root = out or run_location(records.sparkSession, f"rdl_{source}")
     tagged = records.withColumn("record_type", kind_col) if kind_col is not None else records
-    landed = to_envelope(tagged)
-    if not records.isEmpty():
-        landed = append_run(landed, f"{root}/data", partition_by=["ingest_date"])
+    landed = append_run(to_envelope(tagged), f"{root}/data", partition_by=["ingest_date"])
+    kind = None if kind_col is None else F.get_json_object("json", "$.record_type")
+    manifest = run_manifest(landed, source, run_ts, kind)
     append(manifest, f"{root}/_manifests", fmt="json")
     return landed, manifest
 
@@ -618,10 +623,7 @@ def business_jets_query(spark, folder, as_of=DEFAULT_AS_OF):
 
 def flight_states_ingest_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Append NW flight snapshots to the typed flight table and return them."""
-    states = flight_states(_payloads(spark, folder))
-    target = out or run_location(spark, "bronze_flight_states")
-    append(states, target)
-    return read_back(spark, target).select(*states.columns)
+    return append_run(flight_states(_payloads(spark, folder)), out or run_location(spark, "bronze_flight_states"))
 
 
 def bird_sightings_query(spark, folder):
@@ -634,8 +636,7 @@ def bird_observations_job(spark: SparkSession, folder: str, out: str | None = No
     obs = bird_observations(_payloads(spark, folder))
     photo_type = obs.schema["cc_photos"].dataType
     target = out or run_location(spark, "bronze_observations")
-    append(obs.withColumn("cc_photos", F.to_json("cc_photos")), target)
-    back = read_back(spark, target)
+    back = append_run(obs.withColumn("cc_photos", F.to_json("cc_photos")), target)
     return back.withColumn("cc_photos", F.from_json("cc_photos", photo_type)).select(*obs.columns)
 
 
@@ -677,19 +678,17 @@ def bird_feeds_ingest_job(spark: SparkSession, folder: str, out: str | None = No
     sightings = bird_sightings(payloads)
     observations = bird_observations(payloads)
     photos = bird_photos(payloads)
-    append(sightings, f"{root}/sightings")
-    append(observations.withColumn("cc_photos", F.to_json("cc_photos")), f"{root}/observations")
-    append(photos, f"{root}/photos")
-    written = (read_back(spark, f"{root}/sightings").select(F.lit("sightings").alias("kind"),
-                                                             F.lit(None).cast(S).alias("species"))
-               .unionByName(read_back(spark, f"{root}/observations").select(F.lit("observations").alias("kind"),
-                                                                            F.lit(None).cast(S).alias("species")))
-               .unionByName(read_back(spark, f"{root}/photos").select(F.lit("photos").alias("kind"),
-                                                                      F.col("species_name").alias("species"))))
+    sightings = append_run(sightings, f"{root}/sightings")
+    observations = append_run(observations.withColumn("cc_photos", F.to_json("cc_photos")), f"{root}/observations")
+    photos = append_run(photos, f"{root}/photos")
+    none = F.lit(None).cast(S).alias("species")
+    written = (sightings.select(F.lit("sightings").alias("kind"), none)
+               .unionByName(observations.select(F.lit("observations").alias("kind"), none))
+               .unionByName(photos.select(F.lit("photos").alias("kind"), F.col("species_name").alias("species"))))
     manifest = run_manifest(written, "birds", run_ts, kind_col=F.col("kind"),
                             extra={"species_covered": F.countDistinct("species")})
-    manifest.write.mode("append").json(f"{root}/_manifests")
-    return read_back(spark, f"{root}/_manifests", fmt="json", schema=manifest.schema)
+    append(manifest, f"{root}/_manifests", fmt="json")
+    return manifest
 
 
 def private_jet_ingest_job(spark: SparkSession, folder: str, out: str | None = None,
@@ -697,10 +696,9 @@ def private_jet_ingest_job(spark: SparkSession, folder: str, out: str | None = N
     """Append the business-jet register and the NW flight snapshots to two
     typed bronze tables; return rows written per table."""
     root = out or run_location(spark, "bronze_private_jets")
-    append(business_jets(_lines(spark, folder), as_of), f"{root}/register")
-    append(flight_states(_payloads(spark, folder)), f"{root}/flights")
-    reg = read_back(spark, f"{root}/register").agg(F.count(F.lit(1)).alias("rows_written"))
-    fl = read_back(spark, f"{root}/flights").agg(F.count(F.lit(1)).alias("rows_written"))
+    reg = append_run(business_jets(_lines(spark, folder), as_of), f"{root}/register").agg(
+        F.count(F.lit(1)).alias("rows_written"))
+    fl = append_run(flight_states(_payloads(spark, folder)), f"{root}/flights").agg(F.count(F.lit(1)).alias("rows_written"))
     return (reg.select(F.lit("aircraft_register").alias("table_name"), "rows_written")
             .unionByName(fl.select(F.lit("flight_states").alias("table_name"), "rows_written")))
 

@@ -21,6 +21,8 @@ from strata.sources.tables import read_table
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 LOAD_COLUMNS = ("ingest_date", "fetched_at", "payload_id", "position")
 WIND_ROLLUP = {name: "max" if name == "wind_gusts_10m_ms" else "avg" for _, name in L.WIND_MEASURES}
+WEATHER_IN_FLIGHT = ["temperature_2m_c", "precipitation_mm", "visibility_m", "wind_speed_10m_ms", "wind_gusts_10m_ms",
+                     "wind_direction_10m_deg", "weather_code"]
 FLIGHT_MEANS = ["altitude_m", "velocity_ms", "vertical_rate_ms", "heading_deg", "latitude", "longitude"]
 
 
@@ -57,12 +59,34 @@ def wind_daily_rollup(fact: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- flights
 
-def flights_with_keys(payloads: DataFrame, lines: DataFrame) -> DataFrame:
-    """One position per aircraft and time with its nearest airport and date key.
+def flight_positions(payloads: DataFrame) -> DataFrame:
+    """The flight fact at one position per aircraft and time, from the latest load.
     States without an aircraft address are left out."""
     states = FD.flight_states(payloads, extra_cols=("fetched_at", "position")).where(F.col("icao24").isNotNull())
-    fact = latest_load(L.fact_flight_movement(states, LOAD_COLUMNS), ["icao24", "snapshot_timestamp"]).drop(
+    return latest_load(L.fact_flight_movement(states, LOAD_COLUMNS), ["icao24", "snapshot_timestamp"]).drop(
         "nearest_airport_icao").withColumn("place", F.struct("latitude", "longitude"))
+
+
+def flight_weather_conditions(payloads: DataFrame) -> DataFrame:
+    """Every flight position with the weather of its hour at the nearest station.
+
+    Positions have UTC times, stations London's wall clock.  No other hour or
+    station stands in where the weather is missing."""
+    fact = flight_positions(payloads)
+    stations = L.dim_weather_station(payloads).select("point_id", "latitude", "longitude")
+    nearest = nearest_candidate(fact.select("place", "latitude", "longitude").distinct(), "place", "latitude", "longitude",
+                                stations, "point_id", "latitude", "longitude")
+    local = F.convert_timezone(F.lit("UTC"), F.lit("Europe/London"), F.col("snapshot_timestamp"))
+    placed = fact.join(nearest.select("place", F.col("nearest_key").alias("station_point_id"), "distance_km"), "place", "left")
+    hourly = placed.withColumn("observation_timestamp", F.date_trunc("hour", local).cast("timestamp_ntz"))
+    return hourly.join(L.weather_fact_dedup(payloads), ["station_point_id", "observation_timestamp"], "left").select(
+        "icao24", "snapshot_timestamp", "latitude", "longitude", "altitude_m", "on_ground", "station_point_id", "distance_km",
+        "observation_timestamp", *WEATHER_IN_FLIGHT)
+
+
+def flights_with_keys(payloads: DataFrame, lines: DataFrame) -> DataFrame:
+    """One position per aircraft and time with its nearest airport and date key."""
+    fact = flight_positions(payloads)
     airports = L.dim_airport(lines).select("airport_sk", "icao_code", "latitude_deg", "longitude_deg")
     nearest = nearest_candidate(fact.select("place", "latitude", "longitude").distinct(), "place", "latitude",
                                 "longitude", airports, "icao_code", "latitude_deg", "longitude_deg")
@@ -169,6 +193,13 @@ def wind_daily_rollup_job(spark: SparkSession, folder: str, out: str | None = No
     return wind_daily_rollup(publish(wind_with_keys(payloads), "wind_with_keys", out, ["measurement_date_key"]))
 
 
+def flight_weather_conditions_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the flight positions with their weather partitioned by date, and return them."""
+    rows = flight_weather_conditions(read_table(spark, folder, "feed_payloads"))
+    dated = rows.withColumn("flight_date", F.to_date("snapshot_timestamp"))
+    return publish(dated, "flight_weather_conditions", out, partition_by=["flight_date"]).select(*rows.columns)
+
+
 def flight_traffic_by_airport_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the keyed flight fact by date, and summarise it per airport and day."""
     fact = publish(flights_with_keys(*_inputs(spark, folder)), "flights_with_keys", out, ["snapshot_date_key"])

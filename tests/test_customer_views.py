@@ -2,11 +2,16 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from strata.plans import customer_views
+from strata.plans import customer_views, load_reports, revenue_views
 from tests.oracle import assert_same
 
 CASES = [(customer_views.customer_360_job, customer_views.CUSTOMER_360_SQL),
+         (customer_views.customer_retention_job, customer_views.CUSTOMER_RETENTION_SQL),
+         (load_reports.load_sla_report_job, load_reports.LOAD_SLA_SQL),
+         (revenue_views.revenue_restatements_job, revenue_views.REVENUE_RESTATEMENTS_SQL),
+         (revenue_views.revenue_reconciliation_job, revenue_views.REVENUE_RECONCILIATION_SQL),
          (customer_views.segment_sales_at_order_time_query, customer_views.SEGMENT_SALES_SQL),
          (customer_views.channel_attribution_query, customer_views.CHANNEL_ATTRIBUTION_SQL)]
 
@@ -31,3 +36,16 @@ def test_credit_of_three_touches(spark):
            for r in customer_views.channel_attribution(sessions).collect()}
     third = round(1 / 3, 6)
     assert got == {"Ads": (1, 30, 0, 0, third, 10), None: (0, 0, 0, 0, third, 10), "Direct": (0, 0, 1, 30, third, 10)}
+
+
+def test_next_report_counts_new_days_only_and_compares(spark, sf0001, scratch):
+    tables = {name: spark.read.parquet(f"{sf0001}/{name}.parquet") for name in load_reports.HISTORIES.values()}
+    half = dt.date(2026, 1, 15)
+    for name, rows in tables.items():
+        rows.where(F.col("ingest_date") <= half).write.parquet(f"{scratch}/{name}.parquet")
+    load_reports.load_sla_report_job(spark, scratch, f"{scratch}/out")
+    later = load_reports.load_sla_report_job(spark, sf0001, f"{scratch}/out")
+    whole = load_reports.load_sla_report_job(spark, sf0001)
+    assert sorted(map(tuple, later.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
+    counted = spark.read.parquet(f"{scratch}/out/counts").where("run_no = 1")
+    assert counted.agg(F.min("run_date")).first()[0] >= half - dt.timedelta(3)

@@ -101,3 +101,25 @@ def test_each_entry_gets_its_own_table(spark, data_dir, scratch):
     target = "rdl_native_commerce.velmora_man_orders_history"
     written = spark.read.parquet(f"{scratch}/order_history/target_table={target}")
     assert written.columns == read_table(spark, folder, "order_history").columns and written.count() == counts[0][1]
+
+
+def test_flights_meet_the_weather_of_their_hour(spark):
+    """A made-up aircraft near station "a" at 12:40 UTC in July, when London's clocks show 13:40, and later without weather."""
+    def station(point, lat):
+        hours = {"time": ["2026-07-01T12:00", "2026-07-01T13:00"], "temperature_2m": [20.0, 21.0]}
+        return {"point_id": point, "label": point, "latitude": lat, "longitude": -2.5, "hourly": hours}
+
+    def states(at):
+        state = ["4ca1", "X1 ", "UK", at, at, -2.5, 53.4, 900.0, False, 100.0, 90.0, 0.0, None, 950.0, None, False, 0]
+        return {"time": at, "states": [state]}
+
+    noon = int(dt.datetime(2026, 7, 1, 12, 40, tzinfo=dt.timezone.utc).timestamp())
+    rows = [payload(1, "weather", station("a", 53.5)), payload(2, "weather", station("b", 54.5)),
+            payload(3, "flight_states", states(noon)), payload(4, "flight_states", states(noon + 3600)),
+            payload(5, "flight_states", states(noon), day=2)]
+    for feeds, stations in ((rows, ["a", "a"]), (rows[2:], [None, None])):
+        found = marts.flight_weather_conditions(spark.createDataFrame(feeds, PAYLOAD)).orderBy("snapshot_timestamp").collect()
+        assert [row.station_point_id for row in found] == stations
+        assert [row.observation_timestamp.hour for row in found] == [13, 14]
+        assert [row.temperature_2m_c for row in found] == ([21.0, None] if stations[0] else [None, None])
+        assert [row.distance_km is None for row in found] == [name is None for name in stations]

@@ -99,3 +99,22 @@ def test_appended_runs_stay_apart(spark, scratch):
         rows = append_run(spark.createDataFrame([(n, DAY)], "n long, day date"), f"{scratch}/runs", ["day"])
         assert [tuple(r) for r in rows.collect()] == [(n, DAY)]
     assert spark.read.parquet(f"{scratch}/runs").count() == 2
+
+
+def test_landed_body_with_nested_hours_gives_a_fact_row_for_each(spark, scratch):
+    nested = {"point_id": "p1", "label": "Made up", "hourly_data": [
+        {"time": "2026-01-02T00:00", "temperature_2m": 1.5, "wind_speed_80m": 4.0}, {"timestamp": "2026-01-02T01:00"}]}
+    now = dt.datetime(2026, 1, 2)
+    spark.createDataFrame([(n, source, DAY, now, "", json.dumps(nested)) for n, source in enumerate(("weather", "wind"))],
+                          PAYLOADS).write.parquet(f"{scratch}/feed_payloads.parquet")
+    weather = lakehouse.fact_weather_observation_job(spark, scratch).orderBy("observation_timestamp").collect()
+    assert [(r.station_point_id, r.observation_timestamp.hour, r.temperature_2m_c) for r in weather] == [
+        ("p1", 0, 1.5), ("p1", 1, None)]
+    assert [r.wind_speed_80m_ms for r in lakehouse.fact_wind_measurement_query(spark, scratch).collect()] == [4.0, None]
+
+
+@pytest.mark.parametrize("job", [feeds.flight_states_ingest_job, feeds.bird_observations_job, feeds.bird_feeds_ingest_job,
+                                 feeds.private_jet_ingest_job])
+def test_second_run_returns_its_own_rows_only(spark, sf0001, scratch, job):
+    first, second = (job(spark, sf0001, scratch).drop("run_at").collect() for _ in range(2))
+    assert sorted(map(str, first)) == sorted(map(str, second))
