@@ -27,11 +27,18 @@ TEXT_WEIGHT = 0.05  # neighbouring trigrams say much the same, so each counts le
 MARKUP_TRUST, ADDRESS_TRUST = 0.9, 0.7
 SMOOTHING = 20.0
 UNDETERMINED = "und"
-MARKUP = re.compile(r"<html[^>]*?\blang\s*=\s*[\"']?([A-Za-z]{2})", re.IGNORECASE)
-HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.IGNORECASE | re.DOTALL)
+MARKUP = re.compile(r"<html[^<>]*?\blang\s*=\s*[\"']?([A-Za-z]{2})", re.IGNORECASE)
+# What isn't closed runs to the end of the page; a tag ends before the next one starts.
+HIDDEN = re.compile(r"<(script|style)\b.*?(?:</\1\s*+>|\Z)|<!--.*?(?:-->|\Z)|<[^<>]*+>", re.IGNORECASE | re.DOTALL)
 ADDRESS = re.compile(r"^[a-z]+://(?:[^/@]*@)?([^/:?#]*)[^/?#]*(?:/([a-z]{2})(?:[/?#-]|$))?", re.IGNORECASE)
-# Countries whose addresses mostly hold another language than their own letters say.
-COUNTRY_LANGUAGES = {"at": "de", "ch": "de", "be": "fr", "mx": "es", "ar": "es", "uk": "en", "us": "en", "au": "en"}
+# The language that most pages of a country's addresses are in. Countries with
+# several main languages, and all other endings, say nothing about the language.
+COUNTRY_LANGUAGES = {
+    "ar": "es", "at": "de", "au": "en", "br": "pt", "cl": "es", "cn": "zh", "co": "es", "cz": "cs", "de": "de", "dk": "da",
+    "es": "es", "fi": "fi", "fr": "fr", "gr": "el", "hu": "hu", "ie": "en", "it": "it", "jp": "ja", "kr": "ko", "mx": "es",
+    "nl": "nl", "no": "no", "nz": "en", "pe": "es", "pl": "pl", "pt": "pt", "ro": "ro", "ru": "ru", "se": "sv", "sv": "es",
+    "tr": "tr", "ua": "uk", "uk": "en", "us": "en",
+}
 
 
 def trigrams(text: str) -> np.ndarray:
@@ -85,7 +92,7 @@ def _evidence(model: TextModel, text: str, markup: bool, address: str | None) ->
     parts = ADDRESS.match(address or "")
     host = (parts[1] if parts else address or "").lower()
     suffix = host.rpartition(".")[2]
-    hint = (parts and parts[2] or COUNTRY_LANGUAGES.get(suffix, suffix)).lower()
+    hint = parts[2].lower() if parts and parts[2] else COUNTRY_LANGUAGES.get(suffix)
     for language, trust in ((declared and declared[1].lower(), MARKUP_TRUST), (hint, ADDRESS_TRUST)):
         if language in model.languages[:-1]:
             others = np.log((1 - trust) / (len(model.languages) - 1))

@@ -88,10 +88,9 @@ def build_index(texts: DataFrame, words: DataFrame, reach: int = PHRASE_WORDS -
     """Postings of the given words: (key columns, word, position, first, around).
 
     ``around`` holds the words from ``first`` to ``reach`` behind the posting;
-    positions count from 1.  Each document also has one posting of the empty
-    word, whose position is the document's word count."""
+    positions count from 1.  If the empty word is among those given, each document
+    has one posting of it, whose position is the document's word count."""
     keys = [c for c in texts.columns if c != "words"]
-    marked = words.select("word").distinct().unionByName(words.sparkSession.createDataFrame([("",)], "word string"))
     tokens = (texts.withColumn("words", F.concat(F.array(F.lit("")), "words"))
               .select(*keys, "words", F.posexplode("words").alias("position", "spelled"))
               .withColumn("word", folded(F.col("spelled"))))
@@ -100,30 +99,31 @@ def build_index(texts: DataFrame, words: DataFrame, reach: int = PHRASE_WORDS -
     # step in generated code, where the array of all words isn't copied for each posting.
     near = F.split(folded(F.array_join(F.slice("words", first + 1, F.col("position") + reach - first + 1), " ")), " ")
     own = F.col("word") == ""
-    return _by_rounds(marked, lambda some: tokens.join(some, "word").select(
+    return _by_rounds(words.select("word").distinct(), lambda some: tokens.join(some, "word").select(
         *keys, "word", F.when(own, F.size("words") - 1).otherwise(F.col("position")).alias("position"),
         first.alias("first"), F.when(~own, near).alias("around")))
 
 
-def exact_matches(index: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Where phrases occur word by word: the index's keys, phrase_id, start and end (exclusive)."""
-    keys = [c for c in index.columns if c not in ("word", "position", "first", "around")]
-    start = F.col("position") - F.col("offset")
-    here = F.when(start >= F.col("first"), F.slice("around", F.greatest(start - F.col("first") + 1, F.lit(1)),
-                                                   F.size("phrase")))
-    return index.join(anchors.where("rank = 0"), "word").where(here == F.col("phrase")).select(
-        *keys, "phrase_id", start.alias("start"), (start + F.size("phrase")).alias("end"))
-
+def matches(index: DataFrame, anchors: DataFrame, share: float = 1.0) -> DataFrame:
+    """Where phrases occur, whole or in part: the index's keys, phrase_id, position, share, exact, start and end.
 
-def near_matches(index: DataFrame, anchors: DataFrame, share: float = NEAR_SHARE) -> DataFrame:
-    """Where at least ``share`` of a phrase's different words stand close to one of its
-    rarest words, in any order: the index's keys, phrase_id, position and found share.
-
-    ``anchors`` are those for the same share or a lower one."""
+    At least ``share`` of a phrase's different words stand close to one of its
+    rarest words, in any order; ``exact`` if the phrase stands there word by
+    word, from start to end (exclusive).  ``anchors`` are those for the same share
+    or a lower one.  Postings of the empty word come back with a null phrase_id."""
     keys = [c for c in index.columns if c not in ("word", "position", "first", "around")]
+    start = F.col("position") - F.col("offset")
+    here = F.when((F.col("rank") == 0) & (start >= F.col("first")), F.slice(
+        "around", F.greatest(start - F.col("first") + 1, F.lit(1)), F.size("phrase")))
+    exact = F.coalesce(here == F.col("phrase"), F.lit(False))
     found = F.size(F.array_intersect("around", "phrase")) / F.size(F.array_distinct("phrase"))
-    return index.join(anchors, "word").withColumn("share", found).where(F.col("share") >= share).select(
-        *keys, "phrase_id", "position", "share")
+    joined = index.join(anchors, "word")
+    if share < 1:
+        close = joined.withColumn("share", found).where(F.col("phrase").isNull() | (F.col("share") >= share))
+    else:
+        close = joined.where(F.col("phrase").isNull() | exact).withColumn("share", F.lit(1.0))
+    return close.select(*keys, "phrase_id", "position", "share", exact.alias("exact"), start.alias("start"),
+                        (start + F.size("phrase")).alias("end"))
 
 
 def repeated_passages(df: DataFrame, id_col: str, text_col: str, items: DataFrame, item_id: str, item_text: str,
@@ -142,23 +142,26 @@ def repeated_passages(df: DataFrame, id_col: str, text_col: str, items: DataFram
     texts = df.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                       words_of(F.col(text_col)).alias("words"))
     phrases = phrases_of(items, item_id, item_text, length).checkpoint()
-    anchors = anchored(phrases, texts, near_share or 1.0).checkpoint()
-    index = build_index(texts, anchors.where("rank = 0"), length - 1).checkpoint()
-
-    matches = exact_matches(index.where(F.col("word") != ""), anchors).distinct().checkpoint()
+    anchors = anchored(phrases, texts, near_share or 1.0)
+    # An anchor of the empty word brings each document's word count along in the same pass.
+    count = df.sparkSession.createDataFrame([("",)], "word string")
+    anchors = anchors.unionByName(count, allowMissingColumns=True).checkpoint()
+    found = _by_rounds(anchors, lambda some: matches(build_index(texts, some, length - 1), some, near_share or 1.0),
+                       PHRASES_PER_ROUND).checkpoint()
+    lengths = found.where("phrase_id IS NULL").select("id", "text_hash", "position").alias("d")
+    exact = found.where("exact").select("id", "text_hash", "phrase_id", "start", "end").distinct()
     document = ["id", "text_hash"]
     before = Window.partitionBy(*document).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     new = F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(before), F.lit(0)))
-    hits = (matches.groupBy(*document, "start").agg(F.max("end").alias("end")).withColumn("new", new)
+    hits = (exact.groupBy(*document, "start").agg(F.max("end").alias("end")).withColumn("new", new)
             .groupBy(*document).agg(F.sum(F.greatest("new", F.lit(0))).alias("n_hit"),
                                     F.max(F.col("end") - F.col("start")).alias("longest")))
-    named = (matches.select(*document, "phrase_id").distinct().join(phrases.select("phrase_id", "item"), "phrase_id")
+    named = (exact.select(*document, "phrase_id").distinct().join(phrases.select("phrase_id", "item"), "phrase_id")
              .groupBy(*document).agg(F.array_sort(F.collect_set("item")).alias("item_ids")))
     # Null ids must meet too, so ids are compared with <=>.
-    found = hits.alias("h").join(named.alias("n"), (F.col("h.text_hash") == F.col("n.text_hash"))
+    repeats = hits.alias("h").join(named.alias("n"), (F.col("h.text_hash") == F.col("n.text_hash"))
                                  & F.col("h.id").eqNullSafe(F.col("n.id"))).select("h.*", "n.item_ids").alias("f")
-    lengths = index.where(F.col("word") == "").alias("d")
-    whole = lengths.join(found, (F.col("d.text_hash") == F.col("f.text_hash"))
+    whole = lengths.join(repeats, (F.col("d.text_hash") == F.col("f.text_hash"))
                          & F.col("d.id").eqNullSafe(F.col("f.id")), "left")
     none = F.array().cast("array<string>")
     columns = [F.col("d.id").alias(id_col), F.col("position").cast("long").alias("n_words"),
@@ -167,10 +170,7 @@ def repeated_passages(df: DataFrame, id_col: str, text_col: str, items: DataFram
                F.col("n_hit").isNotNull().alias("contaminated"),
                F.coalesce("longest", F.lit(0)).alias("longest")]
     if near_share is not None:
-        # Less rare words have many postings, so these are compared at once and never written.
-        near = (_by_rounds(anchors, lambda some: near_matches(
-                    build_index(texts, some, length - 1).where(F.col("word") != ""), some, near_share), PHRASES_PER_ROUND)
-                .groupBy(*document, "phrase_id").agg(F.max("share").alias("share"))
+        near = (found.where("phrase_id IS NOT NULL").groupBy(*document, "phrase_id").agg(F.max("share").alias("share"))
                 .join(phrases.select("phrase_id", "item"), "phrase_id").groupBy(*document)
                 .agg(F.array_sort(F.collect_set("item")).alias("near_item_ids"), F.max("share").alias("near_share"))).alias("m")
         whole = whole.join(near, (F.col("d.text_hash") == F.col("m.text_hash"))

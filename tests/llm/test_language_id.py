@@ -1,6 +1,8 @@
+import time
+
 from pyspark.sql import functions as F
 
-from strata.llm.language_id import identify, learn
+from strata.llm.language_id import HIDDEN, MARKUP, identify, learn
 from tests.llm.texts import LONG_ID, documents, odd_texts
 
 
@@ -28,6 +30,24 @@ def test_evidence_beyond_the_text(spark):
     assert [found[i] for i in range(1, 9)] == ["de", "de", "en", "en", "de", "und", "und", "und"]
 
 
+def test_country_endings_are_not_language_codes(spark):
+    model = learn(spark.createDataFrame([("el gat i el gos " * 900, "ca"), ("katten och hunden " * 900, "sv")],
+                                        "text string, lang string"), "text", "lang")
+    rows = [(1, "OK", "http://a.ca/"), (2, "OK", "http://a.sv/"), (3, "OK", "http://a.se/"), (4, "OK", "http://a.ca/sv/")]
+    found = identify(spark.createDataFrame(rows, "id long, text string, url string"), "id", "text", model, "url").collect()
+    plain = {r.id: r.confidence for r in found}
+    assert {r.id: r.language for r in found if r.id > 2} == {3: "sv", 4: "sv"} and max(plain[1], plain[2]) < plain[3]
+
+
+def test_unclosed_markup_takes_one_pass():
+    started = time.process_time()
+    for text in ("<" * 500_000, "<script" * 50_000, "<!--" * 50_000, "<html " * 50_000, "<script>x</script " * 20_000):
+        HIDDEN.sub(" ", text)
+        MARKUP.search(text)
+    assert time.process_time() - started < 10
+    assert HIDDEN.sub("", "a<b>c</b><script>x<y</script>d<!-- e --> f <p class='g'>h<!-- i") == "acd f h"
+
+
 def test_rare_languages_are_learnt_from_large_tables(spark):
     rows = [(f"the cat and the dog {n}", "en") for n in range(3000)] + [("the dog and the cat", "en")] * 500
     rows += [("η γάτα και ο σκύλος είναι στο σπίτι", "el")]

@@ -1,4 +1,5 @@
 import re
+import time
 
 from strata.llm.personal_data import anchor_finder, find_spans, luhn, personal_data
 from tests.llm.texts import documents, odd_texts
@@ -40,6 +41,14 @@ def test_basic_kinds_equal_a_plain_search():
         assert [s for s in find_spans(text, anchors) if s[0] in BASE] == plain_search(text)
 
 
+def test_long_texts_take_one_pass():
+    anchors = anchor_finder()
+    started = time.process_time()
+    for text in ("7" * 300_000, "7." * 150_000, "+" + "1(" * 150_000, "a@" * 100_000, "x" * 300_000 + "@"):
+        find_spans(text, anchors)
+    assert time.process_time() - started < 20
+
+
 def test_cues_and_logins():
     text = 'IBAN: DE44500105175407324931 token = "1beb58b8af68" account number: none password=ab12 https://me:pw@host.example/x'
     found = [(kind, text[start:end]) for kind, start, end in find_spans(text, anchor_finder())]

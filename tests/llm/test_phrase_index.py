@@ -4,7 +4,7 @@ import re
 from pyspark.sql import functions as F
 
 from strata.llm.phrase_index import (
-    anchored, benchmark_contamination, build_index, contamination, near_matches, phrases_of, words_of,
+    anchored, benchmark_contamination, build_index, contamination, matches, phrases_of, words_of,
 )
 from tests.llm.texts import documents, odd_texts, result, words
 
@@ -52,7 +52,7 @@ def test_words_close_to_the_rarest_match_in_any_order(spark):
     texts = documents(spark, [(1, "six five x four three two one"), (2, "one two three a b c d e f g h six"), (3, "six")])
     texts = texts.select("doc_id", words_of(F.col("text")).alias("words"))
     anchors = anchored(phrases_of(items, "item_id", "text"), texts)
-    found = near_matches(build_index(texts, anchors), anchors)
+    found = matches(build_index(texts, anchors), anchors, 0.8)
     assert {(r.doc_id, r.share) for r in found.collect()} == {(1, 1.0)}
 
 
