@@ -8,7 +8,7 @@ partitioned by date; summaries read the written fact.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from strata.operators.hierarchy import flatten_hierarchy
 from strata.operators.matching import nearest_candidate, small_side
@@ -127,25 +127,30 @@ def _day(text: str) -> Column:
     return F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
 
 
-def species_unified(payloads: DataFrame) -> DataFrame:
-    """One row per scientific name (any case) in the sightings or the photographed observations.
-
-    Requests overlap: a sighting is counted once per species, place and time,
-    an observation once per id, from its latest load."""
+def distinct_sightings(payloads: DataFrame) -> DataFrame:
+    """Each sighting once per species (name), place and time, as requests overlap."""
     sightings = FD.bird_sightings(payloads).withColumn("name", F.lower(stripped("scientific_name")))
-    once = sightings.where(F.col("name") != "").groupBy(
+    return sightings.where(F.col("name") != "").groupBy(
         "name", "species_code", "location_name", "latitude", "longitude", "observation_date").agg(
         F.min("common_name").alias("common_name"), F.collect_set("county").alias("counties"))
+
+
+def counted_observations(payloads: DataFrame) -> DataFrame:
+    """Each observation of a named species once, from its latest load."""
+    observations = latest_per_key(FD.bird_observations(payloads), ["inat_id"],
+                                  [F.col("ingest_date").desc(), F.col("payload_id").desc()])
+    return observations.withColumn("name", F.lower(stripped("species_scientific"))).where(F.col("name") != "")
+
+
+def species_unified(payloads: DataFrame) -> DataFrame:
+    """One row per scientific name (any case) in the sightings or the photographed observations."""
     # Counties come from the fixed list of regions, so these sets stay small.
-    seen = once.groupBy("name").agg(
+    seen = distinct_sightings(payloads).groupBy("name").agg(
         F.min("species_code").alias("species_code"), F.min("common_name").alias("common_name"),
         F.count(F.lit(1)).alias("total_sightings"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("counties")))).alias("counties"),
         F.max(_day("observation_date")).alias("last_sighting"))
-    observations = latest_per_key(FD.bird_observations(payloads), ["inat_id"],
-                                  [F.col("ingest_date").desc(), F.col("payload_id").desc()])
-    pictured = observations.withColumn("name", F.lower(stripped("species_scientific"))).where(
-        F.col("name") != "").groupBy("name").agg(
+    pictured = counted_observations(payloads).groupBy("name").agg(
         F.min("species_common").alias("species_common"), F.sum("photos_count").alias("photos"),
         F.sum("cc_photos_count").alias("cc_photos"), F.max(_day("observed_on")).alias("last_picture"))
     none = F.lit(0).cast("bigint")
@@ -193,6 +198,37 @@ def wind_daily_rollup_job(spark: SparkSession, folder: str, out: str | None = No
     return wind_daily_rollup(publish(wind_with_keys(payloads), "wind_with_keys", out, ["measurement_date_key"]))
 
 
+def bird_intelligence(payloads: DataFrame, report_date=DEFAULT_AS_OF) -> DataFrame:
+    """Per species its sightings, openly licensed photos, hotspots and seasonality.
+
+    A hotspot has at least as many sightings as the species' mean place; the
+    seasonality is 1 for an even year and 12 for a single month."""
+    species = species_unified(payloads).select("scientific_name", "species_code", "common_name", "total_sightings")
+    sightings = distinct_sightings(payloads)
+    places = sightings.where("location_name IS NOT NULL").groupBy("name", "location_name").agg(F.count(F.lit(1)).alias("n"))
+    mean = F.avg("n").over(Window.partitionBy("name"))
+    hotspots = places.withColumn("mean", mean).where("n >= mean").groupBy("name").agg(
+        F.array_join(F.array_sort(F.collect_list("location_name")), ", ").alias("hotspot_locations"))
+    months = sightings.groupBy("name", F.month(_day("observation_date")).alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    seasons = months.where("month IS NOT NULL").groupBy("name").agg((12 * F.max("n") / F.sum("n")).alias("seasonality_index"))
+    observed = counted_observations(payloads).select("name", F.explode("cc_photos.url").alias("url"))
+    pictured = FD.bird_photos(payloads).select(F.lower("species_name").alias("common"), F.col("url_original").alias("url")).join(
+        species.select(F.col("scientific_name").alias("name"), F.lower("common_name").alias("common")), "common")
+    photos = observed.unionByName(pictured.select("name", "url")).groupBy("name").agg(
+        F.array_join(F.array_sort(F.collect_set("url")), ", ").alias("cc_photo_urls"))
+    joined = species.withColumnRenamed("scientific_name", "name")
+    for part in (photos, hotspots, seasons):
+        joined = joined.join(part, "name", "left")
+    return joined.select(
+        F.col("name").alias("scientific_name"), "species_code", "common_name", "total_sightings",
+        *[F.coalesce(name, F.lit("")).alias(name) for name in ("cc_photo_urls", "hotspot_locations")], "seasonality_index",
+        F.lit(None).cast("string").alias("conservation_status"), F.lit(report_date).cast("date").alias("report_date"))
+
+
+def bird_intelligence_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return publish(bird_intelligence(read_table(spark, folder, "feed_payloads")), "bird_intelligence", out)
+
+
 def flight_weather_conditions_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the flight positions with their weather partitioned by date, and return them."""
     rows = flight_weather_conditions(read_table(spark, folder, "feed_payloads"))

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from strata.operators.versioning import latest_per_key
-from strata.sources.sinks import append, run_location
+from strata.sources.sinks import append, fitted, run_location
 from strata.sources.tables import path_exists, read_table
+from strata.streaming.sources import ORDER_HISTORY_SCHEMA
 
 HISTORIES = {"orders": "order_history", "customers": "customer_history", "products": "product_history"}
 DUE_HOUR, DUE_ZONE = 7, "Europe/London"
 GROUP = ["entity", "brand"]
+STORED_COUNTS = "entity string, brand string, run_date date, new_rows long, on_time_rows long, run_no int"
 
 
 def load_counts(histories: dict[str, DataFrame]) -> DataFrame:
@@ -48,17 +50,19 @@ def load_sla_report_job(spark: SparkSession, folder: str, out: str | None = None
     """Count the loads, store the counts and report on all of them.
 
     With the same ``out``, a later run counts only from the last stored day on
-    and compares with what earlier runs have stored."""
+    and compares with what earlier runs have stored.  A history that has not been
+    landed yet counts as empty."""
+    counts = T.StructType.fromDDL(STORED_COUNTS)
     stored_at = f"{out or run_location(spark, 'load_reports')}/counts"
-    histories = {entity: read_table(spark, folder, table) for entity, table in HISTORIES.items()}
+    histories = {entity: read_table(spark, folder, table, ORDER_HISTORY_SCHEMA) for entity, table in HISTORIES.items()}
     run_no = 0
     if path_exists(spark, stored_at):
         last_run, last_day = spark.read.parquet(stored_at).agg(F.max("run_no"), F.max("run_date")).first()
         if last_run is not None:
             run_no = last_run + 1
             histories = {entity: rows.where(F.col("ingest_date") >= last_day) for entity, rows in histories.items()}
-    append(load_counts(histories).withColumn("run_no", F.lit(run_no)), stored_at)
-    stored = spark.read.parquet(stored_at)
+    append(fitted(load_counts(histories).withColumn("run_no", F.lit(run_no)), counts), stored_at)
+    stored = spark.read.schema(counts).parquet(stored_at)
     return sla_report(latest_per_key(stored, [*GROUP, "run_date"], [F.col("run_no").desc()]).drop("run_no"))
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -83,6 +83,13 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt:
     writer.save(path)
 
 
+def fitted(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of a declared schema, in its order and types: further columns
+    are left out, missing ones null, and values that don't fit their type null."""
+    return df.select(*[(F.col(f.name).try_cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType))
+                       .alias(f.name) for f in schema])
+
+
 def append_run(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Append one run's rows to a table under a run id of their own, and return
     just these rows as written; rows of earlier runs stay in the table."""

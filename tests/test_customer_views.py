@@ -2,9 +2,10 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql import functions as F, types as T
 
 from strata.plans import customer_views, load_reports, revenue_views
+from strata.sources.sinks import fitted
 from tests.oracle import assert_same
 
 CASES = [(customer_views.customer_360_job, customer_views.CUSTOMER_360_SQL),
@@ -49,3 +50,16 @@ def test_next_report_counts_new_days_only_and_compares(spark, sf0001, scratch):
     assert sorted(map(tuple, later.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
     counted = spark.read.parquet(f"{scratch}/out/counts").where("run_no = 1")
     assert counted.agg(F.min("run_date")).first()[0] >= half - dt.timedelta(3)
+
+
+def test_missing_histories_count_as_empty(spark, sf0001, scratch):
+    assert load_reports.load_sla_report_job(spark, f"{scratch}/nothing").collect() == []
+    spark.read.parquet(f"{sf0001}/product_history.parquet").write.parquet(f"{scratch}/product_history.parquet")
+    report = load_reports.load_sla_report_job(spark, scratch)
+    assert {row.entity for row in report.select("entity").distinct().collect()} == {"products"}
+
+
+def test_rows_are_fitted_to_a_declared_schema(spark):
+    rows = spark.createDataFrame([("7", "x", 1.0), ("seven", "y", 2.0)], "n string, more string, amount double")
+    found = fitted(rows, T.StructType.fromDDL("amount decimal(8,2), n int, day date"))
+    assert [tuple(row) for row in found.collect()] == [(1, 7, None), (2, None, None)]

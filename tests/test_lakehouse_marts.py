@@ -123,3 +123,30 @@ def test_flights_meet_the_weather_of_their_hour(spark):
         assert [row.observation_timestamp.hour for row in found] == [13, 14]
         assert [row.temperature_2m_c for row in found] == ([21.0, None] if stations[0] else [None, None])
         assert [row.distance_km is None for row in found] == [name is None for name in stations]
+
+
+def test_bird_product_of_a_small_feed(spark):
+    """Made-up sightings: two places in two months, one seen again by another request, and photos of both feeds."""
+    def seen(place, day):
+        return {"speciesCode": "rob", "comName": "Robin", "sciName": "Erithacus rubecula", "locName": place, "obsDt": day,
+                "lat": 53.0, "lng": -2.0}
+
+    sightings = [seen("Wood", "2026-01-05 08:00"), seen("Wood", "2026-01-06 08:00"), seen("Wood", "2026-02-06 08:00"),
+                 seen("Park", "2026-01-07 08:00"), seen(None, "soon")]
+    image = {"url": "https://x.example/b.jpg", "thumburl": "t", "width": 1, "height": 1, "mime": "image/jpeg",
+             "extmetadata": {"LicenseShortName": {"value": "CC BY-SA 4.0"}}}
+    photos = {"query": {"pages": {"1": {"title": "File:Robin.jpg", "imageinfo": [image]}}}}
+    rows = [payload(1, "sightings", sightings, request="obs/GB-ENG-CHE/recent"),
+            payload(2, "sightings", sightings[:2], request="obs/GB-ENG-CHE/recent"), payload(3, "photos", photos, request="Robin")]
+    (bird,) = marts.bird_intelligence(spark.createDataFrame(rows, PAYLOAD)).collect()
+    assert (bird.scientific_name, bird.total_sightings, bird.hotspot_locations) == ("erithacus rubecula", 5, "Wood")
+    assert bird.seasonality_index == 12 * 3 / 4 and bird.conservation_status is None
+
+
+def test_bird_product_has_every_species(spark, data_dir):
+    feeds = read_table(spark, os.path.join(data_dir, "sf0.01"), "feed_payloads")
+    birds = marts.bird_intelligence(feeds).collect()
+    unified = {row.scientific_name: row for row in marts.species_unified(feeds).collect()}
+    assert len(birds) == len(unified) and any(bird.cc_photo_urls for bird in birds)
+    assert all(bird.total_sightings == unified[bird.scientific_name].total_sightings for bird in birds)
+    assert all(1 <= bird.seasonality_index <= 12 for bird in birds if bird.seasonality_index is not None)
