@@ -154,7 +154,7 @@ def customer_retention_job(spark: SparkSession, folder: str, out: str | None = N
 # ---------------------------------------------------------------- reference SQL
 # The same results in DuckDB's dialect over the landed tables; the tests compare both.
 
-_CUSTOMERS_SQL = f"""
+CUSTOMERS_SQL = f"""
 SELECT brand, md5(customer_id || '|' || brand) AS customer_sk,
        coalesce(nullif(lower(trim(email, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), ''),
                 md5(customer_id || '|' || brand)) AS person_key
@@ -162,7 +162,7 @@ FROM ({C.CONFORMED_CUSTOMERS_SQL}) WHERE is_latest AND customer_id IS NOT NULL A
 """
 
 CUSTOMER_360_SQL = f"""
-WITH c AS ({_CUSTOMERS_SQL}),
+WITH c AS ({CUSTOMERS_SQL}),
 o AS (SELECT c.person_key, f.brand, f.order_date, coalesce(f.net_revenue, 0) AS net
       FROM ({C.FACT_ORDERS_SQL}) f JOIN c ON c.customer_sk = f.customer_sk),
 best AS (SELECT person_key, brand FROM o GROUP BY person_key, brand
@@ -204,7 +204,7 @@ FROM p GROUP BY brand, channel
 """
 
 CUSTOMER_RETENTION_SQL = f"""
-WITH c AS ({_CUSTOMERS_SQL}),
+WITH c AS ({CUSTOMERS_SQL}),
 o AS (SELECT c.person_key, CAST(date_trunc('month', f.order_date) AS DATE) AS month, coalesce(f.net_revenue, 0) AS net,
              min(date_trunc('month', f.order_date)) OVER (PARTITION BY c.person_key) AS cohort
       FROM ({C.FACT_ORDERS_SQL}) f JOIN c ON c.customer_sk = f.customer_sk WHERE f.order_date IS NOT NULL),
