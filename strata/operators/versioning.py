@@ -10,9 +10,14 @@ down on the map side and never lands whole in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from strata.sources.sinks import ensure_checkpoint_dir
+
+ROWS_PER_TASK = 1_000_000  # rows of one key that a task numbers by itself
+
 
 def _cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -20,14 +25,38 @@ def _cols(cols) -> list[Column]:
 
 def version_history(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     number_col: str = "row_version", count_col: str = "version_count",
-                    latest_col: str = "is_latest") -> DataFrame:
+                    latest_col: str = "is_latest", rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Number every row of a key 1..n in ``order`` (1 = latest), add the key's
-    row count and a latest flag.  All rows are kept."""
+    row count and a latest flag.  All rows are kept.
+
+    A key with more than ``rows_per_task`` rows, such as the null id of
+    unreadable records, is numbered by several tasks: each takes a range of its
+    rows in ``order``, and the counts of the ranges before it give the first
+    number.  Rows equal in key and ``order`` stay together."""
     by_key = Window.partitionBy(*keys)
     ordered = by_key.orderBy(*order)
-    return (df.withColumn(number_col, F.row_number().over(ordered).cast("int"))
-              .withColumn(count_col, F.count(F.lit(1)).over(by_key).cast("int"))
-              .withColumn(latest_col, F.col(number_col) == 1))
+
+    def finished(rows: DataFrame, number: Column, count: Column) -> DataFrame:
+        return (rows.withColumn(number_col, number.cast("int")).withColumn(count_col, count.cast("int"))
+                    .withColumn(latest_col, F.col(number_col) == 1).select(*df.columns, number_col, count_col, latest_col))
+
+    def by_whole_keys(rows: DataFrame) -> DataFrame:
+        return finished(rows, F.row_number().over(ordered), F.count(F.lit(1)).over(by_key))
+
+    if df.count() <= rows_per_task:  # read from the files' footers
+        return by_whole_keys(df)
+    ensure_checkpoint_dir(df.sparkSession)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > rows_per_task).checkpoint()
+    if sizes.isEmpty():
+        return by_whole_keys(df)
+    # One row for each large key, so at most the table's rows / rows_per_task: small enough to broadcast.
+    earlier = Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    large = F.broadcast(sizes.select(*[F.col(key).alias(f"_large_{key}") for key in keys], "_rows",
+                                     F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")))
+    same = reduce(Column.__and__, [df[key].eqNullSafe(large[f"_large_{key}"]) for key in keys])
+    placed = dense_key(df.join(large, same), [*keys, *order], "_place")
+    return by_whole_keys(df.join(large, same, "left_anti")).unionByName(
+        finished(placed, F.col("_place") - F.col("_before"), F.col("_rows")))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -57,8 +86,8 @@ def type2_history(df: DataFrame, keys: Sequence[str], order: Sequence[Column], h
                    .drop("_next"))
 
 
-def dense_key(df: DataFrame, order_cols: Sequence[str], key_col: str) -> DataFrame:
-    """Dense integer keys 1..n in ``order_cols`` order (rows must be unique on them).
+def dense_key(df: DataFrame, order_cols: Sequence[str | Column], key_col: str) -> DataFrame:
+    """Dense integer keys 1..n in ``order_cols`` order (rows equal on them get neighbouring keys in any order).
 
     A global ``row_number`` would pull every row into one task.  Instead the
     rows are range-partitioned by the ordering columns (Spark samples the
@@ -66,8 +95,6 @@ def dense_key(df: DataFrame, order_cols: Sequence[str], key_col: str) -> DataFra
     id and its position inside the partition.  That tagging is checkpointed so
     the per-partition counts and the numbering see the same partitions; the
     counts (one small row per partition) give each partition's offset."""
-    from strata.sources.sinks import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(df.sparkSession)
     tagged = (df.repartitionByRange(*order_cols)
                 .sortWithinPartitions(*order_cols)
