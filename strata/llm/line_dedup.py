@@ -4,8 +4,10 @@ A first pass enters each document's line hashes in two Bloom filters: lines
 seen once, and lines seen again.  The filters of all tasks are combined; a
 line that is not in the second filter occurs in one document only.  So only
 suspected repeats are shuffled, to count their documents exactly.  The filters
-have a fixed size; when a corpus outgrows them, more lines are suspected and
-counted, and results stay the same.
+grow with the number of lines up to a size that every task can hold; when a
+corpus outgrows that, more lines are suspected and counted, and results stay the
+same.  Very common lines, of which there can only be a few, are sent to the
+documents instead of the documents' lines to them.
 """
 
 from __future__ import annotations
@@ -22,7 +24,9 @@ from strata.llm.batches import map_columns, map_stream
 from strata.sources.sinks import ensure_checkpoint_dir
 from strata.sources.tables import read_table
 
-FILTER_BITS = 1 << 27  # 16 MiB a filter; also the most that is broadcast
+BITS_PER_LINE = 16
+MOST_BITS = 1 << 29  # 64 MiB a filter; also the most that is broadcast
+COMMON_SHARE = 10_000  # a line with more than one in this many suspected lines is common
 BLOCK_BYTES = 1 << 20
 BLANKS = b" \t\n\v\f\r"
 
@@ -37,18 +41,19 @@ def _keys(text: bytes | None, min_chars: int) -> set[bytes]:
     return keys if min_chars <= 1 else {key for key in keys if len(key.decode()) >= min_chars}
 
 
-def _bits(hashes: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
+def _bits(hashes: np.ndarray, bits: int, turn: int) -> tuple[np.ndarray, np.ndarray]:
     """Byte and bit mask of each hash in a filter; each turn uses other bits of the hash."""
-    at = (hashes >> np.uint64(32 * turn)) % np.uint64(FILTER_BITS)
+    at = (hashes >> np.uint64(32 * turn)) % np.uint64(bits)
     return (at >> np.uint64(3)).astype(np.int64), np.left_shift(1, at & np.uint64(7), dtype=np.uint8, casting="unsafe")
 
 
 def _holds(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return np.logical_and.reduce([(bloom[byte] & mask) > 0 for byte, mask in (_bits(hashes, t) for t in (0, 1))])
+    return np.logical_and.reduce([(bloom[byte] & mask) > 0
+                                  for byte, mask in (_bits(hashes, 8 * len(bloom), t) for t in (0, 1))])
 
 
 def _enter(bloom: np.ndarray, hashes: np.ndarray) -> None:
-    for byte, mask in (_bits(hashes, t) for t in (0, 1)):
+    for byte, mask in (_bits(hashes, 8 * len(bloom), t) for t in (0, 1)):
         np.bitwise_or.at(bloom, byte, mask)
 
 
@@ -56,13 +61,24 @@ def _hash(keys) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64)
 
 
-def repeated_filter(texts: DataFrame, min_chars: int) -> np.ndarray:
-    """A Bloom filter that holds all line keys found in two or more documents.
+def filter_bytes(texts: DataFrame) -> int:
+    """The size of a filter for all lines of the texts: whole blocks, doubled until they suffice."""
+    (text,) = texts.columns
+    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit("")))
+    lines = texts.agg(F.sum(breaks + 1)).first()[0] or 0
+    size = 8 * BLOCK_BYTES
+    while size < min(BITS_PER_LINE * lines, MOST_BITS):
+        size *= 2
+    return size // 8
+
+
+def repeated_filter(texts: DataFrame, min_chars: int, size: int) -> np.ndarray:
+    """A Bloom filter of ``size`` bytes that holds all line keys found in two or more documents.
 
     ``texts`` has one binary column.  Tasks pass on their filters in compressed
     blocks; each block number is combined as a stream, one block at a time."""
     def fill(stream: Iterator[tuple]) -> Iterator[tuple]:
-        once, again = np.zeros(FILTER_BITS // 8, np.uint8), np.zeros(FILTER_BITS // 8, np.uint8)
+        once, again = np.zeros(size, np.uint8), np.zeros(size, np.uint8)
         for (text,) in stream:
             hashes = _hash(_keys(text, min_chars))
             _enter(again, hashes[_holds(once, hashes)])
@@ -86,9 +102,9 @@ def repeated_filter(texts: DataFrame, min_chars: int) -> np.ndarray:
             yield at, zlib.compress(again.tobytes(), 1)
 
     parts = map_stream(texts, "block int, once binary, again binary", fill, rows_per_batch=4)
-    whole = map_stream(parts.repartition("block").sortWithinPartitions("block"), "block int, again binary", combine, 4)
-    bloom = np.zeros(FILTER_BITS // 8, np.uint8)
-    for block, packed in whole.collect():  # at most FILTER_BITS in all
+    whole = map_stream(parts.repartition(size // BLOCK_BYTES, "block").sortWithinPartitions("block"), "block int, again binary", combine, 4)
+    bloom = np.zeros(size, np.uint8)
+    for block, packed in whole.collect():  # at most MOST_BITS in all
         bloom[block * BLOCK_BYTES : (block + 1) * BLOCK_BYTES] = np.frombuffer(zlib.decompress(packed), np.uint8)
     return bloom
 
@@ -106,7 +122,8 @@ def drop_repeated_lines(df: DataFrame, id_col: str, text_col: str, min_docs: int
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     docs = df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    repeats = spark.sparkContext.broadcast(repeated_filter(docs.select("text"), min_chars))
+    size = filter_bytes(df.select(F.col(text_col).cast("string").alias("text")))
+    repeats = spark.sparkContext.broadcast(repeated_filter(docs.select("text"), min_chars, size))
     id_type = df.schema[id_col].dataType.simpleString()
 
     def suspect(stream: Iterator[tuple]) -> Iterator[tuple]:
@@ -120,8 +137,13 @@ def drop_repeated_lines(df: DataFrame, id_col: str, text_col: str, min_docs: int
     suspects = map_stream(docs.select("id", "text_hash", "text"),
                           f"id {id_type}, text_hash long, line binary", suspect).checkpoint()
     repeated = (suspects.groupBy("line").agg(F.count(F.lit(1)).alias("docs"), F.min("id").alias("first"))
-                .where(F.col("docs") >= min_docs).drop("docs"))
-    drops = (suspects.join(repeated, "line").groupBy("text_hash")
+                .where(F.col("docs") >= min_docs).checkpoint())
+    # At most COMMON_SHARE lines are common, so they are broadcast; no other line has many rows.
+    is_common = F.col("docs") * COMMON_SHARE > suspects.count()
+    common = F.broadcast(repeated.where(is_common).drop("docs"))
+    found = suspects.join(common, "line").unionByName(
+        suspects.join(common, "line", "left_anti").join(repeated.where(~is_common).drop("docs"), "line"))
+    drops = (found.groupBy("text_hash")
              .agg(F.collect_set(F.when(F.lit(keep_first) & (F.col("id") == F.col("first")), F.lit(None))
                                 .otherwise(F.col("line"))).alias("drop"),
                   F.collect_set(F.when(F.lit(keep_first) & (F.col("id") == F.col("first")),

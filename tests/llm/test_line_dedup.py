@@ -1,6 +1,9 @@
 import random
 from collections import Counter
 
+import pytest
+
+from strata.llm import line_dedup
 from strata.llm.line_dedup import drop_repeated_lines
 from tests.llm.texts import documents, odd_texts
 
@@ -27,7 +30,10 @@ def lined_rows():
     return rows + odd_texts() + [(1000 + i, "copy\ncopy\nof a page") for i in range(12)]
 
 
-def test_equals_brute_force(spark):
+@pytest.mark.parametrize("common_share", [10_000, 20, 1])
+def test_equals_brute_force(spark, monkeypatch, common_share):
+    """With all, some and none of the repeated lines being common ones."""
+    monkeypatch.setattr(line_dedup, "COMMON_SHARE", common_share)
     rows = lined_rows()
     for min_docs, min_chars in ((2, 1), (10, 1), (10, 5)):
         found = drop_repeated_lines(documents(spark, rows).repartition(5), "doc_id", "text", min_docs, min_chars)
@@ -43,3 +49,9 @@ def test_first_document_keeps_the_first_line(spark):
 
 def test_empty_table(spark):
     assert drop_repeated_lines(documents(spark, []), "doc_id", "text").collect() == []
+
+
+def test_filters_grow_with_the_lines(spark):
+    rows = documents(spark, [(i, "\n" * 999) for i in range(1200)] + [(None, None)]).select("text")
+    assert line_dedup.filter_bytes(rows) == 4 << 20  # 1.2 million lines of 16 bits take 2.4 MB
+    assert line_dedup.filter_bytes(rows.limit(0)) == line_dedup.BLOCK_BYTES
