@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from strata.llm.components import components
-from strata.llm.shingle_join import Shingler, link_group, linked_documents, similar, zone_keys
+from strata.llm.shingle_join import Company, Shingler, link_group, linked_documents, similar, zone_keys
 from tests.llm.texts import documents, odd_texts, result, words
 
 
@@ -110,6 +110,29 @@ def test_tree_finds_all_groups():
     assert groups(links) == groups(joined) and len(links) < len(sets)
 
 
+def test_texts_that_only_share_a_phrase_are_not_compared_in_pairs(monkeypatch):
+    compared = []
+    monkeypatch.setattr("strata.llm.shingle_join.similar", lambda *pair: compared.append(1) or similar(*pair))
+    rng, shingler = random.Random(4), Shingler(4)
+    phrase = words(rng, 12)
+    texts = [f"{phrase} " + " ".join(f"{n}-{i}" for i in range(20)) for n in range(600)]  # made-up texts
+    texts += [f"{text} more" for text in texts[:5]]
+    sets = [shingler(text.encode()) for text in texts]
+    links, _ = link_group(sets, 1, 85, hosted=True)
+    assert sorted(map(sorted, links)) == [[n, 600 + n] for n in range(5)]
+    assert len(compared) < 2 * len(sets)
+    assert set(Company(sets, 85).members.tolist()) == {*range(5), *range(600, 605)}
+
+
+def test_words_are_parted_by_white_space_only():
+    shingler = Shingler(1)
+    long = b"x" * 300
+    text = b"\x0b Ab\tab aB\x0c\x1c ba b " + long + b"\n" + long + b"y\r\n" + "\u00e9\u00a0".encode()
+    assert len(shingler(text)) == len(set(text.lower().split()))
+    assert len(shingler(b" \n")) == len(shingler(None)) == 0
+    assert shingler(b"ab " + long).tolist() == shingler(long + b"\nAB").tolist()
+
+
 def test_components_of_chains_and_stars(spark):
     from strata.sources.sinks import ensure_checkpoint_dir
 
