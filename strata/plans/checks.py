@@ -56,13 +56,14 @@ class CheckedTables:
     The order tables, read by several checks, are built once and checkpointed
     to the shared checkpoint folder, so each check reads them instead of
     re-parsing the landed history; the order fact builds on the checkpointed
-    conformed orders."""
+    conformed orders.  Tables that a build has already written go into
+    ``written`` by name and are read instead."""
 
     SHARED = ("conform_order_history", "fact_orders")
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, written: dict[str, DataFrame] | None = None):
         self.spark, self.folder = spark, folder
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(written or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:

@@ -158,7 +158,11 @@ def dim_customers(customer_history: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFra
     one group): latest registration, then latest ingest, then lowest hash;
     rows equal on all three (one payload landed for two brands) go to the
     lowest brand, then the lowest customer id, so reruns pick the same row."""
-    current = current_customers(customer_history)
+    return customer_rows(current_customers(customer_history), run_ts)
+
+
+def customer_rows(current: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Customer dimension rows from current customer versions."""
     order = [F.col("registration_date").desc_nulls_first(), F.col("ingest_date").desc_nulls_first(),
              F.col("record_hash").asc(), F.col("brand").asc_nulls_last(), F.col("customer_id").asc_nulls_last()]
     winners = latest_per_key(current, ["email"], order)
@@ -172,11 +176,15 @@ def dim_customers(customer_history: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFra
 
 def dim_products(product_history: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Current product of every brand with discount and margin measures."""
-    p = current_products(product_history)
+    return product_rows(current_products(product_history), run_ts)
+
+
+def product_rows(current: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Product dimension rows from current product versions."""
     price, cost, rrp = F.col("current_price"), F.col("cost_price"), F.col("rrp")
     discount = F.when(rrp > 0, F.round((F.lit(1) - price / rrp) * 100, 1)).otherwise(F.lit(0))
     margin_pct = F.when(price > 0, F.round((price - cost) / price * 100, 1)).otherwise(F.lit(0))
-    return p.select(
+    return current.select(
         surrogate_key("product_id", "brand").alias("product_sk"),
         F.col("product_id").alias("product_nk"),
         "product_name", "colour", "category", "subcategory", "current_price", "cost_price", "rrp",

@@ -198,15 +198,14 @@ def warehouse_build(spark: SparkSession, folder: str, root: str, run_ts=DEFAULT_
     m = _Manifest()
     raw = {t: read_table(spark, folder, t) for t in ["order_history", "customer_history", "product_history",
                                                       "web_sessions", "marketing_feed"]}
-    # Curated layer: conformed histories, then dimensions and facts.
-    m.write(C.order_history_versions(raw["order_history"]), "curated", "order_history_conformed", root, ["brand"])
-    m.write(C.customer_history_versions(raw["customer_history"]), "curated", "customer_history_conformed", root,
-            ["brand"])
-    m.write(C.product_history_versions(raw["product_history"]), "curated", "product_history_conformed", root,
-            ["brand"])
-    fact = m.write(C.fact_orders(raw["order_history"], run_ts), "curated", "fact_orders", root, ["order_date"])
-    customers = m.write(C.dim_customers(raw["customer_history"], run_ts), "curated", "dim_customers", root)
-    products = m.write(C.dim_products(raw["product_history"], run_ts), "curated", "dim_products", root)
+    # Curated layer: conformed histories, then dimensions and facts from their latest versions.
+    histories = {entity: m.write(versions(raw[f"{entity}_history"]), "curated", f"{entity}_history_conformed", root, ["brand"])
+                 for entity, versions in [("order", C.order_history_versions), ("customer", C.customer_history_versions),
+                                          ("product", C.product_history_versions)]}
+    latest = {entity: history.where("is_latest") for entity, history in histories.items()}
+    fact = m.write(C.fact_rows(latest["order"], run_ts), "curated", "fact_orders", root, ["order_date"])
+    customers = m.write(C.customer_rows(latest["customer"], run_ts), "curated", "dim_customers", root)
+    products = m.write(C.product_rows(latest["product"], run_ts), "curated", "dim_products", root)
     facts = M.MarketingFacts(raw["marketing_feed"], raw["web_sessions"], run_ts)
     facts._dim = m.write(facts.dim, "curated", "dim_campaigns", root)
     for source, table in MARKETING_FACTS.items():
@@ -224,8 +223,10 @@ def warehouse_build(spark: SparkSession, folder: str, root: str, run_ts=DEFAULT_
     m.write(M.marketing_summary(facts), "mart", "marketing_summary", root)
     m.write(M.email_performance(facts.email()), "mart", "email_performance", root)
     m.write(M.influencer_roi(facts.influencer()), "mart", "influencer_roi", root)
-    # Checks over the landed tables, then the export of the marts.
-    m.write(CK.run_checks(CK.CheckedTables(spark, folder)), "audit", "check_results", root)
+    # Checks over the written and landed tables, then the export of the marts.
+    written = {f"conform_{entity}_history": history for entity, history in histories.items()}
+    written |= {"fact_orders": fact, "dim_customers": customers, "dim_products": products}
+    m.write(CK.run_checks(CK.CheckedTables(spark, folder, written)), "audit", "check_results", root)
     register_tables(spark, [TableSpec(layer, name, loc) for _, layer, name, loc in m.rows])
     export_tables(spark, exports if exports is not None else [ExportSpec("mart", t) for t in MART_TABLES],
                   f"{root}/export")

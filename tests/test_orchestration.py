@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from strata.plans import feeds, lakehouse, marketing, orchestration
+from strata.plans import checks, commerce, feeds, lakehouse, marketing, orchestration
 from tests.oracle import assert_same
 
 
@@ -51,6 +51,22 @@ def test_warehouse_marts_equal_those_built_alone(spark, sf0001, scratch):
         assert table.exceptAll(expected).isEmpty() and expected.exceptAll(table).isEmpty()
 
 
+def test_warehouse_reads_each_landed_history_once(spark, sf0001, scratch, monkeypatch):
+    parsed = []
+    for name in ("canonical_orders", "canonical_customers", "canonical_products"):
+        def counted(history, name=name, parse=getattr(commerce, name)):
+            parsed.append(name)
+            return parse(history)
+        monkeypatch.setattr(commerce, name, counted)
+    built = {r["table_name"]: r["location"] for r in orchestration.warehouse_build(spark, sf0001, scratch).collect()}
+    assert sorted(parsed) == ["canonical_customers", "canonical_orders", "canonical_products"]
+    for name, alone in [("fact_orders", commerce.fact_orders_job), ("dim_customers", commerce.dim_customers_job),
+                        ("dim_products", commerce.dim_products_query), ("check_results", checks.run_checks_job)]:
+        expected = alone(spark, sf0001)
+        table = spark.read.parquet(built[name]).select(*expected.columns)
+        assert table.exceptAll(expected).isEmpty() and expected.exceptAll(table).isEmpty()
+
+
 def test_lakehouse_tables_equal_those_built_alone(spark, sf0001, scratch):
     built = {r["table_name"]: r["location"] for r in
              orchestration.lakehouse_nightly_build(spark, sf0001, scratch).collect()}
